@@ -2,47 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradelake.operators.running import next_row, sum_before, with_running
-
-_POINTS_PER_CHUNK = 10_000
+_CHUNK = 1440
 
 
 def open_counts(intervals: DataFrame, owner: str, start: str, end: str) -> DataFrame:
     """For each integer ``point`` in some ``[start, end)``: its ``intervals`` and their ``owners``.
 
-    Null owners are not counted. This is a sweep: every interval is reduced to a +1 and a -1,
-    and running sums give the counts, so the cost does not depend on how long intervals are.
+    Null owners are not counted. This is a sweep: an interval becomes a +1 and a -1, and running
+    sums give the counts. Intervals are first cut at the borders of fixed chunks of points, so
+    chunks are swept independently and no window has more rows than a chunk has points.
     """
-    per_owner = (
+    chunks = f"explode(sequence({start} - pmod({start}, {_CHUNK}), {end} - 1, {_CHUNK})) AS chunk"
+    edges = f"stack(2, greatest({start}, chunk), 1, least({end}, chunk + {_CHUNK}), -1)"
+    per_owner = Window.partitionBy("chunk", owner).orderBy("point")
+    per_chunk = Window.partitionBy("chunk").orderBy("point")
+    owner_change = F.expr(f"if({owner} IS NULL, 0, int(held > 0) - int(held - change > 0))")
+    return (
         intervals.where(f"{start} < {end}")
-        .selectExpr(owner, f"stack(2, {start}, 1, {end}, -1) AS (point, change)")
-        .groupBy(owner, "point")
+        .selectExpr("*", chunks)
+        .selectExpr("chunk", owner, f"{edges} AS (point, change)")
+        .groupBy("chunk", owner, "point")
         .agg(F.sum("change").alias("change"))
+        .withColumn("held", F.sum("change").over(per_owner))
+        .groupBy("chunk", "point")
+        .agg(F.sum("change").alias("change"), F.sum(owner_change).alias("owner_change"))
+        .select(
+            "point",
+            F.lead("point").over(per_chunk).alias("following"),
+            F.sum("change").over(per_chunk).alias("intervals"),
+            F.sum("owner_change").over(per_chunk).alias("owners"),
+        )
+        .where("intervals > 0")
+        .selectExpr("explode(sequence(point, following - 1)) AS point", "intervals", "owners")
     )
-    owner_change = f"if({owner} IS NULL, 0, int(held + change > 0) - int(held > 0))"
-    per_point = (
-        with_running(per_owner, [owner], ["point"], held=sum_before("change"))
-        .groupBy("point")
-        .agg(F.sum("change").alias("change"), F.sum(F.expr(owner_change)).alias("owner_change"))
-    )
-    levels = with_running(
-        per_point,
-        [],
-        ["point"],
-        held=sum_before("change"),
-        holders=sum_before("owner_change"),
-        following=next_row("point"),
-    ).selectExpr(
-        "point",
-        "following.point - 1 AS last",
-        "held + change AS intervals",
-        "holders + owner_change AS owners",
-    )
-    chunks = levels.where("intervals > 0").withColumn(
-        "first", F.expr(f"explode(sequence(point, last, {_POINTS_PER_CHUNK}))")
-    )
-    points = f"explode(sequence(first, least(last, first + {_POINTS_PER_CHUNK - 1}))) AS point"
-    return chunks.selectExpr(points, "intervals", "owners")

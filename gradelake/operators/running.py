@@ -99,23 +99,17 @@ def with_running(
 ) -> DataFrame:
     """Add one column per fold, computed per ``group`` in rising ``order`` with nulls first.
 
-    ``order`` must tell a group's rows apart. With no ``group`` the table is one sequence.
-    Input small enough for any single task gets a plain window; other input is computed once
-    into a scratch table and sliced.
+    ``order`` must tell a group's rows apart. Input small enough for any single task gets a
+    plain window; other input is computed once into a scratch table and sliced.
     """
     if not is_small(rows):
         rows = materialize(rows)
-    # A struct compares its null fields as equal, so a null group is joined like any other.
-    placed = rows.withColumns(
-        {"_group": F.struct(F.lit(0), *group), "_position": F.struct(*order)}
-    )
     if is_small(rows):
-        window = Window.partitionBy(*(group or ["_group"])).orderBy(*order)
-        result = placed.withColumns(
-            {name: fold.over(fold.value, window) for name, fold in folds.items()}
-        )
+        result = _fold_over(rows, Window.partitionBy(*group).orderBy(*order), folds)
     else:
-        result = _fold_slices(_with_slices(placed), order, folds)
+        # A struct compares its null fields as equal, so a null group is joined like any other.
+        placed = rows.withColumns({"_group": F.struct(*group), "_position": F.struct(*order)})
+        result = _fold_slices(_with_slices(placed), group, order, folds)
     return result.select(*rows.columns, *folds)
 
 
@@ -133,6 +127,10 @@ def with_rank_in(rows: DataFrame, name: str, value: str, points: str, at_most: i
     return rows
 
 
+def _fold_over(rows: DataFrame, window: WindowSpec, folds: Mapping[str, Fold]) -> DataFrame:
+    return rows.withColumns({name: fold.over(fold.value, window) for name, fold in folds.items()})
+
+
 def _with_slices(rows: DataFrame) -> DataFrame:
     """Add ``_slice``, rising along each group's order; it is null in groups that are not cut."""
     slices = min(MAX_SLICES, _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
@@ -152,7 +150,9 @@ def _with_slices(rows: DataFrame) -> DataFrame:
     return ranked.withColumn("_slice", F.expr("if(_cuts IS NULL, NULL, _slice)")).drop("_cuts")
 
 
-def _fold_slices(rows: DataFrame, order: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
+def _fold_slices(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], folds: Mapping[str, Fold]
+) -> DataFrame:
     """Evaluate the folds per slice, then add what the other slices of the group contribute."""
     position = F.col("_position")
     summaries = (
@@ -167,9 +167,9 @@ def _fold_slices(rows: DataFrame, order: Sequence[str], folds: Mapping[str, Fold
         "_slice",
         *[fold.over(F.col(name), across).alias(f"_across_{name}") for name, fold in folds.items()],
     )
-    within = Window.partitionBy("_group", "_slice").orderBy(*order)
     return (
-        rows.withColumns({name: fold.over(fold.value, within) for name, fold in folds.items()})
+        _fold_over(rows, Window.partitionBy(*group, "_slice").orderBy(*order), folds)
+        .withColumn("_group", F.struct(*group))
         .join(F.broadcast(carried), ["_group", "_slice"], "left")
         .withColumns(
             {
