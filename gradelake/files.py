@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# The write option that has Spark leave a marker in a folder once it has finished writing it.
+MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 class Location:
     """A file or folder on HDFS, an object store or a local disk."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualified(self) -> str:
@@ -19,6 +22,10 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def is_complete(self) -> bool:
+        """Whether Spark has marked this folder as fully written."""
+        return self._system.exists(self._path.suffix("/_SUCCESS"))
+
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
@@ -51,3 +58,4 @@ class OwnFolder(Location):
 
     def remove(self) -> None:
         self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)

@@ -49,6 +49,18 @@ def parsed_object(parsed: ColumnOrName, text: ColumnOrName) -> Column:
     return F.when(is_complete & is_well_formed, F.get(items, 0))
 
 
+def object_text(member: Column, text: ColumnOrName, name: str) -> Column:
+    """``member``, the field ``name`` of ``text`` parsed as a string, if that field is an object.
+
+    Parsed that way, an object and a string that begins with a brace look alike. The few texts
+    that may hold such a string are parsed again to tell.
+    """
+    again = F.from_json(text, struct_of(**{name: VARIANT}))[name]
+    is_ambiguous = as_column(text).contains('"{') | as_column(text).contains('"\\u007')
+    is_object = ~is_ambiguous | F.schema_of_variant(again).startswith("OBJECT")
+    return F.when(member.startswith("{") & is_object, member)
+
+
 def wire_type(declared: T.DataType) -> T.DataType:
     """The type to parse a field with, so that :func:`typed` can still see what was sent."""
     if isinstance(declared, T.StructType):

@@ -9,18 +9,23 @@ that is missing or has the wrong JSON type is simply null.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gradelake.functions import strict_json
-from gradelake.functions.strict_json import VARIANT, typed, wire_type
+from gradelake.functions.strict_json import typed, wire_type
 from gradelake.operators.frames import last_per_key
-from gradelake.schemas import LONG, MESSAGE_KEY, STRING, SourceTable, struct_of
+from gradelake.schemas import LONG, MESSAGE_KEY, STRING, SourceTable, extended, struct_of
 
 # The order in which changes happened, whatever the order in which they arrived.
 LOG_ORDER = ("ts_ms", "offset", "partition")
 
+# The partition column of a bronze table that has a folder per topic.
+ROUTE = "route"
+
 _ID_ONLY = struct_of(id=LONG)
 _IMAGE = "if(message.op = 'd', message.before, message.after)"
 # The operations are c for create, r for a snapshot read, u for update and d for delete.
@@ -34,6 +39,18 @@ _REASON = f"""
     END"""
 
 
+def route_of(topic: Column) -> Column:
+    """The folder name for a topic. It is null for the empty topic, as Spark would read it."""
+    return F.url_encode(F.nullif(topic, F.lit("")))
+
+
+def of_topics(log: DataFrame, topics: Sequence[str]) -> DataFrame:
+    """The messages of some topics. If the log has a folder per topic, the others are not read."""
+    if ROUTE in log.columns:
+        log = log.where(F.col(ROUTE).isin([route_of(F.lit(t)) for t in topics]) | F.isnull(ROUTE))
+    return log.where(F.col("topic").isin(*topics))
+
+
 def with_message(log: DataFrame, schema: StructType) -> DataFrame:
     """Add ``message``: ``value`` parsed with ``schema``, or null if it is not one JSON object."""
     parsed = log.withColumn("_parsed", strict_json.parse_object("value", schema))
@@ -73,7 +90,7 @@ def valid_changes(log: DataFrame, image: StructType = _ID_ONLY) -> DataFrame:
 
 def changes_of(log: DataFrame, table: SourceTable) -> DataFrame:
     """The valid changes of one table. Other topics are filtered out before any parsing."""
-    return valid_changes(log.where(F.col("topic") == table.topic), table.image)
+    return valid_changes(of_topics(log, [table.topic]), table.image)
 
 
 def unwrapped_changes(log: DataFrame) -> DataFrame:
@@ -81,33 +98,31 @@ def unwrapped_changes(log: DataFrame) -> DataFrame:
 
     The ``value`` of each is replaced by its payload.
     """
-    wrappers = with_message(log, struct_of(payload=VARIANT))
-    holds_object = F.schema_of_variant("message.payload").startswith("OBJECT")
-    # Read as text rather than from the variant, which would turn 12.0 into an integer.
-    payload = F.from_json("value", struct_of(payload=STRING))["payload"]
-    return valid_changes(wrappers.where(holds_object).drop("message").withColumn("value", payload))
+    payload = strict_json.object_text(F.col("message.payload"), "value", "payload")
+    wrappers = with_message(log, struct_of(payload=STRING))
+    return valid_changes(wrappers.withColumn("value", payload).drop("message"))
 
 
 def envelopes(log: DataFrame) -> DataFrame:
     """One row per message with its envelope's fields, and the images left as JSON text."""
     header = struct_of(op=STRING, ts_ms=LONG, source=struct_of(db=STRING, table=STRING))
-    schema = StructType([*wire_type(header), *struct_of(before=VARIANT, after=VARIANT)])
-    fields = with_message(log, schema).selectExpr(
-        *MESSAGE_KEY,
-        f"{typed('message', header)} AS header",
-        "to_json(message.before) AS before",
-        "to_json(message.after) AS after",
-    )
-    return fields.selectExpr(
-        *MESSAGE_KEY,
-        "header.op",
-        "header.ts_ms",
-        "header.source.db AS source_db",
-        "header.source.table AS source_table",
-        "startswith(before, '{') IS TRUE AS has_before",
-        "startswith(after, '{') IS TRUE AS has_after",
-        "if(startswith(before, '{'), before, NULL) AS before_json",
-        "if(startswith(after, '{'), after, NULL) AS after_json",
+    images = {
+        f"{name}_json": strict_json.object_text(F.col("message")[name], "value", name)
+        for name in ("before", "after")
+    }
+    return (
+        with_message(log, extended(wire_type(header), before=STRING, after=STRING))
+        .withColumns({"header": F.expr(typed("message", header)), **images})
+        .selectExpr(
+            *MESSAGE_KEY,
+            "header.op",
+            "header.ts_ms",
+            "header.source.db AS source_db",
+            "header.source.table AS source_table",
+            "before_json IS NOT NULL AS has_before",
+            "after_json IS NOT NULL AS has_after",
+            *images,
+        )
     )
 
 

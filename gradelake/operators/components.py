@@ -34,7 +34,8 @@ def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of every edge on to that end's own lowest neighbour."""
-    moved = join_lookup(edges, _lowest_neighbours(edges, "low"), ["low"], "left", spread_by=["high"])
+    lowest = _lowest_neighbours(edges, "low")
+    moved = join_lookup(edges, lowest, ["low"], "left", spread_by=["high"])
     return moved.select("high", F.coalesce("lowest", "low").alias("low"))
 
 

@@ -46,8 +46,9 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Select and cast the columns of ``schema``. A null in a non-nullable one fails the job."""
     columns = []
     for each in schema:
-        value = F.col(quoted(each.name)).cast(each.dataType)
+        value = f"CAST({quoted(each.name)} AS {each.dataType.simpleString()})"
         if not each.nullable:
-            value = F.coalesce(value, F.raise_error(f"{each.name} must not be null"))
-        columns.append(value.alias(each.name))
-    return rows.select(*columns)
+            refusal = text_literal(f"{each.name} must not be null")
+            value = f"coalesce({value}, raise_error({refusal}))"
+        columns.append(f"{value} AS {quoted(each.name)}")
+    return rows.selectExpr(*columns)

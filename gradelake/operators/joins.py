@@ -58,7 +58,7 @@ def join_lookup(
     spread_by: Sequence[str],
     hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a ``lookup`` that has one row, or few, per key.
+    """Join ``rows`` to a ``lookup`` that has one row, or few, per key, or merely filters.
 
     A lookup that passes :func:`is_small` is broadcast. Otherwise the rows of each hot key are
     salted with a hash of ``spread_by``, columns that tell them apart, and only the lookup rows
@@ -70,6 +70,8 @@ def join_lookup(
         raise ValueError(f"A lookup cannot be joined as {how!r}.")
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
+    if how in ("left_semi", "left_anti"):
+        lookup = lookup.select(*keys).distinct()
     hashes = (hot or HotKeys(rows, keys)).hashes
     if not hashes:
         return rows.join(lookup, list(keys), how)

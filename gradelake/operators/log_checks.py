@@ -35,7 +35,9 @@ def without_replays(log: DataFrame) -> DataFrame:
     )
     messages = (
         log.groupBy(*MESSAGE.names)
-        .agg(F.min("ingestion_timestamp").alias("ingestion_timestamp"), F.count("*").alias("copies"))
+        .agg(
+            F.min("ingestion_timestamp").alias("ingestion_timestamp"), F.count("*").alias("copies")
+        )
         .withColumn("_digest", digest)
     )
     marked = join_lookup(
@@ -135,12 +137,11 @@ def hot_message_keys(log: DataFrame, share: float = 0.01) -> DataFrame:
     reported and none below half of it.
     """
     most, tracked = math.ceil(2 / share), math.ceil(32 / share)
-    topics = (
+    sketch = F.expr(f"approx_top_k(key, {most}, {tracked}) AS top")
+    return (
         log.where("key IS NOT NULL")
         .groupBy("topic")
-        .agg(F.count("*").alias("topic_rows"), F.expr(f"approx_top_k(key, {most}, {tracked}) AS top"))
-    )
-    return (
-        topics.selectExpr("topic", "inline(top) AS (key, estimated_rows)", "topic_rows")
+        .agg(F.count("*").alias("topic_rows"), sketch)
+        .selectExpr("topic", "inline(top) AS (key, estimated_rows)", "topic_rows")
         .where(F.col("estimated_rows") >= 0.75 * share * F.col("topic_rows"))
     )

@@ -2,40 +2,59 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import IntegralType, TimestampType
 
 from gradelake.functions.columns import quoted
+from gradelake.operators.joins import is_small, join_lookup
 
 MAX_RANGES = 64
 _MAX_BLOCKS = 10_000
-_BLOCK_BITS = 16
+
+
+def matching(stored: DataFrame, wanted: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    """The stored rows that agree with some row of ``wanted`` in all of its columns.
+
+    A large table is first filtered by ranges of the first of those columns. Where its files
+    are roughly in that order, Parquet statistics then skip most of them.
+    """
+    if not is_small(stored):
+        stored = stored.where(covering_ranges(wanted, wanted.columns[0]))
+    return join_lookup(stored, wanted, wanted.columns, "left_semi", spread_by=spread_by)
 
 
 def covering_ranges(wanted: DataFrame, column: str) -> Column:
     """At most ``MAX_RANGES`` ranges of ``column`` that hold all of its values in ``wanted``.
 
     The ranges leave out the widest gaps, so a few old keys in a batch of new ones do not pull
-    in everything between them. Values that are too scattered, or not integers, prune nothing.
+    in everything between them. Values that are too scattered, or neither integers nor times,
+    prune nothing.
     """
-    if not isinstance(wanted.schema[column].dataType, IntegralType):
+    name, kind = quoted(column), wanted.schema[column].dataType
+    if isinstance(kind, IntegralType):
+        number, literal, block_bits = name, "{}L", 20
+    elif isinstance(kind, TimestampType):
+        number, literal, block_bits = f"unix_micros({name})", "timestamp_micros({}L)", 32
+    else:
         return F.lit(True)
-    blocks = wanted.dropna(subset=[column]).groupBy(F.shiftright(column, _BLOCK_BITS))
-    bounds = blocks.agg(F.min(column).alias("low"), F.max(column).alias("high"))
+    blocks = wanted.selectExpr(f"{number} AS n").dropna().groupBy(F.shiftright("n", block_bits))
+    bounds = blocks.agg(F.min("n").alias("low"), F.max("n").alias("high"))
     found = bounds.orderBy("low").limit(_MAX_BLOCKS + 1).collect()
     if len(found) > _MAX_BLOCKS:
         return F.lit(True)
-    ranges = _join_nearest([(row["low"], row["high"]) for row in found])
-    terms = [f"{quoted(column)} BETWEEN {low}L AND {high}L" for low, high in ranges]
+    ranges = join_nearest([(row["low"], row["high"]) for row in found], MAX_RANGES)
+    terms = [f"{name} BETWEEN {literal.format(a)} AND {literal.format(b)}" for a, b in ranges]
     return F.expr(" OR ".join(terms) or "false")
 
 
-def _join_nearest(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Close the narrowest gaps between sorted ranges until ``MAX_RANGES`` are left."""
+def join_nearest(ranges: list[tuple[int, int]], most: int) -> list[tuple[int, int]]:
+    """Close the narrowest gaps between sorted ranges until at most ``most`` are left."""
     if not ranges:
         return []
     by_gap = sorted(range(1, len(ranges)), key=lambda at: ranges[at - 1][1] - ranges[at][0])
-    starts = [0, *sorted(by_gap[: MAX_RANGES - 1])]
+    starts = [0, *sorted(by_gap[: most - 1])]
     ends = [*starts[1:], len(ranges)]
     return [(ranges[start][0], ranges[end - 1][1]) for start, end in zip(starts, ends)]

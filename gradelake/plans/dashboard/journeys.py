@@ -120,8 +120,11 @@ def submission_funnel(answers: DataFrame, questions: DataFrame, attempts: DataFr
     ends = (
         attempts.where("test_id IS NOT NULL")
         .groupBy("test_id")
-        .agg(F.count_distinct("student_id").alias("first"), F.count_distinct(submitter).alias("last"))
-        .selectExpr("test_id", "stack(2, 0, first, 2, last) AS (kind, students_at_step)")
+        .agg(
+            F.count_distinct("student_id").alias("started"),
+            F.count_distinct(submitter).alias("submitted"),
+        )
+        .selectExpr("test_id", "stack(2, 0, started, 2, submitted) AS (kind, students_at_step)")
     )
     pages = _students_per_question(answers, questions.select("test_id", "question_id"))
     middle = pages.fillna(0, ["students_at_step"]).withColumn("kind", F.lit(1))

@@ -9,6 +9,6 @@ SELECT
     (floor(epoch(end_time)) - floor(epoch(start_time)))::BIGINT AS actual_session_duration_seconds,
     last_active_page,
     is_active,
-    (SELECT count(DISTINCT question_id) FROM student_test_answer_details AS a WHERE a.session_id = s.id)
+    (SELECT count(DISTINCT question_id) FROM student_test_answer_details WHERE session_id = s.id)
         AS questions_answered_in_session
 FROM test_sessions AS s

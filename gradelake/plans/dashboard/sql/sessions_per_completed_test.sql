@@ -1,4 +1,5 @@
-SELECT *, total_sessions_for_test / unique_students_who_completed AS avg_sessions_per_student_per_test
+SELECT
+    *, total_sessions_for_test / unique_students_who_completed AS avg_sessions_per_student_per_test
 FROM (
     SELECT
         test_id,

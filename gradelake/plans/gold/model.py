@@ -11,7 +11,7 @@ from gradelake.operators.joins import join_lookup
 from gradelake.schemas import PROCESSED_AT, Dimension
 
 # An attempt and the session that opened it agree in these silver columns.
-OPENING = ("student_id", "test_id", "start_time")
+OPENING = ("start_time", "student_id", "test_id")
 
 
 def dim_test(exams: DataFrame) -> DataFrame:

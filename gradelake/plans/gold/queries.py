@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from gradelake.operators.frames import row_counts
 from gradelake.operators.merge import apply_versions, winning_versions
 from gradelake.plans.gold import definitions as gold
-from gradelake.plans.gold.refresh import refresh_star, refresh_table, update_attempt_fact
+from gradelake.plans.gold.incremental import update_attempt_fact
+from gradelake.plans.gold.refresh import refresh_star, refresh_table
 from gradelake.schemas import ATTEMPTS, SESSIONS
 from gradelake.scratch import materialize
 from gradelake.session import run_together

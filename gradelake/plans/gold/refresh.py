@@ -1,4 +1,4 @@
-"""Full and incremental refresh of the stored gold tables."""
+"""Full refresh of the stored gold tables."""
 
 from __future__ import annotations
 
@@ -6,17 +6,12 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from gradelake.operators.frames import union_all
-from gradelake.operators.joins import join_lookup
-from gradelake.operators.merge import DELETED
 from gradelake.plans.gold import definitions as gold
 from gradelake.plans.gold import model
 from gradelake.schemas import STUDENT_HISTORY, TEACHER_HISTORY
-from gradelake.scratch import materialize
 from gradelake.session import run_together
-from gradelake.sinks.catalog import CatalogTable, Database, TableDefinition
+from gradelake.sinks.catalog import Database, TableDefinition
 from gradelake.sources.tables import Tables
 
 _ROWS: dict[str, Callable[[Tables], DataFrame]] = {
@@ -53,58 +48,3 @@ def refresh_star(
         return definition.name, rows
 
     return dict(run_together(silver.spark, [partial(rebuild, each) for each in definitions]))
-
-
-def update_attempt_fact(
-    fact: CatalogTable,
-    attempts: DataFrame,
-    sessions: DataFrame,
-    changed_attempts: DataFrame,
-    changed_sessions: DataFrame,
-) -> DataFrame:
-    """Merge into the stored fact only the rows that differ from a full rebuild, and list them.
-
-    ``attempts`` and ``sessions`` are the current silver tables. The other two frames hold the
-    ``id`` of every row that has changed or gone since the fact was last current. The result has
-    the new fact rows and an ``action``: insert, update or delete.
-    """
-    stored = fact.read()
-    suspects = materialize(_suspects(stored, attempts, sessions, changed_attempts, changed_sessions))
-    current = attempts.join(suspects, "id", "left_semi")
-    starts = current.select(*model.OPENING).distinct()
-    openings = join_lookup(sessions, starts, model.OPENING, "left_semi", spread_by=["id"])
-    old = stored.join(suspects.toDF("submission_id"), "submission_id", "left_semi")
-    differences = materialize(_differences(old, model.fact_attempt(current, openings)))
-    fact.merge(differences.withColumn(DELETED, F.col("action") == "delete").drop("action"))
-    return differences
-
-
-def _suspects(
-    stored: DataFrame,
-    attempts: DataFrame,
-    sessions: DataFrame,
-    changed_attempts: DataFrame,
-    changed_sessions: DataFrame,
-) -> DataFrame:
-    """The ids of attempts that changed, or that a changed session opened before or opens now."""
-    session_ids = changed_sessions.select("id")
-    starts = sessions.join(session_ids, "id", "left_semi").select(*model.OPENING).distinct()
-    opened_now = join_lookup(attempts, starts, model.OPENING, "left_semi", spread_by=["id"])
-    opened_before = join_lookup(
-        stored.withColumnRenamed("submission_id", "id"),
-        session_ids.toDF("session_id"),
-        ["session_id"],
-        "left_semi",
-        spread_by=["id"],
-    )
-    groups = (changed_attempts, opened_now, opened_before)
-    return union_all(rows.select("id") for rows in groups).distinct()
-
-
-def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
-    key, written = gold.FACT_ATTEMPT.key, "data_processed_at"
-    content = F.struct(*[n for n in gold.FACT_ATTEMPT.schema.names if n not in (key, written)])
-    before, after = old.select(key, content.alias("old")), new.select(key, written, content.alias("new"))
-    action = "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END"
-    differing = before.join(after, key, "full").where("NOT old <=> new")
-    return differing.selectExpr(key, f"{action} AS action", "new.*", written)

@@ -62,9 +62,9 @@ def scd2_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Overlaps, gaps, inverted periods and wrong current flags in both histories."""
     given = Tables(spark, folder)
     return union_all(
-        history.integrity_problems(given.read(each.name), each.key).select(
-            F.lit(label).alias("dimension"), F.col(each.key).alias("entity_id"), "start_date", "problem"
-        )
+        history.integrity_problems(given.read(each.name), each.key)
+        .withColumnRenamed(each.key, "entity_id")
+        .select(F.lit(label).alias("dimension"), "*")
         for label, each in {"student": STUDENT_HISTORY, "teacher": TEACHER_HISTORY}.items()
     )
 

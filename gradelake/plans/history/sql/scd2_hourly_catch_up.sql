@@ -4,7 +4,8 @@ WITH steps AS (
     SELECT *, ingestion_timestamp AS t, to_json((student_name, email, enrollment_date)) AS tracked
     FROM {{ student_changes }} AS c
     WHERE NOT EXISTS (
-        SELECT 1 FROM student_history WHERE student_id = c.id AND start_date >= c.ingestion_timestamp
+        SELECT 1 FROM student_history
+        WHERE student_id = c.id AND start_date >= c.ingestion_timestamp
     )
     QUALIFY row_number() OVER (
         PARTITION BY id, floor(epoch(t) / 3600) ORDER BY t DESC, recency

@@ -2,7 +2,8 @@ WITH steps AS (
     SELECT *, ingestion_timestamp AS t
     FROM {{ last_landed_student_changes }} AS c
     WHERE NOT EXISTS (
-        SELECT 1 FROM student_history WHERE student_id = c.id AND start_date >= c.ingestion_timestamp
+        SELECT 1 FROM student_history
+        WHERE student_id = c.id AND start_date >= c.ingestion_timestamp
     )
 ), stored AS (
     SELECT

@@ -75,7 +75,8 @@ def scorecard(
         F.count_distinct("student_id").alias("students"),
         F.count_if("is_completed").alias("completed"),
     )
-    medians = exact_median(attempts.where("is_completed"), ["test_id"], "total_score", "median_score")
+    completed = attempts.where("is_completed")
+    medians = exact_median(completed, ["test_id"], "total_score", "median_score")
     logins = sessions.groupBy("test_id").agg(F.count("*").alias("sessions"))
     marks = (
         answers.groupBy(F.col("submission_id").alias("id"))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,8 +13,10 @@ from gradelake.streaming.alerts import ExpiryAlerts
 from gradelake.streaming.job import StreamJob
 from gradelake.streaming.progress import AttemptProgress
 
+JobType = Callable[[SparkSession, str], StreamJob]
 
-def _run(spark: SparkSession, folder: str, make: Callable[..., StreamJob]) -> DataFrame:
+
+def _run(spark: SparkSession, folder: str, make: JobType) -> DataFrame:
     given, work = Tables(spark, folder), new_folder(spark, "live")
     job = make(spark, work)
     job.seed(given.read)
@@ -49,8 +50,7 @@ def stream_answer_throughput(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_failure_spikes(spark: SparkSession, folder: str) -> DataFrame:
     """Failed submissions per status in a sliding hour."""
-    statuses = Tables(spark, folder).statuses
-    return _run(spark, folder, partial(windows.FailureSpikes, statuses=statuses))
+    return _run(spark, folder, windows.FailureSpikes)
 
 
 def stream_post_expiry_alerts(spark: SparkSession, folder: str) -> DataFrame:

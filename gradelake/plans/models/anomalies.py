@@ -50,7 +50,7 @@ def anomaly_scores(
     deviations = {name: _deviation(name, usual[name]) for name in _MEASURES}
     score = F.sqrt(sum(each * each for each in deviations.values()))
     largest = F.greatest(
-        *[F.struct(each.alias("size"), F.lit(name).alias("name")) for name, each in deviations.items()]
+        *[F.struct(d.alias("size"), F.lit(name).alias("name")) for name, d in deviations.items()]
     )
     return profiles.select(
         *owners.columns,

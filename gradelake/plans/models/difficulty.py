@@ -15,7 +15,7 @@ from __future__ import annotations
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gradelake.operators.joins import HotKeys, join_lookup
@@ -110,14 +110,15 @@ def _with_newton_step(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _metrics(remembered: int) -> list:
+def _metrics(remembered: int) -> list[Column]:
     """The few numbers that steer an iteration, gathered while its state is written."""
     products = [
         f"sum(gradients[{i}] * gradients[{j}] / curvature) AS product_{i}_{j}"
         for i, j in combinations_with_replacement(range(remembered), 2)
     ]
     means = [f"avg(proposals[{i}]) AS mean_{i}" for i in range(remembered)]
-    return [F.expr(each) for each in ("max(abs(gradients[0])) AS largest_gradient", *products, *means)]
+    largest = "max(abs(gradients[0])) AS largest_gradient"
+    return [F.expr(each) for each in (largest, *products, *means)]
 
 
 def _mixture(metrics: dict[str, float], remembered: int) -> str:

@@ -103,7 +103,9 @@ def _records(examples: DataFrame) -> DataFrame:
     """Each party's record without each fold in turn, and under fold ``_FOLDS`` in full."""
     surprise = F.col("label") - examples.agg(F.avg("label")).scalar()
     outcomes = union_all(
-        examples.selectExpr(f"'{party}' AS party", f"{party} AS id", f"{prior} AS prior", "fold", "label")
+        examples.selectExpr(
+            f"'{party}' AS party", f"{party} AS id", f"{prior} AS prior", "fold", "label"
+        )
         for party, prior in _PRIOR_ATTEMPTS.items()
     )
     return (
@@ -123,7 +125,8 @@ def _with_features(attempts: DataFrame, records: DataFrame, also_on: list[str])
         record = records.where(F.col("party") == party).selectExpr(
             f"id AS {party}", *also_on, f"excess AS {party}_excess"
         )
-        rows = join_lookup(rows, record, keys, "left", spread_by=["id"], hot=HotKeys(attempts, keys))
+        hot = HotKeys(attempts, keys)
+        rows = join_lookup(rows, record, keys, "left", spread_by=["id"], hot=hot)
     values = F.expr(f"array({', '.join(f'double({each})' for each in _FEATURES)})")
     return rows.withColumn("features", array_to_vector(values))
 

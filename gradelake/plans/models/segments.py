@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradelake.scratch import cached, materialize
+from gradelake.scratch import materialize
 
 SEGMENTS = 4
 _COORDINATES = ("log1p(attempts)", "completion_rate", "log1p(sessions_per_attempt)")
@@ -35,9 +35,8 @@ def engagement(attempts: DataFrame, sessions: DataFrame) -> DataFrame:
 def with_segments(students: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Add a ``segment`` to each row of :func:`engagement`, after standardizing its measures."""
     students = materialize(students)
-    moments = students.selectExpr(
-        *[f"struct(avg({c}) AS mean, stddev_pop({c}) AS spread, min({c}) < max({c}) AS varies)" for c in _COORDINATES]
-    ).first()
+    summary = "struct(avg({0}) AS mean, stddev_pop({0}) AS spread, min({0}) < max({0}) AS varies)"
+    size, *moments = students.selectExpr("count(*)", *map(summary.format, _COORDINATES)).first()
     scaled = [
         (F.expr(coordinate) - each["mean"]) / each["spread"]
         for coordinate, each in zip(_COORDINATES, moments)
@@ -49,16 +48,16 @@ def with_segments(students: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     placed = students.withColumn("point", F.array(*scaled))
     features = array_to_vector(F.col("point")).alias("features")
     # Most students share their point with many others, so the fit runs on weighted points.
-    with cached(placed.groupBy("point").count().select(features, "count")) as points:
-        model = _best_fit(points, segments, total_variance=len(scaled) * students.count())
+    points = placed.groupBy("point").count().select(features, "count")
+    model = _best_fit(points, segments, total_variance=len(scaled) * size)
     return model.transform(placed.select(*students.columns, features)).drop("features")
 
 
 def _best_fit(points: DataFrame, segments: int, total_variance: float) -> KMeansModel:
+    k_means = KMeans(k=segments, tol=0.02, weightCol="count", predictionCol="segment")
     fits = []
     for seed in range(_MAX_STARTS):
-        k_means = KMeans(k=segments, seed=seed, tol=0.02, weightCol="count", predictionCol="segment")
-        fits.append(k_means.fit(points))
+        fits.append(k_means.setSeed(seed).fit(points))
         if fits[-1].summary.trainingCost <= _GOOD_ENOUGH * total_variance:
             break
     return min(fits, key=lambda fit: fit.summary.trainingCost)

@@ -39,18 +39,19 @@ def silver_all_tables_stream(spark: SparkSession, folder: str) -> DataFrame:
     job = SilverJob(tables, Quarantine(spark, f"{work}/quarantine"))
     job.seed(given.read)
     job.catch_up(given.stream("bronze_changes"), f"{work}/checkpoint")
-    return union_all(
-        net_effect(given.read(table.source.name), table.changed(), table.source.keys).select(
-            F.lit(table.source.name).alias("table_name"), "*"
-        )
-        for table in tables
-    )
+    return union_all(_effect_on(table, given) for table in tables)
+
+
+def _effect_on(table: SilverTable, given: Tables) -> DataFrame:
+    name, keys = table.source.name, table.source.keys
+    effect = net_effect(given.read(name), table.stored.versions_since_seed(), keys)
+    return effect.select(F.lit(name).alias("table_name"), "*")
 
 
 def silver_state_as_of(
     spark: SparkSession, folder: str, moment: datetime = datetime(2025, 3, 7, 12, tzinfo=UTC)
 ) -> DataFrame:
-    """The answers as they stood at ``moment``, going by commit time however late a change landed."""
+    """The answers as they stood at ``moment``, by commit time, however late a change landed."""
     given = Tables(spark, folder)
     committed = F.col("ts_ms") <= F.unix_millis(F.lit(moment))
     versions = row_versions(changes_of(given.bronze, ANSWERS).where(committed), ANSWERS.keys)

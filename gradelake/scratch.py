@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -14,6 +15,8 @@ from gradelake.files import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("made_in_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may leave it unset."""
@@ -48,8 +51,27 @@ def _store(rows: DataFrame, folder: OwnFolder) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table, which has no lineage and a known size."""
-    return _store(rows, _claim(rows.sparkSession, "rows"))
+    """Compute ``rows`` once into a scratch table, which has no lineage and a known size.
+
+    The table lasts until the enclosing :func:`scratch_scope`, or else the application, ends.
+    """
+    folder = _claim(rows.sparkSession, "rows")
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folder)
+    return _store(rows, folder)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables that this thread materializes in the block, as an endless stream must."""
+    made: list[OwnFolder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 class IterationStore:
@@ -65,13 +87,3 @@ class IterationStore:
         if len(self._folders) > 2:
             self._folders.pop(0).remove()
         return stored
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the actions of one block. Lost partitions are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

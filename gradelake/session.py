@@ -20,6 +20,9 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams run in cloned sessions. Without isolation these share their compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 

@@ -9,9 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from gradelake.files import Location
+from gradelake.files import MARK_COMPLETE, Location
 from gradelake.functions.columns import quoted, text_literal
-from gradelake.operators.merge import DELETED, apply_versions, surviving
+from gradelake.operators.frames import conform
+from gradelake.operators.joins import is_small
+from gradelake.operators.merge import apply_versions, surviving
+from gradelake.operators.pruning import matching
 from gradelake.scratch import new_folder
 
 
@@ -76,6 +79,10 @@ class CatalogTable:
         self.name = name
         self.location = location
 
+    def exists(self) -> bool:
+        """Whether the table's last full write has finished."""
+        return Location(self.spark, self.location).is_complete()
+
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.definition.schema).parquet(self.location)
 
@@ -95,9 +102,9 @@ class CatalogTable:
         """Raise unless the stored key is filled and unique."""
         key = self.definition.key
         copies = self.read().groupBy(key).count()
-        faults = copies.where(F.col(key).isNull() | (F.col("count") > 1)).count()
-        if faults:
-            raise ConstraintError(f"{self.name} has {faults} null or repeated values of {key}.")
+        fault = copies.where(F.col(key).isNull() | (F.col("count") > 1)).orderBy(key).first()
+        if fault:
+            raise ConstraintError(f"{self.name} has {fault[1]} rows with the {key} {fault[0]}.")
 
     def merge(self, winners: DataFrame) -> list[str | None]:
         """Apply upserts and deletes by rewriting only the partitions they leave or enter.
@@ -108,16 +115,17 @@ class CatalogTable:
         keys, part = [self.definition.key], self.definition.partition_column
         self._refuse_nulls(surviving(winners))
         self._declare_if_missing()
-        keeps_rows = self._touched_partitions(winners)
-        if not keeps_rows:
+        gains = self._net_gains(winners)
+        if not gains:
             return []
-        rows = apply_versions(self.read().where(self.is_in(list(keeps_rows))), winners, keys)
+        touched, emptied = list(gains), self._emptied(gains)
+        rows = apply_versions(self.read().where(self.is_in(touched)), winners, keys)
         writer = self._laid_out(rows).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.location, mode="overwrite", partitionBy=part.name)
         self.spark.catalog.recoverPartitions(self.name)
-        for value in (value for value, keeps in keeps_rows.items() if not keeps):
+        for value in emptied:
             self._overwrite_with_nothing(value)
-        return list(keeps_rows)
+        return touched
 
     def is_in(self, partitions: list[str | None]) -> Column:
         """Whether a row lies in one of the partitions that :meth:`merge` returned."""
@@ -127,19 +135,19 @@ class CatalogTable:
         is_listed = F.expr(f"({quoted(part.name)} IN ({', '.join(values) or 'NULL'})) IS TRUE")
         return F.when(F.col(part.name).isNull(), None in partitions).otherwise(is_listed)
 
-    def _touched_partitions(self, winners: DataFrame) -> dict[str | None, bool]:
-        """For each partition that loses or gains a row, whether any row will be left in it."""
+    def _net_gains(self, winners: DataFrame) -> dict[str | None, int]:
+        """For each partition that a row leaves or enters, by how many rows it grows."""
         key, part = self.definition.key, self.definition.partition_column.name
-        stored = self.read().join(winners.select(key, DELETED), key, "left")
-        is_changed = F.col(DELETED).isNotNull()
-        old = stored.select(part, is_changed.alias("touched"), (~is_changed).alias("stays"))
-        new = surviving(winners).select(part, F.lit(True), F.lit(True))
-        partitions = (
-            old.union(new)
-            .groupBy(F.col(part).cast("string").alias("value"))
-            .agg(F.bool_or("touched").alias("touched"), F.bool_or("stays").alias("stays"))
-        )
-        return {row["value"]: row["stays"] for row in partitions.where("touched").collect()}
+        leaving = matching(self.read(), winners.select(key), spread_by=[key])
+        entering = surviving(winners)
+        moves = leaving.select(part, F.lit(-1).alias("gain")).union(entering.select(part, F.lit(1)))
+        return dict(moves.groupBy(F.col(part).cast("string")).agg(F.sum("gain")).collect())
+
+    def _emptied(self, gains: dict[str | None, int]) -> list[str | None]:
+        """The partitions that lose as many rows as they have."""
+        shrinking = self.read().where(self.is_in([v for v, gain in gains.items() if gain < 0]))
+        value = F.col(self.definition.partition_column.name).cast("string")
+        return [v for v, size in shrinking.groupBy(value).count().collect() if size == -gains[v]]
 
     def _overwrite_with_nothing(self, value: str | None) -> None:
         """A dynamic overwrite skips partitions that get no rows, so these are named outright."""
@@ -149,23 +157,22 @@ class CatalogTable:
         self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({spec}) {nothing}")
 
     def _refuse_nulls(self, rows: DataFrame) -> None:
-        """Parquet does not enforce NOT NULL. Checking first leaves the earlier rows in place."""
+        """A null would also fail the write itself, but only after the earlier rows are gone."""
         required = [each.name for each in self.definition.columns if not each.nullable]
         is_refused = " OR ".join(f"{quoted(name)} IS NULL" for name in required)
-        if required and not rows.where(is_refused).isEmpty():
-            raise ConstraintError(f"{self.name} refuses a null in {', '.join(required)}.")
+        if required and self.exists() and not rows.where(is_refused).isEmpty():
+            raise ConstraintError(f"{', '.join(required)} must not be null")
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """The declared columns in order. Rebalancing splits large partitions among tasks."""
-        rows = rows.selectExpr(
-            *[
-                f"CAST({quoted(each.name)} AS {each.dataType.simpleString()})"
-                for each in self.definition.columns
-            ]
-        )
+        """The declared columns, arranged so that each partition gets few, well-sized files."""
+        rows = conform(rows, self.definition.schema)
         if not self.definition.partitioned:
             return rows
-        return rows.hint("rebalance", self.definition.partition_column.name)
+        part = self.definition.partition_column.name
+        if is_small(rows):
+            # Rebalancing would leave a single task to create all the files, one after another.
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, part)
+        return rows.hint("rebalance", part)
 
     def _insert_overwrite(self, rows: DataFrame) -> DataFrame:
         self._laid_out(rows).write.insertInto(self.name, overwrite=True)
@@ -189,7 +196,7 @@ class CatalogTable:
             layout = f"PARTITIONED BY ({quoted(definition.partition_column.name)})"
         self.spark.sql(
             f"""CREATE TABLE {self.name} ({", ".join(map(_column_ddl, definition.columns))})
-            USING parquet OPTIONS (partitionOverwriteMode 'static') {layout}
+            USING parquet OPTIONS (partitionOverwriteMode 'static', {MARK_COMPLETE} true) {layout}
             LOCATION {text_literal(self.location)} COMMENT {text_literal(definition.comment)}"""
         )
 

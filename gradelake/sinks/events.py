@@ -60,12 +60,15 @@ class EventTable:
         writer = rows.sortWithinPartitions("event_date", "_slot").write.options(**attempt)
         writer.parquet(self.path, mode="append", partitionBy="event_date")
 
-    def append_new(self, events: DataFrame, keys: Sequence[str]) -> None:
+    def append_new(
+        self, events: DataFrame, keys: Sequence[str], within: DataFrame | None = None
+    ) -> None:
         """Append one row per key that is not stored yet, which makes replays harmless.
 
-        The keys must determine the time. ``events`` is read twice once the table has rows.
+        The keys must determine the time. ``events`` is also read to find its slots, unless
+        ``within`` is given: a cheaper frame whose times include theirs.
         """
-        stored = self.around(events).select(*keys)
+        stored = self.around(events if within is None else within).select(*keys)
         self.append(events.dropDuplicates(list(keys)).join(stored, list(keys), "left_anti"))
 
     def _stored_days(self) -> set[str]:

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from gradelake.files import Location
 from gradelake.functions.columns import quoted
-from gradelake.operators.joins import is_small, join_lookup
+from gradelake.operators.joins import is_small
 from gradelake.operators.merge import DELETED, RANK, newest_versions, surviving
-from gradelake.operators.pruning import covering_ranges
+from gradelake.operators.pruning import matching
 from gradelake.sinks.segments import Segment, SegmentedTable
 
 Combine = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -78,7 +78,17 @@ class KeyedTable(SegmentedTable):
         ``wanted`` narrows the read to its rows' values of the first key column or columns.
         Segments are sorted by key, so Parquet statistics then skip most of the table.
         """
-        return self._reconcile(self._existing_segments(), wanted)
+        segments = self._existing_segments()
+        if wanted is None:
+            return self._reconcile(segments)
+        if wanted.columns != self.keys[: len(wanted.columns)]:
+            raise ValueError(f"{wanted.columns} are not the first of the keys {self.keys}.")
+        found = matching(self._scan(segments), wanted, spread_by=self.keys)
+        return found if len(segments) == 1 else self._combined(found)
+
+    def versions_since_seed(self) -> DataFrame:
+        """The winning version of every key that has been merged or upserted, deletes included."""
+        return self._combined(self._scan(self._existing_segments()).where(F.size(RANK) > 0))
 
     def compact(self) -> None:
         """Fold all changes into the base, after which a read is a plain scan."""
@@ -104,36 +114,20 @@ class KeyedTable(SegmentedTable):
         missing = [each for each in stored if each.name not in given]
         return versions.select("*", *[F.lit(None).cast(m.dataType).alias(m.name) for m in missing])
 
-    def _reconcile(self, segments: Sequence[Segment], wanted: DataFrame | None = None) -> DataFrame:
-        schema = self._schema_of(segments[-1])
-        base, *later = segments
-        if wanted is not None:
-            rows = self._matching(self._scan(segments), wanted)
-            if later:
-                rows = self._combine(rows, self.keys)
-        else:
-            rows = self._scan([base], schema)
-            if later:
-                rows = self._overlay(rows, self._scan(later))
-        return rows.select(*map(quoted, schema.names))
-
-    def _matching(self, stored: DataFrame, wanted: DataFrame) -> DataFrame:
-        if wanted.columns != self.keys[: len(wanted.columns)]:
-            raise ValueError(f"{wanted.columns} are not the first of the keys {self.keys}.")
-        if not is_small(stored):
-            stored = stored.where(covering_ranges(wanted, self.keys[0]))
-        return join_lookup(
-            stored, wanted.distinct(), wanted.columns, "left_semi", spread_by=self.keys
-        )
-
-    def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        """Reconcile everything. While the changes are few, the base is not shuffled."""
-        if not is_small(changes):
-            return self._combine(base.union(changes), self.keys)
+    def _reconcile(self, segments: Sequence[Segment]) -> DataFrame:
+        everything = self._scan(segments)
+        if len(segments) == 1:
+            return everything
+        if is_small(everything) or not is_small(changes := self._scan(segments[1:])):
+            return self._combined(everything)
+        # While the changes are few, a large base need not be shuffled.
+        base = self._scan(segments[:1], everything.schema)
         changed = F.broadcast(changes.select(*self.keys))
-        contested = base.join(changed, self.keys, "left_semi").unionByName(changes)
-        untouched = base.join(changed, self.keys, "left_anti")
-        return untouched.unionByName(self._combine(contested, self.keys))
+        contested = changes.unionByName(base.join(changed, self.keys, "left_semi"))
+        return self._combined(contested).unionByName(base.join(changed, self.keys, "left_anti"))
+
+    def _combined(self, versions: DataFrame) -> DataFrame:
+        return self._combine(versions, self.keys).select(*map(quoted, versions.columns))
 
     def _sorted(self, rows: DataFrame) -> DataFrame:
         return rows.sortWithinPartitions(*self.keys)

@@ -16,13 +16,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from gradelake.files import Location, OwnFolder
+from gradelake.files import MARK_COMPLETE, Location, OwnFolder
 
 # How long a replaced segment stays in place for the queries that may still be reading it.
 RETENTION_SECONDS = 6 * 3600
 
 _NAME = re.compile(r"(\d+)-(\d+)")
-_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 @dataclass(frozen=True)
@@ -53,7 +52,7 @@ class SegmentedTable:
         current: list[Segment] = []
         for segment in sorted(self._listing(), key=lambda each: each.last, reverse=True):
             is_replaced = bool(current) and segment.last >= current[0].first
-            if not is_replaced and Location(self.spark, f"{segment.path}/_SUCCESS").exists():
+            if not is_replaced and Location(self.spark, segment.path).is_complete():
                 current.insert(0, segment)
         return current
 
@@ -104,7 +103,7 @@ class SegmentedTable:
         first = replacing[0].first if replacing else last
         segment = Segment(first, last, f"{self.path}/{first:08d}-{last:08d}")
         folder = OwnFolder(self.spark, segment.path)
-        rows.write.options(**_MARK_SUCCESS, **options).parquet(segment.path)
+        rows.write.option(MARK_COMPLETE, True).options(**options).parquet(segment.path)
         self._own[segment] = folder
         self._known_schema = (segment, rows.schema)
         self._retire(replacing)

@@ -9,7 +9,7 @@ from gradelake.functions.exam_rules import session_expiry
 from gradelake.operators.changes import changes_of
 from gradelake.operators.joins import join_lookup
 from gradelake.schemas import ANSWERS, LONG, SESSIONS, TIMESTAMP, SourceTable, struct_of
-from gradelake.scratch import cached
+from gradelake.scratch import materialize
 from gradelake.session import run_together
 from gradelake.sinks.events import EventTable
 from gradelake.sinks.keyed import KeyedTable
@@ -37,6 +37,7 @@ class ExpiryAlerts(StreamJob):
             F.col("id").alias("session_id"),
             session_expiry("start_time", "ttl_minutes").alias("expires_at"),
         )
+        has_earlier_answers = self.answers.exists()
         new_answers, new_sessions = run_together(
             batch.sparkSession,
             [
@@ -44,11 +45,11 @@ class ExpiryAlerts(StreamJob):
                 lambda: _remember(self.sessions, sessions),
             ],
         )
-        alerts = _late(new_answers, _sharing_session(self.sessions, new_answers)).unionByName(
-            _late(_sharing_session(self.answers, new_sessions), new_sessions)
-        )
-        with cached(alerts):
-            self.output.append_new(alerts, ALERT.names)
+        alerts = _late(new_answers, _sharing_session(self.sessions, new_answers))
+        if has_earlier_answers:
+            waiting = _sharing_session(self.answers, new_sessions)
+            alerts = materialize(alerts.unionByName(_late(waiting, new_sessions)))
+        self.output.append_new(alerts, ALERT.names)
 
 
 def _created(batch: DataFrame, source: SourceTable) -> DataFrame:

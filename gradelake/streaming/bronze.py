@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gradelake.files import Location
+from gradelake.operators.changes import ROUTE, of_topics, route_of
 from gradelake.schemas import BRONZE, MESSAGE, MESSAGE_KEY, STRING, extended
 from gradelake.sinks.events import EventTable
 from gradelake.sources.tables import parquet_stream
@@ -70,24 +71,15 @@ class BronzeTable:
 class RoutedBronze(BronzeTable):
     """A bronze table with one folder per topic, made when the topic is first seen."""
 
-    _schema = extended(BRONZE, route=STRING)
+    _schema = extended(BRONZE, **{ROUTE: STRING})
 
     def read_topic(self, topic: str) -> DataFrame:
         """One topic's messages, read from its folder alone."""
-        return self._only(self.read(), topic)
-
-    def stream_topic(self, topic: str) -> DataFrame:
-        return self._only(self.stream(), topic)
+        return of_topics(self.read(), [topic]).drop(ROUTE)
 
     def _writer(self, records: DataFrame) -> DataStreamWriter:
-        routed = as_bronze(records).withColumn("route", F.url_encode("topic"))
-        return routed.writeStream.partitionBy("route")
-
-    @staticmethod
-    def _only(rows: DataFrame, topic: str) -> DataFrame:
-        # Spark reads an empty folder name back as null.
-        route = F.url_encode(F.lit(topic or None))
-        return rows.where(F.col("route").eqNullSafe(route)).drop("route")
+        routed = as_bronze(records).withColumn(ROUTE, route_of(F.col("topic")))
+        return routed.writeStream.partitionBy(ROUTE)
 
 
 class ReplayFilter(StreamJob):

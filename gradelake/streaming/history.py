@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gradelake.operators.frames import conform, empty_frame
 from gradelake.operators.history import CLOSED_AT, history_steps, surrogate_id, version_updates
 from gradelake.schemas import TIMESTAMP, Dimension, extended
-from gradelake.scratch import cached
+from gradelake.scratch import materialize
 from gradelake.sinks.keyed import KeyedTable
 from gradelake.streaming.job import StreamJob
 
@@ -62,5 +62,5 @@ class HistoryJob(StreamJob):
         self.output.seed(snapshot_of(self.output.dimension.name))
 
     def apply(self, batch: DataFrame) -> None:
-        with cached(history_steps(batch, self.output.dimension, self.hourly)) as steps:
-            self.output.apply_steps(steps)
+        steps = materialize(history_steps(batch, self.output.dimension, self.hourly))
+        self.output.apply_steps(steps)

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gradelake.operators.frames import empty_frame
+from gradelake.scratch import scratch_scope
 
 DEFAULT_INTERVAL = "30 seconds"
 
 
 def paced(writer: DataStreamWriter, checkpoint: str, every: str | None) -> DataStreamWriter:
-    """Checkpoint a writer, with a batch ``every`` interval or, for None, until it has caught up."""
+    """Checkpoint a writer, with a batch ``every`` interval or, for None, until caught up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger)
 
@@ -50,8 +51,12 @@ class StreamJob(ABC):
         self, stream: DataFrame, checkpoint: str, every: str | None = DEFAULT_INTERVAL
     ) -> StreamingQuery:
         """Follow ``stream`` from where ``checkpoint`` left off."""
-        writer = stream.writeStream.foreachBatch(lambda batch, _: self.apply(batch))
-        return paced(writer, checkpoint, every).start()
+
+        def on_batch(batch: DataFrame, _batch_id: int) -> None:
+            with scratch_scope():
+                self.apply(batch)
+
+        return paced(stream.writeStream.foreachBatch(on_batch), checkpoint, every).start()
 
     def catch_up(self, stream: DataFrame, checkpoint: str) -> DataFrame:
         """Process all that has arrived, stop, and return the output table."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gradelake.operators.changes import changes_of
 from gradelake.operators.merge import newest_versions, row_versions, surviving
 from gradelake.schemas import ANSWERS
-from gradelake.scratch import cached
+from gradelake.scratch import materialize
 from gradelake.sinks.keyed import KeyedTable
 from gradelake.streaming.job import StreamJob
 from gradelake.streaming.panels import with_block
@@ -33,12 +33,12 @@ class AttemptProgress(StreamJob):
 
     def apply(self, batch: DataFrame) -> None:
         versions = with_block(row_versions(changes_of(batch, _SOURCE), ["id"]))
-        with cached(newest_versions(versions, _ANSWER_KEY)) as changed:
-            parts = self.parts.upsert(self._touched_parts(changed))
-            progress = _roll_up(self.parts.read(parts.select("submission_id")))
-            self.output.upsert(progress, deleted=F.col("answers") == 0)
-            # Last, so that a replay still finds the attempt that a moved answer has left.
-            self.answers.merge(changed)
+        changed = materialize(newest_versions(versions, _ANSWER_KEY))
+        parts = self.parts.upsert(self._touched_parts(changed))
+        progress = _roll_up(self.parts.read(parts.select("submission_id")))
+        self.output.upsert(progress, deleted=F.col("answers") == 0)
+        # Last, so that a replay still finds the attempt that a moved answer has left.
+        self.answers.merge(changed)
 
     def _touched_parts(self, changed: DataFrame) -> DataFrame:
         """The parts that the changed answers enter or leave, as they are after the batch."""

@@ -8,11 +8,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradelake.operators.changes import changes_of, classify
+from gradelake.operators.changes import changes_of, classify, of_topics
 from gradelake.operators.merge import (
     BOOKKEEPING,
     DELETED,
-    RANK,
     newest_keeping_content,
     newest_versions,
     row_versions,
@@ -47,20 +46,16 @@ class SilverTable:
         """Start from a copy of ``snapshot``, unless the table exists. Any change beats its rows."""
         self.stored.seed(snapshot)
 
-    def apply(self, log: DataFrame) -> None:
-        """Merge this table's changes among the bronze rows, creating the table if need be."""
+    def apply(self, log: DataFrame) -> DataFrame:
+        """Merge this table's changes in ``log``, creating it if need be; return their versions."""
         versions = row_versions(changes_of(log, self.source), self.source.keys)
-        self.stored.merge(versions.withColumn(PROCESSED_AT, F.current_timestamp()))
+        return self.stored.merge(versions.withColumn(PROCESSED_AT, F.current_timestamp()))
 
     def read(self) -> DataFrame:
         if not self.soft_delete:
             return self.stored.read()
         return self.stored.versions().withColumn("is_deleted", F.col(DELETED)).drop(*BOOKKEEPING)
 
-    def changed(self) -> DataFrame:
-        """The winning version of every key that has changed since the seed, deletes included."""
-        return self.stored.versions().where(F.size(RANK) > 0)
-
 
 class SilverJob(StreamJob):
     """Maintains silver tables from one bronze stream. Its output is the first of them.
@@ -80,9 +75,14 @@ class SilverJob(StreamJob):
         run_together(self.output.stored.spark, seeds)
 
     def apply(self, batch: DataFrame) -> None:
+        self.merge(batch)
+
+    def merge(self, batch: DataFrame) -> dict[str, DataFrame]:
+        """Merge all tables side by side, and return the versions written to each, by name."""
         actions = [partial(table.apply, batch) for table in self.tables]
         if self.quarantine:
             topics = [table.source.topic for table in self.tables]
-            checked = classify(batch.where(F.col("topic").isin(topics)))
+            checked = classify(of_topics(batch, topics))
             actions.append(partial(self.quarantine.admit, checked))
-        run_together(batch.sparkSession, actions)
+        written = run_together(batch.sparkSession, actions)
+        return {table.source.name: versions for table, versions in zip(self.tables, written)}

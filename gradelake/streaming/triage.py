@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gradelake.operators.changes import LOG_ORDER, classify, unwrapped_changes
 from gradelake.operators.joins import join_lookup
 from gradelake.schemas import BRONZE, LONG, MESSAGE_KEY, STRING, extended
-from gradelake.scratch import cached, materialize
+from gradelake.scratch import materialize
 from gradelake.session import run_together
 from gradelake.sinks.events import EventTable
 from gradelake.sinks.quarantine import Quarantine
@@ -28,14 +28,14 @@ class Triage(StreamJob):
         self.output = self.quarantine = Quarantine(spark, f"{folder}/quarantine")
 
     def apply(self, batch: DataFrame) -> None:
-        with cached(classify(batch).select(*VALID_CHANGE.names, "reason")) as checked:
-            run_together(
-                batch.sparkSession,
-                [
-                    lambda: self.valid.append_new(checked.where("reason IS NULL"), MESSAGE_KEY),
-                    lambda: self.quarantine.admit(checked),
-                ],
-            )
+        checked = classify(batch).select(*VALID_CHANGE.names, "reason")
+        run_together(
+            batch.sparkSession,
+            [
+                lambda: self.valid.append_new(checked.where("reason IS NULL"), MESSAGE_KEY, batch),
+                lambda: self.quarantine.admit(checked),
+            ],
+        )
 
     def recover_wrapped(self) -> DataFrame:
         """Move the quarantined messages that merely wrap a valid change, and return them.

@@ -7,6 +7,8 @@ recounts just the windows they fall into, and upserts those.
 from __future__ import annotations
 
 from abc import abstractmethod
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +17,18 @@ from pyspark.sql.types import StructType
 from gradelake.functions.exam_rules import is_failure
 from gradelake.operators.changes import changes_of
 from gradelake.operators.joins import join_lookup
-from gradelake.schemas import ANSWERS, ATTEMPTS, BOOLEAN, LONG, STRING, TIMESTAMP, struct_of
-from gradelake.scratch import cached
+from gradelake.schemas import (
+    ANSWERS,
+    ATTEMPTS,
+    BOOLEAN,
+    LONG,
+    STATUSES,
+    STRING,
+    TIMESTAMP,
+    struct_of,
+)
+from gradelake.scratch import materialize
+from gradelake.session import run_together
 from gradelake.sinks.events import EventTable
 from gradelake.sinks.keyed import KeyedTable
 from gradelake.streaming.job import StreamJob
@@ -33,13 +45,14 @@ class WindowCounts(StreamJob):
         self.output = KeyedTable(spark, f"{folder}/windows", self.keys)
 
     def apply(self, batch: DataFrame) -> None:
-        with cached(self.members(batch).distinct()) as members:
-            touched = members.select(*self.keys).distinct()
-            earlier = join_lookup(
-                self.seen.around(members), touched, self.keys, "left_semi", spread_by=["id"]
-            )
-            self.output.upsert(members.unionByName(earlier).groupBy(*self.keys).agg(*self.counts()))
-            self.seen.append(members)
+        members = materialize(self.members(batch).distinct())
+        # This fixes the list of stored files, so the append below can run alongside.
+        nearby = self.seen.around(members)
+        touched = members.select(*self.keys).distinct()
+        earlier = join_lookup(nearby, touched, self.keys, "left_semi", spread_by=["id"])
+        counted = members.unionByName(earlier).groupBy(*self.keys).agg(*self.counts())
+        writes = [partial(self.output.upsert, counted), partial(self.seen.append, members)]
+        run_together(batch.sparkSession, writes)
 
     @abstractmethod
     def members(self, batch: DataFrame) -> DataFrame:
@@ -76,24 +89,29 @@ class FailureSpikes(WindowCounts):
     """Attempts whose submission failed, per status and hour, sliding every quarter hour.
 
     A later successful retry does not undo a failure: this watches the application's health.
+    Status names are read anew for every batch.
     """
 
     member_schema = struct_of(window_start=TIMESTAMP, status_name=STRING, id=LONG)
     keys = ("window_start", "status_name")
+    _snapshot_of: Callable[[str], DataFrame] | None = None
 
-    def __init__(self, spark: SparkSession, folder: str, statuses: DataFrame) -> None:
-        super().__init__(spark, folder)
-        failing = statuses.where(is_failure("status_name"))
-        self.failing = failing.select(F.col("id").alias("status_id"), "status_name")
+    def seed(self, snapshot_of: Callable[[str], DataFrame]) -> None:
+        self._snapshot_of = snapshot_of
 
     def members(self, batch: DataFrame) -> DataFrame:
+        if self._snapshot_of is None:
+            raise RuntimeError("Seed the job first, so that it can look up the status names.")
+        statuses = self._snapshot_of(STATUSES.name).where(is_failure("status_name"))
+        committed = "timestamp_micros(try_multiply(ts_ms, 1000)) AS committed"
         submissions = (
             changes_of(batch, ATTEMPTS.only("status_id", "is_submitted"))
             .where("op IN ('c', 'u') AND image.is_submitted")
-            .selectExpr("id", "image.status_id", "timestamp_micros(try_multiply(ts_ms, 1000)) AS at")
+            .selectExpr("id", "image.status_id", committed)
         )
-        failures = join_lookup(submissions, self.failing, ["status_id"], spread_by=["id", "at"])
-        window = F.window("at", "1 hour", "15 minutes")["start"].alias("window_start")
+        names = statuses.selectExpr("id AS status_id", "status_name")
+        failures = join_lookup(submissions, names, ["status_id"], spread_by=["id", "committed"])
+        window = F.window("committed", "1 hour", "15 minutes")["start"].alias("window_start")
         return failures.select(window, "status_name", "id")
 
     def counts(self) -> list[Column]:
