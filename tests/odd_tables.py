@@ -121,8 +121,9 @@ class OddTables:
         for _ in range(size):
             source = self._random.choice(sources)
             log.append(self._landed(source.topic, self._payload(source)))
-        resent = [self._landed(m["topic"], m["value"]) for m in self._random.sample(log, size // 20)]
-        log += resent + self._random.sample(log, size // 10) + [log[0]] * (size // 3)
+        resent, replayed = (self._random.sample(log, size // share) for share in (20, 10))
+        log += [self._landed(each["topic"], each["value"]) for each in resent]
+        log += replayed + [log[0]] * (size // 3)
         self._random.shuffle(log)
         return log
 
