@@ -24,6 +24,7 @@ from gradelake.sinks import layout
 from gradelake.sinks.catalog import Database
 from gradelake.sinks.quarantine import Quarantine
 from gradelake.sinks.segments import SegmentedTable
+from gradelake.sinks.transactional import TransactionalTable
 from gradelake.sources.broker import broker_stream
 from gradelake.sources.tables import Tables, parquet_stream
 from gradelake.streaming import panels, windows
@@ -31,8 +32,9 @@ from gradelake.streaming.alerts import ExpiryAlerts
 from gradelake.streaming.bronze import WITHOUT_PAUSE, BronzeTable, ReplayFilter, RoutedBronze
 from gradelake.streaming.history import HistoryJob, HistoryTable
 from gradelake.streaming.job import DEFAULT_INTERVAL, StreamJob
+from gradelake.streaming.monitor import LandingLag
 from gradelake.streaming.progress import AttemptProgress
-from gradelake.streaming.silver import SilverJob, SilverTable
+from gradelake.streaming.silver import SilverJob, SilverTable, SoftDeleteTable
 from gradelake.streaming.triage import Triage
 
 Options = argparse.Namespace
@@ -48,6 +50,7 @@ LIVE_JOBS = {
     "failure-spikes": windows.FailureSpikes,
     "expiry-alerts": ExpiryAlerts,
     "attempt-progress": AttemptProgress,
+    "landing-lag": LandingLag,
 }
 _LOCATIONS = {
     "source": "kafka://host:port, or Parquet files of broker records",
@@ -77,10 +80,7 @@ def silver(spark: SparkSession, options: Options) -> None:
     """Keep silver tables current from bronze, and the attempt fact too if --gold is given."""
     if (options.schema or options.key) and len(options.table) != 1:
         raise SystemExit("--schema and --key need exactly one --table")
-    tables = [
-        SilverTable(spark, _source_table(name, options), options.silver, options.soft_delete)
-        for name in options.table or SOURCE_TABLES
-    ]
+    tables = [_silver_table(spark, name, options) for name in options.table or SOURCE_TABLES]
     quarantine = Quarantine(spark, options.quarantine) if options.quarantine else None
     if options.gold:
         fact = Database(spark, options.database, options.gold).table(gold.FACT_ATTEMPT)
@@ -163,11 +163,16 @@ def _follow_bronze(spark: SparkSession, job: StreamJob, options: Options) -> Non
     _follow(job, bronze.stream(options.batch_bytes), options)
 
 
-def _source_table(name: str, options: Options) -> schemas.SourceTable:
+def _silver_table(spark: SparkSession, name: str, options: Options) -> SilverTable:
     if not options.schema and name not in SOURCE_TABLES:
         raise SystemExit(f"{name} is not a known table; describe it with --schema")
     image = StructType.fromDDL(options.schema) if options.schema else SOURCE_TABLES[name].image
-    return schemas.SourceTable(name, image, tuple(options.key or ["id"]))
+    source = schemas.SourceTable(name, image, tuple(options.key or ["id"]))
+    if options.format:
+        stored = TransactionalTable(spark, f"{options.silver}.{name}", source.keys, options.format)
+        return SilverTable(source, stored, options.evolve)
+    kind = SoftDeleteTable if options.soft_delete else SilverTable
+    return kind.under(spark, source, options.silver, options.evolve)
 
 
 def _dimension(options: Options) -> schemas.Dimension:
@@ -227,7 +232,10 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--table", action="append", default=[], help="default: all")
     command.add_argument("--schema", help="the row image as DDL, for a new or widened table")
     command.add_argument("--key", action="append", help="key column (id)")
-    command.add_argument("--soft-delete", action="store_true", help="flag deleted rows")
+    command.add_argument("--evolve", action="store_true", help="adopt new fields as they appear")
+    storage = command.add_mutually_exclusive_group()
+    storage.add_argument("--soft-delete", action="store_true", help="flag deleted rows")
+    storage.add_argument("--format", help="a table format with MERGE; --silver is then a database")
     command.add_argument("--quarantine", help="where unusable messages go")
     command.add_argument("--gold", help=_LOCATIONS["gold"])
 

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from gradelake.functions import strict_json
 from gradelake.functions.strict_json import typed, wire_type
 from gradelake.operators.frames import last_per_key
+from gradelake.operators.joins import is_small
 from gradelake.schemas import LONG, MESSAGE_KEY, STRING, SourceTable, extended, struct_of
 
 # The order in which changes happened, whatever the order in which they arrived.
@@ -53,6 +54,9 @@ def of_topics(log: DataFrame, topics: Sequence[str]) -> DataFrame:
 
 def with_message(log: DataFrame, schema: StructType) -> DataFrame:
     """Add ``message``: ``value`` parsed with ``schema``, or null if it is not one JSON object."""
+    if not log.isStreaming and is_small(log):
+        # Messages compress so well that Spark would leave seconds of parsing to a single task.
+        log = log.repartition(log.sparkSession.sparkContext.defaultParallelism)
     parsed = log.withColumn("_parsed", strict_json.parse_object("value", schema))
     # Filters are not pushed through a generator. Without one, every later condition on the
     # message would be moved below the parse and repeat it.

@@ -10,10 +10,10 @@ from pyspark.sql.types import MapType
 
 from gradelake.functions.strict_json import VARIANT, json_type
 from gradelake.functions.times import seconds_between
-from gradelake.operators.changes import LOG_ORDER, valid_changes
+from gradelake.operators.changes import LOG_ORDER, changes_of, valid_changes
 from gradelake.operators.joins import HotKeys, join_lookup
 from gradelake.operators.running import max_before, previous_row, with_running
-from gradelake.schemas import BRONZE, MESSAGE, MESSAGE_KEY, STRING, struct_of
+from gradelake.schemas import BRONZE, MESSAGE, MESSAGE_KEY, STRING, SourceTable, struct_of
 
 
 def without_replays(log: DataFrame) -> DataFrame:
@@ -101,6 +101,32 @@ def late_changes(log: DataFrame) -> DataFrame:
     )
 
 
+def chain_breaks(log: DataFrame, source: SourceTable) -> DataFrame:
+    """The updates whose before image contradicts what the row's previous change left.
+
+    A change in between was then lost or rejected. Only values that both images have are
+    compared, since a mistyped field reads as null.
+    """
+    changes = changes_of(log, source).select("id", *LOG_ORDER, "op", "image", "before").distinct()
+    linked = with_running(changes, ["id"], LOG_ORDER, earlier=previous_row("ts_ms", "image"))
+    differing = [
+        F.when(F.col("before")[name] != F.col("earlier.image")[name], name)
+        for name in source.image.names
+    ]
+    return (
+        linked.where("op = 'u'")
+        .select(
+            "id",
+            "partition",
+            "offset",
+            "ts_ms",
+            F.col("earlier.ts_ms").alias("previous_ts_ms"),
+            F.array_compact(F.array(*differing)).alias("differing_columns"),
+        )
+        .where("size(differing_columns) > 0")
+    )
+
+
 def observed_fields(log: DataFrame) -> DataFrame:
     """Every field and JSON type that valid upserts carry, declared or not, and when it was seen."""
     members, texts = (

@@ -34,6 +34,11 @@ def row_versions(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return versions.dropna(subset=list(keys))
 
 
+def as_seed(rows: DataFrame) -> DataFrame:
+    """Plain rows as versions that any change beats."""
+    return rows.withColumns({RANK: F.array().cast("array<bigint>"), DELETED: F.lit(False)})
+
+
 def commit_time_ms() -> Column:
     """The ``ts_ms`` of the change behind a version that :func:`row_versions` made."""
     return F.get(RANK, 0)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gradelake.functions.columns import quoted, text_literal
 from gradelake.operators.frames import union_all
+from gradelake.operators.joins import join_lookup
 
 TableReader = Callable[[str], DataFrame]
 
@@ -66,6 +67,26 @@ def _repeats(rows: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def violating_rows(read: TableReader, rules: Sequence[TableRules], key: str = "id") -> DataFrame:
+    """The ``key`` of every row that breaks a rule, with its ``broken_rules``.
+
+    Of rows that repeat each other, the one with the lowest key is taken as the original.
+    """
+    reports = []
+    for each in rules:
+        rows, conditions = read(each.table), dict(each.conditions)
+        for number, (name, columns) in enumerate(each.unique.items()):
+            original = f"_original{number}"
+            groups = rows.groupBy(*columns).agg(F.min(key).alias(original), F.count("*").alias("n"))
+            repeated = groups.where("n > 1").drop("n")
+            rows = join_lookup(rows, repeated, columns, "left", spread_by=[key])
+            conditions[name] = f"{key} > {original}"
+        broken = F.array(*[F.when(F.expr(sql), name) for name, sql in conditions.items()])
+        listed = F.array_compact(broken).alias("broken_rules")
+        reports.append(rows.select(F.lit(each.table).alias("table_name"), key, listed))
+    return union_all(reports).where("size(broken_rules) > 0")
+
+
 def orphan_keys(read: TableReader, keys: Sequence[ForeignKey]) -> DataFrame:
     """One row per foreign key, with its null and dangling values.
 

@@ -20,7 +20,7 @@ def _run(given: Tables, dimension: Dimension, seed: bool = True, hourly: bool =
     job = HistoryJob(HistoryTable(given.spark, dimension, work), hourly)
     if seed:
         job.seed(given.read)
-    return job.catch_up(given.stream("bronze_changes"), f"{work}/checkpoint")
+    return job.catch_up(given.stream("bronze_changes", at_once=True), f"{work}/checkpoint")
 
 
 def scd2_student_batch(spark: SparkSession, folder: str) -> DataFrame:

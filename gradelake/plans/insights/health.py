@@ -11,6 +11,7 @@ from gradelake.functions.times import MINUTE, minute_at_or_after, period_number,
 from gradelake.operators.frames import last_per_key
 from gradelake.operators.intervals import open_counts
 from gradelake.operators.joins import HotKeys, join_lookup
+from gradelake.operators.running import sum_before, with_running
 
 
 def answers_after_expiry(answers: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -75,6 +76,28 @@ def score_mismatches(attempts: DataFrame, answers: DataFrame, questions: DataFra
     )
 
 
+def skipped_pages(attempts: DataFrame, answers: DataFrame, questions: DataFrame) -> DataFrame:
+    """Attempts that got past a page of their exam for which no answer is stored.
+
+    A student must answer to move on, so each such page is an answer that was lost.
+    """
+    in_exams = questions.selectExpr("id AS question_id", "test_id").dropna()
+    pages = with_running(in_exams, ["test_id"], ["question_id"], earlier=sum_before(F.lit(1)))
+    answered = join_lookup(
+        answers.select("submission_id", "question_id").distinct(),
+        pages,
+        ["question_id"],
+        spread_by=["submission_id"],
+        hot=HotKeys(answers, ["question_id"]),
+    )
+    reach = answered.groupBy("submission_id", "test_id").agg(
+        F.expr("max(earlier) + 1 AS furthest_page"),
+        F.expr("max(earlier) + 1 - count(*) AS missing_answers"),
+    )
+    owners = attempts.selectExpr("id AS submission_id", "test_id", "student_id")
+    return owners.join(reach.where("missing_answers > 0"), ["submission_id", "test_id"])
+
+
 def load_by_minute(sessions: DataFrame) -> DataFrame:
     """Sessions and students online at each whole minute, up to the latest login.
 

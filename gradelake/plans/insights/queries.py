@@ -26,6 +26,12 @@ def attempt_score_audit(spark: SparkSession, folder: str) -> DataFrame:
     return health.score_mismatches(given.attempts, given.answers, given.questions)
 
 
+def skipped_question_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Attempts that moved past questions with no stored answer, which points to failed stores."""
+    given = Tables(spark, folder)
+    return health.skipped_pages(given.attempts, given.answers, given.questions)
+
+
 def concurrent_sessions_by_minute(spark: SparkSession, folder: str) -> DataFrame:
     """The application's load: sessions and students online at each minute."""
     return health.load_by_minute(Tables(spark, folder).sessions)

@@ -37,13 +37,16 @@ class Lakehouse:
         """
         spark = snapshot.spark
         bronze = BronzeTable(spark, self.bronze)
-        silver = SilverJob([SilverTable(spark, each, self.silver) for each in (ATTEMPTS, SESSIONS)])
+        statuses, *changing = (
+            SilverTable.under(spark, each, self.silver) for each in (STATUSES, ATTEMPTS, SESSIONS)
+        )
+        silver = SilverJob(changing)
         run_together(
             spark,
             [
                 lambda: bronze.catch_up(records, f"{self.checkpoints}/bronze"),
                 lambda: silver.seed(snapshot.read),
-                lambda: SilverTable(spark, STATUSES, self.silver).seed(snapshot.statuses),
+                lambda: statuses.seed(snapshot.statuses),
             ],
         )
         log = bronze.stream() if archive is None else archive.unionByName(bronze.stream())

@@ -11,6 +11,7 @@ from gradelake.sources.tables import Tables
 from gradelake.streaming import panels, windows
 from gradelake.streaming.alerts import ExpiryAlerts
 from gradelake.streaming.job import StreamJob
+from gradelake.streaming.monitor import LandingLag
 from gradelake.streaming.progress import AttemptProgress
 
 JobType = Callable[[SparkSession, str], StreamJob]
@@ -61,3 +62,11 @@ def stream_post_expiry_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_attempt_progress(spark: SparkSession, folder: str) -> DataFrame:
     """How far each attempt has come, from its stream of answers."""
     return _run(spark, folder, AttemptProgress)
+
+
+def stream_landing_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows landed and their delay, per topic and quarter hour, to show halts in ingestion."""
+    work = new_folder(spark, "live")
+    # The files of an exported log need not be in order of landing.
+    log = Tables(spark, folder).stream("bronze_changes", at_once=True)
+    return LandingLag(spark, work).catch_up(log, f"{work}/checkpoint")

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradelake.operators import log_checks
-from gradelake.operators.quality import orphan_keys, rule_violations
+from gradelake.operators.evolution import undeclared_fields
+from gradelake.operators.quality import orphan_keys, rule_violations, violating_rows
 from gradelake.plans.quality.rules import SILVER_FOREIGN_KEYS, SILVER_RULES
-from gradelake.schemas import MESSAGE_KEY
+from gradelake.schemas import ATTEMPTS, CHANGING_TABLES, MESSAGE_KEY, STUDENTS, TEACHERS
 from gradelake.scratch import new_folder
 from gradelake.sources.tables import Tables
 from gradelake.streaming.triage import Triage
@@ -68,3 +69,19 @@ def late_change_report(spark: SparkSession, folder: str) -> DataFrame:
 def approx_hot_change_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The message keys that hold a percent or more of their topic."""
     return log_checks.hot_message_keys(Tables(spark, folder).bronze)
+
+
+def quality_violating_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The silver rows behind the quality report, with the rules that each of them breaks."""
+    return violating_rows(Tables(spark, folder).read, SILVER_RULES)
+
+
+def undeclared_field_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The columns that evolving silver tables would gain, and since when they have been sent."""
+    log = Tables(spark, folder).bronze
+    return undeclared_fields(log, [*CHANGING_TABLES, STUDENTS, TEACHERS])
+
+
+def change_chain_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Attempt updates that do not start from the previous change, so one in between is missing."""
+    return log_checks.chain_breaks(Tables(spark, folder).bronze, ATTEMPTS)

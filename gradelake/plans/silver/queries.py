@@ -14,13 +14,13 @@ from gradelake.schemas import ANSWERS, ATTEMPTS, CHANGING_TABLES, QUESTIONS, SES
 from gradelake.scratch import materialize, new_folder
 from gradelake.sinks.quarantine import Quarantine
 from gradelake.sources.tables import Tables
-from gradelake.streaming.silver import SilverJob, SilverTable
+from gradelake.streaming.silver import SilverJob, SilverTable, SoftDeleteTable
 
 
 def silver_submission_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The attempts table after the stream of its creates, updates and deletes."""
     given, work = Tables(spark, folder), new_folder(spark, "silver")
-    job = SilverJob([SilverTable(spark, ATTEMPTS, work)])
+    job = SilverJob([SilverTable.under(spark, ATTEMPTS, work)])
     job.seed(given.read)
     return job.catch_up(given.stream("bronze_changes"), f"{work}/checkpoint")
 
@@ -28,14 +28,14 @@ def silver_submission_stream(spark: SparkSession, folder: str) -> DataFrame:
 def silver_initial_load_stream(spark: SparkSession, folder: str) -> DataFrame:
     """A sessions table that the first streamed batch creates and later batches keep current."""
     given, work = Tables(spark, folder), new_folder(spark, "silver")
-    job = SilverJob([SilverTable(spark, SESSIONS, work)])
+    job = SilverJob([SilverTable.under(spark, SESSIONS, work)])
     return job.catch_up(given.stream("bronze_changes"), f"{work}/checkpoint")
 
 
 def silver_all_tables_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Maintain all changing tables from one stream, and count the net effect on each."""
     given, work = Tables(spark, folder), new_folder(spark, "silver")
-    tables = [SilverTable(spark, source, work) for source in CHANGING_TABLES]
+    tables = [SilverTable.under(spark, source, work) for source in CHANGING_TABLES]
     job = SilverJob(tables, Quarantine(spark, f"{work}/quarantine"))
     job.seed(given.read)
     job.catch_up(given.stream("bronze_changes"), f"{work}/checkpoint")
@@ -62,7 +62,7 @@ def silver_state_as_of(
 def cdc_soft_delete(spark: SparkSession, folder: str) -> DataFrame:
     """Questions with deleted ones only flagged, so that old answers still find theirs."""
     given = Tables(spark, folder)
-    table = SilverTable(spark, QUESTIONS, new_folder(spark, "silver"), soft_delete=True)
+    table = SoftDeleteTable.under(spark, QUESTIONS, new_folder(spark, "silver"))
     table.seed(given.questions)
     table.apply(given.bronze)
     return table.read().select(*QUESTIONS.image.names, "is_deleted")
@@ -73,7 +73,7 @@ def cdc_composite_key_merge(spark: SparkSession, folder: str) -> DataFrame:
     given, values = Tables(spark, folder), ("is_correct", "submitted_at")
     source = ANSWERS.keyed_by("submission_id", "question_id").only(*values)
     answers = given.answers.select(*source.image.names).dropna(subset=list(source.keys))
-    table = SilverTable(spark, source, new_folder(spark, "silver"))
+    table = SilverTable.under(spark, source, new_folder(spark, "silver"))
     table.seed(last_per_key(answers, source.keys, ["id"]))
     table.apply(given.bronze)
     return table.read().select(*source.keys, F.col("id").alias("answer_id"), *values)
@@ -82,7 +82,7 @@ def cdc_composite_key_merge(spark: SparkSession, folder: str) -> DataFrame:
 def cdc_schema_evolution(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions merged while the source gains ``device_type``, which widens the stored table."""
     given, source = Tables(spark, folder), SESSIONS.with_fields(device_type=STRING)
-    table = SilverTable(spark, source, new_folder(spark, "silver"))
+    table = SilverTable.under(spark, source, new_folder(spark, "silver"))
     table.seed(given.sessions)
     table.apply(given.bronze)
     return table.read().select(*source.image.names)

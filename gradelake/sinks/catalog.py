@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -60,8 +61,15 @@ class Database:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Database:
-        """A database with a new name, whose files last as long as the application."""
-        return cls(spark, f"scratch_{uuid4().hex}", new_folder(spark, "database"))
+        """A database with a new name, which lasts as long as the application."""
+        database = cls(spark, f"scratch_{uuid4().hex}", new_folder(spark, "database"))
+
+        @atexit.register
+        def leave_catalog() -> None:
+            if spark.sparkContext._jsc:
+                spark.sql(f"DROP DATABASE IF EXISTS {database.name} CASCADE")
+
+        return database
 
     def table(self, definition: TableDefinition) -> CatalogTable:
         name = f"{quoted(self.name)}.{quoted(definition.name)}"

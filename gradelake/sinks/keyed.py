@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gradelake.files import Location
 from gradelake.functions.columns import quoted
 from gradelake.operators.joins import is_small
-from gradelake.operators.merge import DELETED, RANK, newest_versions, surviving
+from gradelake.operators.merge import DELETED, RANK, as_seed, newest_versions, surviving
 from gradelake.operators.pruning import matching
 from gradelake.sinks.segments import Segment, SegmentedTable
 
@@ -46,8 +46,7 @@ class KeyedTable(SegmentedTable):
     def seed(self, rows: DataFrame) -> None:
         """Create the table from a snapshot, unless it exists. Any later version beats its rows."""
         if not self.exists():
-            lowest = F.array().cast("array<bigint>")
-            self._write(self._clustered(rows.withColumns({RANK: lowest, DELETED: F.lit(False)})))
+            self._write(self._clustered(as_seed(rows)))
 
     def merge(self, versions: DataFrame) -> DataFrame:
         """Store the best of ``versions`` for each key, and return those.

@@ -9,6 +9,7 @@ from gradelake import schemas
 from gradelake.files import Location
 from gradelake.sinks.keyed import KeyedTable
 
+_BATCH_BYTES_PER_CORE = 256 << 20
 _KEYS = {
     **{table.name: table.keys for table in (*schemas.CHANGING_TABLES, schemas.STATUSES)},
     **{dimension.name: (dimension.key, "start_date") for dimension in schemas.DIMENSIONS},
@@ -49,8 +50,11 @@ class Tables:
                 return maintained.read().select(*schema.names)
         return self.spark.read.schema(schema).parquet(self._export(name))
 
-    def stream(self, name: str) -> DataFrame:
-        return parquet_stream(self.spark, self._export(name), schemas.TABLE_SCHEMAS[name])
+    def stream(self, name: str, at_once: bool = False) -> DataFrame:
+        """A log as a stream. Unless ``at_once``, a backlog comes in cluster-sized batches."""
+        cores = self.spark.sparkContext.defaultParallelism
+        limit = None if at_once else cores * _BATCH_BYTES_PER_CORE
+        return parquet_stream(self.spark, self._export(name), schemas.TABLE_SCHEMAS[name], limit)
 
     def _export(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

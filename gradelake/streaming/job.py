@@ -30,9 +30,9 @@ class StoredTable(Protocol):
 class StreamJob(ABC):
     """A job that applies each micro-batch of a stream to stored tables.
 
-    After a stop Spark repeats the unfinished batch, so :meth:`apply` must be idempotent. The
-    jobs keep their memory in tables rather than in a state store, and therefore need no
-    watermark: a message counts however late it is.
+    After a stop Spark repeats the unfinished batch, so :meth:`apply` must be idempotent. Jobs
+    on event time keep their memory in tables rather than in a state store, and therefore need
+    no watermark: a message counts however late it is.
     """
 
     output: StoredTable
@@ -43,9 +43,13 @@ class StreamJob(ABC):
         By default a job starts from nothing.
         """
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """Streaming transformations to run ahead of :meth:`apply`; by default none."""
+        return stream
+
     @abstractmethod
     def apply(self, batch: DataFrame) -> None:
-        """Bring the stored tables up to date with one batch of messages."""
+        """Bring the stored tables up to date with one batch."""
 
     def start(
         self, stream: DataFrame, checkpoint: str, every: str | None = DEFAULT_INTERVAL
@@ -56,11 +60,12 @@ class StreamJob(ABC):
             with scratch_scope():
                 self.apply(batch)
 
-        return paced(stream.writeStream.foreachBatch(on_batch), checkpoint, every).start()
+        writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(on_batch)
+        return paced(writer, checkpoint, every).start()
 
     def catch_up(self, stream: DataFrame, checkpoint: str) -> DataFrame:
         """Process all that has arrived, stop, and return the output table."""
         self.start(stream, checkpoint, every=None).awaitTermination()
         if not self.output.exists():
-            self.apply(empty_frame(stream.sparkSession, stream.schema))
+            self.apply(empty_frame(stream.sparkSession, self.prepare(stream).schema))
         return self.output.read()

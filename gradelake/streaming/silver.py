@@ -9,51 +9,72 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradelake.operators.changes import changes_of, classify, of_topics
-from gradelake.operators.merge import (
-    BOOKKEEPING,
-    DELETED,
-    newest_keeping_content,
-    newest_versions,
-    row_versions,
-)
+from gradelake.operators.evolution import widened
+from gradelake.operators.merge import BOOKKEEPING, DELETED, newest_keeping_content, row_versions
 from gradelake.schemas import PROCESSED_AT, SourceTable
 from gradelake.session import run_together
 from gradelake.sinks.keyed import KeyedTable
 from gradelake.sinks.quarantine import Quarantine
+from gradelake.sinks.transactional import TransactionalTable
 from gradelake.streaming.job import StreamJob
 
 
 class SilverTable:
-    """The stored state of one source table, in ``<folder>/<name>``.
+    """The stored state of one source table. Per key, the last valid change in log order decides.
 
-    Per key, the last valid change in log order decides. With ``soft_delete`` a deleted row
-    stays readable with its last values, flagged by ``is_deleted``. When ``source`` declares
-    fields that the stored table lacks, the next batch widens the table.
+    When ``source`` declares fields that the stored table lacks, the next batch widens it. With
+    ``evolve``, so do fields that merely turn up in the changes, at the cost of a second parse.
     """
 
     def __init__(
-        self, spark: SparkSession, source: SourceTable, folder: str, soft_delete: bool = False
+        self, source: SourceTable, stored: KeyedTable | TransactionalTable, evolve: bool = False
     ) -> None:
         self.source = source
-        self.soft_delete = soft_delete
-        combine = newest_keeping_content if soft_delete else newest_versions
-        self.stored = KeyedTable(spark, f"{folder}/{source.name}", source.keys, combine)
+        self.stored = stored
+        self.evolve = evolve
+
+    @classmethod
+    def under(
+        cls, spark: SparkSession, source: SourceTable, folder: str, evolve: bool = False
+    ) -> SilverTable:
+        """The table as Parquet files in ``<folder>/<name>``."""
+        return cls(source, KeyedTable(spark, f"{folder}/{source.name}", source.keys), evolve)
 
     def exists(self) -> bool:
         return self.stored.exists()
 
+    def read(self) -> DataFrame:
+        return self.stored.read()
+
     def seed(self, snapshot: DataFrame) -> None:
         """Start from a copy of ``snapshot``, unless the table exists. Any change beats its rows."""
         self.stored.seed(snapshot)
 
     def apply(self, log: DataFrame) -> DataFrame:
         """Merge this table's changes in ``log``, creating it if need be; return their versions."""
-        versions = row_versions(changes_of(log, self.source), self.source.keys)
+        source = widened(log, self._as_stored()) if self.evolve else self.source
+        versions = row_versions(changes_of(log, source), source.keys)
         return self.stored.merge(versions.withColumn(PROCESSED_AT, F.current_timestamp()))
 
+    def _as_stored(self) -> SourceTable:
+        """The source with the fields that earlier batches added, whose types are now fixed."""
+        declared = (*self.source.silver_schema.names, *BOOKKEEPING)
+        stored = self.stored.read().schema if self.exists() else []
+        added = {each.name: each.dataType for each in stored if each.name not in declared}
+        return self.source.with_fields(**added)
+
+
+class SoftDeleteTable(SilverTable):
+    """A silver table in which a deleted row keeps its last values, flagged by ``is_deleted``."""
+
+    @classmethod
+    def under(
+        cls, spark: SparkSession, source: SourceTable, folder: str, evolve: bool = False
+    ) -> SilverTable:
+        stored = KeyedTable(spark, f"{folder}/{source.name}", source.keys, newest_keeping_content)
+        return cls(source, stored, evolve)
+
     def read(self) -> DataFrame:
-        if not self.soft_delete:
-            return self.stored.read()
         return self.stored.versions().withColumn("is_deleted", F.col(DELETED)).drop(*BOOKKEEPING)
 
 
@@ -81,8 +102,7 @@ class SilverJob(StreamJob):
         """Merge all tables side by side, and return the versions written to each, by name."""
         actions = [partial(table.apply, batch) for table in self.tables]
         if self.quarantine:
-            topics = [table.source.topic for table in self.tables]
-            checked = classify(of_topics(batch, topics))
+            checked = classify(of_topics(batch, [table.source.topic for table in self.tables]))
             actions.append(partial(self.quarantine.admit, checked))
         written = run_together(batch.sparkSession, actions)
         return {table.source.name: versions for table, versions in zip(self.tables, written)}

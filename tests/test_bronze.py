@@ -8,7 +8,8 @@ from gradelake.schemas import BROKER_RECORD
 from gradelake.sinks.catalog import Database
 from gradelake.sources.broker import broker_stream, kafka_options
 from gradelake.streaming.bronze import BronzeTable, RoutedBronze
-from tests.builders import Feed, broker_record, message, rows
+from gradelake.streaming.monitor import LandingLag
+from tests.builders import Feed, at, broker_record, message, rows
 
 
 def record(offset, value="{}", topic="cdc.app.tests"):
@@ -69,6 +70,17 @@ def test_each_topic_gets_its_own_folder_on_first_sight(spark, tmp_path, feed):
         assert rows(table.read_topic(topic), "topic") == [(topic,)] * (1 + (topic == topics[0]))
 
 
+def test_landing_lag_keeps_open_windows_across_restarts(spark, tmp_path):
+    def landed(minute, lag):
+        return message("{}", landed=at(minutes=minute), kafka_timestamp=at(-lag, minute))
+
+    feed = Feed(spark, tmp_path / "bronze")
+    for batch in ([landed(14, 10)], [landed(0, 30), landed(600, 5)], [landed(601, 7)]):
+        job = LandingLag(spark, str(tmp_path))
+        windows = job.catch_up(feed.add(*batch).stream(), f"{tmp_path}/checkpoint")
+    assert rows(windows.drop("topic")) == [(at(), 2, 20, 30), (at(hours=10), 2, 6, 7)]
+
+
 def test_kafka_subscription():
     options = kafka_options("kafka://a:9092,b:9092", ["x", "y"])
     assert (options["kafka.bootstrap.servers"], options["subscribe"]) == ("a:9092,b:9092", "x,y")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from gradelake.schemas import ANSWERS, EXAMS, PROCESSED_AT, STRING
 from gradelake.sinks.quarantine import Quarantine
-from gradelake.streaming.silver import SilverJob, SilverTable
+from gradelake.streaming.silver import SilverJob, SilverTable, SoftDeleteTable
 from gradelake.streaming.triage import Triage
 from tests.builders import Feed, at, bronze, change, envelope, message, rows, silver
 
@@ -14,7 +14,7 @@ def exam(op, ts_ms, key, name=None, **more):
 
 
 def test_the_last_change_in_log_order_decides_even_in_the_first_batch(spark, tmp_path):
-    table = SilverTable(spark, EXAMS, str(tmp_path))
+    table = SilverTable.under(spark, EXAMS, str(tmp_path))
     log = [
         *(exam("c", 1, 1, "created"), exam("u", 2, 1, "updated")),
         *(exam("c", 2, 2, "created again"), exam("d", 1, 2)),
@@ -38,7 +38,7 @@ def test_the_last_change_in_log_order_decides_even_in_the_first_batch(spark, tmp
 
 
 def test_a_late_change_never_revives_a_deleted_row(spark, tmp_path):
-    table = SilverTable(spark, EXAMS, str(tmp_path))
+    table = SilverTable.under(spark, EXAMS, str(tmp_path))
     table.seed(silver(spark, EXAMS, {"id": 1}, {"id": 2, "test_name": "stored"}))
     table.apply(bronze(spark, exam("d", 9, 1)))
     table.stored.compact()
@@ -47,7 +47,8 @@ def test_a_late_change_never_revives_a_deleted_row(spark, tmp_path):
 
 
 def test_a_batch_applied_twice_changes_nothing_not_even_the_clock(spark, tmp_path):
-    table, batch = SilverTable(spark, EXAMS, str(tmp_path)), bronze(spark, exam("c", 1, 1, "a"))
+    table = SilverTable.under(spark, EXAMS, str(tmp_path))
+    batch = bronze(spark, exam("c", 1, 1, "a"))
     table.seed(silver(spark, EXAMS, {"id": 2}))
     table.apply(batch)
     once = rows(table.read())
@@ -59,7 +60,8 @@ def test_a_batch_applied_twice_changes_nothing_not_even_the_clock(spark, tmp_pat
 
 
 def test_a_delete_matches_the_whole_of_a_composite_key(spark, tmp_path):
-    table = SilverTable(spark, ANSWERS.keyed_by("submission_id", "question_id"), str(tmp_path))
+    source = ANSWERS.keyed_by("submission_id", "question_id")
+    table = SilverTable.under(spark, source, str(tmp_path))
     log = [
         change(ANSWERS, op, time, id=time, submission_id=attempt, question_id=question)
         for time, (op, attempt, question) in enumerate(
@@ -71,7 +73,7 @@ def test_a_delete_matches_the_whole_of_a_composite_key(spark, tmp_path):
 
 
 def test_a_softly_deleted_row_keeps_its_best_known_values(spark, tmp_path):
-    table = SilverTable(spark, EXAMS, str(tmp_path), soft_delete=True)
+    table = SoftDeleteTable.under(spark, EXAMS, str(tmp_path))
     table.seed(silver(spark, EXAMS, *[{"id": key, "test_name": "stored"} for key in (1, 2, 3)]))
     table.apply(bronze(spark, *[exam("d", 5, key, "before") for key in (1, 2, 3, 4)]))
     table.stored.compact()
@@ -85,8 +87,8 @@ def test_a_softly_deleted_row_keeps_its_best_known_values(spark, tmp_path):
 
 
 def test_a_widened_table_stays_wide_for_a_writer_of_the_old_shape(spark, tmp_path):
-    narrow = SilverTable(spark, EXAMS, str(tmp_path))
-    wide = SilverTable(spark, EXAMS.with_fields(room=STRING), str(tmp_path))
+    narrow = SilverTable.under(spark, EXAMS, str(tmp_path))
+    wide = SilverTable.under(spark, EXAMS.with_fields(room=STRING), str(tmp_path))
     narrow.seed(silver(spark, EXAMS, {"id": 1}))
     wide.apply(bronze(spark, exam("c", 1, 2), exam("c", 1, 3, room="A")))
     narrow.apply(bronze(spark, exam("c", 1, 4)))
@@ -94,9 +96,23 @@ def test_a_widened_table_stays_wide_for_a_writer_of_the_old_shape(spark, tmp_pat
     assert rows(narrow.read(), "id", "room") == [(1, None), (2, None), (3, "A"), (4, None)]
 
 
+def test_an_evolving_table_adopts_new_fields_and_keeps_their_types(spark, tmp_path):
+    def apply(*log):
+        table = SilverTable.under(spark, EXAMS.only("test_name"), str(tmp_path), evolve=True)
+        table.apply(bronze(spark, *log))
+        return table.read().drop("test_name", PROCESSED_AT)
+
+    unusable = {"_rank": 1, "two words": 1, "TEST_NAME": "x", "nested": {}, "unknown": None}
+    apply(exam("c", 1, 1))
+    apply(exam("c", 1, 2, seats=30, weight=1, **unusable), exam("c", 1, 3, weight=0.5))
+    table = apply(exam("c", 1, 4, seats="many", weight=2))
+    assert table.dtypes == [("id", "bigint"), ("seats", "bigint"), ("weight", "double")]
+    assert rows(table) == [(1, None, None), (2, 30, 1), (3, None, 0.5), (4, None, 2)]
+
+
 def test_a_running_job_merges_new_files_and_quarantines_its_own_topics(spark, tmp_path):
     feed, quarantine = Feed(spark, tmp_path / "feed"), Quarantine(spark, f"{tmp_path}/quarantine")
-    job = SilverJob([SilverTable(spark, EXAMS, str(tmp_path))], quarantine)
+    job = SilverJob([SilverTable.under(spark, EXAMS, str(tmp_path))], quarantine)
     query = job.start(feed.stream(), f"{tmp_path}/checkpoint", every="100 milliseconds")
     try:
         for key in (1, 2):

@@ -8,6 +8,7 @@ from pathlib import Path
 from random import Random
 from types import SimpleNamespace
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from gradelake.sinks.events import EventTable
 from gradelake.sinks.keyed import FOLD_AT, KeyedTable
 from gradelake.sinks.layout import compact, write_z_ordered
 from gradelake.sinks.segments import SegmentedTable
+from gradelake.sinks.transactional import TransactionalTable, merge_statement
 from tests.builders import arrow_table, at, frame, rows
 
 EVENT = struct_of(id=LONG, time=TIMESTAMP)
@@ -118,6 +120,26 @@ def test_a_column_cannot_change_its_type(spark, tmp_path):
         table.merge(versions(spark, (1, "8", 2)).withColumn("text", F.lit(8)))
 
 
+def test_the_merge_statement_lets_only_higher_ranks_win(spark):
+    connection = duckdb.connect()
+    stored = versions(spark, (1, "a", 5), (2, "b", 5), (3, None, 5)).toArrow()
+    arriving = versions(spark, (1, None, 6), (2, "tie", 5), (3, "late", 4), (4, "d", 1)).toArrow()
+    connection.from_arrow(stored).create("notes")
+    connection.from_arrow(arriving).create("batch")
+    statement = merge_statement("notes", "batch", ["id"], stored.column_names)
+    connection.execute(statement.replace("`", '"'))
+    alive = connection.sql("SELECT id, text FROM notes WHERE NOT _deleted ORDER BY id")
+    assert alive.fetchall() == [(2, "b"), (4, "d")]
+
+
+def test_a_transactional_table_works_up_to_the_merge_that_parquet_lacks(spark):
+    table = TransactionalTable(spark, f"{Database.scratch(spark).name}.notes", ["id"], "parquet")
+    table.seed(spark.range(1))
+    with pytest.raises(Exception, match="does not support MERGE INTO"):
+        table.merge(versions(spark, (0, "a", 1)))
+    assert rows(table.read(), "id", "text") == [(0, None)]
+
+
 def test_events_are_appended_once_and_looked_up_by_slot(spark, tmp_path):
     table = EventTable(spark, str(tmp_path / "events"), EVENT, "time")
     events = [(1, at(-1)), (2, at(0)), (3, at(299.9)), (4, at(300)), (5, at(days=-30_000))]
