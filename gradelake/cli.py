@@ -67,13 +67,12 @@ _LOCATIONS = {
 def land(spark: SparkSession, options: Options) -> None:
     """Land broker messages in a bronze table."""
     table = (RoutedBronze if options.by_topic else BronzeTable)(spark, options.bronze, options.name)
-    _follow(table, broker_stream(spark, options.source, options.topic), options)
+    _follow(table, _records(spark, options), options)
 
 
 def dedup(spark: SparkSession, options: Options) -> None:
     """Store each broker message once, dropping redeliveries."""
-    records = broker_stream(spark, options.source, options.topic)
-    _follow(ReplayFilter(spark, options.output), records, options)
+    _follow(ReplayFilter(spark, options.output), _records(spark, options), options)
 
 
 def silver(spark: SparkSession, options: Options) -> None:
@@ -130,7 +129,7 @@ def lakehouse(spark: SparkSession, options: Options) -> None:
     database = Database(spark, options.database, options.gold)
     layers = Lakehouse(options.bronze, options.silver, database, options.checkpoint)
     archive = parquet_stream(spark, options.archive, schemas.BRONZE) if options.archive else None
-    records = broker_stream(spark, options.source, options.topic)
+    records = _records(spark, options)
     layers.refresh(records, Tables(spark, options.snapshot), archive).show(truncate=False)
 
 
@@ -149,6 +148,11 @@ def query(spark: SparkSession, options: Options) -> None:
         result.show(options.rows, truncate=False)
 
 
+def _records(spark: SparkSession, options: Options) -> DataFrame:
+    settings = dict(each.split("=", 1) for each in options.kafka)
+    return broker_stream(spark, options.source, options.topic, **settings)
+
+
 def _follow(job: StreamJob | BronzeTable, stream: DataFrame, options: Options) -> None:
     if options.once:
         job.catch_up(stream, options.checkpoint)
@@ -211,6 +215,7 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{name}", required=True, help=_LOCATIONS[name])
         if "source" in locations:
             command.add_argument("--topic", action="append", default=[], help="default: all")
+            command.add_argument("--kafka", action="append", default=[], help="reader option=value")
         if "gold" in locations or run is silver:
             command.add_argument("--database", default="gold", help="catalog name for gold")
         if every:

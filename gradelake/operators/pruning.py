@@ -26,6 +26,18 @@ def matching(stored: DataFrame, wanted: DataFrame, spread_by: Sequence[str]) ->
     return join_lookup(stored, wanted, wanted.columns, "left_semi", spread_by=spread_by)
 
 
+def split_by_keys(stored: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Divide rows, without a shuffle, into those that may have one of ``keys`` and the others.
+
+    Few keys are broadcast, and many are reduced to ranges. No stored key may be null.
+    """
+    if is_small(keys):
+        few = F.broadcast(keys)
+        return stored.join(few, keys.columns, "semi"), stored.join(few, keys.columns, "anti")
+    is_near = covering_ranges(keys, keys.columns[0])
+    return stored.where(is_near), stored.where(~is_near)
+
+
 def covering_ranges(wanted: DataFrame, column: str) -> Column:
     """At most ``MAX_RANGES`` ranges of ``column`` that hold all of its values in ``wanted``.
 

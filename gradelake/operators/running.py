@@ -114,7 +114,7 @@ def with_running(
 
 
 def with_rank_in(rows: DataFrame, name: str, value: str, points: str, at_most: int) -> DataFrame:
-    """Add ``name``: how many elements of the sorted array ``points`` are not above ``value``.
+    """Replace the sorted array ``points`` by ``name``: how many of them are not above ``value``.
 
     A binary search for arrays of ``at_most`` elements, unrolled so that it compiles with the
     rest of its stage. A null array or value gives 0.
@@ -124,7 +124,8 @@ def with_rank_in(rows: DataFrame, name: str, value: str, points: str, at_most: i
         further = f"{name} + {1 << power}"
         step = f"if(try_element_at({points}, {further}) <= {value}, {further}, {name})"
         rows = rows.withColumn(name, F.expr(step))
-    return rows
+    # The generator stops filters on the rank, which would triple in size at every step they pass.
+    return rows.drop(points).withColumn(name, F.explode(F.array(name)))
 
 
 def _fold_over(rows: DataFrame, window: WindowSpec, folds: Mapping[str, Fold]) -> DataFrame:
@@ -132,7 +133,7 @@ def _fold_over(rows: DataFrame, window: WindowSpec, folds: Mapping[str, Fold]) -
 
 
 def _with_slices(rows: DataFrame) -> DataFrame:
-    """Add ``_slice``, rising along each group's order; it is null in groups that are not cut."""
+    """Add ``_slice``, rising along each group's order, and whether the group ``_is_cut``."""
     slices = min(MAX_SLICES, _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
     stride = -(-rows.count() // slices) or 1
     # Any set of cuts gives the same result. The limit only bounds what is broadcast.
@@ -146,8 +147,8 @@ def _with_slices(rows: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
     )
     with_cuts = rows.join(F.broadcast(cuts), "_group", "left")
-    ranked = with_rank_in(with_cuts, "_slice", "_position", "_cuts", most_cuts)
-    return ranked.withColumn("_slice", F.expr("if(_cuts IS NULL, NULL, _slice)")).drop("_cuts")
+    flagged = with_cuts.withColumn("_is_cut", F.isnotnull("_cuts"))
+    return with_rank_in(flagged, "_slice", "_position", "_cuts", most_cuts)
 
 
 def _fold_slices(
@@ -156,7 +157,7 @@ def _fold_slices(
     """Evaluate the folds per slice, then add what the other slices of the group contribute."""
     position = F.col("_position")
     summaries = (
-        rows.where("_slice IS NOT NULL")
+        rows.where("_is_cut")
         .groupBy("_group", "_slice")
         .agg(*[fold.summarize(fold.value, position).alias(name) for name, fold in folds.items()])
     )

@@ -9,9 +9,11 @@ from gradelake.functions.columns import percentage
 from gradelake.functions.times import whole_seconds_between
 from gradelake.operators.frames import union_all
 from gradelake.operators.joins import HotKeys, join_lookup
+from gradelake.operators.pruning import matching
 from gradelake.operators.running import group_max, previous_row, sum_before, with_running
 
 _GIVEN_AT = "question_submission_timestamp"
+_TIME_TAKEN = "time_taken_for_question_seconds"
 _STEP_KINDS = ("started", "question", "submitted")
 
 
@@ -36,34 +38,40 @@ def timeline(
     """
     answers = _narrowed(answers, submission_id=submission_id)
     attempts = _narrowed(attempts, submission_id=submission_id, student_id=student_id)
-    starts = attempts.select("submission_id", "student_id", "test_start_timestamp")
-    by_attempt = {"spread_by": ["answer_id"], "hot": HotKeys(answers, ["submission_id"])}
     if student_id is not None:
-        answers = join_lookup(answers, starts, ["submission_id"], "left_semi", **by_attempt)
-
-    time_taken = F.col("time_taken_for_question_seconds").alias("time_on_current_question_seconds")
+        answers = matching(answers, attempts.select("submission_id"), spread_by=["answer_id"])
     worded = join_lookup(
-        answers.select("answer_id", "submission_id", "question_id", _GIVEN_AT, time_taken),
+        answers.select("answer_id", "submission_id", "question_id", _GIVEN_AT, _TIME_TAKEN),
         questions.select("question_id", "question_text"),
         ["question_id"],
         spread_by=["answer_id"],
-    ).drop("question_id")
-    order = [_GIVEN_AT, "answer_id"]
-    linked = with_running(worded, ["submission_id"], order, earlier=previous_row(_GIVEN_AT))
-    last_action = F.expr(f"if(earlier IS NULL, test_start_timestamp, earlier.{_GIVEN_AT})")
-    since_last = F.zeroifnull(whole_seconds_between(last_action, _GIVEN_AT))
-    since_start = whole_seconds_between("test_start_timestamp", _GIVEN_AT)
-    rows = join_lookup(linked, starts, ["submission_id"], **by_attempt).select(
+    )
+    # The start is an attempt's first action, which spares a join of attempts to all answers.
+    starts = attempts.selectExpr(
+        "submission_id", "student_id", f"test_start_timestamp AS {_GIVEN_AT}", "false AS is_answer"
+    )
+    order = ["is_answer", _GIVEN_AT, "answer_id"]
+    actions = with_running(
+        union_all([starts, worded.drop("question_id").withColumn("is_answer", F.lit(True))]),
+        ["submission_id"],
+        order,
+        earlier=previous_row(_GIVEN_AT),
+        start=group_max(F.when(~F.col("is_answer"), F.struct("student_id", _GIVEN_AT))),
+    )
+    since_last = F.zeroifnull(whole_seconds_between(f"earlier.{_GIVEN_AT}", _GIVEN_AT))
+    since_start = whole_seconds_between(f"start.{_GIVEN_AT}", _GIVEN_AT)
+    rows = actions.where("is_answer AND start IS NOT NULL").select(
         "answer_id",
         "submission_id",
-        "student_id",
+        "start.student_id",
         "question_text",
         _GIVEN_AT,
-        "time_on_current_question_seconds",
+        F.col(_TIME_TAKEN).alias("time_on_current_question_seconds"),
         since_last.alias("time_since_last_action_seconds"),
         since_start.alias("time_from_test_start_seconds"),
     )
-    return rows if submission_id is None and student_id is None else rows.orderBy(*order)
+    is_narrowed = submission_id is not None or student_id is not None
+    return rows.orderBy(_GIVEN_AT, "answer_id") if is_narrowed else rows
 
 
 def _students_per_question(answers: DataFrame, questions: DataFrame) -> DataFrame:

@@ -27,6 +27,8 @@ class AttemptFactJob(SilverJob):
     ) -> None:
         super().__init__(tables, quarantine)
         by_name = {table.source.name: table for table in tables}
+        if not {ATTEMPTS.name, SESSIONS.name} <= by_name.keys():
+            raise ValueError(f"The attempt fact needs {ATTEMPTS.name} and {SESSIONS.name}.")
         self._attempts, self._sessions = by_name[ATTEMPTS.name], by_name[SESSIONS.name]
         self.fact = fact
 

@@ -89,7 +89,8 @@ class RiskModel:
         """The ``risk`` of each attempt, from nothing but its student, exam and start."""
         starts = _with_exam(attempts.select("id", "student_id", "test_id", "start_time"), exams)
         scored = self.regression.transform(_with_features(starts, self.records, []))
-        risk = vector_to_array(F.col("probability"))[1]
+        # The last digits depend on the order in which tasks added up their sums.
+        risk = F.round(vector_to_array(F.col("probability"))[1], 6)
         return scored.select(F.col("id").alias("submission_id"), risk.alias("risk"))
 
 

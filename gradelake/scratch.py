@@ -63,7 +63,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the tables that this thread materializes in the block, as an endless stream must."""
+    """Remove the tables that are materialized within the block, as an endless stream must."""
     made: list[OwnFolder] = []
     token = _made_in_scope.set(made)
     try:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -45,5 +46,12 @@ def run_together(
     Waits for all of them, then raises the first failure or returns the results in order.
     """
     with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, _as_caller(spark, each)) for each in actions]
     return [future.result() for future in futures]
+
+
+def _as_caller(spark: SparkSession, action: Callable[[], T]) -> Callable[[], T]:
+    """Give ``action`` its own copy of the caller's job group, so that both are cancelled as one."""
+    inherit = inheritable_thread_target(spark)
+    # Without pinned threads there is nothing to inherit, and PySpark returns no decorator.
+    return inherit(action) if callable(inherit) else action

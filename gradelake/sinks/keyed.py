@@ -16,7 +16,7 @@ from gradelake.files import Location
 from gradelake.functions.columns import quoted
 from gradelake.operators.joins import is_small
 from gradelake.operators.merge import DELETED, RANK, as_seed, newest_versions, surviving
-from gradelake.operators.pruning import matching
+from gradelake.operators.pruning import matching, split_by_keys
 from gradelake.sinks.segments import Segment, SegmentedTable
 
 Combine = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -117,13 +117,12 @@ class KeyedTable(SegmentedTable):
         everything = self._scan(segments)
         if len(segments) == 1:
             return everything
-        if is_small(everything) or not is_small(changes := self._scan(segments[1:])):
+        if is_small(everything):
             return self._combined(everything)
-        # While the changes are few, a large base need not be shuffled.
-        base = self._scan(segments[:1], everything.schema)
-        changed = F.broadcast(changes.select(*self.keys))
-        contested = changes.unionByName(base.join(changed, self.keys, "left_semi"))
-        return self._combined(contested).unionByName(base.join(changed, self.keys, "left_anti"))
+        # Of a large base, only the rows that a change may concern need to be shuffled.
+        base, changes = self._scan(segments[:1], everything.schema), self._scan(segments[1:])
+        contested, untouched = split_by_keys(base, changes.select(*self.keys))
+        return self._combined(changes.unionByName(contested)).unionByName(untouched)
 
     def _combined(self, versions: DataFrame) -> DataFrame:
         return self._combine(versions, self.keys).select(*map(quoted, versions.columns))

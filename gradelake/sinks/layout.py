@@ -24,7 +24,7 @@ _MAX_BITS = 12
 def write_z_ordered(
     rows: DataFrame, path: str, columns: Sequence[str], files: int, row_id: str
 ) -> DataFrame:
-    """Overwrite ``path`` with at most ``files`` files clustered on all ``columns`` at once.
+    """Write a new table of at most ``files`` files, clustered on all ``columns`` at once.
 
     Each column is replaced by its rank among sampled quantiles, so skew and gaps in its values
     do not matter. Interleaving the bits of the ranks gives a curve on which nearby rows are
@@ -44,7 +44,7 @@ def write_z_ordered(
     )
     placed = ranked.select(*rows.columns, F.expr(curve).alias("_curve"))
     clustered = placed.repartitionByRange(files, "_curve", row_id).sortWithinPartitions("_curve")
-    clustered.drop("_curve").write.option("maxRecordsPerFile", 0).parquet(path, mode="overwrite")
+    clustered.drop("_curve").write.option("maxRecordsPerFile", 0).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

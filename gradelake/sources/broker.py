@@ -24,14 +24,17 @@ def kafka_options(source: str, topics: Sequence[str] = ()) -> dict[str, str]:
     }
 
 
-def broker_stream(spark: SparkSession, source: str, topics: Sequence[str] = ()) -> DataFrame:
+def broker_stream(
+    spark: SparkSession, source: str, topics: Sequence[str] = (), **kafka_settings: str
+) -> DataFrame:
     """Stream broker records from ``kafka://servers``, or from Parquet files with their columns.
 
     Without ``topics``, all change topics are read, including ones that appear later. Kafka
-    needs Spark's connector package on the class path.
+    needs Spark's connector package on the class path; ``kafka_settings`` are further options
+    of that reader, such as a rate limit or authentication.
     """
     if source.startswith(KAFKA_SCHEME):
         reader = spark.readStream.format("kafka").options(**kafka_options(source, topics))
-        return reader.load().select(*BROKER_RECORD.names)
+        return reader.options(**kafka_settings).load().select(*BROKER_RECORD.names)
     records = parquet_stream(spark, source, BROKER_RECORD)
     return records.where(F.col("topic").isin(*topics)) if topics else records

@@ -99,9 +99,12 @@ class FailureSpikes(WindowCounts):
     def seed(self, snapshot_of: Callable[[str], DataFrame]) -> None:
         self._snapshot_of = snapshot_of
 
-    def members(self, batch: DataFrame) -> DataFrame:
+    def prepare(self, stream: DataFrame) -> DataFrame:
         if self._snapshot_of is None:
-            raise RuntimeError("Seed the job first, so that it can look up the status names.")
+            raise ValueError("This job needs a snapshot in which to look up the status names.")
+        return stream
+
+    def members(self, batch: DataFrame) -> DataFrame:
         statuses = self._snapshot_of(STATUSES.name).where(is_failure("status_name"))
         committed = "timestamp_micros(try_multiply(ts_ms, 1000)) AS committed"
         submissions = (

@@ -60,6 +60,15 @@ def test_a_hot_group_is_sliced_among_tasks(skewed):
     assert numbered.where("key IS NULL AND before != id div 3").isEmpty()
 
 
+def test_the_plan_for_slices_stays_small_on_a_large_cluster(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "200")
+    source = session.range(10).withColumn("key", F.lit(1))
+    summed = running.with_running(source, ["key"], ["id"], total=running.sum_before("id"))
+    assert summed._jdf.queryExecution().optimizedPlan().toString().count("element_at") < 50
+
+
 def test_running_folds_equal_brute_force(spark, either_size):
     random = Random(1)
     pick = random.choice
