@@ -154,10 +154,8 @@ def _records(spark: SparkSession, options: Options) -> DataFrame:
 
 
 def _follow(job: StreamJob | BronzeTable, stream: DataFrame, options: Options) -> None:
-    if options.once:
-        job.catch_up(stream, options.checkpoint)
-    else:
-        job.start(stream, options.checkpoint, options.every).awaitTermination()
+    every = None if options.once else options.every
+    job.start(stream, options.checkpoint, every).awaitTermination()
 
 
 def _follow_bronze(spark: SparkSession, job: StreamJob, options: Options) -> None:

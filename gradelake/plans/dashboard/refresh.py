@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gradelake.files import Location
 from gradelake.plans.dashboard import attempts, journeys, questions, sessions
 from gradelake.plans.gold.definitions import (
     DIM_QUESTION,
@@ -43,10 +44,7 @@ REPORTS: dict[str, tuple[Callable[..., DataFrame], list[TableDefinition]]] = {
 
 def refresh_dashboard(spark: SparkSession, gold: str, output: str) -> dict[str, DataFrame]:
     """Replace ``<output>/<report>`` for every report, and read the results back by name."""
-    tables = {
-        each.name: spark.read.schema(each.schema).parquet(f"{gold}/{each.name}")
-        for each in GOLD_INPUTS
-    }
+    tables = {each.name: _read_whole(spark, gold, each) for each in GOLD_INPUTS}
 
     def store(name: str) -> tuple[str, DataFrame]:
         report, inputs = REPORTS[name]
@@ -55,3 +53,10 @@ def refresh_dashboard(spark: SparkSession, gold: str, output: str) -> dict[str,
         return name, spark.read.schema(rows.schema).parquet(f"{output}/{name}")
 
     return dict(run_together(spark, [partial(store, name) for name in REPORTS]))
+
+
+def _read_whole(spark: SparkSession, gold: str, table: TableDefinition) -> DataFrame:
+    path = f"{gold}/{table.name}"
+    if not Location(spark, path).is_complete():
+        raise FileNotFoundError(f"{path} is missing, or its refresh has not finished.")
+    return spark.read.schema(table.schema).parquet(path)

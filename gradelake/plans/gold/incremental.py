@@ -15,6 +15,7 @@ from gradelake.plans.gold.definitions import FACT_ATTEMPT
 from gradelake.schemas import ATTEMPTS, SESSIONS
 from gradelake.scratch import materialize
 from gradelake.sinks.catalog import CatalogTable
+from gradelake.sinks.partitioned import PartitionMerge
 from gradelake.sinks.quarantine import Quarantine
 from gradelake.streaming.silver import SilverJob, SilverTable
 
@@ -54,6 +55,8 @@ def update_attempt_fact(
     ``id`` of every row that has changed or gone since the fact was last current. The result has
     the new fact rows and an ``action``: insert, update or delete.
     """
+    merge = PartitionMerge(fact)
+    merge.recover()
     stored = fact.read()
     suspects = _suspects(stored, attempts, sessions, changed_attempts, changed_sessions)
     suspects = materialize(suspects)
@@ -61,7 +64,7 @@ def update_attempt_fact(
     openings = matching(sessions, current.select(*model.OPENING), spread_by=["id"])
     old = matching(stored, suspects.toDF("submission_id"), spread_by=["submission_id"])
     differences = materialize(_differences(old, model.fact_attempt(current, openings)))
-    fact.merge(differences.withColumn(DELETED, F.col("action") == "delete").drop("action"))
+    merge.apply(differences.withColumn(DELETED, F.col("action") == "delete").drop("action"))
     return differences
 
 

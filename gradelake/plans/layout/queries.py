@@ -12,6 +12,7 @@ from gradelake.scratch import materialize, new_folder
 from gradelake.session import run_together
 from gradelake.sinks.catalog import Database, TableDefinition, column
 from gradelake.sinks.layout import write_z_ordered
+from gradelake.sinks.partitioned import PartitionMerge
 from gradelake.sources.tables import Tables
 
 ANSWERS_BY_DAY = TableDefinition(
@@ -44,14 +45,15 @@ def partitioned_fact_refresh(spark: SparkSession, folder: str) -> DataFrame:
     before = _dated(given.answers)
     changes = _dated(winning_versions(given.bronze, ANSWERS))
     _, winners = run_together(spark, [lambda: table.replace(before), lambda: materialize(changes)])
-    touched = table.merge(winners)
+    merge = PartitionMerge(table)
+    touched = merge.apply(winners)
     days = before.selectExpr("answer_date", "false AS is_after").union(
         table.read().selectExpr("answer_date", "true")
     )
     return days.groupBy("answer_date").agg(
         F.count_if(~F.col("is_after")).alias("rows_before"),
         F.count_if("is_after").alias("rows_after"),
-        table.is_in(touched).alias("touched"),
+        merge.is_in(touched).alias("touched"),
     )
 
 

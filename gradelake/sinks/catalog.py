@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import atexit
 from dataclasses import dataclass
+from hashlib import sha256
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
@@ -14,10 +15,10 @@ from gradelake.files import MARK_COMPLETE, Location
 from gradelake.functions.columns import quoted, text_literal
 from gradelake.operators.frames import conform
 from gradelake.operators.joins import is_small
-from gradelake.operators.merge import apply_versions, surviving
-from gradelake.operators.pruning import matching
 from gradelake.scratch import new_folder
 
+_FINGERPRINT = "gradelake.definition"
+
 
 class ConstraintError(ValueError):
     """Rows break a rule of their table's definition."""
@@ -64,11 +65,12 @@ class Database:
         """A database with a new name, which lasts as long as the application."""
         database = cls(spark, f"scratch_{uuid4().hex}", new_folder(spark, "database"))
 
-        @atexit.register
         def leave_catalog() -> None:
-            if spark.sparkContext._jsc:
+            is_running = spark.sparkContext._jsc is not None
+            if is_running:
                 spark.sql(f"DROP DATABASE IF EXISTS {database.name} CASCADE")
 
+        atexit.register(leave_catalog)
         return database
 
     def table(self, definition: TableDefinition) -> CatalogTable:
@@ -95,16 +97,34 @@ class CatalogTable:
         return self.spark.read.schema(self.definition.schema).parquet(self.location)
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Create or replace the table with ``rows``, and read it back."""
+        """Overwrite all rows with ``rows``, declare the table, and read it back."""
+        self._refuse_managed_namesake()
         self._refuse_nulls(rows)
-        self._declare()
-        return self._insert_overwrite(rows)
+        writer = self.laid_out(rows).write.option(MARK_COMPLETE, True)
+        if self.definition.partitioned:
+            writer = writer.partitionBy(self.definition.partition_column.name)
+        writer.option("partitionOverwriteMode", "static").parquet(self.location, mode="overwrite")
+        self.declare()
+        return self.read()
 
-    def overwrite(self, rows: DataFrame) -> DataFrame:
-        """Replace all rows but keep the catalog entry, and read them back."""
-        self._refuse_nulls(rows)
-        self._declare_if_missing()
-        return self._insert_overwrite(rows)
+    def declare(self) -> None:
+        """Bring the catalog entry in line with the definition and the stored files.
+
+        The entry is replaced only if the definition or location has changed, and so keeps
+        whatever else has been set on it.
+        """
+        sql, statement = self.spark.sql, self._create_statement()
+        fingerprint = sha256(statement.encode()).hexdigest()
+        if self.spark.catalog.tableExists(self.name):
+            declared = sql(f"SHOW TBLPROPERTIES {self.name} ({_FINGERPRINT})").first()
+            if declared["value"] != fingerprint:
+                self._refuse_managed_namesake()
+                sql(f"DROP TABLE {self.name}")
+        sql(f"{statement} TBLPROPERTIES ({_FINGERPRINT} '{fingerprint}')")
+        if self.definition.partitioned:
+            sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
+        else:
+            sql(f"REFRESH TABLE {self.name}")
 
     def check_key(self) -> None:
         """Raise unless the stored key is filled and unique."""
@@ -114,64 +134,7 @@ class CatalogTable:
         if fault:
             raise ConstraintError(f"{self.name} has {fault[1]} rows with the {key} {fault[0]}.")
 
-    def merge(self, winners: DataFrame) -> list[str | None]:
-        """Apply upserts and deletes by rewriting only the partitions they leave or enter.
-
-        ``winners`` has the table's columns and ``_deleted``, with one row per key; it is read
-        several times. Returns the touched partition values as text.
-        """
-        keys, part = [self.definition.key], self.definition.partition_column
-        self._refuse_nulls(surviving(winners))
-        self._declare_if_missing()
-        gains = self._net_gains(winners)
-        if not gains:
-            return []
-        touched, emptied = list(gains), self._emptied(gains)
-        rows = apply_versions(self.read().where(self.is_in(touched)), winners, keys)
-        writer = self._laid_out(rows).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.location, mode="overwrite", partitionBy=part.name)
-        self.spark.catalog.recoverPartitions(self.name)
-        for value in emptied:
-            self._overwrite_with_nothing(value)
-        return touched
-
-    def is_in(self, partitions: list[str | None]) -> Column:
-        """Whether a row lies in one of the partitions that :meth:`merge` returned."""
-        part = self.definition.partition_column
-        kind = part.dataType.simpleString()
-        values = [f"CAST({text_literal(v)} AS {kind})" for v in partitions if v is not None]
-        is_listed = F.expr(f"({quoted(part.name)} IN ({', '.join(values) or 'NULL'})) IS TRUE")
-        return F.when(F.col(part.name).isNull(), None in partitions).otherwise(is_listed)
-
-    def _net_gains(self, winners: DataFrame) -> dict[str | None, int]:
-        """For each partition that a row leaves or enters, by how many rows it grows."""
-        key, part = self.definition.key, self.definition.partition_column.name
-        leaving = matching(self.read(), winners.select(key), spread_by=[key])
-        entering = surviving(winners)
-        moves = leaving.select(part, F.lit(-1).alias("gain")).union(entering.select(part, F.lit(1)))
-        return dict(moves.groupBy(F.col(part).cast("string")).agg(F.sum("gain")).collect())
-
-    def _emptied(self, gains: dict[str | None, int]) -> list[str | None]:
-        """The partitions that lose as many rows as they have."""
-        shrinking = self.read().where(self.is_in([v for v, gain in gains.items() if gain < 0]))
-        value = F.col(self.definition.partition_column.name).cast("string")
-        return [v for v, size in shrinking.groupBy(value).count().collect() if size == -gains[v]]
-
-    def _overwrite_with_nothing(self, value: str | None) -> None:
-        """A dynamic overwrite skips partitions that get no rows, so these are named outright."""
-        *data, part = self.definition.columns
-        spec = f"{quoted(part.name)} = {'NULL' if value is None else text_literal(value)}"
-        nothing = f"SELECT {', '.join('NULL' for _ in data)} WHERE false"
-        self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({spec}) {nothing}")
-
-    def _refuse_nulls(self, rows: DataFrame) -> None:
-        """A null would also fail the write itself, but only after the earlier rows are gone."""
-        required = [each.name for each in self.definition.columns if not each.nullable]
-        is_refused = " OR ".join(f"{quoted(name)} IS NULL" for name in required)
-        if required and self.exists() and not rows.where(is_refused).isEmpty():
-            raise ConstraintError(f"{', '.join(required)} must not be null")
-
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
+    def laid_out(self, rows: DataFrame) -> DataFrame:
         """The declared columns, arranged so that each partition gets few, well-sized files."""
         rows = conform(rows, self.definition.schema)
         if not self.definition.partitioned:
@@ -182,31 +145,29 @@ class CatalogTable:
             return rows.repartition(self.spark.sparkContext.defaultParallelism, part)
         return rows.hint("rebalance", part)
 
-    def _insert_overwrite(self, rows: DataFrame) -> DataFrame:
-        self._laid_out(rows).write.insertInto(self.name, overwrite=True)
-        return self.read()
-
-    def _declare_if_missing(self) -> None:
-        if not self.spark.catalog.tableExists(self.name):
-            self._create()
+    def _refuse_managed_namesake(self) -> None:
+        catalog = self.spark.catalog
+        if catalog.tableExists(self.name) and catalog.getTable(self.name).tableType != "EXTERNAL":
+            raise ValueError(f"{self.name} is not external; replacing it would lose its data.")
 
-    def _declare(self) -> None:
-        if self.spark.catalog.tableExists(self.name):
-            if self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
-                raise ValueError(f"{self.name} is not external; replacing it would lose its data.")
-            self.spark.sql(f"DROP TABLE {self.name}")
-        self._create()
+    def _refuse_nulls(self, rows: DataFrame) -> None:
+        """A null would also fail the write itself, but only after the earlier rows are gone."""
+        required = [each.name for each in self.definition.columns if not each.nullable]
+        is_refused = " OR ".join(f"{quoted(name)} IS NULL" for name in required)
+        if required and self.exists() and not rows.where(is_refused).isEmpty():
+            raise ConstraintError(f"{', '.join(required)} must not be null")
 
-    def _create(self) -> None:
+    def _create_statement(self) -> str:
         definition = self.definition
-        layout = ""
+        clauses = [
+            f"CREATE TABLE IF NOT EXISTS {self.name}",
+            f"({', '.join(map(_column_ddl, definition.columns))})",
+            f"USING parquet LOCATION {text_literal(self.location)}",
+            f"COMMENT {text_literal(definition.comment)}",
+        ]
         if definition.partitioned:
-            layout = f"PARTITIONED BY ({quoted(definition.partition_column.name)})"
-        self.spark.sql(
-            f"""CREATE TABLE {self.name} ({", ".join(map(_column_ddl, definition.columns))})
-            USING parquet OPTIONS (partitionOverwriteMode 'static', {MARK_COMPLETE} true) {layout}
-            LOCATION {text_literal(self.location)} COMMENT {text_literal(definition.comment)}"""
-        )
+            clauses.append(f"PARTITIONED BY ({quoted(definition.partition_column.name)})")
+        return " ".join(clauses)
 
 
 def _column_ddl(field: StructField) -> str:

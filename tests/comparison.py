@@ -31,11 +31,14 @@ def statement_of(query: str) -> str | None:
     return next((n for n in (query, f"{query}.partial") if n in registry.sql_files()), None)
 
 
-def assert_matches_sql(actual: DataFrame, query: str, folder: str | Path) -> None:
+def assert_matches_sql(
+    actual: DataFrame, query: str, folder: str | Path, other_columns: bool = False
+) -> None:
+    """With ``other_columns``, the result may have more columns than the SQL, in any order."""
     statement = statement_of(query)
     expected = duck(folder).sql(registry.sql_for(statement)).to_arrow_table()
     table = actual.toArrow()
-    if statement != query:
+    if other_columns or statement != query:
         table = table.select(expected.column_names)
     assert_same_table(table, expected)
 

@@ -20,6 +20,7 @@ from gradelake.sinks.catalog import ConstraintError, Database, TableDefinition,
 from gradelake.sinks.events import EventTable
 from gradelake.sinks.keyed import FOLD_AT, KeyedTable
 from gradelake.sinks.layout import compact, write_z_ordered
+from gradelake.sinks.partitioned import PartitionMerge
 from gradelake.sinks.segments import SegmentedTable
 from gradelake.sinks.transactional import TransactionalTable, merge_statement
 from tests.builders import arrow_table, at, frame, rows
@@ -36,6 +37,7 @@ NOTES = TableDefinition(
         column("day", DATE, "When it was written"),
     ),
 )
+NOTE_VERSION = "id long, text string, day date, _deleted boolean"
 MON, TUE, WED, THU = (date(2025, 3, day) for day in (3, 4, 5, 6))
 
 
@@ -169,13 +171,21 @@ def notes(spark):
 
 
 def test_an_overwrite_keeps_the_definition_and_no_earlier_rows(spark, notes):
-    notes.overwrite(frame(spark, "day date, text string, id int", [(THU, "z", 9)]))
+    spark.sql(f"ALTER TABLE {notes.name} SET TBLPROPERTIES (team 'exams')")
+    notes.replace(frame(spark, "day date, text string, id int", [(THU, "z", 9)]))
     assert rows(spark.table(notes.name)) == rows(notes.read()) == [(9, "z", THU)]
+    assert ("team", "exams") in rows(spark.sql(f"SHOW TBLPROPERTIES {notes.name}"))
     assert spark.catalog.getTable(notes.name).description == NOTES.comment
     described = [(c.name, c.dataType, c.description) for c in spark.catalog.listColumns(notes.name)]
     assert described[0] == ("id", "bigint", "The note")
 
 
+def test_a_changed_definition_replaces_the_catalog_entry(spark, notes):
+    notes.definition = replace(NOTES, columns=NOTES.columns[:1], partitioned=False)
+    notes.replace(spark.range(1))
+    assert rows(spark.table(notes.name)) == [(0,)]
+
+
 def test_a_null_key_is_refused_and_the_earlier_rows_stay(spark, notes):
     keyless = frame(spark, "id long, text string, day date", [(None, "z", THU)])
     for table in (notes, Database.scratch(spark).table(NOTES)):
@@ -202,19 +212,33 @@ def test_a_managed_table_of_the_same_name_is_not_dropped(spark):
 def test_a_merge_rewrites_only_the_partitions_it_touches(spark, notes):
     winners = frame(
         spark,
-        "id long, text string, day date, _deleted boolean",
+        NOTE_VERSION,
         [(2, "moved", THU, False), (4, None, None, True), (5, None, MON, True), (8, "", MON, True)],
     )
     monday = data_files(f"{notes.location}/day={MON}")
     expected = [(1, "a", MON), (2, "moved", THU), (3, "c", TUE)]
 
-    assert set(notes.merge(winners)) == {str(TUE), str(WED), str(THU), None}
+    assert set(PartitionMerge(notes).apply(winners)) == {str(TUE), str(WED), str(THU), None}
     assert rows(notes.read()) == rows(spark.table(notes.name)) == expected
-    assert notes.merge(winners) == [str(THU)]
+    assert PartitionMerge(notes).apply(winners) == [str(THU)]
     assert rows(notes.read()) == rows(spark.table(notes.name)) == expected
     assert monday and data_files(f"{notes.location}/day={MON}") == monday
 
 
+def test_a_merge_that_died_while_swapping_partitions_is_completed(spark, notes, monkeypatch):
+    def lose_tuesday(*_):
+        for path in data_files(f"{notes.location}/day={TUE}"):
+            path.unlink()
+        raise RuntimeError("killed")
+
+    winners = frame(spark, NOTE_VERSION, [(2, "B", TUE, False)])
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="killed"):
+        patch.setattr(PartitionMerge, "_swap_in", lose_tuesday)
+        PartitionMerge(notes).apply(winners)
+    PartitionMerge(notes).apply(winners)
+    assert rows(spark.table(notes.name), "id", "text") == list(enumerate("aBcde", start=1))
+
+
 @pytest.mark.parametrize(
     ("first", "second"),
     [
