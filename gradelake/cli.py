@@ -26,7 +26,7 @@ from gradelake.sinks.quarantine import Quarantine
 from gradelake.sinks.segments import SegmentedTable
 from gradelake.sinks.transactional import TransactionalTable
 from gradelake.sources.broker import broker_stream
-from gradelake.sources.tables import Tables, parquet_stream
+from gradelake.sources.tables import Tables, catalog_name, table_stream
 from gradelake.streaming import panels, windows
 from gradelake.streaming.alerts import ExpiryAlerts
 from gradelake.streaming.bronze import WITHOUT_PAUSE, BronzeTable, ReplayFilter, RoutedBronze
@@ -128,7 +128,7 @@ def lakehouse(spark: SparkSession, options: Options) -> None:
     """Carry new broker messages through all layers once, and report attempts by status."""
     database = Database(spark, options.database, options.gold)
     layers = Lakehouse(options.bronze, options.silver, database, options.checkpoint)
-    archive = parquet_stream(spark, options.archive, schemas.BRONZE) if options.archive else None
+    archive = table_stream(spark, options.archive, schemas.BRONZE) if options.archive else None
     records = _records(spark, options)
     layers.refresh(records, Tables(spark, options.snapshot), archive).show(truncate=False)
 
@@ -139,6 +139,12 @@ def compact(spark: SparkSession, options: Options) -> None:
     print(layout.compact(spark.read.parquet(options.input), target, options.rows_per_file))
 
 
+def leftovers(spark: SparkSession, options: Options) -> None:
+    """List the folders of a maintained table that are no longer part of it."""
+    for folder in SegmentedTable(spark, options.input).leftovers():
+        print(folder)
+
+
 def query(spark: SparkSession, options: Options) -> None:
     """Run one query over a folder of tables."""
     result = all_queries()[options.name](spark, options.folder, **dict(options.parameter))
@@ -161,8 +167,8 @@ def _follow(job: StreamJob | BronzeTable, stream: DataFrame, options: Options) -
 def _follow_bronze(spark: SparkSession, job: StreamJob, options: Options) -> None:
     if options.snapshot:
         job.seed(Tables(spark, options.snapshot).read)
-    bronze = (RoutedBronze if options.by_topic else BronzeTable)(spark, options.bronze)
-    _follow(job, bronze.stream(options.batch_bytes), options)
+    schema = (RoutedBronze if options.by_topic else BronzeTable).schema
+    _follow(job, table_stream(spark, options.bronze, schema, options.batch_bytes), options)
 
 
 def _silver_table(spark: SparkSession, name: str, options: Options) -> SilverTable:
@@ -170,8 +176,11 @@ def _silver_table(spark: SparkSession, name: str, options: Options) -> SilverTab
         raise SystemExit(f"{name} is not a known table; describe it with --schema")
     image = StructType.fromDDL(options.schema) if options.schema else SOURCE_TABLES[name].image
     source = schemas.SourceTable(name, image, tuple(options.key or ["id"]))
-    if options.format:
-        stored = TransactionalTable(spark, f"{options.silver}.{name}", source.keys, options.format)
+    database = catalog_name(options.silver)
+    if bool(database) != bool(options.format):
+        raise SystemExit("--format goes with --silver catalog:<database>")
+    if database:
+        stored = TransactionalTable(spark, f"{database}.{name}", source.keys, options.format)
         return SilverTable(source, stored, options.evolve)
     kind = SoftDeleteTable if options.soft_delete else SilverTable
     return kind.under(spark, source, options.silver, options.evolve)
@@ -238,7 +247,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--evolve", action="store_true", help="adopt new fields as they appear")
     storage = command.add_mutually_exclusive_group()
     storage.add_argument("--soft-delete", action="store_true", help="flag deleted rows")
-    storage.add_argument("--format", help="a table format with MERGE; --silver is then a database")
+    storage.add_argument("--format", help="a table format that supports MERGE INTO")
     command.add_argument("--quarantine", help="where unusable messages go")
     command.add_argument("--gold", help=_LOCATIONS["gold"])
 
@@ -259,6 +268,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--archive", help="bronze rows landed elsewhere since the snapshot")
     command = add(compact, "input", "output")
     command.add_argument("--rows-per-file", type=int, default=layout.ROWS_PER_FILE)
+    add(leftovers, "input")
 
     command = add(query)
     command.add_argument("name", choices=all_queries(), metavar="name", help="see: gradelake list")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradelake.schemas import BROKER_RECORD, TOPIC_PREFIX
-from gradelake.sources.tables import parquet_stream
+from gradelake.sources.tables import table_stream
 
 KAFKA_SCHEME = "kafka://"
 
@@ -36,5 +36,5 @@ def broker_stream(
     if source.startswith(KAFKA_SCHEME):
         reader = spark.readStream.format("kafka").options(**kafka_options(source, topics))
         return reader.options(**kafka_settings).load().select(*BROKER_RECORD.names)
-    records = parquet_stream(spark, source, BROKER_RECORD)
+    records = table_stream(spark, source, BROKER_RECORD)
     return records.where(F.col("topic").isin(*topics)) if topics else records

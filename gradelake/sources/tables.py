@@ -1,4 +1,4 @@
-"""A folder of the application's tables, read with their declared schemas."""
+"""The application's tables, read with their declared schemas."""
 
 from __future__ import annotations
 
@@ -7,8 +7,11 @@ from pyspark.sql.types import StructType
 
 from gradelake import schemas
 from gradelake.files import Location
+from gradelake.operators.frames import conform
+from gradelake.operators.merge import DELETED, surviving
 from gradelake.sinks.keyed import KeyedTable
 
+_CATALOG = "catalog:"
 _BATCH_BYTES_PER_CORE = 256 << 20
 _KEYS = {
     **{table.name: table.keys for table in (*schemas.CHANGING_TABLES, schemas.STATUSES)},
@@ -16,34 +19,45 @@ _KEYS = {
 }
 
 
-def parquet_stream(
+def catalog_name(location: str) -> str | None:
+    """The name in a location of the form ``catalog:<name>``; None for a path."""
+    return location.removeprefix(_CATALOG) if location.startswith(_CATALOG) else None
+
+
+def table_stream(
     spark: SparkSession, path: str, schema: StructType, max_bytes_per_batch: int | None = None
 ) -> DataFrame:
-    """Follow a Parquet folder, or read a single Parquet file, as a stream."""
+    """Stream a Parquet folder or file that has ``schema``, or the table ``catalog:<name>``."""
     # By default the source ignores new files that are dated a week before the newest one.
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if max_bytes_per_batch:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
+    if name := catalog_name(path):
+        return reader.table(name)
     if Location(spark, path).is_file():
         # The source takes only folders and patterns, so a file is given as a pattern for itself.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return reader.parquet(path)
+    return reader.schema(schema).parquet(path)
 
 
 class Tables:
-    """The tables under ``folder``.
+    """The tables under ``folder``, or in a database if that is ``catalog:<database>``.
 
-    A table is ``<name>``, if the silver jobs maintain it there, or else the Parquet file or
-    folder ``<name>.parquet``.
+    In a folder, a table is ``<name>`` if the silver jobs maintain it there, or else the Parquet
+    file or folder ``<name>.parquet``.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._database = catalog_name(self.folder)
 
     def read(self, name: str) -> DataFrame:
         schema = schemas.TABLE_SCHEMAS[name]
+        if self._database:
+            table = self.spark.table(f"{self._database}.{name}")
+            return conform(surviving(table) if DELETED in table.columns else table, schema)
         if name in _KEYS:
             maintained = KeyedTable(self.spark, f"{self.folder}/{name}", _KEYS[name])
             if maintained.exists():
@@ -54,7 +68,8 @@ class Tables:
         """A log as a stream. Unless ``at_once``, a backlog comes in cluster-sized batches."""
         cores = self.spark.sparkContext.defaultParallelism
         limit = None if at_once else cores * _BATCH_BYTES_PER_CORE
-        return parquet_stream(self.spark, self._export(name), schemas.TABLE_SCHEMAS[name], limit)
+        location = f"{self.folder}.{name}" if self._database else self._export(name)
+        return table_stream(self.spark, location, schemas.TABLE_SCHEMAS[name], limit)
 
     def _export(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

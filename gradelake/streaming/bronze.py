@@ -10,7 +10,7 @@ from gradelake.files import Location
 from gradelake.operators.changes import ROUTE, of_topics, route_of
 from gradelake.schemas import BRONZE, MESSAGE, MESSAGE_KEY, STRING, extended
 from gradelake.sinks.events import EventTable
-from gradelake.sources.tables import parquet_stream
+from gradelake.sources.tables import table_stream
 from gradelake.streaming.job import StreamJob, paced
 
 WITHOUT_PAUSE = "0 seconds"
@@ -38,7 +38,7 @@ class BronzeTable:
     that list. Each record therefore lands exactly once, across lost executors and restarts.
     """
 
-    _schema = BRONZE
+    schema = BRONZE
 
     def __init__(self, spark: SparkSession, path: str, name: str | None = None) -> None:
         self.spark = spark
@@ -59,10 +59,10 @@ class BronzeTable:
         return self.read()
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self._schema).parquet(self.path)
+        return self.spark.read.schema(self.schema).parquet(self.path)
 
     def stream(self, max_bytes_per_batch: int | None = None) -> DataFrame:
-        return parquet_stream(self.spark, self.path, self._schema, max_bytes_per_batch)
+        return table_stream(self.spark, self.path, self.schema, max_bytes_per_batch)
 
     def _writer(self, records: DataFrame) -> DataStreamWriter:
         return as_bronze(records).writeStream
@@ -71,7 +71,7 @@ class BronzeTable:
 class RoutedBronze(BronzeTable):
     """A bronze table with one folder per topic, made when the topic is first seen."""
 
-    _schema = extended(BRONZE, **{ROUTE: STRING})
+    schema = extended(BRONZE, **{ROUTE: STRING})
 
     def read_topic(self, topic: str) -> DataFrame:
         """One topic's messages, read from its folder alone."""

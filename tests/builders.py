@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from gradelake.schemas import BRONZE, PROCESSED_AT, TABLE_SCHEMAS, Dimension, SourceTable
-from gradelake.sources.tables import parquet_stream
+from gradelake.sources.tables import table_stream
 
 START = datetime(2025, 3, 6, tzinfo=UTC)
 
@@ -116,4 +116,4 @@ class Feed:
 
     def stream(self, file_by_file: bool = True) -> DataFrame:
         limit = 1 if file_by_file else None
-        return parquet_stream(self.spark, str(self.folder), self.schema, limit)
+        return table_stream(self.spark, str(self.folder), self.schema, limit)

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from gradelake import cli
 from gradelake.plans.gold import model
 from gradelake.plans.gold.definitions import FACT_ATTEMPT
 from gradelake.plans.registry import sql_for
 from gradelake.schemas import LONG, STRING, Dimension, SourceTable, struct_of
+from gradelake.sinks.catalog import Database
 from gradelake.sinks.keyed import KeyedTable
 from gradelake.sinks.segments import SegmentedTable
 from gradelake.sources.tables import Tables
@@ -78,7 +80,9 @@ def test_jobs_follow_a_bronze_table_that_is_split_by_topic(spark, tmp_path, give
     run(f"live online-totals {bronze} --output {{t}}/live --checkpoint {{t}}/3")
     run(f"triage {bronze} --output {{t}}/triage --checkpoint {{t}}/4")
     assert "Recovered" in run("recover --output {t}/triage")
-    assert "files_after=1" in run("compact --input {t}/bronze --output {t}/compacted")
+    for _ in range(2):
+        assert "files_after=1" in run("compact --input {t}/bronze --output {t}/compacted")
+    assert run("leftovers --input {t}/compacted") == f"{tmp_path}/compacted/00000001-00000001\n"
 
     records = spark.read.parquet(f"{given}/topic_records.parquet")
     assert SegmentedTable(spark, f"{tmp_path}/compacted").read().count() == records.count()
@@ -105,6 +109,16 @@ def test_a_table_can_be_described_on_the_command_line(spark, tmp_path, run):
         run("silver --bronze {t}/bronze --silver {t} --table rooms --checkpoint {t}/3")
 
 
+def test_queries_also_read_catalog_tables(spark, tmp_path, given, run):
+    database, files = Database.scratch(spark).name, Tables(spark, given)
+    files.bronze.write.saveAsTable(f"{database}.bronze_changes")
+    deleted = files.attempts.withColumns({"id": -F.col("id"), "_deleted": F.lit(True)})
+    versions = deleted.union(files.attempts.withColumn("_deleted", F.lit(False)))
+    versions.write.saveAsTable(f"{database}.student_test_submission")
+    run(f"query silver_submission_stream catalog:{database} --output {{t}}/merged")
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/merged"), "silver_submission_stream", given)
+
+
 def test_a_query_takes_parameters(spark, tmp_path, run):
     assert "question_funnel" in run("list")
     run("query question_funnel {given} test_id=30000000002 --output {t}/funnel")
