@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import json
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime
@@ -284,4 +285,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.command == "list":
         print("\n".join(f"{name:34}{each.__doc__}" for name, each in all_queries().items()))
     else:
+        logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+        logging.getLogger(__package__).setLevel(logging.INFO)
         options.run(build_session(f"gradelake {options.command}", options.master), options)

@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 from gradelake.functions.columns import ColumnOrName, as_column
 from gradelake.functions.times import plus_minutes
 
+# The application's standard session lifetime.
 DEFAULT_SESSION_MINUTES = 30
+
+# The application's status names for failures: two exact names, and words that a name may contain.
 STORE_CALL_FAILED = "store_call_failed"
+EXPIRED = "Expired"
+FAILURE_WORDS = ("fail", "error")
 
 
 def session_expiry(start: ColumnOrName, ttl_minutes: ColumnOrName) -> Column:
@@ -20,4 +25,4 @@ def session_expiry(start: ColumnOrName, ttl_minutes: ColumnOrName) -> Column:
 def is_failure(status_name: ColumnOrName) -> Column:
     """Whether a status marks a failed submission. The match is case-sensitive."""
     name = as_column(status_name)
-    return name.contains("fail") | name.contains("error") | (name == "Expired")
+    return name.rlike("|".join(FAILURE_WORDS)) | (name == EXPIRED)

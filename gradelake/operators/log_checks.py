@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
 from gradelake.functions.strict_json import VARIANT, json_type
-from gradelake.functions.times import seconds_between
+from gradelake.functions.times import MICROS_PER_SECOND, seconds_between
 from gradelake.operators.changes import LOG_ORDER, changes_of, valid_changes
 from gradelake.operators.joins import HotKeys, join_lookup
 from gradelake.operators.running import max_before, previous_row, with_running
-from gradelake.schemas import BRONZE, MESSAGE, MESSAGE_KEY, STRING, SourceTable, struct_of
+from gradelake.schemas import BRONZE, MESSAGE_KEY, STRING, SourceTable, struct_of
 
 
 def without_replays(log: DataFrame) -> DataFrame:
@@ -22,29 +22,29 @@ def without_replays(log: DataFrame) -> DataFrame:
     A resend has exactly the value of an earlier message of its topic. Values are matched by
     their SHA-256, so that the payloads are shuffled only once.
     """
-    keys = ["topic", "_digest"]
-    digest = F.unhex(F.sha2("value", 256))
+    content = ["topic", "digest"]
     place = F.struct("kafka_timestamp", "offset", "partition")
-    digested = log.withColumn("_digest", digest)
-    originals = (
-        digested.where("value IS NOT NULL")
-        .groupBy(*keys)
-        .agg(F.min(place).alias("_first"), F.max(place).alias("_last"))
-        .where("_first != _last")
-        .drop("_last")
+    digest = F.unhex(F.sha2("value", 256)).alias("digest")
+    digests = log.where("value IS NOT NULL").select(*MESSAGE_KEY, "kafka_timestamp", digest)
+    repeated = (
+        digests.groupBy(*content)
+        .agg(F.min(place).alias("first"), F.max(place).alias("last"))
+        .where("first != last")
     )
-    messages = (
-        log.groupBy(*MESSAGE.names)
-        .agg(
-            F.min("ingestion_timestamp").alias("ingestion_timestamp"), F.count("*").alias("copies")
-        )
-        .withColumn("_digest", digest)
+    hot = HotKeys(digests, content)
+    resends = (
+        join_lookup(digests.distinct(), repeated, content, spread_by=MESSAGE_KEY, hot=hot)
+        .where(F.col("first") < place)
+        .select(*MESSAGE_KEY, F.lit(True).alias("is_resend"))
     )
-    marked = join_lookup(
-        messages, originals, keys, "left", spread_by=MESSAGE_KEY, hot=HotKeys(digested, keys)
+    rest = F.struct("key", "value", "kafka_timestamp", "ingestion_timestamp")
+    return (
+        log.groupBy(*MESSAGE_KEY)
+        .agg(F.min_by(rest, "ingestion_timestamp").alias("rest"), F.count("*").alias("copies"))
+        .select("*", "rest.*")
+        .join(resends, list(MESSAGE_KEY), "left")
+        .selectExpr(*BRONZE.names, "copies", "is_resend IS TRUE AS is_resend")
     )
-    is_resend = F.coalesce(F.col("_first") < place, F.lit(False))
-    return marked.select(*BRONZE.names, "copies", is_resend.alias("is_resend"))
 
 
 def offset_gaps(log: DataFrame) -> DataFrame:
@@ -73,15 +73,22 @@ def offset_gaps(log: DataFrame) -> DataFrame:
     )
 
 
+def lag_aggregates() -> list[Column]:
+    """Mean and maximum seconds from broker to bronze. Summing whole microseconds is exact."""
+    lag = F.unix_micros("ingestion_timestamp") - F.unix_micros("kafka_timestamp")
+    return [
+        (F.avg(lag) / MICROS_PER_SECOND).alias("avg_lag_seconds"),
+        (F.max(lag) / MICROS_PER_SECOND).alias("max_lag_seconds"),
+    ]
+
+
 def freshness(log: DataFrame, now: Column) -> DataFrame:
     """Per topic: volume, newest message, the delay in landing, and staleness at ``now``."""
-    lag = seconds_between("kafka_timestamp", "ingestion_timestamp")
     topics = log.groupBy("topic").agg(
         F.count("*").alias("row_count"),
         F.max("kafka_timestamp").alias("newest_event"),
         F.max("ingestion_timestamp").alias("newest_ingestion"),
-        F.avg(lag).alias("avg_lag_seconds"),
-        F.max(lag).alias("max_lag_seconds"),
+        *lag_aggregates(),
     )
     return topics.withColumn("staleness_seconds", seconds_between("newest_event", now))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -14,6 +15,8 @@ from gradelake.session import run_together
 from gradelake.sinks.catalog import Database, TableDefinition
 from gradelake.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 _ROWS: dict[str, Callable[[Tables], DataFrame]] = {
     gold.DIM_TEST.name: lambda s: model.dim_test(s.exams),
     gold.DIM_STUDENT.name: lambda s: model.dim_current(s.student_history, STUDENT_HISTORY),
@@ -45,6 +48,7 @@ def refresh_star(
     def rebuild(definition: TableDefinition) -> tuple[str, DataFrame]:
         rows = refresh_table(silver, database, definition)
         database.table(definition).check_key()
+        log.info("Rebuilt %s and checked its key.", definition.name)
         return definition.name, rows
 
     return dict(run_together(silver.spark, [partial(rebuild, each) for each in definitions]))

@@ -27,6 +27,7 @@ TOLERANCE = 0.015
 MAX_ITERATIONS = 200
 _MAX_STEP = 2
 _MEMORY = 6
+_BLOCK_BITS = 5
 _NODE = ["is_question", "id"]
 
 
@@ -41,26 +42,40 @@ def first_responses(answer_fact: DataFrame) -> DataFrame:
 
 def fit_difficulty(responses: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Per question, ``difficulty_odds``: ``exp(b)``, which is above 1 for harder than usual."""
-    responses = materialize(responses)
+    sheets = materialize(_packed(responses))
     odds = (
-        _fit(responses, tolerance)
+        _fit(sheets, tolerance)
         .where("is_question")
         .selectExpr("id AS question_id", "exp(value) AS difficulty_odds")
     )
-    counts = responses.groupBy("question_id").agg(
+    counts = _unpacked(sheets).groupBy("question_id").agg(
         F.count("*").alias("students"), F.sum("correct").alias("correct_students")
     )
     return counts.join(odds, "question_id")
 
 
-def _fit(responses: DataFrame, tolerance: float) -> DataFrame:
+def _packed(responses: DataFrame) -> DataFrame:
+    """One row per student and block of neighbouring question ids, which bounds its list.
+
+    An exam's questions have neighbouring ids, so iterations shuffle many times fewer rows.
+    """
+    block = F.shiftright("question_id", _BLOCK_BITS).alias("block")
+    sheets = responses.groupBy("student_id", block)
+    return sheets.agg(F.collect_list(F.struct("question_id", "correct")).alias("responses"))
+
+
+def _unpacked(sheets: DataFrame) -> DataFrame:
+    return sheets.select("*", F.inline("responses"))
+
+
+def _fit(sheets: DataFrame, tolerance: float) -> DataFrame:
     """The fitted ``value`` of every student and question."""
-    hot = {key: HotKeys(responses, [key]) for key in ("student_id", "question_id")}
+    hot = {key: HotKeys(sheets, [key]) for key in ("student_id", "block")}
     nothing = F.array().cast("array<double>")
-    nodes = _derivatives(responses.withColumn("chance", F.lit(0.5))).withColumns(
+    nodes = _derivatives(_unpacked(sheets).withColumn("chance", F.lit(0.5))).withColumns(
         {"value": F.lit(0.0), "gradients": nothing, "proposals": nothing}
     )
-    if responses.isEmpty():
+    if sheets.isEmpty():
         return nodes
     store = IterationStore()
     for iteration in range(1, MAX_ITERATIONS + 1):
@@ -70,19 +85,22 @@ def _fit(responses: DataFrame, tolerance: float) -> DataFrame:
         if metrics["largest_gradient"] <= tolerance:
             return state
         mixed = state.drop("curvature").withColumn("value", F.expr(_mixture(metrics, remembered)))
-        nodes = _derivatives(_with_chance(responses, mixed, hot)).join(mixed, _NODE)
+        nodes = _derivatives(_with_chance(sheets, mixed, hot)).join(mixed, _NODE)
     raise RuntimeError(f"The fit did not converge in {MAX_ITERATIONS} iterations.")
 
 
-def _with_chance(responses: DataFrame, nodes: DataFrame, hot: dict[str, HotKeys]) -> DataFrame:
-    """Add the model's ``chance`` of a right answer."""
-    for side, key, name in (
-        ("NOT is_question", "student_id", "ability"),
-        ("is_question", "question_id", "difficulty"),
-    ):
-        values = nodes.where(side).selectExpr(f"id AS {key}", f"value AS {name}")
-        responses = join_lookup(responses, values, [key], spread_by=list(hot), hot=hot[key])
-    return responses.withColumn("chance", F.expr("1 / (1 + exp(difficulty - ability))"))
+def _with_chance(sheets: DataFrame, nodes: DataFrame, hot: dict[str, HotKeys]) -> DataFrame:
+    """The responses, with the model's ``chance`` of a right answer."""
+    abilities = nodes.where("NOT is_question").selectExpr("id AS student_id", "value AS ability")
+    difficulties = (
+        nodes.where("is_question")
+        .groupBy(F.shiftright("id", _BLOCK_BITS).alias("block"))
+        .agg(F.expr("map_from_entries(collect_list(struct(id, value))) AS difficulty"))
+    )
+    for key, values in (("student_id", abilities), ("block", difficulties)):
+        sheets = join_lookup(sheets, values, [key], spread_by=list(hot), hot=hot[key])
+    chance = F.expr("1 / (1 + exp(difficulty[question_id] - ability))")
+    return _unpacked(sheets).withColumn("chance", chance)
 
 
 def _derivatives(responses: DataFrame) -> DataFrame:

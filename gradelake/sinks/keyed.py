@@ -7,6 +7,7 @@ folded into one, which keeps their number logarithmic.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,8 @@ from gradelake.operators.merge import DELETED, RANK, as_seed, newest_versions, s
 from gradelake.operators.pruning import matching, split_by_keys
 from gradelake.sinks.segments import Segment, SegmentedTable
 
+log = logging.getLogger(__name__)
+
 Combine = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 # The newest segments are folded once this many of them are of similar size.
@@ -46,7 +49,7 @@ class KeyedTable(SegmentedTable):
     def seed(self, rows: DataFrame) -> None:
         """Create the table from a snapshot, unless it exists. Any later version beats its rows."""
         if not self.exists():
-            self._write(self._clustered(as_seed(rows)))
+            self._write(self._sorted(as_seed(rows)))
 
     def merge(self, versions: DataFrame) -> DataFrame:
         """Store the best of ``versions`` for each key, and return those.
@@ -130,11 +133,12 @@ class KeyedTable(SegmentedTable):
     def _sorted(self, rows: DataFrame) -> DataFrame:
         return rows.sortWithinPartitions(*self.keys)
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        return self._sorted(rows if is_small(rows) else rows.repartitionByRange(*self.keys))
-
     def _fold(self, segments: Sequence[Segment]) -> None:
-        self._write(self._clustered(self._reconcile(segments)), segments)
+        log.info("Folding %d segments of %s.", len(segments), self.path)
+        rows = self._reconcile(segments)
+        if not is_small(rows):
+            rows = rows.repartitionByRange(*self.keys)
+        self._write(self._sorted(rows), segments)
 
     def _fold_newest(self) -> None:
         """Fold the run of newest segments in which none dwarfs those after it."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from typing import Protocol
@@ -12,6 +14,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from gradelake.operators.frames import empty_frame
 from gradelake.scratch import scratch_scope
 
+log = logging.getLogger(__name__)
+
 DEFAULT_INTERVAL = "30 seconds"
 
 
@@ -56,9 +60,12 @@ class StreamJob(ABC):
     ) -> StreamingQuery:
         """Follow ``stream`` from where ``checkpoint`` left off."""
 
-        def on_batch(batch: DataFrame, _batch_id: int) -> None:
+        def on_batch(batch: DataFrame, number: int) -> None:
+            started = time.monotonic()
             with scratch_scope():
                 self.apply(batch)
+            seconds = time.monotonic() - started
+            log.info("%s applied batch %d in %.1f s.", type(self).__name__, number, seconds)
 
         writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(on_batch)
         return paced(writer, checkpoint, every).start()

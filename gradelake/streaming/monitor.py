@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradelake.functions.times import seconds_between
+from gradelake.operators.log_checks import lag_aggregates
 from gradelake.sinks.keyed import KeyedTable
 from gradelake.streaming.job import StreamJob
 
@@ -24,15 +24,10 @@ class LandingLag(StreamJob):
         self.output = KeyedTable(spark, f"{folder}/windows", ["window_start", "topic"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        lag = seconds_between("kafka_timestamp", "ingestion_timestamp")
         return (
             stream.withWatermark("ingestion_timestamp", _LANDING_DISORDER)
             .groupBy(F.window("ingestion_timestamp", "15 minutes"), "topic")
-            .agg(
-                F.count("*").alias("row_count"),
-                F.avg(lag).alias("avg_lag_seconds"),
-                F.max(lag).alias("max_lag_seconds"),
-            )
+            .agg(F.count("*").alias("row_count"), *lag_aggregates())
             .select(F.col("window.start").alias("window_start"), "*")
             .drop("window")
         )

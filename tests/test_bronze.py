@@ -1,4 +1,4 @@
-"""Landing of broker records."""
+"""Landing of broker records. The records, corrupted ones included, are made up for the tests."""
 
 from __future__ import annotations
 

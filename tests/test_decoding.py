@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from random import Random
 
 import pytest
 
@@ -66,6 +67,48 @@ def test_no_prefix_of_a_message_is_valid(spark):
     assert set(rows(changes.classify(log, QUESTIONS.image), "reason")) == {("malformed",)}
 
 
+def decode_in_python(text):
+    """The reason for rejecting a question message, or else its id, text and points."""
+
+    def typed(value, kind, bits=63):
+        fits = type(value) is kind and (kind is not int or -(2**bits) <= value < 2**bits)
+        return value if fits else None
+
+    try:
+        parsed = typed(json.loads(text), dict)
+    except ValueError:
+        parsed = None
+    if parsed is None:
+        return "malformed"
+    if parsed.get("op") not in ("c", "r", "u", "d"):
+        return "unknown_op"
+    if typed(parsed.get("ts_ms"), int) is None:
+        return "missing_time"
+    image = typed(parsed.get("before" if parsed["op"] == "d" else "after"), dict)
+    if image is None:
+        return "missing_image"
+    if typed(image.get("id"), int) is None:
+        return "missing_key"
+    return image["id"], typed(image.get("question_text"), str), typed(image.get("points"), int, 31)
+
+
+def test_random_corruptions_decode_as_a_strict_parser_decodes_them(spark):
+    random, texts = Random(1), set()
+    image = {"id": 12, "question_text": 'a"b', "options": ["x", None], "points": 5}
+    pieces = ["", *'{}[]",:0 .-e\\d\t', "null", "{}", '"x":1,', "}]}"]
+    while len(texts) < 20_000:
+        text = envelope("u", 17, image, before={"id": 3, "points": random.choice([1, "n/a"])})
+        for _ in range(random.choice([1, 2, 3])):
+            place, removed = random.randrange(len(text) + 1), random.choice([0, 1, 1, 5])
+            text = text[:place] + random.choice(pieces) + text[place + removed :]
+        texts.add(text)
+    decoded = changes.classify(bronze(spark, *map(message, texts)), QUESTIONS.image)
+    found = rows(decoded.select("value", "reason", "id", "image.question_text", "image.points"))
+    assert len(found) == len(texts)
+    for text, reason, *fields in found:
+        assert (reason or tuple(fields)) == decode_in_python(text), text
+
+
 @pytest.mark.parametrize(
     ("table", "field", "cases"),
     [

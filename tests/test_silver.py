@@ -1,4 +1,4 @@
-"""The rules by which changes become current state."""
+"""The rules by which changes become current state. All messages are made up for the tests."""
 
 from __future__ import annotations
 

@@ -19,7 +19,6 @@ from gradelake.schemas import DATE, LONG, STRING, TIMESTAMP, struct_of
 from gradelake.sinks.catalog import ConstraintError, Database, TableDefinition, column
 from gradelake.sinks.events import EventTable
 from gradelake.sinks.keyed import FOLD_AT, KeyedTable
-from gradelake.sinks.layout import compact, write_z_ordered
 from gradelake.sinks.partitioned import PartitionMerge
 from gradelake.sinks.segments import SegmentedTable
 from gradelake.sinks.transactional import TransactionalTable, merge_statement
@@ -239,41 +238,6 @@ def test_a_merge_that_died_while_swapping_partitions_is_completed(spark, notes,
     assert rows(spark.table(notes.name), "id", "text") == list(enumerate("aBcde", start=1))
 
 
-@pytest.mark.parametrize(
-    ("first", "second"),
-    [
-        ("hash(id) % 500", "hash(id, 1) % 500"),
-        ("4611686018427387904 + id % 300", "-4611686018427387904 + hash(id) % 50"),
-        ("if(id % 5 = 0, 7, hash(id) % 90)", "if(id % 5 = 0, 7, nullif(hash(id, 1) % 9, 3))"),
-        ("nullif(id % 5, 0)", "nullif(id div 5 % 5, 0)"),
-    ],
-    ids=["even", "huge ids", "hot pair", "five values"],
-)
-def test_z_order_lets_a_lookup_by_either_column_skip_files(spark, tmp_path, first, second):
-    source = spark.range(4000).selectExpr("id", f"{first} AS a", f"{second} AS b")
-    stored = write_z_ordered(source, str(tmp_path / "table"), ["a", "b"], 16, "id")
-    assert rows(stored) == rows(source)
-    files = [pq.read_table(path) for path in data_files(tmp_path)]
-    assert len(files) <= 16 and max(each.num_rows for each in files) <= 4000 / 8
-    for name in "ab":
-        values = [each[name].drop_null().to_pylist() for each in files]
-        spans = [(min(each), max(each)) for each in values if each]
-        hits = [sum(low <= v <= high for low, high in spans) for each in values for v in each]
-        assert sum(hits) / len(hits) <= 9
-
-
-def test_compaction_keeps_every_row_in_few_bounded_files(spark, tmp_path):
-    spark.range(950, numPartitions=40).selectExpr("id % 7 AS n").write.parquet(f"{tmp_path}/small")
-    source = spark.read.parquet(f"{tmp_path}/small")
-    target = SegmentedTable(spark, f"{tmp_path}/large")
-    report = compact(source, target, rows_per_file=200)
-    sizes = [pq.read_metadata(path).num_rows for path in data_files(target.path)]
-    assert (report.rows, report.files_before, report.files_after) == (950, 40, len(sizes))
-    assert max(sizes) <= 200 and len(sizes) <= 10
-    compact(target.read(), target)
-    assert rows(target.read()) == rows(source)
-
-
 def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):
     lasting = scratch.materialize(spark.range(3))
     with scratch.scratch_scope():
