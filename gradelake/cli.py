@@ -155,9 +155,12 @@ def query(spark: SparkSession, options: Options) -> None:
         result.show(options.rows, truncate=False)
 
 
+def _settings(pairs: Sequence[str]) -> dict[str, str]:
+    return dict(each.split("=", 1) for each in pairs)
+
+
 def _records(spark: SparkSession, options: Options) -> DataFrame:
-    settings = dict(each.split("=", 1) for each in options.kafka)
-    return broker_stream(spark, options.source, options.topic, **settings)
+    return broker_stream(spark, options.source, options.topic, **_settings(options.kafka))
 
 
 def _follow(job: StreamJob | BronzeTable, stream: DataFrame, options: Options) -> None:
@@ -213,6 +216,7 @@ def _parameter(text: str) -> tuple[str, object]:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gradelake")
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
+    parser.add_argument("--conf", action="append", default=[], help="Spark setting=value")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the queries.")
 
@@ -287,4 +291,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     else:
         logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
         logging.getLogger(__package__).setLevel(logging.INFO)
-        options.run(build_session(f"gradelake {options.command}", options.master), options)
+        name = f"gradelake {options.command}"
+        options.run(build_session(name, options.master, _settings(options.conf)), options)

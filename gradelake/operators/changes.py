@@ -9,9 +9,7 @@ that is missing or has the wrong JSON type is simply null.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,14 +17,12 @@ from gradelake.functions import strict_json
 from gradelake.functions.strict_json import typed, wire_type
 from gradelake.operators.frames import last_per_key
 from gradelake.operators.joins import is_small
+from gradelake.operators.topics import of_tables
 from gradelake.schemas import LONG, MESSAGE_KEY, STRING, SourceTable, extended, struct_of
 
 # The order in which changes happened, whatever the order in which they arrived.
 LOG_ORDER = ("ts_ms", "offset", "partition")
 
-# The partition column of a bronze table that has a folder per topic.
-ROUTE = "route"
-
 _ID_ONLY = struct_of(id=LONG)
 _IMAGE = "if(message.op = 'd', message.before, message.after)"
 # The operations are c for create, r for a snapshot read, u for update and d for delete.
@@ -40,18 +36,6 @@ _REASON = f"""
     END"""
 
 
-def route_of(topic: Column) -> Column:
-    """The folder name for a topic. It is null for the empty topic, as Spark would read it."""
-    return F.url_encode(F.nullif(topic, F.lit("")))
-
-
-def of_topics(log: DataFrame, topics: Sequence[str]) -> DataFrame:
-    """The messages of some topics. If the log has a folder per topic, the others are not read."""
-    if ROUTE in log.columns:
-        log = log.where(F.col(ROUTE).isin([route_of(F.lit(t)) for t in topics]) | F.isnull(ROUTE))
-    return log.where(F.col("topic").isin(*topics))
-
-
 def with_message(log: DataFrame, schema: StructType) -> DataFrame:
     """Add ``message``: ``value`` parsed with ``schema``, or null if it is not one JSON object."""
     if not log.isStreaming and is_small(log):
@@ -94,7 +78,7 @@ def valid_changes(log: DataFrame, image: StructType = _ID_ONLY) -> DataFrame:
 
 def changes_of(log: DataFrame, table: SourceTable) -> DataFrame:
     """The valid changes of one table. Other topics are filtered out before any parsing."""
-    return valid_changes(of_topics(log, [table.topic]), table.image)
+    return valid_changes(of_tables(log, table), table.image)
 
 
 def unwrapped_changes(log: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from gradelake.operators.changes import of_topics
 from gradelake.operators.log_checks import observed_fields
+from gradelake.operators.topics import of_tables, topic_prefix
 from gradelake.schemas import SourceTable
 
 MAX_NEW_FIELDS = 100
@@ -31,12 +31,12 @@ def undeclared_fields(log: DataFrame, sources: Sequence[SourceTable]) -> DataFra
     A field's commonest JSON type decides. Names that could not be columns are left out.
     """
     topic, name = F.col("topic"), F.col("field_name")
-    is_declared = F.lit(False)
+    prefix, is_declared = topic_prefix(log.sparkSession), F.lit(False)
     for source in sources:
         columns = [column.lower() for column in source.silver_schema.names]
-        is_declared |= (topic == source.topic) & F.lower(name).isin(columns)
+        is_declared |= (topic == prefix + source.name) & F.lower(name).isin(columns)
     return (
-        observed_fields(of_topics(log, [source.topic for source in sources]))
+        observed_fields(of_tables(log, *sources))
         .where(~is_declared & name.rlike(_COLUMN_NAME))
         .where("json_type NOT IN ('null', 'object')")
         .groupBy("topic", "field_name")

@@ -16,7 +16,6 @@ BINARY = T.BinaryType()
 DATE = T.DateType()
 TIMESTAMP = T.TimestampType()
 
-TOPIC_PREFIX = "cdc.app."
 PROCESSED_AT = "silver_processed_at"
 
 # The columns that name one message of the broker.
@@ -53,17 +52,12 @@ class SourceTable:
     name: str
     image: T.StructType
     keys: tuple[str, ...] = ("id",)
-    topic_prefix: str = TOPIC_PREFIX
 
     def __post_init__(self) -> None:
         missing = {"id", *self.keys} - set(self.image.names)
         if missing:
             raise ValueError(f"The image of {self.name} lacks {sorted(missing)}.")
 
-    @property
-    def topic(self) -> str:
-        return self.topic_prefix + self.name
-
     @property
     def silver_schema(self) -> T.StructType:
         return extended(self.image, **{PROCESSED_AT: TIMESTAMP})

@@ -8,15 +8,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradelake.schemas import BROKER_RECORD, TOPIC_PREFIX
+from gradelake.operators.topics import topic_prefix
+from gradelake.schemas import BROKER_RECORD
 from gradelake.sources.tables import table_stream
 
 KAFKA_SCHEME = "kafka://"
 
 
-def kafka_options(source: str, topics: Sequence[str] = ()) -> dict[str, str]:
+def kafka_options(source: str, topics: Sequence[str], prefix: str) -> dict[str, str]:
     """Reader options for ``kafka://host:port[,host:port]``, starting at the oldest message."""
-    pattern = {"subscribePattern": re.escape(TOPIC_PREFIX) + ".*"}
+    pattern = {"subscribePattern": re.escape(prefix) + ".*"}
     return {
         "kafka.bootstrap.servers": source.removeprefix(KAFKA_SCHEME),
         "startingOffsets": "earliest",
@@ -34,7 +35,8 @@ def broker_stream(
     of that reader, such as a rate limit or authentication.
     """
     if source.startswith(KAFKA_SCHEME):
-        reader = spark.readStream.format("kafka").options(**kafka_options(source, topics))
-        return reader.options(**kafka_settings).load().select(*BROKER_RECORD.names)
+        options = kafka_options(source, topics, topic_prefix(spark)) | kafka_settings
+        records = spark.readStream.format("kafka").options(**options).load()
+        return records.select(*BROKER_RECORD.names)
     records = table_stream(spark, source, BROKER_RECORD)
     return records.where(F.col("topic").isin(*topics)) if topics else records

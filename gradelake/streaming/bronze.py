@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gradelake.files import Location
-from gradelake.operators.changes import ROUTE, of_topics, route_of
+from gradelake.operators.topics import ROUTE, of_topics, route_of
 from gradelake.schemas import BRONZE, MESSAGE, MESSAGE_KEY, STRING, extended
 from gradelake.sinks.events import EventTable
 from gradelake.sources.tables import table_stream

@@ -8,9 +8,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradelake.operators.changes import changes_of, classify, of_topics
+from gradelake.operators.changes import changes_of, classify
 from gradelake.operators.evolution import widened
 from gradelake.operators.merge import BOOKKEEPING, DELETED, newest_keeping_content, row_versions
+from gradelake.operators.topics import of_tables
 from gradelake.schemas import PROCESSED_AT, SourceTable
 from gradelake.session import run_together
 from gradelake.sinks.keyed import KeyedTable
@@ -102,7 +103,7 @@ class SilverJob(StreamJob):
         """Merge all tables side by side, and return the versions written to each, by name."""
         actions = [partial(table.apply, batch) for table in self.tables]
         if self.quarantine:
-            checked = classify(of_topics(batch, [table.source.topic for table in self.tables]))
+            checked = classify(of_tables(batch, *[table.source for table in self.tables]))
             actions.append(partial(self.quarantine.admit, checked))
         written = run_together(batch.sparkSession, actions)
         return {table.source.name: versions for table, versions in zip(self.tables, written)}

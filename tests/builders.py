@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from gradelake.operators.topics import DEFAULT_PREFIX
 from gradelake.schemas import BRONZE, PROCESSED_AT, TABLE_SCHEMAS, Dimension, SourceTable
 from gradelake.sources.tables import table_stream
 
@@ -78,7 +79,7 @@ def message(value: str | None, topic: str = "cdc.app.tests", **columns) -> dict:
 
 
 def change(table: SourceTable, op: str, ts_ms: int, landed: datetime = START, **image) -> dict:
-    return message(envelope(op, ts_ms, image), table.topic, landed=landed)
+    return message(envelope(op, ts_ms, image), DEFAULT_PREFIX + table.name, landed=landed)
 
 
 def broker_record(landed: dict) -> dict:

@@ -14,6 +14,7 @@ from random import Random
 from pyspark.sql.types import StructField
 
 from gradelake import schemas
+from gradelake.operators.topics import DEFAULT_PREFIX
 from gradelake.schemas import PROCESSED_AT, Dimension, SourceTable
 from tests.builders import at, broker_record, envelope
 
@@ -120,7 +121,7 @@ class OddTables:
         log = []
         for _ in range(size):
             source = self._random.choice(sources)
-            log.append(self._landed(source.topic, self._payload(source)))
+            log.append(self._landed(DEFAULT_PREFIX + source.name, self._payload(source)))
         resent, replayed = (self._random.sample(log, size // share) for share in (20, 10))
         log += [self._landed(each["topic"], each["value"]) for each in resent]
         log += replayed + [log[0]] * (size // 3)

@@ -82,6 +82,6 @@ def test_landing_lag_keeps_open_windows_across_restarts(spark, tmp_path):
 
 
 def test_kafka_subscription():
-    options = kafka_options("kafka://a:9092,b:9092", ["x", "y"])
+    options = kafka_options("kafka://a:9092,b:9092", ["x", "y"], "cdc.")
     assert (options["kafka.bootstrap.servers"], options["subscribe"]) == ("a:9092,b:9092", "x,y")
-    assert kafka_options("kafka://a:9092")["subscribePattern"] == r"cdc\.app\..*"
+    assert kafka_options("kafka://a:9092", [], "cdc.")["subscribePattern"] == r"cdc\..*"

@@ -155,7 +155,7 @@ def test_filters_on_decoded_fields_do_not_repeat_the_parse(spark, data_dir):
     decoded = changes.changes_of(log, ATTEMPTS)
     filtered = decoded.where("op = 'u' AND image.total_score > 1 AND ts_ms > 5")
     assert plan(filtered).count("from_json") == plan(decoded).count("from_json") == 2
-    assert ATTEMPTS.topic in plan(filtered).strip().splitlines()[-2]
+    assert ATTEMPTS.name in plan(filtered).strip().splitlines()[-2]
 
 
 def test_envelopes_keep_only_objects_as_images(spark):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from gradelake.operators.topics import PREFIX_SETTING
 from gradelake.schemas import ANSWERS, EXAMS, PROCESSED_AT, STRING
 from gradelake.sinks.quarantine import Quarantine
 from gradelake.streaming.silver import SilverJob, SilverTable, SoftDeleteTable
@@ -125,6 +126,15 @@ def test_a_running_job_merges_new_files_and_quarantines_its_own_topics(spark, tm
     assert rows(quarantine.read(), "offset", "value", "reason") == [(0, "{", "malformed")]
 
 
+def test_a_deployment_can_set_its_own_topic_prefix(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(PREFIX_SETTING, "school.")
+    feed = Feed(session, tmp_path / "feed")
+    feed.add(exam("c", 1, 1), exam("c", 1, 2) | {"topic": "school.tests"})
+    job = SilverJob([SilverTable.under(session, EXAMS, str(tmp_path))])
+    assert rows(job.catch_up(feed.stream(), f"{tmp_path}/checkpoint"), "id") == [(2,)]
+
+
 def test_recovered_messages_leave_quarantine_for_good(spark, tmp_path):
     def wrapped(ts_ms, key):
         return message(f'{{"payload":{envelope("u", ts_ms, {"id": key})}}}')
