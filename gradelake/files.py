@@ -35,9 +35,6 @@ class Location:
             return []
         return [status.getPath().getName() for status in self._system.listStatus(self._path)]
 
-    def size_in_bytes(self) -> int:
-        return self._system.getContentSummary(self._path).getLength()
-
 
 class OwnFolder(Location):
     """A folder that does not exist yet and that this run is about to make.

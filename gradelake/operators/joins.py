@@ -18,16 +18,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether all that ``rows`` reads is within ``spark.sql.autoBroadcastJoinThreshold``.
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all that ``rows`` reads, found without a job. An unknown size counts as huge."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
 
-    The check adds up the sizes of the plan's inputs and runs no job. An input of unknown size
-    is never small.
-    """
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether all that ``rows`` reads is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
-    return sum(sizes) <= limit
+    return input_bytes(rows) <= limit
 
 
 class HotKeys:

@@ -13,9 +13,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradelake.files import Location
 from gradelake.functions.columns import quoted
-from gradelake.operators.joins import is_small
+from gradelake.operators.frames import union_all
+from gradelake.operators.joins import input_bytes, is_small
 from gradelake.operators.merge import DELETED, RANK, as_seed, newest_versions, surviving
 from gradelake.operators.pruning import matching, split_by_keys
 from gradelake.sinks.segments import Segment, SegmentedTable
@@ -44,7 +44,6 @@ class KeyedTable(SegmentedTable):
         super().__init__(spark, path)
         self.keys = list(keys)
         self._combine = combine
-        self._sizes: dict[Segment, int] = {}
 
     def seed(self, rows: DataFrame) -> None:
         """Create the table from a snapshot, unless it exists. Any later version beats its rows."""
@@ -99,22 +98,16 @@ class KeyedTable(SegmentedTable):
             self._fold(segments)
 
     def _add(self, versions: DataFrame) -> DataFrame:
-        written = self._write(self._sorted(self._widened(versions)))
+        self._refuse_changed_types(versions)
+        written = self._write(self._sorted(versions))
         self._fold_newest()
         return written
 
-    def _widened(self, versions: DataFrame) -> DataFrame:
-        """Give ``versions`` all stored columns, so that the newest segment has the full schema."""
-        segments = self.segments()
-        if not segments:
-            return versions
-        stored = self._schema_of(segments[-1])
-        given = {each.name: each.dataType for each in versions.schema}
-        for each in stored:
-            if given.get(each.name, each.dataType).simpleString() != each.dataType.simpleString():
-                raise TypeError(f"{each.name} is stored as {each.dataType.simpleString()}.")
-        missing = [each for each in stored if each.name not in given]
-        return versions.select("*", *[F.lit(None).cast(m.dataType).alias(m.name) for m in missing])
+    def _refuse_changed_types(self, versions: DataFrame) -> None:
+        segments, given = self.segments(), dict(versions.dtypes)
+        for name, kind in self._scan(segments).dtypes if segments else []:
+            if given.get(name, kind) != kind:
+                raise TypeError(f"{name} is stored as {kind}, and cannot become {given[name]}.")
 
     def _reconcile(self, segments: Sequence[Segment]) -> DataFrame:
         everything = self._scan(segments)
@@ -123,9 +116,9 @@ class KeyedTable(SegmentedTable):
         if is_small(everything):
             return self._combined(everything)
         # Of a large base, only the rows that a change may concern need to be shuffled.
-        base, changes = self._scan(segments[:1], everything.schema), self._scan(segments[1:])
+        base, changes = self._scan(segments[:1]), self._scan(segments[1:])
         contested, untouched = split_by_keys(base, changes.select(*self.keys))
-        return self._combined(changes.unionByName(contested)).unionByName(untouched)
+        return union_all([self._combined(union_all([contested, changes])), untouched])
 
     def _combined(self, versions: DataFrame) -> DataFrame:
         return self._combine(versions, self.keys).select(*map(quoted, versions.columns))
@@ -145,12 +138,9 @@ class KeyedTable(SegmentedTable):
         segments = self.segments()
         if len(segments) < FOLD_AT:
             return
-        self._sizes = {
-            each: self._sizes.get(each) or Location(self.spark, each.path).size_in_bytes()
-            for each in segments
-        }
+        sizes = {segment: input_bytes(self._scan([segment])) for segment in segments}
         run = [segments.pop()]
-        while segments and self._sizes[segments[-1]] <= 2 * sum(self._sizes[s] for s in run):
+        while segments and sizes[segments[-1]] <= 2 * sum(sizes[each] for each in run):
             run.insert(0, segments.pop())
         if len(run) >= FOLD_AT:
             self._fold(run)

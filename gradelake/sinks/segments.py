@@ -14,9 +14,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from gradelake.files import MARK_COMPLETE, Location, OwnFolder
+from gradelake.operators.frames import union_all
 
 # How long a replaced segment stays in place for the queries that may still be reading it.
 RETENTION_SECONDS = 6 * 3600
@@ -42,7 +42,7 @@ class SegmentedTable:
         self._retention_seconds = retention_seconds
         self._own: dict[Segment, OwnFolder] = {}
         self._replaced_at: dict[Segment, float] = {}
-        self._known_schema: tuple[Segment, StructType] | None = None
+        self._opened: dict[Segment, DataFrame] = {}
 
     def exists(self) -> bool:
         return bool(self.segments())
@@ -54,6 +54,7 @@ class SegmentedTable:
             is_replaced = bool(current) and segment.last >= current[0].first
             if not is_replaced and Location(self.spark, segment.path).is_complete():
                 current.insert(0, segment)
+        self._opened = {each: self._opened[each] for each in current if each in self._opened}
         return current
 
     def leftovers(self) -> list[str]:
@@ -86,14 +87,12 @@ class SegmentedTable:
     def _next_number(self) -> int:
         return max((segment.last for segment in self._listing()), default=0) + 1
 
-    def _schema_of(self, segment: Segment) -> StructType:
-        if not self._known_schema or self._known_schema[0] != segment:
-            self._known_schema = (segment, self.spark.read.parquet(segment.path).schema)
-        return self._known_schema[1]
-
-    def _scan(self, segments: Sequence[Segment], schema: StructType | None = None) -> DataFrame:
-        reader = self.spark.read.schema(schema or self._schema_of(segments[-1]))
-        return reader.parquet(*[segment.path for segment in segments])
+    def _scan(self, segments: Sequence[Segment]) -> DataFrame:
+        """The rows of ``segments``. As they never change, each one's files are listed only once."""
+        for segment in segments:
+            if segment not in self._opened:
+                self._opened[segment] = self.spark.read.parquet(segment.path)
+        return union_all(self._opened[segment] for segment in segments)
 
     def _write(
         self, rows: DataFrame, replacing: Sequence[Segment] = (), **options: str | int
@@ -105,9 +104,9 @@ class SegmentedTable:
         folder = OwnFolder(self.spark, segment.path)
         rows.write.option(MARK_COMPLETE, True).options(**options).parquet(segment.path)
         self._own[segment] = folder
-        self._known_schema = (segment, rows.schema)
+        self._opened[segment] = self.spark.read.schema(rows.schema).parquet(segment.path)
         self._retire(replacing)
-        return self._scan([segment])
+        return self._opened[segment]
 
     def _retire(self, replaced: Sequence[Segment]) -> None:
         now = time.monotonic()
