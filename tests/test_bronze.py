@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from gradelake.schemas import BROKER_RECORD
+from gradelake.operators.topics import of_tables
+from gradelake.schemas import BROKER_RECORD, EXAMS
 from gradelake.sinks.catalog import Database
 from gradelake.sources.broker import broker_stream, kafka_options
 from gradelake.streaming.bronze import BronzeTable, RoutedBronze
@@ -68,6 +69,10 @@ def test_each_topic_gets_its_own_folder_on_first_sight(spark, tmp_path, feed):
     assert len(list((tmp_path / "bronze").glob("route=*"))) == len(topics)
     for topic in topics:
         assert rows(table.read_topic(topic), "topic") == [(topic,)] * (1 + (topic == topics[0]))
+    # Another topic's files are not even opened.
+    for path in tmp_path.glob("bronze/route=007/*.parquet"):
+        path.write_bytes(b"unreadable")
+    assert len(rows(of_tables(table.read(), EXAMS))) == 2
 
 
 def test_landing_lag_keeps_open_windows_across_restarts(spark, tmp_path):

@@ -63,13 +63,19 @@ def test_silver_gold_and_dashboard_from_a_growing_log(spark, tmp_path, given, ru
     assert rows(started) == [(silver.attempts.count(),)]
 
 
-def test_all_layers_can_be_run_again(given, run):
+def test_all_layers_can_be_restarted(tmp_path, given, run):
     line = """lakehouse --source {given}/topic_records.parquet --snapshot {given}
         --archive {given}/bronze_changes.parquet --database layers
         --bronze {t}/bronze --silver {t}/silver --gold {t}/gold --checkpoint {t}/checkpoints"""
     report = duck(given).sql(sql_for("lakehouse_end_to_end")).fetchall()
     expected = sorted(tuple("NULL" if v is None else str(v) for v in row) for row in report)
-    assert printed_table(run(line)) == printed_table(run(line)) == expected
+    assert printed_table(run(line)) == expected
+    # Without their commits, both streaming layers repeat the batch that they had finished.
+    commits = list(tmp_path.glob("checkpoints/*/commits/*"))
+    assert {commit.parts[-3] for commit in commits} == {"bronze", "silver"}
+    for commit in commits:
+        commit.unlink()
+    assert printed_table(run(line)) == expected
 
 
 def test_jobs_follow_a_bronze_table_that_is_split_by_topic(spark, tmp_path, given, run):
