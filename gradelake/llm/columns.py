@@ -17,18 +17,20 @@ def word_count(text: str | Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def document_key() -> Column:
-    """Names and orders documents even if ids are null or repeated: by id, nulls last, then text.
-
-    Rows with equal id and text are one document, listed more than once.
-    """
+def row_key(id_column: str, content: Column) -> Column:
+    """Names and orders rows even if ids are null or repeated: by id, nulls last, then by a hash."""
     return F.struct(
-        F.isnull("doc_id").alias("unnamed"),
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"),
-        F.xxhash64("text").alias("text_hash"),
+        F.isnull(id_column).alias("unnamed"),
+        F.coalesce(F.col(id_column).cast("long"), F.lit(0)).alias("id"),
+        content.alias("content"),
     )
 
 
+def document_key() -> Column:
+    """The key of a document. Rows with equal id and text are one document, listed repeatedly."""
+    return row_key("doc_id", F.xxhash64("text"))
+
+
 def boxed(rows: DataFrame, **working: Column) -> DataFrame:
     """Move all columns into the struct ``row``, where no working column can clash with them."""
     named = [value.alias(name) for name, value in working.items()]

@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradelake.llm.columns import word_count
+from gradelake.llm.embedding_dedup import link_embeddings
+from gradelake.llm.language_model import train_language_model
+from gradelake.llm.licenses import scan_licenses
 from gradelake.llm.line_dedup import remove_similar_lines
 from gradelake.llm.mixing import plan_mix
+from gradelake.llm.ngram_join import group_similar_documents
 from gradelake.llm.packing import cut_pieces, pack_pieces
+from gradelake.llm.passage_dedup import remove_repeated_passages
 from gradelake.llm.repetition import judge_repetition
 from gradelake.llm.token_files import read_token_files, write_token_files
 from gradelake.llm.tokenization import load_vocabulary
@@ -58,3 +63,39 @@ def repetition_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     judged = judge_repetition(_texts(spark, folder))
     return judged.select("doc_id", *counts, "base_failed", "kept", "repeat_chars", "longest_repeat")
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vectors that have one label and are linked by a cosine of 0.93 or more."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    linked = link_embeddings(vectors.select("vec_id", "embedding", "label"), threshold=0.93)
+    return linked.select("vec_id", "n_links", "component_id", "kept")
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Each text without the long lines and passages that occur earlier, and where those stood."""
+    cleaned = remove_repeated_passages(_texts(spark, folder))
+    removed = "aggregate(removed_spans, 0L, (total, span) -> total + span.end - span.start)"
+    return cleaned.withColumn("n_removed_chars", F.expr(removed))
+
+
+def trigram_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that are linked by a Jaccard of 0.9 or more on three-word shingles."""
+    groups = group_similar_documents(_texts(spark, folder), shingle_words=3, threshold=0.9)
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that each document mentions, where, and whether any restricts its use."""
+    scanned = scan_licenses(_texts(spark, folder))
+    restricted = F.array_contains("notices.terms", "restricted").alias("restricted")
+    return scanned.select("doc_id", "licenses", restricted, "notices")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability under a recurrent model trained on six sevenths of all."""
+    texts = _texts(spark, folder)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
+    scores = train_language_model(texts.where(~held_out)).score(texts)
+    counts = ["n_tokens", "n_known", "train_tokens"]
+    return scores.select("doc_id", held_out.alias("held_out"), *counts, "base_score", "score")
