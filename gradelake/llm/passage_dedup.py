@@ -176,7 +176,10 @@ def _word_bounds(data: np.ndarray, text_offsets: np.ndarray) -> tuple[np.ndarray
 
 
 def _anchors(words: np.ndarray, rows: np.ndarray, units: Units) -> np.ndarray:
-    """For every stretch of ``passage_words``, the start with the lowest hash that leaves a unit."""
+    """For every stretch of ``passage_words``, the start with the lowest hash that leaves a unit.
+
+    A text of that length also has a unit at either end, so that nothing remains of a whole copy.
+    """
     stretches = len(words) - units.passage_words + 1
     if stretches < 1:
         return np.empty(0, np.int64)
@@ -185,8 +188,10 @@ def _anchors(words: np.ndarray, rows: np.ndarray, units: Units) -> np.ndarray:
         lots = scrambled(lots + np.roll(words, -step))
     choices = sliding_window_view(lots, units.passage_words - units.anchored_words + 1)
     anchors = np.arange(stretches) + choices[:stretches].argmin(axis=1)
-    anchors = anchors[rows[:stretches] == rows[-stretches:]]
-    return anchors[run_starts(anchors)]
+    inside = np.flatnonzero(rows[:stretches] == rows[-stretches:])
+    anchors, texts = anchors[inside], run_starts(rows[inside])
+    closing = inside[texts - 1] + units.passage_words - units.anchored_words
+    return np.concatenate([anchors[run_starts(anchors)], inside[texts], closing])
 
 
 def _cut_losers(batch: pa.RecordBatch, units: Units) -> pa.Array:
