@@ -57,7 +57,8 @@ def remove_similar_lines(
         distinct = workspace.store(_distinct_lines(lines, ratio))
         workspace.release(lines)
         long_lists = workspace.store(_long_lists(distinct, block_entries))
-        suspects = workspace.store(_suspects(texts, distinct, long_lists, ratio))
+        live = workspace.store(_live_positions(distinct, long_lists, ratio))
+        suspects = workspace.store(_with_words(distinct.join(live, "line_id"), texts))
         matched = _matched_lines(suspects, long_lists, ratio, workspace)
         kept = lasting(
             distinct.join(matched, "line_id", "left_anti")
@@ -133,28 +134,27 @@ def _distinct_lines(lines: DataFrame, ratio: Fraction) -> DataFrame:
 
 
 def _token(ranked: str) -> Column:
-    return F.col(ranked).bitwiseAND(0xFFFFFFFF).alias("token")
+    return F.expr(f"int(shiftright(shiftleft({ranked}, 32), 32))")
 
 
 def _long_lists(distinct: DataFrame, block_entries: int) -> DataFrame:
     """The tokens that are in more prefixes than one block holds, with their number of blocks."""
     ranked = distinct.select(F.explode("prefix").alias("ranked"))
     frequent = ranked.where(F.shiftright("ranked", 32) > block_entries)
-    lists = frequent.groupBy(_token("ranked")).agg(
-        F.ceil(F.count("*") / block_entries).alias("blocks")
-    )
-    return lists.where("blocks > 1")
+    blocks = F.ceil(F.count("*") / block_entries).alias("blocks")
+    return frequent.groupBy(_token("ranked").alias("token")).agg(blocks).where("blocks > 1")
 
 
 def _filters(ratio: Fraction, bitmap_width: int) -> Column:
     """What holds for entries ``a`` and ``b`` at the first token that two similar lines share.
 
-    Similar lines overlap in ``ratio / (1 + ratio)`` of their summed sizes.
+    Similar lines overlap in ``ratio / (1 + ratio)`` of their summed sizes. The condition reads the
+    same columns of both sides, so that a self-join needs only one shuffle.
     """
     low, high = ratio.numerator, ratio.denominator
     differing = " + ".join(f"bit_count(a.bits{n} ^ b.bits{n})" for n in range(bitmap_width))
     return F.expr(
-        f"""a.token = b.token
+        f"""a.token = b.token AND a.line_id != b.line_id
         AND least(a.size, b.size) * {high}L >= greatest(a.size, b.size) * {low}L
         AND least(a.size - a.position, b.size - b.position) * {low + high}L
             >= (a.size + b.size) * {low}L
@@ -165,18 +165,14 @@ def _filters(ratio: Fraction, bitmap_width: int) -> Column:
 
 def _entries(lines: DataFrame, positions: Column) -> DataFrame:
     """One row per position in a line's prefix, with the token there and the one before it."""
-    return (
-        lines.withColumn("position", F.explode(positions))
-        .withColumn("token", F.expr("prefix[position] & 4294967295"))
-        .withColumn("previous", F.expr("if(position = 0, -1, prefix[position - 1] & 4294967295)"))
-        .drop("prefix", "positions")
-    )
+    token, previous = _token("prefix[position]"), _token("prefix[greatest(position - 1, 0)]")
+    placed = lines.withColumn("position", F.explode(positions))
+    entries = placed.select(token.alias("token"), previous.alias("previous"), "*")
+    return entries.drop("prefix", "positions")
 
 
-def _suspects(
-    texts: DataFrame, distinct: DataFrame, long_lists: DataFrame, ratio: Fraction
-) -> DataFrame:
-    """The lines that pass the filters with some other line, now with their ``words``.
+def _live_positions(distinct: DataFrame, long_lists: DataFrame, ratio: Fraction) -> DataFrame:
+    """Per line, the ``positions`` at which it passes the filters with some other line.
 
     This pass over narrow rows clears most lines, so that few carry their words through a join.
     Entries of long lists skip it.
@@ -186,16 +182,16 @@ def _suspects(
         join_lookup(entries, long_lists, ["token"], how, spread_by=["line_id"])
         for how in ("left_anti", "left_semi")
     )
-    passes = _filters(ratio, _NARROW_BITMAP) & F.expr("a.line_id != b.line_id")
+    passes = _filters(ratio, _NARROW_BITMAP)
     live = short.alias("a").join(short.alias("b").hint("merge"), passes, "left_semi")
-    positions = (
-        live.unionByName(long).groupBy("line_id").agg(F.collect_list("position").alias("positions"))
-    )
-    wanted = (
-        distinct.join(positions, "line_id")
-        .groupBy("place.document")
-        .agg(F.collect_list(F.struct("line_id", "place", "size", "prefix", "positions")).alias("own"))
-    )
+    positions = F.collect_list("position").alias("positions")
+    return live.unionByName(long).groupBy("line_id").agg(positions)
+
+
+def _with_words(lines: DataFrame, texts: DataFrame) -> DataFrame:
+    """Fetch the ``words`` of some lines from their texts, and give them a wider bitmap."""
+    own = F.collect_list(F.struct("line_id", "place", "size", "prefix", "positions"))
+    wanted = lines.groupBy("place.document").agg(own.alias("own"))
     found = computed_once(texts.join(wanted, "document"), "lines", F.split("text", "\n"))
     lines = found.selectExpr(
         "inline(transform(own, each -> struct(each AS each, lines[each.place.line_number] AS line)))"
