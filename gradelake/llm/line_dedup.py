@@ -13,6 +13,8 @@ at the first partner. A large group of copies therefore never becomes a table of
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,9 +71,12 @@ def remove_similar_lines(
 
 
 def _word_set(line: Column) -> Column:
-    # Splitting at one plain character is several times faster than splitting at a pattern.
-    spaced = F.regexp_replace(F.lower(line), r"[\x09-\x0D]", " ")
-    return F.array_except(F.split(spaced, " "), F.array(F.lit("")))
+    """The distinct 64-bit hashes of a line's lower-cased words."""
+    # Splitting at one plain character is several times faster than anything with a pattern.
+    has_other_space = reduce(or_, map(line.contains, "\t\v\f\r"))
+    spaced = F.when(has_other_space, F.regexp_replace(line, r"[\x09-\x0D]", " ")).otherwise(line)
+    hashes = F.transform(F.split(F.lower(spaced), " "), lambda word: F.xxhash64(word))
+    return F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
 
 
 def _hashed_lines(texts: DataFrame) -> DataFrame:
@@ -82,7 +87,7 @@ def _hashed_lines(texts: DataFrame) -> DataFrame:
         F.struct("document", "line_number").alias("place"),
         F.xxhash64(line).alias("digest"),
         F.crc32(line).alias("checksum"),
-        F.transform(_word_set(line), lambda word: F.hash(word)).alias("tokens"),
+        F.transform(_word_set(line), lambda word: F.shiftright(word, 32).cast("int")).alias("tokens"),
     )
 
 
@@ -99,14 +104,11 @@ def _rarity_table(lines: DataFrame, buckets: int) -> Column:
     return counts.agg(F.sort_array(F.collect_list(packed))).scalar()
 
 
-def _bitmap(tokens: str, width: int) -> dict[str, Column]:
-    """``width`` 64-bit columns, in which every token flips one bit."""
-    flip = "if((shiftright(t, 6) & {mask}) = {index}, bits ^ shiftleft(1L, int(t & 63)), bits)"
+def _bitmap(hashes: str, *flips: str) -> dict[str, Column]:
+    """One 64-bit column per expression of ``bits`` and a hash ``w``. A hash flips one bit in all."""
     return {
-        f"bits{index}": F.expr(
-            f"aggregate({tokens}, 0L, (bits, t) -> {flip.format(mask=width - 1, index=index)})"
-        )
-        for index in range(width)
+        f"bits{index}": F.expr(f"aggregate({hashes}, 0L, (bits, w) -> {flip})")
+        for index, flip in enumerate(flips)
     }
 
 
@@ -117,12 +119,14 @@ def _distinct_lines(lines: DataFrame, ratio: Fraction) -> DataFrame:
     """
     wanted = input_bytes(lines) // _STORED_BYTES_PER_BUCKET
     buckets = min(MAX_RARITY_BUCKETS, 1 << max(10, wanted.bit_length() - 1))
-    ranked = f"shiftleft(nvl(rarity[t & {buckets - 1}], 0), 32) | (t & 4294967295)"
+    # An array that cannot hold nulls is sorted as primitives.
+    ranked = f"nvl(shiftleft(rarity[t & {buckets - 1}], 32) | (t & 4294967295), 0)"
+    flips = (f"if(w {side} 0, bits ^ shiftleft(1L, w), bits)" for side in ("<", ">="))
     spare = f"size(tokens) * {ratio.denominator - ratio.numerator}L div {ratio.denominator}"
     summary = {
         "size": F.size("tokens"),
         "prefix": F.expr(f"slice(sort_array(transform(tokens, t -> {ranked})), 1, int({spare}) + 1)"),
-        **_bitmap("tokens", _NARROW_BITMAP),
+        **_bitmap("tokens", *flips),
     }
     summarized = lines.withColumn("rarity", _rarity_table(lines, buckets)).select(
         "digest",
@@ -196,12 +200,9 @@ def _with_words(lines: DataFrame, texts: DataFrame) -> DataFrame:
     lines = found.selectExpr(
         "inline(transform(own, each -> struct(each AS each, lines[each.place.line_number] AS line)))"
     )
-    words = F.transform(_word_set(F.col("line")), lambda word: F.xxhash64(word))
-    return (
-        computed_once(lines, "words", words)
-        .select("each.*", "words")
-        .withColumns(_bitmap("words", _WIDE_BITMAP))
-    )
+    worded = computed_once(lines, "words", _word_set(F.col("line"))).select("each.*", "words")
+    flip = "if(shiftrightunsigned(w, 61) = {}, bits ^ shiftleft(1L, int(w & 63)), bits)"
+    return worded.withColumns(_bitmap("words", *map(flip.format, range(_WIDE_BITMAP))))
 
 
 def _matched_lines(
