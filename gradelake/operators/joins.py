@@ -8,9 +8,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MAX_HOT_KEYS = 128
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 20
+_HOT_KEYS_PER_PARTITION = 2
 _SALTS_PER_PARTITION = 4
 
 
@@ -42,11 +42,16 @@ class HotKeys:
 
     @cached_property
     def hashes(self) -> list[int]:
-        """The ``xxhash64`` of at most ``MAX_HOT_KEYS`` keys."""
-        sample = self._rows.select(*self._keys).sample(_SAMPLE_FRACTION, seed=0)
-        counts = sample.groupBy(F.xxhash64(*self._keys).alias("hash")).count()
-        frequent = counts.where(F.col("count") >= _MIN_SAMPLED_ROWS).orderBy(F.desc("count"))
-        return [row["hash"] for row in frequent.limit(MAX_HOT_KEYS).collect()]
+        """The ``xxhash64`` of every key that alone would fill half of an even shuffle partition.
+
+        There cannot be more of those than twice the number of partitions.
+        """
+        most = _HOT_KEYS_PER_PARTITION * shuffle_partitions(self._rows.sparkSession)
+        sample = self._rows.select(F.xxhash64(*self._keys).alias("hash")).sample(_SAMPLE_FRACTION, 0)
+        counts = sample.rollup("hash").count().orderBy(F.desc("count")).limit(most + 1)
+        found = dict(counts.collect())
+        least = max(_MIN_SAMPLED_ROWS, found.pop(None, 0) / most)
+        return [key for key, count in found.items() if count >= least]
 
 
 def join_lookup(
@@ -64,7 +69,7 @@ def join_lookup(
     salted with a hash of ``spread_by``, columns that tell them apart, and only the lookup rows
     of those keys are repeated for every salt. The salt is deterministic, so a retried task
     sends its rows to the same place. Pass ``hot`` to sample a cheaper table than ``rows``, or
-    to share one sample between joins.
+    to share one sample between joins. Keys that include ``spread_by`` are unique, and need none.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be joined as {how!r}.")
@@ -72,7 +77,7 @@ def join_lookup(
         return rows.join(F.broadcast(lookup), list(keys), how)
     if how in ("left_semi", "left_anti"):
         lookup = lookup.select(*keys).distinct()
-    hashes = (hot or HotKeys(rows, keys)).hashes
+    hashes = [] if set(spread_by) <= set(keys) else (hot or HotKeys(rows, keys)).hashes
     if not hashes:
         return rows.join(lookup, list(keys), how)
 

@@ -138,7 +138,7 @@ def _with_slices(rows: DataFrame) -> DataFrame:
     stride = -(-rows.count() // slices) or 1
     # Any set of cuts gives the same result. The limit only bounds what is broadcast.
     most_cuts = 2 * slices - 1
-    cuts = (
+    cuts = materialize(
         rows.select("_group", "_position")
         .where(F.pmod(F.xxhash64("_group", "_position"), F.lit(stride)) == 0)
         .orderBy("_group", "_position")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,19 +42,17 @@ def timeline(
     attempts = _narrowed(attempts, submission_id=submission_id, student_id=student_id)
     if student_id is not None:
         answers = matching(answers, attempts.select("submission_id"), spread_by=["answer_id"])
-    worded = join_lookup(
-        answers.select("answer_id", "submission_id", "question_id", _GIVEN_AT, _TIME_TAKEN),
-        questions.select("question_id", "question_text"),
-        ["question_id"],
-        spread_by=["answer_id"],
-    )
+    hot = HotKeys(answers, ["question_id"])
+    by_question = partial(join_lookup, keys=["question_id"], spread_by=["answer_id"], hot=hot)
+    timed = answers.select("answer_id", "submission_id", "question_id", _GIVEN_AT, _TIME_TAKEN)
+    known = by_question(timed, questions.select("question_id"), how="left_semi")
     # The start is an attempt's first action, which spares a join of attempts to all answers.
     starts = attempts.selectExpr(
         "submission_id", "student_id", f"test_start_timestamp AS {_GIVEN_AT}", "false AS is_answer"
     )
     order = ["is_answer", _GIVEN_AT, "answer_id"]
     actions = with_running(
-        union_all([starts, worded.drop("question_id").withColumn("is_answer", F.lit(True))]),
+        union_all([starts, known.withColumn("is_answer", F.lit(True))]),
         ["submission_id"],
         order,
         earlier=previous_row(_GIVEN_AT),
@@ -60,7 +60,9 @@ def timeline(
     )
     since_last = F.zeroifnull(whole_seconds_between(f"earlier.{_GIVEN_AT}", _GIVEN_AT))
     since_start = whole_seconds_between(f"start.{_GIVEN_AT}", _GIVEN_AT)
-    rows = actions.where("is_answer AND start IS NOT NULL").select(
+    # The wording comes last, so that only narrow rows are sorted.
+    wordings = questions.select("question_id", "question_text")
+    rows = by_question(actions.where("is_answer AND start IS NOT NULL"), wordings).select(
         "answer_id",
         "submission_id",
         "start.student_id",

@@ -16,7 +16,7 @@ from gradelake.operators import log_checks, pruning, running
 from gradelake.operators.as_of import join_as_of
 from gradelake.operators.components import component_roots
 from gradelake.operators.intervals import open_counts
-from gradelake.operators.joins import is_small, join_lookup
+from gradelake.operators.joins import HotKeys, is_small, join_lookup
 from gradelake.operators.median import exact_median
 from tests.builders import at, bronze, frame, message, rows
 
@@ -43,6 +43,12 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_hot_keys(spark, skewed, ho
     assert largest_task_share(joined) < 0.28
 
 
+def test_a_key_is_hot_only_against_the_rows_per_partition(spark):
+    keys = spark.range(400_000).selectExpr("if(id % 4 = 0, -1, id % 99) AS key")
+    [(hot,)] = rows(spark.range(1).selectExpr("xxhash64(-1L)"))
+    assert HotKeys(keys, ["key"]).hashes == [hot]
+
+
 def test_a_join_that_would_repeat_unmatched_lookup_rows_is_refused(spark):
     with pytest.raises(ValueError, match="full"):
         join_lookup(spark.range(1), spark.range(1), ["id"], "full", spread_by=["id"])
