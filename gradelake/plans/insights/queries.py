@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradelake.plans.insights import exams, health, students
+from gradelake.plans.insights import exams, health, items, logins, students
 from gradelake.sources.tables import Tables
 
 
@@ -32,6 +32,18 @@ def skipped_question_audit(spark: SparkSession, folder: str) -> DataFrame:
     return health.skipped_pages(given.attempts, given.answers, given.questions)
 
 
+def session_resume_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each later login of an attempt went on at the page where the one before stopped."""
+    given = Tables(spark, folder)
+    return logins.resumed_pages(given.sessions, given.attempts, given.answers, given.questions)
+
+
+def exam_item_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    """Which questions tell strong attempts from weak ones, and how reliable each exam is."""
+    given = Tables(spark, folder)
+    return items.item_analysis(given.attempts, given.answers, given.questions)
+
+
 def concurrent_sessions_by_minute(spark: SparkSession, folder: str) -> DataFrame:
     """The application's load: sessions and students online at each minute."""
     return health.load_by_minute(Tables(spark, folder).sessions)

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from gradelake.functions.exam_rules import session_expiry
 from gradelake.operators.joins import HotKeys, join_lookup
+from gradelake.plans.insights.logins import attempt_logins
 from gradelake.scratch import materialize
 
 THRESHOLD = 5.0
 
 # Each measure of an attempt, with the smallest spread that it is granted. Without such a floor,
 # a measure that is nearly always zero would make every other value infinitely odd.
-_MEASURES = {
+_ANSWER_MEASURES = {
     "pace": ("sum(time_ratio) / (count(time_ratio) + 2)", 0.1),
     "longest_answer": ("greatest(max(time_ratio), 0)", 0.3),
     "answers_per_question": ("ln(try_divide(count(*), count(DISTINCT question_id)))", 0.25),
@@ -26,6 +27,12 @@ _MEASURES = {
     "outside_session": ("count_if(is_outside) / (count(*) + 2)", 0.08),
     "foreign_session": ("count_if(is_foreign) / (count(*) + 2)", 0.08),
 }
+_LOGIN_MEASURES = {
+    "login_count": ("log1p(count(*))", 0.25),
+    "overlapping_logins": ("count_if(overlaps) / (count(*) + 2)", 0.08),
+    "longest_login": ("log1p(max(abs(unix_seconds(end_time) - unix_seconds(start_time))) / 1800)", 0.3),
+}
+_MEASURES = _ANSWER_MEASURES | _LOGIN_MEASURES
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
 # A question's own median time is trusted from this many timed answers on.
@@ -35,15 +42,19 @@ _MIN_TIMED_ANSWERS = 5
 def anomaly_scores(
     attempts: DataFrame, answers: DataFrame, sessions: DataFrame, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """One row per attempt with answers, with its ``anomaly_score`` and ``main_reason``.
+    """One row per attempt, with its ``anomaly_score`` and ``main_reason``.
 
     The score is the distance from the typical attempt in robust standard deviations, and the
-    reason is the measure that adds most to it.
+    reason is the measure that adds most to it. An attempt without answers is judged by its logins.
     """
     owners = attempts.selectExpr("id AS submission_id", "student_id", "test_id")
-    described = _with_context(answers, owners, sessions).groupBy(*owners.columns)
-    measures = [F.expr(f"double({sql}) AS {name}") for name, (sql, _) in _MEASURES.items()]
-    profiles = materialize(described.agg(F.count("*").alias("answers"), *measures))
+    answering = _profiles(_with_context(answers, owners, sessions), "answers", _ANSWER_MEASURES)
+    logging_in = _profiles(attempt_logins(sessions, attempts), "logins", _LOGIN_MEASURES)
+    profiles = materialize(
+        owners.join(answering, "submission_id", "left")
+        .join(logging_in, "submission_id", "left")
+        .fillna(0, ["answers", "logins"])
+    )
 
     quartiles = [F.percentile_approx(name, [0.25, 0.5, 0.75]).alias(name) for name in _MEASURES]
     usual = profiles.agg(*quartiles).first()
@@ -55,12 +66,18 @@ def anomaly_scores(
     return profiles.select(
         *owners.columns,
         "answers",
+        "logins",
         score.alias("anomaly_score"),
         (score >= threshold).alias("is_anomalous"),
         F.when(score > 0, largest["name"]).alias("main_reason"),
     )
 
 
+def _profiles(rows: DataFrame, counted: str, measures: dict[str, tuple[str, float]]) -> DataFrame:
+    values = [F.expr(f"double({sql}) AS {name}") for name, (sql, _) in measures.items()]
+    return rows.groupBy("submission_id").agg(F.count("*").alias(counted), *values)
+
+
 def _with_context(answers: DataFrame, owners: DataFrame, sessions: DataFrame) -> DataFrame:
     """Add to each answer how it relates to its question's usual time and to its session."""
     timed = answers.where("time_taken_seconds > 0")

@@ -186,3 +186,15 @@ def test_planted_faults_get_the_highest_anomaly_scores(spark):
     flagged = rows(scores.where("is_anomalous"), "submission_id", "main_reason")
     assert flagged == [(attempt, reason) for attempt, (reason, _) in faults.items()]
     assert scores.where("anomaly_score >= 0").count() == 201
+
+
+def test_an_attempt_with_many_logins_and_no_answer_is_flagged(spark):
+    sittings = [{"id": n, "student_id": n, "test_id": 1, "start_time": at()} for n in range(50)]
+    retries = [{**sittings[0], "id": 100 + n, "start_time": at(n)} for n in range(20)]
+    scores = anomaly_scores(
+        silver(spark, ATTEMPTS, *sittings, {"id": 50}),
+        silver(spark, ANSWERS),
+        silver(spark, SESSIONS, *sittings, *retries),
+    )
+    flagged = rows(scores.where("is_anomalous"), "submission_id", "answers", "logins", "main_reason")
+    assert flagged == [(0, 0, 21, "login_count")] and scores.count() == 51
