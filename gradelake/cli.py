@@ -14,11 +14,12 @@ from pyspark.sql.types import StructType
 
 from gradelake import schemas
 from gradelake.operators.frames import row_counts
-from gradelake.plans.dashboard.refresh import refresh_dashboard
+from gradelake.plans.dashboard.refresh import REPORTS, refresh_dashboard, stored_report
 from gradelake.plans.gold import definitions as gold
-from gradelake.plans.gold.incremental import AttemptFactJob
+from gradelake.plans.gold.incremental import FactJob
 from gradelake.plans.gold.refresh import refresh_star, refresh_table
 from gradelake.plans.lakehouse.layers import Lakehouse
+from gradelake.plans.quality.rules import CONDITIONS_BY_TABLE
 from gradelake.plans.registry import all_queries
 from gradelake.session import build_session
 from gradelake.sinks import layout
@@ -77,14 +78,16 @@ def dedup(spark: SparkSession, options: Options) -> None:
 
 
 def silver(spark: SparkSession, options: Options) -> None:
-    """Keep silver tables current from bronze, and the attempt fact too if --gold is given."""
-    if (options.schema or options.key) and len(options.table) != 1:
-        raise SystemExit("--schema and --key need exactly one --table")
+    """Keep silver tables current from bronze, and the facts too if --gold is given."""
+    if (options.schema or options.key or options.rule) and len(options.table) != 1:
+        raise SystemExit("--schema, --key and --rule need exactly one --table")
+    if (options.validate or options.rule) and not options.quarantine:
+        raise SystemExit("--validate and --rule need a --quarantine")
     tables = [_silver_table(spark, name, options) for name in options.table or SOURCE_TABLES]
     quarantine = Quarantine(spark, options.quarantine) if options.quarantine else None
     if options.gold:
-        fact = Database(spark, options.database, options.gold).table(gold.FACT_ATTEMPT)
-        _follow_bronze(spark, AttemptFactJob(tables, quarantine, fact), options)
+        database = Database(spark, options.database, options.gold)
+        _follow_bronze(spark, FactJob(tables, quarantine, database), options)
     else:
         _follow_bronze(spark, SilverJob(tables, quarantine), options)
 
@@ -114,7 +117,8 @@ def star(spark: SparkSession, options: Options) -> None:
     """Rebuild the gold star schema and its daily aggregate from silver."""
     tables = Tables(spark, options.silver)
     database = Database(spark, options.database, options.gold)
-    rebuilt = refresh_star(tables, database)
+    definitions = gold.STAR + gold.TYPE_2 if options.type2 else gold.STAR
+    rebuilt = refresh_star(tables, database, definitions, options.cluster)
     rebuilt[gold.DAILY_COMPLETED.name] = refresh_table(tables, database, gold.DAILY_COMPLETED)
     row_counts(rebuilt, "table").show(truncate=False)
 
@@ -125,6 +129,12 @@ def dashboard(spark: SparkSession, options: Options) -> None:
     row_counts(reports, "report").show(truncate=False)
 
 
+def report(spark: SparkSession, options: Options) -> None:
+    """Print one report from gold, such as the funnel of one exam or the timeline of one attempt."""
+    rows = stored_report(spark, options.gold, options.name, **dict(options.parameter))
+    rows.show(options.rows, truncate=False)
+
+
 def lakehouse(spark: SparkSession, options: Options) -> None:
     """Carry new broker messages through all layers once, and report attempts by status."""
     database = Database(spark, options.database, options.gold)
@@ -183,17 +193,20 @@ def _silver_table(spark: SparkSession, name: str, options: Options) -> SilverTab
     database = catalog_name(options.silver)
     if bool(database) != bool(options.format):
         raise SystemExit("--format goes with --silver catalog:<database>")
+    rules = (CONDITIONS_BY_TABLE.get(name, {}) if options.validate else {}) | _settings(options.rule)
     if database:
         stored = TransactionalTable(spark, f"{database}.{name}", source.keys, options.format)
-        return SilverTable(source, stored, options.evolve)
+        return SilverTable(source, stored, options.evolve, rules)
     kind = SoftDeleteTable if options.soft_delete else SilverTable
-    return kind.under(spark, source, options.silver, options.evolve)
+    return kind.under(spark, source, options.silver, options.evolve, rules)
 
 
 def _dimension(options: Options) -> schemas.Dimension:
     given = {"name": options.name, "key": options.key, "tracked": tuple(options.track)}
     if options.schema:
-        given["source"] = schemas.SourceTable(options.table, StructType.fromDDL(options.schema))
+        image = StructType.fromDDL(options.schema)
+        key = options.key if options.key in image.names else "id"
+        given["source"] = schemas.SourceTable(options.table, image, (key,))
     settings = {name: value for name, value in given.items() if value}
     if options.table in DIMENSIONS:
         return replace(DIMENSIONS[options.table], **settings)
@@ -238,7 +251,9 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument("--by-topic", action="store_true", help="a folder per topic")
         if every and "source" not in locations:
             command.add_argument("--snapshot", help=_LOCATIONS["snapshot"])
-            command.add_argument("--batch-bytes", type=int, help="input limit per batch")
+            command.set_defaults(batch_bytes=None)
+            if run is not history:
+                command.add_argument("--batch-bytes", type=int, help="input limit per batch")
         return command
 
     command = add(land, "source", "bronze", every=WITHOUT_PAUSE)
@@ -254,21 +269,29 @@ def build_parser() -> argparse.ArgumentParser:
     storage.add_argument("--soft-delete", action="store_true", help="flag deleted rows")
     storage.add_argument("--format", help="a table format that supports MERGE INTO")
     command.add_argument("--quarantine", help="where unusable messages go")
+    command.add_argument("--validate", action="store_true", help="apply the quality rules")
+    command.add_argument("--rule", action="append", default=[], help="name=condition that rejects")
     command.add_argument("--gold", help=_LOCATIONS["gold"])
 
     command = add(history, "bronze", "silver", every="1 hour")
     command.add_argument("--table", required=True, help="students, teachers or another table")
     command.add_argument("--name", help="name of the history table")
     command.add_argument("--schema", help="the row image as DDL")
-    command.add_argument("--key", help="name of the id column in the history")
+    command.add_argument("--key", help="the key field, or the name for id in the history")
     command.add_argument("--track", action="append", default=[], help="a column to version on")
     command.add_argument("--hourly", action="store_true", help="make up for missed hourly runs")
 
     add(live, "bronze", "output", every=DEFAULT_INTERVAL).add_argument("job", choices=LIVE_JOBS)
     add(triage, "bronze", "output", every=DEFAULT_INTERVAL)
     add(recover, "output")
-    add(star, "silver", "gold")
+    command = add(star, "silver", "gold")
+    command.add_argument("--type2", action="store_true", help="add versioned people and attempts")
+    command.add_argument("--cluster", action="store_true", help="lay facts out by exam and attempt")
     add(dashboard, "gold", "output")
+    command = add(report, "gold")
+    command.add_argument("name", choices=REPORTS)
+    command.add_argument("parameter", nargs="*", type=_parameter, help="test_id=N or submission_id=N")
+    command.add_argument("--rows", type=int, default=100, help="how many rows to print")
     command = add(lakehouse, "source", "snapshot", "bronze", "silver", "gold", "checkpoint")
     command.add_argument("--archive", help="bronze rows landed elsewhere since the snapshot")
     command = add(compact, "input", "output")

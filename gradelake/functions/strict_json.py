@@ -7,17 +7,22 @@ expressions close those gaps, and still parse a sound message only once.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gradelake.functions.columns import ColumnOrName, as_column, quoted, text_literal
-from gradelake.schemas import BOOLEAN, STRING, extended, struct_of
+from gradelake.schemas import LONG, STRING, extended, struct_of
 
 VARIANT = T.VariantType()
 
 _ISO_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
-_END_MARK = '{"end_of_text":true}'
+_ISO_DATE = r"^\d{4}-\d\d-\d\d\z"
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+# No text can know this number, and so none can pose as the marks that are put around it.
+_SECRET = secrets.randbits(63)
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -26,15 +31,16 @@ _OPTIONS = {
 
 
 def _parse_marked(text: ColumnOrName, element: T.DataType) -> Column:
-    # The text is parsed as the first of two list items. Only when it is exactly one JSON value
-    # does the end mark come out as the second.
-    marked = F.concat(F.lit('{"items":['), text, F.lit("," + _END_MARK + "]}"))
+    # The text is parsed as a list item between two marks. Only when it is exactly one JSON value
+    # do they come out as the first and the third item.
+    mark = f'{{"text_mark":{_SECRET}}}'
+    marked = F.concat(F.lit(f'{{"items":[{mark},'), text, F.lit(f",{mark}]}}"))
     return F.from_json(marked, struct_of(items=T.ArrayType(element), flaw=STRING), _OPTIONS)
 
 
 def parse_object(text: ColumnOrName, schema: T.StructType) -> Column:
     """Parse ``text`` into an intermediate value for :func:`parsed_object`."""
-    return _parse_marked(text, extended(schema, end_of_text=BOOLEAN))
+    return _parse_marked(text, extended(schema, text_mark=LONG))
 
 
 def parsed_object(parsed: ColumnOrName, text: ColumnOrName) -> Column:
@@ -44,9 +50,10 @@ def parsed_object(parsed: ColumnOrName, text: ColumnOrName) -> Column:
     """
     parsed = as_column(parsed)
     items = parsed["items"]
-    is_complete = (F.size(items) == 2) & F.get(items, 1)["end_of_text"]
+    opens, closes = (F.get(items, place)["text_mark"] == _SECRET for place in (0, 2))
+    is_complete = (F.size(items) == 3) & opens & closes
     is_well_formed = parsed["flaw"].isNull() | _parse_marked(text, STRING)["flaw"].isNull()
-    return F.when(is_complete & is_well_formed, F.get(items, 0))
+    return F.when(is_complete & is_well_formed, F.get(items, 1))
 
 
 def object_text(member: Column, text: ColumnOrName, name: str) -> Column:
@@ -65,9 +72,9 @@ def wire_type(declared: T.DataType) -> T.DataType:
     """The type to parse a field with, so that :func:`typed` can still see what was sent."""
     if isinstance(declared, T.StructType):
         return struct_of(**{each.name: wire_type(each.dataType) for each in declared})
-    if isinstance(declared, T.TimestampType):
+    if isinstance(declared, (T.TimestampType, T.DateType)):
         return STRING
-    if isinstance(declared, T.StringType):
+    if isinstance(declared, (T.StringType, T.DecimalType)):
         return VARIANT
     if isinstance(declared, T.ArrayType) and declared.elementType == STRING:
         return T.ArrayType(VARIANT)
@@ -77,7 +84,10 @@ def wire_type(declared: T.DataType) -> T.DataType:
 
 
 def typed(expression: str, declared: T.DataType) -> str:
-    """SQL that converts a value of ``wire_type(declared)``; mistyped parts become null."""
+    """SQL that converts a value of ``wire_type(declared)``; mistyped parts become null.
+
+    Times and dates are ISO 8601 strings. A decimal is a number, or a string that holds one.
+    """
     if isinstance(declared, T.StructType):
         fields = ", ".join(
             f"{typed(f'{expression}.{quoted(each.name)}', each.dataType)} AS {quoted(each.name)}"
@@ -87,6 +97,10 @@ def typed(expression: str, declared: T.DataType) -> str:
     if isinstance(declared, T.TimestampType):
         is_instant = f"{expression} RLIKE {text_literal(_ISO_INSTANT)}"
         return f"if({is_instant}, try_cast({expression} AS timestamp_ltz), NULL)"
+    if isinstance(declared, T.DateType):
+        return f"if({expression} RLIKE {text_literal(_ISO_DATE)}, try_cast({expression} AS date), NULL)"
+    if isinstance(declared, T.DecimalType):
+        return f"try_cast(string({expression}) AS {declared.simpleString()})"
     if isinstance(declared, T.StringType):
         return f"if(schema_of_variant({expression}) = 'STRING', string({expression}), NULL)"
     if isinstance(declared, T.ArrayType):
@@ -94,20 +108,29 @@ def typed(expression: str, declared: T.DataType) -> str:
     return expression
 
 
-def json_type(value: Column, text: Column) -> Column:
-    """The JSON type of the variant ``value``, with numbers split into integer and decimal.
+def member_texts(text: ColumnOrName, name: str) -> Column:
+    """A map of the members of the object ``name`` in ``text``: strings unquoted, others as JSON."""
+    return F.from_json(text, struct_of(**{name: T.MapType(STRING, STRING)}))[name]
 
-    ``text`` is the same value as written. It is evaluated only for numbers that are not 64-bit
-    integers, since a variant does not tell a very long integer from a decimal.
+
+def member_types(text: ColumnOrName, name: str) -> Column:
+    """A map of the JSON types of those members, with numbers split into integer and decimal.
+
+    All string values are emptied first. That tells them from every other type, and keeps their
+    size from mattering.
     """
-    kind = F.schema_of_variant(value)
-    return (
-        F.when(kind == "BIGINT", "integer")
-        .when(kind == "STRING", "string")
-        .when(kind == "BOOLEAN", "boolean")
-        .when(kind == "VOID", "null")
-        .when(kind.startswith("ARRAY"), "array")
-        .when(kind.startswith("OBJECT"), "object")
-        .when(text.rlike(r"^-?\d+$"), "integer")
-        .otherwise("decimal")
-    )
+    name_or_value = rf'("{_STRING_CONTENT}"\s*:)|("){_STRING_CONTENT}(")'
+
+    def json_type(_: Column, value: Column) -> Column:
+        return (
+            F.when(value.isNull(), "null")
+            .when(value == "", "string")
+            .when(value.isin("true", "false"), "boolean")
+            .when(value.startswith("["), "array")
+            .when(value.startswith("{"), "object")
+            .when(value.rlike(r"^-?\d+$"), "integer")
+            .otherwise("decimal")
+        )
+
+    outline = F.regexp_replace(text, name_or_value, "$1$2$3")
+    return F.transform_values(member_texts(outline, name), json_type)

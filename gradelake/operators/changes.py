@@ -3,8 +3,8 @@
 A message's ``value`` is a JSON envelope with an operation ``op``, the commit time ``ts_ms``
 and the row before and after the change. Its *image* is the row before for a delete, and the
 row after otherwise. A message is a *valid change* when the envelope is one well-formed object
-with a known operation, an integer time and an image with an integer ``id``. Any other field
-that is missing or has the wrong JSON type is simply null.
+with a known operation, an integer time and an image, which has an integer ``id`` if its table
+declares one. Any other field that is missing or has the wrong JSON type is simply null.
 """
 
 from __future__ import annotations
@@ -18,7 +18,15 @@ from gradelake.functions.strict_json import typed, wire_type
 from gradelake.operators.frames import last_per_key
 from gradelake.operators.joins import is_small
 from gradelake.operators.topics import of_tables
-from gradelake.schemas import LONG, MESSAGE_KEY, STRING, SourceTable, extended, struct_of
+from gradelake.schemas import (
+    LONG,
+    MESSAGE_KEY,
+    STRING,
+    SourceTable,
+    extended,
+    has_integer_id,
+    struct_of,
+)
 
 # The order in which changes happened, whatever the order in which they arrived.
 LOG_ORDER = ("ts_ms", "offset", "partition")
@@ -32,7 +40,7 @@ _REASON = f"""
         WHEN (message.op IN ('c', 'r', 'u', 'd')) IS NOT TRUE THEN 'unknown_op'
         WHEN message.ts_ms IS NULL THEN 'missing_time'
         WHEN {_IMAGE} IS NULL THEN 'missing_image'
-        WHEN {_IMAGE}.id IS NULL THEN 'missing_key'
+        WHEN {{lacks_id}} THEN 'missing_key'
     END"""
 
 
@@ -56,16 +64,18 @@ def classify(log: DataFrame, image: StructType = _ID_ONLY) -> DataFrame:
     """
     row = wire_type(image)
     envelope = struct_of(op=STRING, ts_ms=LONG, before=row, after=row)
+    row_id = f"{_IMAGE}.id" if has_integer_id(image) else "bigint(NULL)"
+    reason = _REASON.format(lacks_id=f"{has_integer_id(image)} AND {row_id} IS NULL")
     return (
         with_message(log.where("value IS NOT NULL"), envelope)
         .selectExpr(
             "*",
             "message.op",
             "message.ts_ms",
-            f"{_IMAGE}.id AS id",
+            f"{row_id} AS id",
             f"{typed(_IMAGE, image)} AS image",
             f"{typed('message.before', image)} AS before",
-            f"{_REASON} AS reason",
+            f"{reason} AS reason",
         )
         .drop("message")
     )

@@ -1,60 +1,88 @@
-"""Discovery of the fields that the application has added to a table."""
+"""Fields that the application has added to a table without their being declared.
+
+An evolving table stores them as they were sent, in one list per row, and makes columns of them when
+it is read. A column's type can thus widen without a rewrite, no message is too strange to merge, and
+the table does not depend on how its changes were batched.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
+from gradelake.functions.columns import quoted, text_literal
+from gradelake.functions.strict_json import member_texts, member_types
 from gradelake.operators.log_checks import observed_fields
 from gradelake.operators.topics import of_tables, topic_prefix
 from gradelake.schemas import SourceTable
 
-MAX_NEW_FIELDS = 100
+UNDECLARED = "undeclared_fields"
+MAX_NEW_COLUMNS = 100
 
-_COLUMN_NAME = r"^[A-Za-z]\w*\z"
-# The column type for each JSON type. Objects have none, and nulls say nothing about a field.
+# The narrowest type that holds every value seen. Lists and objects are kept as JSON text.
 _COLUMN_TYPE = """
-    CASE json_type
-        WHEN 'integer' THEN if(has_decimals, 'double', 'bigint')
+    CASE array_join(sort_array(collect_set(nullif(json_type, 'null'))), ' ')
+        WHEN 'integer' THEN 'bigint'
         WHEN 'decimal' THEN 'double'
-        WHEN 'array' THEN 'array<string>'
-        ELSE json_type
-    END"""
+        WHEN 'decimal integer' THEN 'double'
+        WHEN 'boolean' THEN 'boolean'
+        ELSE 'string'
+    END AS data_type"""
 
 
 def undeclared_fields(log: DataFrame, sources: Sequence[SourceTable]) -> DataFrame:
-    """The fields that changes carry beyond their table's schema, each with a ``data_type``.
-
-    A field's commonest JSON type decides. Names that could not be columns are left out.
-    """
-    topic, name = F.col("topic"), F.col("field_name")
+    """Every field that changes carry beyond their table's schema, with a ``data_type`` for it."""
     prefix, is_declared = topic_prefix(log.sparkSession), F.lit(False)
     for source in sources:
-        columns = [column.lower() for column in source.silver_schema.names]
-        is_declared |= (topic == prefix + source.name) & F.lower(name).isin(columns)
+        is_own = F.col("topic") == prefix + source.name
+        is_declared |= is_own & F.col("field_name").isin(source.image.names)
     return (
         observed_fields(of_tables(log, *sources))
-        .where(~is_declared & name.rlike(_COLUMN_NAME))
-        .where("json_type NOT IN ('null', 'object')")
+        .where(~is_declared)
         .groupBy("topic", "field_name")
-        .agg(
-            F.max_by("json_type", F.struct("messages", "json_type")).alias("json_type"),
-            F.expr("bool_or(json_type = 'decimal') AS has_decimals"),
-            F.min("first_ts_ms").alias("first_ts_ms"),
-        )
-        .selectExpr("topic", "field_name", f"{_COLUMN_TYPE} AS data_type", "first_ts_ms")
+        .agg(F.expr(_COLUMN_TYPE), F.min("first_ts_ms").alias("first_ts_ms"))
     )
 
 
-def widened(log: DataFrame, source: SourceTable) -> SourceTable:
-    """``source`` with the undeclared fields that occur in ``log``."""
-    fields = undeclared_fields(log, [source]).select("field_name", "data_type")
-    found = fields.orderBy("field_name").limit(MAX_NEW_FIELDS + 1).collect()
-    if len(found) > MAX_NEW_FIELDS:
-        raise ValueError(f"{source.name} has over {MAX_NEW_FIELDS} new fields; check its source.")
-    # Spark ignores the case of column names, so only one spelling of a name can be added.
-    spellings = {row["field_name"].lower(): row for row in found}.values()
-    return source.with_fields(**{name: DataType.fromDDL(kind) for name, kind in spellings})
+def undeclared_members(source: SourceTable) -> Column:
+    """The other members of a decoded change's image; null if one is too large for the parser."""
+
+    def members(image: str) -> Column:
+        return F.zip_with(
+            F.map_entries(member_types("value", image)),
+            F.map_values(member_texts("value", image)),
+            lambda kind, text: F.struct(
+                kind.key.alias("name"), kind.value.alias("json_type"), text.alias("text")
+            ),
+        )
+
+    sent = F.when(F.col("op") == "d", members("before")).otherwise(members("after"))
+    return F.filter(sent, lambda member: ~member["name"].isin(source.image.names))
+
+
+def with_new_columns(rows: DataFrame) -> DataFrame:
+    """Make columns of the ``MAX_NEW_COLUMNS`` commonest fields in ``UNDECLARED``.
+
+    The others stay in that list. So does a name that is empty, or that differs only in case from
+    another column's, since Spark could not tell the two apart.
+    """
+    if UNDECLARED not in rows.columns:
+        return rows
+    overflows = "json_type = 'integer' AND try_cast(text AS bigint) IS NULL"
+    fields = (
+        rows.select(F.inline(UNDECLARED))
+        .withColumn("json_type", F.expr(f"if({overflows}, 'string', json_type)"))
+        .groupBy("name")
+        .agg(F.expr(_COLUMN_TYPE), F.count("*").alias("uses"))
+    )
+    taken, adopted = {"", *map(str.lower, rows.columns)}, {}
+    for name, data_type, _ in sorted(fields.orderBy(F.desc("uses"), "name").take(MAX_NEW_COLUMNS)):
+        if name.lower() not in taken:
+            taken.add(name.lower())
+            own = f"filter({UNDECLARED}, member -> member.name = {text_literal(name)})"
+            adopted[name] = f"CAST(try_element_at({own}, -1).text AS {data_type}) AS {quoted(name)}"
+    rest = F.filter(UNDECLARED, lambda member: ~member["name"].isin(list(adopted)))
+    declared = [quoted(name) for name in rows.columns if name != UNDECLARED]
+    return rows.select(*declared, *map(F.expr, adopted.values()), rest.alias(UNDECLARED))

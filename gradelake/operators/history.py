@@ -48,7 +48,7 @@ def history_steps(log: DataFrame, dimension: Dimension, hourly: bool = False) ->
         (F.col("op") == "d").alias("is_delete"),
         run.alias("_run"),
         F.struct(*LOG_ORDER).alias("_position"),
-    )
+    ).dropna(subset=dimension.key)
     steps = last_per_key(changes, [dimension.key, "_run"], ["start_date", "_position"])
     return steps.drop("_run", "_position")
 

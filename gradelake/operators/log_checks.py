@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
-from gradelake.functions.strict_json import VARIANT, json_type
+from gradelake.functions.strict_json import member_types
 from gradelake.functions.times import MICROS_PER_SECOND, seconds_between
 from gradelake.operators.changes import LOG_ORDER, changes_of, valid_changes
 from gradelake.operators.joins import HotKeys, join_lookup
 from gradelake.operators.running import max_before, previous_row, with_running
-from gradelake.schemas import BRONZE, MESSAGE_KEY, STRING, SourceTable, struct_of
+from gradelake.schemas import BRONZE, MESSAGE_KEY, STRING, SourceTable
 
 
 def without_replays(log: DataFrame) -> DataFrame:
@@ -73,13 +73,9 @@ def offset_gaps(log: DataFrame) -> DataFrame:
     )
 
 
-def lag_aggregates() -> list[Column]:
-    """Mean and maximum seconds from broker to bronze. Summing whole microseconds is exact."""
-    lag = F.unix_micros("ingestion_timestamp") - F.unix_micros("kafka_timestamp")
-    return [
-        (F.avg(lag) / MICROS_PER_SECOND).alias("avg_lag_seconds"),
-        (F.max(lag) / MICROS_PER_SECOND).alias("max_lag_seconds"),
-    ]
+def landing_lag_micros() -> Column:
+    """The time from broker to bronze."""
+    return F.unix_micros("ingestion_timestamp") - F.unix_micros("kafka_timestamp")
 
 
 def freshness(log: DataFrame, now: Column) -> DataFrame:
@@ -88,7 +84,8 @@ def freshness(log: DataFrame, now: Column) -> DataFrame:
         F.count("*").alias("row_count"),
         F.max("kafka_timestamp").alias("newest_event"),
         F.max("ingestion_timestamp").alias("newest_ingestion"),
-        *lag_aggregates(),
+        (F.avg(landing_lag_micros()) / MICROS_PER_SECOND).alias("avg_lag_seconds"),
+        (F.max(landing_lag_micros()) / MICROS_PER_SECOND).alias("max_lag_seconds"),
     )
     return topics.withColumn("staleness_seconds", seconds_between("newest_event", now))
 
@@ -136,16 +133,11 @@ def chain_breaks(log: DataFrame, source: SourceTable) -> DataFrame:
 
 def observed_fields(log: DataFrame) -> DataFrame:
     """Every field and JSON type that valid upserts carry, declared or not, and when it was seen."""
-    members, texts = (
-        F.from_json("value", struct_of(after=MapType(STRING, kind)))["after"]
-        for kind in (VARIANT, STRING)
-    )
-    shape = F.transform_values(members, lambda name, value: json_type(value, texts[name]))
     # Few shapes of image occur, so messages are counted by shape before fields are unpacked.
     shapes = (
         valid_changes(log)
         .where("op != 'd'")
-        .select(*MESSAGE_KEY, "ts_ms", F.to_json(shape).alias("shape"))
+        .select(*MESSAGE_KEY, "ts_ms", F.to_json(member_types("value", "after")).alias("shape"))
         .distinct()
         .groupBy("topic", "shape")
         .agg(F.count("*").alias("n"), F.min("ts_ms").alias("first"), F.max("ts_ms").alias("last"))

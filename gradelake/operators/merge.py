@@ -23,17 +23,30 @@ DELETED = "_deleted"
 CONTENT_RANK = "_content_rank"
 BOOKKEEPING = (RANK, DELETED, CONTENT_RANK)
 
+# Where several logs are read as one, this column numbers them. The higher wins a full tie.
+LOG_NUMBER = "log_number"
+
 
 def row_versions(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One version per change, ranked by log order and then by landing time.
+    """One version per change, ranked by log order and then by ``LOG_NUMBER`` or landing time.
 
     A change with a null in its key cannot name a row, and is skipped.
     """
-    rank = F.array(*LOG_ORDER, F.unix_micros("ingestion_timestamp"))
+    tie = LOG_NUMBER if LOG_NUMBER in changes.columns else F.unix_micros("ingestion_timestamp")
+    rank = F.array(*LOG_ORDER, tie)
     versions = changes.select("image.*", rank.alias(RANK), (F.col("op") == "d").alias(DELETED))
     return versions.dropna(subset=list(keys))
 
 
+def with_key_moves(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add a delete of the old key for every update that changes a row's key."""
+    old, new = (F.struct(*[F.col(side)[key] for key in keys]) for side in ("before", "image"))
+    moves = (F.col("op") == "u") & (old != new)
+    steps = changes.withColumn("_leaves", F.explode(F.sequence(F.lit(0), moves.cast("int"))))
+    deleting = {"op": "if(_leaves = 1, 'd', op)", "image": "if(_leaves = 1, before, image)"}
+    return steps.withColumns({name: F.expr(sql) for name, sql in deleting.items()}).drop("_leaves")
+
+
 def as_seed(rows: DataFrame) -> DataFrame:
     """Plain rows as versions that any change beats."""
     return rows.withColumns({RANK: F.array().cast("array<bigint>"), DELETED: F.lit(False)})
@@ -99,5 +112,4 @@ def net_effect(before: DataFrame, winners: DataFrame, keys: Sequence[str]) -> Da
         f"count_if(_stored IS NULL AND NOT {DELETED}) AS inserted",
         f"count_if(_stored AND NOT {DELETED}) AS replaced",
         f"count_if(_stored AND {DELETED}) AS deleted",
-        f"count_if({DELETED} IS NOT TRUE) AS rows_after",
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradelake.functions.columns import quoted, text_literal
@@ -67,6 +67,12 @@ def _repeats(rows: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def broken_rules(conditions: Mapping[str, str]) -> Column:
+    """The names of the conditions that are true of a row, in the order given."""
+    names = [F.when(F.expr(sql), name) for name, sql in conditions.items()]
+    return F.array_compact(F.array(*names)).alias("broken_rules")
+
+
 def violating_rows(read: TableReader, rules: Sequence[TableRules], key: str = "id") -> DataFrame:
     """The ``key`` of every row that breaks a rule, with its ``broken_rules``.
 
@@ -81,8 +87,7 @@ def violating_rows(read: TableReader, rules: Sequence[TableRules], key: str = "i
             repeated = groups.where("n > 1").drop("n")
             rows = join_lookup(rows, repeated, columns, "left", spread_by=[key])
             conditions[name] = f"{key} > {original}"
-        broken = F.array(*[F.when(F.expr(sql), name) for name, sql in conditions.items()])
-        listed = F.array_compact(broken).alias("broken_rules")
+        listed = broken_rules(conditions)
         reports.append(rows.select(F.lit(each.table).alias("table_name"), key, listed))
     return union_all(reports).where("size(broken_rules) > 0")
 

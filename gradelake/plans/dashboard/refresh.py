@@ -57,6 +57,15 @@ def refresh_dashboard(spark: SparkSession, gold: str, output: str) -> dict[str,
     return dict(run_together(spark, [partial(store, name) for name in REPORTS]))
 
 
+def stored_report(spark: SparkSession, gold: str, name: str, **narrowing: int) -> DataFrame:
+    """One report, straight from gold. The funnel takes ``test_id``, the timeline ``submission_id``.
+
+    On clustered facts, such a report reads only the few files that can hold its exam or attempt.
+    """
+    report, inputs = REPORTS[name]
+    return report(*[_read_whole(spark, gold, each) for each in inputs], **narrowing)
+
+
 def _read_whole(spark: SparkSession, gold: str, table: TableDefinition) -> DataFrame:
     path = f"{gold}/{table.name}"
     if not Location(spark, path).is_complete():

@@ -1,4 +1,4 @@
-"""Definitions of the gold tables: seven dimensions, three facts and a daily aggregate."""
+"""Definitions of the gold tables: the star, its type 2 extension and a daily aggregate."""
 
 from __future__ import annotations
 
@@ -100,6 +100,7 @@ FACT_ATTEMPT = TableDefinition(
     "One row per attempt at an exam",
     key="submission_id",
     partitioned=True,
+    lookups=("test_id", "submission_id"),
     columns=(
         column("submission_id", LONG, "The attempt", required=True),
         column("student_id", LONG, "Who made it"),
@@ -122,6 +123,7 @@ FACT_ANSWER = TableDefinition(
     "One row per answer given, revisits included",
     key="answer_id",
     partitioned=True,
+    lookups=("test_id", "submission_id"),
     columns=(
         column("answer_id", LONG, "The answer", required=True),
         column("submission_id", LONG, "Its attempt"),
@@ -159,6 +161,51 @@ DAILY_COMPLETED = TableDefinition(
     ),
 )
 
+_VALIDITY = (
+    column("surrogate_id", STRING, "The version; no later change alters it", required=True),
+    column("start_date", TIMESTAMP, "Valid from this instant"),
+    column("end_date", TIMESTAMP, "Valid until just before this instant; null while open"),
+    column("is_current", BOOLEAN, "Whether it is the latest version"),
+)
+DIM_STUDENT_VERSION = TableDefinition(
+    "dim_student_version",
+    "One row per version of a student",
+    key="surrogate_id",
+    columns=(
+        column("student_id", LONG, "The student", required=True),
+        column("student_name", STRING, "Name in this period"),
+        column("email", STRING, "Email address in this period"),
+        column("enrollment_date", TIMESTAMP, "When the student enrolled"),
+        *_VALIDITY,
+    ),
+)
+DIM_TEACHER_VERSION = TableDefinition(
+    "dim_teacher_version",
+    "One row per version of a teacher",
+    key="surrogate_id",
+    columns=(
+        column("teacher_id", LONG, "The teacher", required=True),
+        column("teacher_name", STRING, "Name in this period"),
+        column("email", STRING, "Email address in this period"),
+        *_VALIDITY,
+    ),
+)
+FACT_VERSIONED_ATTEMPT = TableDefinition(
+    "fact_versioned_attempt",
+    "One row per attempt, with its student and teacher as they were when it began",
+    key="submission_id",
+    partitioned=True,
+    lookups=FACT_ATTEMPT.lookups,
+    columns=(
+        *(each for each in FACT_ATTEMPT.columns[:-1] if each.name != "session_id"),
+        column("teacher_id", LONG, "The teacher of its exam"),
+        column("student_surrogate_id", STRING, "The student's version; null if none was valid"),
+        column("teacher_surrogate_id", STRING, "The teacher's version; null if none was valid"),
+        FACT_ATTEMPT.partition_column,
+    ),
+)
+
+TYPE_2 = (FACT_VERSIONED_ATTEMPT, DIM_STUDENT_VERSION, DIM_TEACHER_VERSION)
 STAR = (
     FACT_ANSWER,
     FACT_ATTEMPT,

@@ -1,95 +1,192 @@
-"""Incremental upkeep of the stored attempt fact."""
+"""Incremental upkeep of the stored facts.
+
+For each fact, a batch leads to its *suspects*: the keys whose rows it may have changed. Only those
+rows are rebuilt and compared with the stored ones, and only days with a difference are rewritten.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gradelake.functions.times import date_id, utc_date
 from gradelake.operators.frames import union_all
-from gradelake.operators.merge import DELETED
+from gradelake.operators.merge import DELETED, apply_versions, surviving, winning_versions
 from gradelake.operators.pruning import matching
 from gradelake.plans.gold import model
-from gradelake.plans.gold.definitions import FACT_ATTEMPT
-from gradelake.schemas import ATTEMPTS, SESSIONS
+from gradelake.plans.gold.definitions import FACT_ANSWER, FACT_ATTEMPT, FACT_SESSION
+from gradelake.schemas import ANSWERS, ATTEMPTS, SESSIONS, SourceTable
 from gradelake.scratch import materialize
-from gradelake.sinks.catalog import CatalogTable
-from gradelake.sinks.partitioned import PartitionMerge
+from gradelake.session import run_together
+from gradelake.sinks.catalog import Database, TableDefinition
+from gradelake.sinks.keyed import KeyedTable
+from gradelake.sinks.partitioned import Partition, PartitionMerge
 from gradelake.sinks.quarantine import Quarantine
 from gradelake.streaming.silver import SilverJob, SilverTable
 
+# A row is not different just because silver wrote it again.
+_UNCOMPARED = ("data_processed_at",)
 
-class AttemptFactJob(SilverJob):
-    """A silver job, over attempts and sessions at least, that keeps the attempt fact in step."""
 
-    def __init__(
-        self, tables: Sequence[SilverTable], quarantine: Quarantine | None, fact: CatalogTable
-    ) -> None:
-        super().__init__(tables, quarantine)
-        by_name = {table.source.name: table for table in tables}
-        if not {ATTEMPTS.name, SESSIONS.name} <= by_name.keys():
-            raise ValueError(f"The attempt fact needs {ATTEMPTS.name} and {SESSIONS.name}.")
-        self._attempts, self._sessions = by_name[ATTEMPTS.name], by_name[SESSIONS.name]
-        self.fact = fact
+@dataclass(frozen=True)
+class SilverChange:
+    """What has happened to a silver table since the facts were last current.
 
-    def apply(self, batch: DataFrame) -> None:
-        changed = self.merge(batch)
-        silver = self._attempts.read(), self._sessions.read()
-        if self.fact.exists():
-            update_attempt_fact(self.fact, *silver, changed[ATTEMPTS.name], changed[SESSIONS.name])
-        else:
-            self.fact.replace(model.fact_attempt(*silver))
+    ``now`` is the whole table, ``ids`` has the ``id`` of every row that has changed or gone, and
+    ``rows`` those of them that exist now. ``before`` is the table as it was, if that is known. It
+    tells on which days the changed rows are stored; without it all days are searched.
+    """
+
+    now: DataFrame
+    ids: DataFrame
+    rows: DataFrame
+    before: DataFrame | None = None
+
+    @classmethod
+    def of(cls, now: DataFrame, changed: DataFrame, before: DataFrame | None = None) -> SilverChange:
+        """The change of a table in which the rows with the ids in ``changed`` have been merged."""
+        ids = changed.select("id")
+        return cls(now, ids, materialize(matching(now, ids, spread_by=["id"])), before)
+
+    @classmethod
+    def from_log(cls, before: DataFrame, log: DataFrame, source: SourceTable) -> SilverChange:
+        """The change that a bronze log makes to a snapshot."""
+        winners = materialize(winning_versions(log, source))
+        now = apply_versions(before, winners, source.keys)
+        return cls(now, winners.select("id"), surviving(winners), before)
 
 
 def update_attempt_fact(
-    fact: CatalogTable,
-    attempts: DataFrame,
-    sessions: DataFrame,
-    changed_attempts: DataFrame,
-    changed_sessions: DataFrame,
+    fact: PartitionMerge, attempts: SilverChange, sessions: SilverChange
 ) -> DataFrame:
     """Merge into the stored fact only the rows that differ from a full rebuild, and list them.
 
-    ``attempts`` and ``sessions`` are the current silver tables. The other two frames hold the
-    ``id`` of every row that has changed or gone since the fact was last current. The result has
-    the new fact rows and an ``action``: insert, update or delete.
+    The result has the new fact rows and an ``action``: insert, update or delete. Suspects are the
+    attempts that changed, or that a changed session opened before or opens now.
     """
-    merge = PartitionMerge(fact)
-    merge.recover()
-    stored = fact.read()
-    suspects = _suspects(stored, attempts, sessions, changed_attempts, changed_sessions)
-    suspects = materialize(suspects)
-    current = matching(attempts, suspects, spread_by=["id"])
-    openings = matching(sessions, current.select(*model.OPENING), spread_by=["id"])
-    old = matching(stored, suspects.toDF("submission_id"), spread_by=["submission_id"])
-    differences = materialize(_differences(old, model.fact_attempt(current, openings)))
-    merge.apply(differences.withColumn(DELETED, F.col("action") == "delete").drop("action"))
-    return differences
+    fact.recover()
+    days = _days("start_time", [attempts, sessions])
+    opened = fact.stored(days).selectExpr("submission_id AS id", "session_id")
+    groups = (
+        attempts.ids,
+        matching(attempts.now, sessions.rows.select(*model.OPENING), spread_by=["id"]),
+        matching(opened, sessions.ids.toDF("session_id"), spread_by=["id"]),
+    )
+    suspects = materialize(union_all(rows.select("id") for rows in groups).distinct())
+    current = materialize(matching(attempts.now, suspects, spread_by=["id"]))
+    openings = matching(sessions.now, current.select(*model.OPENING), spread_by=["id"])
+    return _merge_differences(fact, suspects, model.fact_attempt(current, openings), days)
 
 
-def _suspects(
-    stored: DataFrame,
-    attempts: DataFrame,
-    sessions: DataFrame,
-    changed_attempts: DataFrame,
-    changed_sessions: DataFrame,
+def update_answer_fact(
+    fact: PartitionMerge, answers: SilverChange, attempts: SilverChange
 ) -> DataFrame:
-    """The ids of attempts that changed, or that a changed session opened before or opens now."""
-    session_ids = changed_sessions.select("id")
-    starts = matching(sessions, session_ids, spread_by=["id"]).select(*model.OPENING)
-    opened_now = matching(attempts, starts, spread_by=["id"])
-    opened = stored.selectExpr("submission_id AS id", "session_id")
-    opened_before = matching(opened, session_ids.toDF("session_id"), spread_by=["id"])
-    groups = (changed_attempts, opened_now, opened_before)
-    return union_all(rows.select("id") for rows in groups).distinct()
-
-
-def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
-    key, written = FACT_ATTEMPT.key, "data_processed_at"
-    content = F.struct(*[n for n in FACT_ATTEMPT.schema.names if n not in (key, written)])
-    before = old.select(key, content.alias("old"))
-    after = new.select(key, written, content.alias("new"))
+    """Like :func:`update_attempt_fact`, for changed answers and those whose attempt changed owner.
+
+    An answer that lands before its attempt thus gains its student and exam later.
+    """
+    fact.recover()
+    reowned = attempts.ids
+    if attempts.before is not None:
+        states = (matching(attempts.before, attempts.ids, spread_by=["id"]), attempts.rows)
+        owners = union_all(rows.select("id", "student_id", "test_id") for rows in states)
+        reowned = materialize(owners.groupBy(*owners.columns).count().where("count = 1").select("id"))
+    adopted = matching(answers.now, reowned.toDF("submission_id"), spread_by=["id"])
+    current = materialize(union_all([answers.rows, adopted]).dropDuplicates(["id"]))
+    owners = matching(attempts.now, current.selectExpr("submission_id AS id"), spread_by=["id"])
+    suspects = answers.ids.union(current.select("id"))
+    days = _days("submitted_at", [answers], current)
+    return _merge_differences(fact, suspects, model.fact_answer(current, owners), days)
+
+
+def update_session_fact(fact: PartitionMerge, sessions: SilverChange) -> DataFrame:
+    """Like :func:`update_attempt_fact`, for the sessions that changed."""
+    fact.recover()
+    days = _days("start_time", [sessions])
+    return _merge_differences(fact, sessions.ids, model.fact_session(sessions.rows), days)
+
+
+def _days(time: str, changes: Sequence[SilverChange], *more: DataFrame) -> list[Partition] | None:
+    """The days of the changed rows, before and after, and of ``more``; None if not all are known."""
+    if any(each.before is None for each in changes):
+        return None
+    earlier = [matching(each.before, each.ids, spread_by=["id"]) for each in changes]
+    states = [*earlier, *(each.rows for each in changes), *more]
+    day = date_id(utc_date(time)).cast("string").alias("day")
+    return [row.day for row in union_all(rows.select(day) for rows in states).distinct().collect()]
+
+
+def _merge_differences(
+    fact: PartitionMerge, suspects: DataFrame, new: DataFrame, days: list[Partition] | None
+) -> DataFrame:
+    key, names = fact.table.definition.key, fact.table.definition.schema.names
+    carried = [name for name in names if name in _UNCOMPARED]
+    content = F.struct(*[name for name in names if name not in (key, *carried)])
+    old = matching(fact.stored(days), suspects.toDF(key), spread_by=[key])
     action = "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END"
-    differing = before.join(after, key, "full").where("NOT old <=> new")
-    return differing.selectExpr(key, f"{action} AS action", "new.*", written)
+    differences = materialize(
+        old.select(key, content.alias("old"))
+        .join(new.select(key, *carried, content.alias("new")), key, "full")
+        .where("NOT old <=> new")
+        .selectExpr(key, f"{action} AS action", "new.*", *carried)
+    )
+    fact.apply(differences.withColumn(DELETED, F.col("action") == "delete").drop("action"), days)
+    return differences
+
+
+@dataclass(frozen=True)
+class _Fact:
+    """A fact with the silver tables that its two functions take, in order."""
+
+    definition: TableDefinition
+    inputs: tuple[str, ...]
+    build: Callable[..., DataFrame]
+    update: Callable[..., DataFrame]
+
+
+_FACTS = (
+    _Fact(FACT_ATTEMPT, (ATTEMPTS.name, SESSIONS.name), model.fact_attempt, update_attempt_fact),
+    _Fact(FACT_ANSWER, (ANSWERS.name, ATTEMPTS.name), model.fact_answer, update_answer_fact),
+    _Fact(FACT_SESSION, (SESSIONS.name,), model.fact_session, update_session_fact),
+)
+
+
+class FactJob(SilverJob):
+    """A silver job that keeps in step each fact for which it has all the tables."""
+
+    def __init__(
+        self, tables: Sequence[SilverTable], quarantine: Quarantine | None, database: Database
+    ) -> None:
+        super().__init__(tables, quarantine)
+        stored = {table.source.name: table.stored for table in tables}
+        self._facts = [
+            (fact, PartitionMerge(database.table(fact.definition)))
+            for fact in _FACTS
+            if set(fact.inputs) <= stored.keys()
+        ]
+        if not self._facts:
+            raise ValueError(f"No fact can be built from {sorted(stored)} alone.")
+        self._inputs = {name: stored[name] for fact, _ in self._facts for name in fact.inputs}
+        # Unknown at first, because the first batch may repeat one that silver has already taken.
+        self._before: Mapping[str, DataFrame] = {}
+
+    def apply(self, batch: DataFrame) -> None:
+        spark, before, self._before = batch.sparkSession, self._before, {}
+        merged = self.merge(batch)
+        now = {name: table.read() for name, table in self._inputs.items()}
+        finders = [partial(SilverChange.of, now[n], merged[n], before.get(n)) for n in now]
+        changes = dict(zip(now, run_together(spark, finders)))
+
+        def keep_up(fact: _Fact, stored: PartitionMerge) -> None:
+            if stored.table.exists():
+                fact.update(stored, *[changes[name] for name in fact.inputs])
+            else:
+                stored.table.replace(fact.build(*[now[name] for name in fact.inputs]))
+
+        run_together(spark, [partial(keep_up, *each) for each in self._facts])
+        # A read of a keyed table goes on showing the same rows after later merges.
+        self._before = {n: now[n] for n, table in self._inputs.items() if isinstance(table, KeyedTable)}

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradelake.functions.times import MINUTE, date_id, utc_date, whole_seconds_between
-from gradelake.operators.history import current_versions
+from gradelake.operators.as_of import join_as_of
+from gradelake.operators.history import current_versions, surrogate_id
 from gradelake.operators.joins import join_lookup
 from gradelake.schemas import PROCESSED_AT, Dimension
 
@@ -40,6 +41,11 @@ def dim_current(history: DataFrame, dimension: Dimension) -> DataFrame:
     return current_versions(versions, dimension.key).select(*columns)
 
 
+def dim_versions(history: DataFrame, dimension: Dimension) -> DataFrame:
+    """Every version, with the surrogate id by which facts refer to it."""
+    return history.withColumn("surrogate_id", surrogate_id(dimension.key))
+
+
 def dim_date(attempts: DataFrame) -> DataFrame:
     """Every day from the first to the last start or submission of an attempt."""
     times = ("start_time", "submission_time")
@@ -83,6 +89,20 @@ def fact_attempt(attempts: DataFrame, sessions: DataFrame) -> DataFrame:
     return attempt_measures(join_lookup(attempts, openings, OPENING, "left", spread_by=["id"]))
 
 
+def fact_versioned_attempt(
+    attempts: DataFrame, exams: DataFrame, students: DataFrame, teachers: DataFrame
+) -> DataFrame:
+    """Attempts with the versions, in the two histories, that were valid at their start."""
+    setters = exams.selectExpr("id AS test_id", "teacher_id")
+    rows = taught = join_lookup(attempts, setters, ["test_id"], "left", spread_by=["id"])
+    for role, history in (("student", students), ("teacher", teachers)):
+        key, reference = f"{role}_id", f"{role}_surrogate_id"
+        versions = history.select(key, "start_date", "end_date", surrogate_id(key).alias(reference))
+        valid = join_as_of(taught.select("id", key, "start_time"), versions, key, "id", "start_time")
+        rows = rows.join(valid.select("id", reference), "id")
+    return attempt_measures(rows)
+
+
 def answer_measures(answers: DataFrame) -> DataFrame:
     """The answer fact without student and exam, for reports that can spare that join."""
     dated = answers.drop(PROCESSED_AT).withColumn("date_id", date_id(utc_date("submitted_at")))

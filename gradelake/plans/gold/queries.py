@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gradelake.operators.frames import row_counts
-from gradelake.operators.merge import apply_versions, winning_versions
+from gradelake.operators.frames import row_counts, union_all
+from gradelake.operators.joins import HotKeys, join_lookup
 from gradelake.plans.gold import definitions as gold
-from gradelake.plans.gold.incremental import update_attempt_fact
+from gradelake.plans.gold import incremental
 from gradelake.plans.gold.refresh import refresh_star, refresh_table
-from gradelake.schemas import ATTEMPTS, SESSIONS
-from gradelake.scratch import materialize
+from gradelake.schemas import ANSWERS, ATTEMPTS, SESSIONS, SourceTable
 from gradelake.session import run_together
 from gradelake.sinks.catalog import Database, TableDefinition
+from gradelake.sinks.partitioned import PartitionMerge
 from gradelake.sources.tables import Tables
 
 
@@ -83,22 +84,65 @@ def gold_star_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return row_counts(refresh_star(Tables(spark, folder), Database.scratch(spark)), "table_name")
 
 
+def gold_lookup_layout(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the attempt and answer facts clustered on exam and attempt, and list each row's file."""
+    facts = (gold.FACT_ATTEMPT, gold.FACT_ANSWER)
+    stored = refresh_star(Tables(spark, folder), Database.scratch(spark), facts, clustered=True)
+    file_name = F.substring_index("_metadata.file_path", "/", -2).alias("file_name")
+    return union_all(
+        stored[fact.name].select(*_named_rows(fact), "test_id", "submission_id", file_name)
+        for fact in facts
+    )
+
+
+def gold_type2_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish versioned students and teachers, and read each attempt's versions through gold."""
+    stored = refresh_star(Tables(spark, folder), Database.scratch(spark), gold.TYPE_2)
+    rows = fact = stored[gold.FACT_VERSIONED_ATTEMPT.name]
+    columns = ["submission_id", "student_id", "teacher_id"]
+    for role, table in (("student", gold.DIM_STUDENT_VERSION), ("teacher", gold.DIM_TEACHER_VERSION)):
+        names = [f"{role}_{each}" for each in ("surrogate_id", "valid_from", "valid_to", "name")]
+        versions = stored[table.name].select("surrogate_id", "start_date", "end_date", names[-1])
+        reference, hot = names[:1], HotKeys(fact, names[:1])
+        rows = join_lookup(rows, versions.toDF(*names), reference, "left", spread_by=columns[:1], hot=hot)
+        columns += names
+    return rows.select(*columns)
+
+
+def _named_rows(fact: TableDefinition) -> list[Column]:
+    return [F.lit(fact.name).alias("table_name"), F.col(fact.key).alias("row_id")]
+
+
+def _stored_and_changed(
+    given: Tables, facts: list[TableDefinition], sources: list[SourceTable]
+) -> tuple[list[PartitionMerge], list[incremental.SilverChange]]:
+    """Build facts from the silver tables, and find what bronze changes in those tables."""
+    database, change = Database.scratch(given.spark), incremental.SilverChange.from_log
+    builds = [partial(refresh_table, given, database, fact) for fact in facts]
+    finders = [partial(change, given.read(each.name), given.bronze, each) for each in sources]
+    changes = run_together(given.spark, builds + finders)[len(builds) :]
+    return [PartitionMerge(database.table(fact)) for fact in facts], changes
+
+
 def gold_attempt_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Bring the stored attempt fact up to date with bronze, and list the rows that changed."""
-    given, database = Tables(spark, folder), Database.scratch(spark)
-    _, attempt_changes, session_changes = run_together(
-        spark,
-        [
-            partial(refresh_table, given, database, gold.FACT_ATTEMPT),
-            partial(materialize, winning_versions(given.bronze, ATTEMPTS)),
-            partial(materialize, winning_versions(given.bronze, SESSIONS)),
-        ],
-    )
-    differences = update_attempt_fact(
-        database.table(gold.FACT_ATTEMPT),
-        apply_versions(given.attempts, attempt_changes, ATTEMPTS.keys),
-        apply_versions(given.sessions, session_changes, SESSIONS.keys),
-        attempt_changes,
-        session_changes,
-    )
+    given = Tables(spark, folder)
+    [fact], changes = _stored_and_changed(given, [gold.FACT_ATTEMPT], [ATTEMPTS, SESSIONS])
+    differences = incremental.update_attempt_fact(fact, *changes)
     return differences.select("submission_id", "action", "session_id", "status_id", "total_score")
+
+
+def gold_answer_session_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring the stored answer and session facts up to date, and list the rows that changed."""
+    facts = [gold.FACT_ANSWER, gold.FACT_SESSION]
+    (answer_fact, session_fact), (answers, attempts, sessions) = _stored_and_changed(
+        Tables(spark, folder), facts, [ANSWERS, ATTEMPTS, SESSIONS]
+    )
+    updates = [
+        partial(incremental.update_answer_fact, answer_fact, answers, attempts),
+        partial(incremental.update_session_fact, session_fact, sessions),
+    ]
+    differences = zip(facts, run_together(spark, updates))
+    values = ["is_correct", "question_submission_timestamp", "session_duration_seconds"]
+    rows = union_all(rows.select(*_named_rows(fact), "*") for fact, rows in differences)
+    return rows.select("table_name", "row_id", "action", "student_id", "test_id", *values)

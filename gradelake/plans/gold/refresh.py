@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from gradelake.plans.gold import definitions as gold
 from gradelake.plans.gold import model
 from gradelake.schemas import STUDENT_HISTORY, TEACHER_HISTORY
+from gradelake.scratch import materialize, scratch_scope
 from gradelake.session import run_together
 from gradelake.sinks.catalog import Database, TableDefinition
 from gradelake.sources.tables import Tables
@@ -29,6 +30,11 @@ _ROWS: dict[str, Callable[[Tables], DataFrame]] = {
     gold.FACT_ANSWER.name: lambda s: model.fact_answer(s.answers, s.attempts),
     gold.FACT_SESSION.name: lambda s: model.fact_session(s.sessions),
     gold.DAILY_COMPLETED.name: lambda s: model.daily_completed(s.attempts),
+    gold.DIM_STUDENT_VERSION.name: lambda s: model.dim_versions(s.student_history, STUDENT_HISTORY),
+    gold.DIM_TEACHER_VERSION.name: lambda s: model.dim_versions(s.teacher_history, TEACHER_HISTORY),
+    gold.FACT_VERSIONED_ATTEMPT.name: lambda s: materialize(
+        model.fact_versioned_attempt(s.attempts, s.exams, s.student_history, s.teacher_history)
+    ),
 }
 
 
@@ -38,17 +44,28 @@ def refresh_table(silver: Tables, database: Database, definition: TableDefinitio
 
 
 def refresh_star(
-    silver: Tables, database: Database, definitions: Sequence[TableDefinition] = gold.STAR
+    silver: Tables,
+    database: Database,
+    definitions: Sequence[TableDefinition] = gold.STAR,
+    clustered: bool = False,
 ) -> dict[str, DataFrame]:
-    """Rebuild gold tables side by side, check their keys, and read them back by name.
+    """Rebuild gold tables side by side, and read them back by name.
 
-    Each table is rebuilt from silver alone, so after a stop a rerun completes the refresh.
+    All keys are checked before any table is touched, so faulty silver leaves gold as it was. Each
+    table is rebuilt from silver alone, so after a stop a rerun completes the refresh.
     """
 
-    def rebuild(definition: TableDefinition) -> tuple[str, DataFrame]:
-        rows = refresh_table(silver, database, definition)
-        database.table(definition).check_key()
-        log.info("Rebuilt %s and checked its key.", definition.name)
-        return definition.name, rows
+    def checked_rows(definition: TableDefinition) -> DataFrame:
+        rows = _ROWS[definition.name](silver)
+        definition.check_key(rows)
+        return rows
 
-    return dict(run_together(silver.spark, [partial(rebuild, each) for each in definitions]))
+    def publish(definition: TableDefinition, rows: DataFrame) -> tuple[str, DataFrame]:
+        stored = database.table(definition).replace(rows, clustered)
+        log.info("Rebuilt %s.", definition.name)
+        return definition.name, stored
+
+    with scratch_scope():
+        checked = run_together(silver.spark, [partial(checked_rows, each) for each in definitions])
+        writes = [partial(publish, *each) for each in zip(definitions, checked)]
+        return dict(run_together(silver.spark, writes))

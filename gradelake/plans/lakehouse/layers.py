@@ -5,7 +5,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from gradelake.operators.merge import LOG_NUMBER
 from gradelake.plans.dashboard.attempts import outcomes_by_status
 from gradelake.plans.gold.definitions import DIM_STATUS, FACT_ATTEMPT
 from gradelake.plans.gold.refresh import refresh_star
@@ -32,8 +34,9 @@ class Lakehouse:
         """Carry new broker ``records`` through all layers, and report attempts by status.
 
         Silver starts from ``snapshot`` the first time. ``archive`` is a stream of bronze rows
-        that were landed elsewhere since that snapshot; it is read in place, not copied. Every
-        layer resumes or repeats safely, so the job can simply be run again after a stop.
+        that were landed elsewhere since that snapshot; it is read in place, not copied, and
+        loses a full tie in log order. Every layer resumes or repeats safely, so the job can simply
+        be run again after a stop.
         """
         spark = snapshot.spark
         bronze = BronzeTable(spark, self.bronze)
@@ -49,7 +52,9 @@ class Lakehouse:
                 lambda: statuses.seed(snapshot.statuses),
             ],
         )
-        log = bronze.stream() if archive is None else archive.unionByName(bronze.stream())
+        log = bronze.stream().withColumn(LOG_NUMBER, F.lit(1))
+        if archive is not None:
+            log = log.unionByName(archive.withColumn(LOG_NUMBER, F.lit(0)))
         silver.catch_up(log, f"{self.checkpoints}/silver")
         gold = refresh_star(Tables(spark, self.silver), self.gold, [FACT_ATTEMPT, DIM_STATUS])
         return outcomes_by_status(gold[FACT_ATTEMPT.name], gold[DIM_STATUS.name])

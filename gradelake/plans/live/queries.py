@@ -66,7 +66,4 @@ def stream_attempt_progress(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_landing_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Rows landed and their delay, per topic and quarter hour, to show halts in ingestion."""
-    work = new_folder(spark, "live")
-    # The files of an exported log need not be in order of landing.
-    log = Tables(spark, folder).stream("bronze_changes", at_once=True)
-    return LandingLag(spark, work).catch_up(log, f"{work}/checkpoint")
+    return _run(spark, folder, LandingLag)

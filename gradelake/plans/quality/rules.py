@@ -44,6 +44,8 @@ SILVER_RULES = (
         conditions={"answer_not_in_options": "array_contains(options, correct_answer) IS NOT TRUE"},
     ),
 )
+# The rules that one row can be checked against, and so also a change on its way into silver.
+CONDITIONS_BY_TABLE = {each.table: each.conditions for each in SILVER_RULES}
 
 SILVER_FOREIGN_KEYS = (
     ForeignKey(ATTEMPTS.name, "student_id", STUDENT_HISTORY.name, STUDENT_HISTORY.key),

@@ -7,13 +7,14 @@ WITH declared AS (
 SELECT
     topic,
     field_name,
-    CASE last(json_type ORDER BY messages, json_type)
-        WHEN 'string' THEN 'string'
-        WHEN 'boolean' THEN 'boolean'
-        WHEN 'array' THEN 'array<string>'
-        ELSE CASE WHEN bool_or(json_type = 'decimal') THEN 'double' ELSE 'bigint' END
+    CASE list_sort(list_distinct(list(nullif(json_type, 'null'))))
+        WHEN ['integer'] THEN 'bigint'
+        WHEN ['decimal'] THEN 'double'
+        WHEN ['decimal', 'integer'] THEN 'double'
+        WHEN ['boolean'] THEN 'boolean'
+        ELSE 'string'
     END AS data_type,
     min(first_ts_ms) AS first_ts_ms
 FROM {{ schema_drift_report }} ANTI JOIN declared USING (topic, field_name)
-WHERE field_name <> 'id' AND json_type NOT IN ('null', 'object')
+WHERE field_name <> 'id'
 GROUP BY topic, field_name

@@ -7,10 +7,21 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradelake.functions.times import utc_date
 from gradelake.operators.changes import changes_of
-from gradelake.operators.frames import last_per_key, union_all
-from gradelake.operators.merge import apply_versions, net_effect, newest_versions, row_versions
-from gradelake.schemas import ANSWERS, ATTEMPTS, CHANGING_TABLES, QUESTIONS, SESSIONS, STRING
+from gradelake.operators.frames import last_per_key
+from gradelake.operators.merge import apply_versions, newest_versions, row_versions
+from gradelake.plans.quality.rules import CONDITIONS_BY_TABLE
+from gradelake.plans.silver.reports import net_effects, rule_rejections
+from gradelake.schemas import (
+    ANSWERS,
+    ATTEMPTS,
+    CHANGING_TABLES,
+    QUESTIONS,
+    SESSIONS,
+    STRING,
+    STUDENT_DIRECTORY,
+)
 from gradelake.scratch import materialize, new_folder
 from gradelake.sinks.quarantine import Quarantine
 from gradelake.sources.tables import Tables
@@ -39,13 +50,21 @@ def silver_all_tables_stream(spark: SparkSession, folder: str) -> DataFrame:
     job = SilverJob(tables, Quarantine(spark, f"{work}/quarantine"))
     job.seed(given.read)
     job.catch_up(given.stream("bronze_changes"), f"{work}/checkpoint")
-    return union_all(_effect_on(table, given) for table in tables)
+    return net_effects(job, given.read)
 
 
-def _effect_on(table: SilverTable, given: Tables) -> DataFrame:
-    name, keys = table.source.name, table.source.keys
-    effect = net_effect(given.read(name), table.stored.versions_since_seed(), keys)
-    return effect.select(F.lit(name).alias("table_name"), "*")
+def silver_rule_quarantine_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the changes that pass the quality rules, and list those diverted to quarantine."""
+    given, work = Tables(spark, folder), new_folder(spark, "silver")
+    tables = [
+        SilverTable.under(spark, source, work, rules=CONDITIONS_BY_TABLE[source.name])
+        for source in CHANGING_TABLES
+        if source.name in CONDITIONS_BY_TABLE
+    ]
+    job = SilverJob(tables, Quarantine(spark, f"{work}/quarantine"))
+    job.seed(given.read)
+    job.catch_up(given.stream("bronze_changes"), f"{work}/checkpoint")
+    return rule_rejections(job)
 
 
 def silver_state_as_of(
@@ -79,6 +98,17 @@ def cdc_composite_key_merge(spark: SparkSession, folder: str) -> DataFrame:
     return table.read().select(*source.keys, F.col("id").alias("answer_id"), *values)
 
 
+def cdc_natural_key_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """A directory of students keyed by email, which follows updates of the address itself."""
+    given, work = Tables(spark, folder), new_folder(spark, "silver")
+    listed = given.student_history.where("is_current AND email IS NOT NULL")
+    latest = last_per_key(listed, STUDENT_DIRECTORY.keys, ["start_date", "student_id"])
+    table = SilverTable.under(spark, STUDENT_DIRECTORY, work)
+    table.seed(latest.select(*STUDENT_DIRECTORY.silver_schema.names))
+    merged = SilverJob([table]).catch_up(given.stream("bronze_changes"), f"{work}/checkpoint")
+    return merged.select("email", "student_name", utc_date("enrollment_date").alias("enrolled_on"))
+
+
 def cdc_schema_evolution(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions merged while the source gains ``device_type``, which widens the stored table."""
     given, source = Tables(spark, folder), SESSIONS.with_fields(device_type=STRING)

@@ -32,6 +32,10 @@ def extended(schema: T.StructType, **columns: T.DataType) -> T.StructType:
     return T.StructType([*schema, *struct_of(**columns)])
 
 
+def has_integer_id(image: T.StructType) -> bool:
+    return "id" in image.names and isinstance(image["id"].dataType, T.IntegralType)
+
+
 BROKER_RECORD = struct_of(
     key=BINARY, value=BINARY, topic=STRING, partition=INT, offset=LONG, timestamp=TIMESTAMP
 )
@@ -45,8 +49,9 @@ BRONZE = extended(MESSAGE, ingestion_timestamp=TIMESTAMP)
 class SourceTable:
     """A table of the application, whose changes arrive on one topic.
 
-    ``image`` lists the fields of its row images, among them the integer ``id``. ``keys`` are
-    the columns on which changes are merged.
+    ``image`` lists the fields of its row images, and ``keys`` those on which changes are merged.
+    If it has an integer ``id``, a change without one is invalid. If not, its keys are natural
+    ones, which an update may change.
     """
 
     name: str
@@ -54,17 +59,21 @@ class SourceTable:
     keys: tuple[str, ...] = ("id",)
 
     def __post_init__(self) -> None:
-        missing = {"id", *self.keys} - set(self.image.names)
+        missing = set(self.keys) - set(self.image.names)
         if missing:
             raise ValueError(f"The image of {self.name} lacks {sorted(missing)}.")
 
+    @property
+    def has_natural_key(self) -> bool:
+        return not has_integer_id(self.image)
+
     @property
     def silver_schema(self) -> T.StructType:
         return extended(self.image, **{PROCESSED_AT: TIMESTAMP})
 
     def only(self, *names: str) -> SourceTable:
         """The same table with just its keys and these fields, which is cheaper to decode."""
-        kept = dict.fromkeys(["id", *self.keys, *names])
+        kept = dict.fromkeys([*([] if self.has_natural_key else ["id"]), *self.keys, *names])
         return replace(self, image=T.StructType([self.image[name] for name in kept]))
 
     def with_fields(self, **fields: T.DataType) -> SourceTable:
@@ -79,7 +88,7 @@ class SourceTable:
 class Dimension:
     """A source table that is kept as a type 2 history: one row per period of validity.
 
-    The image's ``id`` is stored as ``key``, and other fields under their names in ``renamed``
+    The source's one key is stored as ``key``, and other fields under their names in ``renamed``
     or else their own. Only a change to a ``tracked`` column makes a new version.
     """
 
@@ -90,17 +99,20 @@ class Dimension:
     renamed: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
+        if len(self.source.keys) != 1:
+            raise ValueError(f"{self.name} needs a source with one key, not {self.source.keys}.")
         missing = set(self.tracked) - set(self.schema.names)
         if missing or not self.tracked:
             raise ValueError(f"{self.name} must track columns that it has, not {self.tracked}.")
 
     def column_for(self, image_field: str) -> str:
-        return self.key if image_field == "id" else self.renamed.get(image_field, image_field)
+        is_key = image_field in self.source.keys
+        return self.key if is_key else self.renamed.get(image_field, image_field)
 
     @property
     def schema(self) -> T.StructType:
         attributes = [
-            T.StructField(self.column_for(each.name), each.dataType, nullable=each.name != "id")
+            T.StructField(self.column_for(each.name), each.dataType, each.name not in self.source.keys)
             for each in self.source.image
         ]
         validity = [
@@ -190,6 +202,11 @@ STUDENTS = SourceTable(
         updated_at=TIMESTAMP,
     ),
 )
+STUDENT_DIRECTORY = SourceTable(
+    STUDENTS.name,
+    struct_of(email=STRING, student_name=STRING, enrollment_date=TIMESTAMP),
+    keys=("email",),
+)
 TEACHERS = SourceTable(
     "teachers",
     struct_of(

@@ -15,8 +15,11 @@ from gradelake.files import MARK_COMPLETE, Location
 from gradelake.functions.columns import quoted, text_literal
 from gradelake.operators.frames import conform
 from gradelake.operators.joins import is_small
-from gradelake.scratch import new_folder
+from gradelake.scratch import materialize, new_folder, scratch_scope
+from gradelake.sinks.layout import z_ordered
 
+MIN_CLUSTERS = 32
+_ROWS_PER_CLUSTER = 10_000_000
 _FINGERPRINT = "gradelake.definition"
 
 
@@ -31,13 +34,17 @@ def column(name: str, kind: DataType, comment: str, required: bool = False) -> S
 
 @dataclass(frozen=True)
 class TableDefinition:
-    """Name, columns and key of a table. A ``partitioned`` one is divided by its last column."""
+    """Name, columns and key of a table. A ``partitioned`` one is divided by its last column.
+
+    ``lookups`` are the columns by which readers often ask for a few rows.
+    """
 
     name: str
     comment: str
     key: str
     columns: tuple[StructField, ...]
     partitioned: bool = False
+    lookups: tuple[str, ...] = ()
 
     @property
     def schema(self) -> StructType:
@@ -49,6 +56,13 @@ class TableDefinition:
             raise ValueError(f"{self.name} is not partitioned.")
         return self.columns[-1]
 
+    def check_key(self, rows: DataFrame) -> None:
+        """Raise unless the key of ``rows`` is filled and unique."""
+        copies = rows.groupBy(self.key).count()
+        fault = copies.where(F.isnull(self.key) | (F.col("count") > 1)).orderBy(self.key).first()
+        if fault:
+            raise ConstraintError(f"{self.name} has {fault[1]} rows with the {self.key} {fault[0]}.")
+
 
 class Database:
     """A catalog database whose tables lie side by side under ``location``."""
@@ -96,14 +110,24 @@ class CatalogTable:
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.definition.schema).parquet(self.location)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Overwrite all rows with ``rows``, declare the table, and read it back."""
+    def replace(self, rows: DataFrame, clustered: bool = False) -> DataFrame:
+        """Overwrite all rows with ``rows``, declare the table, and read it back.
+
+        ``clustered`` files cost one more pass, and let a read by any of the lookups skip most.
+        """
         self._refuse_managed_namesake()
         self._refuse_nulls(rows)
-        writer = self.laid_out(rows).write.option(MARK_COMPLETE, True)
-        if self.definition.partitioned:
-            writer = writer.partitionBy(self.definition.partition_column.name)
-        writer.option("partitionOverwriteMode", "static").parquet(self.location, mode="overwrite")
+        definition = self.definition
+        folders = [definition.partition_column.name] if definition.partitioned else []
+        with scratch_scope():
+            if clustered and definition.lookups:
+                rows = materialize(conform(rows, definition.schema))
+                clusters = max(MIN_CLUSTERS, rows.count() // _ROWS_PER_CLUSTER)
+                rows = z_ordered(rows, definition.lookups, clusters, definition.key, folders)
+            else:
+                rows = self.laid_out(rows)
+            writer = rows.write.option(MARK_COMPLETE, True).option("partitionOverwriteMode", "static")
+            writer.parquet(self.location, mode="overwrite", partitionBy=folders)
         self.declare()
         return self.read()
 
@@ -126,14 +150,6 @@ class CatalogTable:
         else:
             sql(f"REFRESH TABLE {self.name}")
 
-    def check_key(self) -> None:
-        """Raise unless the stored key is filled and unique."""
-        key = self.definition.key
-        copies = self.read().groupBy(key).count()
-        fault = copies.where(F.col(key).isNull() | (F.col("count") > 1)).orderBy(key).first()
-        if fault:
-            raise ConstraintError(f"{self.name} has {fault[1]} rows with the {key} {fault[0]}.")
-
     def laid_out(self, rows: DataFrame) -> DataFrame:
         """The declared columns, arranged so that each partition gets few, well-sized files."""
         rows = conform(rows, self.definition.schema)

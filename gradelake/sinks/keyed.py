@@ -69,6 +69,18 @@ class KeyedTable(SegmentedTable):
         flag = F.lit(False) if deleted is None else deleted
         return self._add(rows.withColumns({RANK: rank, DELETED: flag}))
 
+    def upsert_differences(self, rows: DataFrame, wanted: DataFrame | None = None) -> None:
+        """Make ``read(wanted)`` equal ``rows``, by storing only what differs."""
+        if not self.exists():
+            self.upsert(rows)
+            return
+        values = F.struct(*[quoted(name) for name in rows.columns if name not in self.keys])
+        old = self.read(wanted).select(*self.keys, values.alias("_old"))
+        paired = rows.select(*self.keys, values.alias("_new")).join(old, self.keys, "full")
+        gone = F.isnull("_new").alias(DELETED)
+        differing = paired.where("NOT _old <=> _new").select(*self.keys, "_new.*", gone)
+        self.upsert(differing, deleted=F.col(DELETED))
+
     def read(self, wanted: DataFrame | None = None) -> DataFrame:
         """The current rows; see :meth:`versions` for ``wanted``."""
         return surviving(self.versions(wanted))

@@ -24,12 +24,20 @@ _MAX_BITS = 12
 def write_z_ordered(
     rows: DataFrame, path: str, columns: Sequence[str], files: int, row_id: str
 ) -> DataFrame:
-    """Write a new table of at most ``files`` files, clustered on all ``columns`` at once.
+    """Write a new table of at most ``files`` files in :func:`z_ordered` layout, and read it back."""
+    z_ordered(rows, columns, files, row_id).write.option("maxRecordsPerFile", 0).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def z_ordered(
+    rows: DataFrame, columns: Sequence[str], files: int, row_id: str, folders: Sequence[str] = ()
+) -> DataFrame:
+    """Divide rows among at most ``files`` tasks, clustered on all ``columns`` at once.
 
     Each column is replaced by its rank among sampled quantiles, so skew and gaps in its values
     do not matter. Interleaving the bits of the ranks gives a curve on which nearby rows are
-    close in every column, and each file takes an equal stretch of it. The unique ``row_id``
-    lets a run of equal rows span several files. Returns the table as read back.
+    close in every column, and each task takes an equal stretch of it. The unique ``row_id``
+    lets a run of equal rows span several tasks. ``folders`` are the table's partition columns.
     """
     bits = min(_MAX_BITS, 62 // len(columns), math.ceil(math.log2(files) / len(columns)) + 5)
     cells, total = 1 << bits, rows.count()
@@ -43,9 +51,8 @@ def write_z_ordered(
         for number in range(len(columns))
     )
     placed = ranked.select(*rows.columns, F.expr(curve).alias("_curve"))
-    clustered = placed.repartitionByRange(files, "_curve", row_id).sortWithinPartitions("_curve")
-    clustered.drop("_curve").write.option("maxRecordsPerFile", 0).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    clustered = placed.repartitionByRange(files, "_curve", row_id)
+    return clustered.sortWithinPartitions(*folders, "_curve").drop("_curve")
 
 
 def _quantiles(rows: DataFrame, name: str, row_id: str, cells: int, total: int) -> Column:

@@ -19,7 +19,8 @@ class PartitionMerge:
     """Merges changes into ``table``.
 
     Spark swaps partitions one by one, and a crash in between could lose one. The new content is
-    therefore stored in full first, so that :meth:`recover` can complete the swap.
+    therefore stored in full first, so that :meth:`recover` can complete the swap. Each such copy
+    retires the one before it, so a job should keep one instance for all its batches.
     """
 
     def __init__(self, table: CatalogTable) -> None:
@@ -28,19 +29,19 @@ class PartitionMerge:
         pending = f"{table.location}/_pending"
         self._pending = SegmentedTable(table.spark, pending, retention_seconds=0)
 
-    def apply(self, winners: DataFrame) -> list[Partition]:
+    def apply(self, winners: DataFrame, within: list[Partition] | None = None) -> list[Partition]:
         """Apply ``winners``, and return the partitions that a row left or entered.
 
         ``winners`` has the table's columns and ``_deleted``, with one row per key. It is read
-        several times.
+        several times. Their stored rows are looked for ``within`` some partitions, or else in all.
         """
         self.recover()
-        gains = self._net_gains(winners)
+        gains = self._net_gains(winners, within)
         if not gains:
             return []
         touched, emptied = list(gains), self._emptied(gains)
-        rows = apply_versions(self.table.read().where(self.is_in(touched)), winners, [self._key])
-        self._swap_in(self._pending.replace(self.table.laid_out(rows)))
+        rows = apply_versions(self.stored(touched), winners, [self._key])
+        self._swap_in(self._pending.replace(self.table.laid_out(rows)), touched)
         for partition in emptied:
             self._overwrite_with_nothing(partition)
         return touched
@@ -50,6 +51,11 @@ class PartitionMerge:
         if self._pending.exists() and not self._pending.read().isEmpty():
             self._swap_in(self._pending.read())
 
+    def stored(self, within: list[Partition] | None) -> DataFrame:
+        """The rows of some partitions, or for None of all."""
+        rows = self.table.read()
+        return rows if within is None else rows.where(self.is_in(within))
+
     def is_in(self, partitions: list[Partition]) -> Column:
         """Whether a row lies in one of ``partitions``."""
         name, values = quoted(self._column.name), ", ".join(map(self._literal, [None, *partitions]))
@@ -58,9 +64,9 @@ class PartitionMerge:
     def _literal(self, partition: Partition) -> str:
         return f"CAST({_as_text(partition)} AS {self._column.dataType.simpleString()})"
 
-    def _net_gains(self, winners: DataFrame) -> dict[Partition, int]:
+    def _net_gains(self, winners: DataFrame, within: list[Partition] | None) -> dict[Partition, int]:
         """For each partition that a row leaves or enters, by how many rows it grows."""
-        leaving = matching(self.table.read(), winners.select(self._key), spread_by=[self._key])
+        leaving = matching(self.stored(within), winners.select(self._key), spread_by=[self._key])
         partition = F.col(self._column.name).cast("string").alias("partition")
         moves = leaving.select(partition, F.lit(-1).alias("gain")).union(
             surviving(winners).select(partition, F.lit(1))
@@ -69,23 +75,29 @@ class PartitionMerge:
 
     def _emptied(self, gains: dict[Partition, int]) -> list[Partition]:
         """The partitions that lose as many rows as they have."""
-        shrinking = self.is_in([partition for partition, gain in gains.items() if gain < 0])
-        stored = self.table.read().where(shrinking)
+        stored = self.stored([partition for partition, gain in gains.items() if gain < 0])
         sizes = stored.groupBy(F.col(self._column.name).cast("string")).count().collect()
         return [partition for partition, size in sizes if size == -gains[partition]]
 
-    def _swap_in(self, rows: DataFrame) -> None:
+    def _swap_in(self, rows: DataFrame, touched: list[Partition] | None = None) -> None:
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.table.location, mode="overwrite", partitionBy=self._column.name)
-        self.table.declare()
+        spark, name = self.table.spark, self.table.name
+        if touched and spark.catalog.tableExists(name):
+            spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(map(self._clause, touched))}")
+            spark.catalog.refreshTable(name)
+        else:
+            self.table.declare()
         self._pending.replace(rows.limit(0))
 
+    def _clause(self, partition: Partition) -> str:
+        return f"PARTITION ({quoted(self._column.name)} = {_as_text(partition)})"
+
     def _overwrite_with_nothing(self, partition: Partition) -> None:
         """A dynamic overwrite skips partitions that get no rows, so these are named outright."""
-        place = f"{quoted(self._column.name)} = {_as_text(partition)}"
         nulls = ", ".join("NULL" for _ in self.table.definition.columns[:-1])
         self.table.spark.sql(
-            f"INSERT OVERWRITE {self.table.name} PARTITION ({place}) SELECT {nulls} WHERE false"
+            f"INSERT OVERWRITE {self.table.name} {self._clause(partition)} SELECT {nulls} WHERE false"
         )
 
 

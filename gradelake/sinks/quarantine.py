@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradelake.operators.frames import union_all
 from gradelake.operators.merge import DELETED, RANK
 from gradelake.schemas import BRONZE, MESSAGE_KEY
 from gradelake.sinks.keyed import KeyedTable
 
+COLUMNS = (*BRONZE.names, "reason", "id", "broken_rules")
+
 
 class Quarantine(KeyedTable):
     """Holds each rejected message once. A released message does not come back on a replay."""
@@ -16,15 +19,16 @@ class Quarantine(KeyedTable):
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, MESSAGE_KEY)
 
-    def admit(self, classified: DataFrame) -> None:
+    def admit(self, *classified: DataFrame) -> None:
         """Store those of the classified messages that have a ``reason``."""
-        self._record(classified.where("reason IS NOT NULL"), released=False)
+        rejected = (each.where("reason IS NOT NULL").drop("image", "before") for each in classified)
+        self._record(union_all(rejected), released=False)
 
     def release(self, messages: DataFrame) -> None:
         """Take messages out for good; only their topic, partition and offset are needed."""
         self._record(messages.select(*MESSAGE_KEY), released=True)
 
     def _record(self, messages: DataFrame, released: bool) -> None:
-        kept = [name for name in (*BRONZE.names, "reason") if name in messages.columns]
+        kept = [name for name in COLUMNS if name in messages.columns]
         rank = F.array(F.lit(released).cast("long"))
         self.merge(messages.select(*kept, rank.alias(RANK), F.lit(released).alias(DELETED)))

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradelake.functions.exam_rules import session_expiry
 from gradelake.operators.changes import changes_of
-from gradelake.operators.joins import join_lookup
+from gradelake.operators.joins import HotKeys, join_lookup
 from gradelake.schemas import ANSWERS, LONG, SESSIONS, TIMESTAMP, SourceTable, struct_of
 from gradelake.scratch import materialize
 from gradelake.session import run_together
 from gradelake.sinks.events import EventTable
 from gradelake.sinks.keyed import KeyedTable
-from gradelake.streaming.job import StreamJob
+from gradelake.streaming.job import StreamJob, read_once
 
 ALERT = struct_of(answer_id=LONG, session_id=LONG, submitted_at=TIMESTAMP, expires_at=TIMESTAMP)
 
@@ -25,6 +27,8 @@ class ExpiryAlerts(StreamJob):
     is matched only with the stored rows of its own sessions.
     """
 
+    sources = (ANSWERS, SESSIONS)
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         answer_columns = ["session_id", "answer_id", "submitted_at"]
         self.answers = KeyedTable(spark, f"{folder}/answers", answer_columns)
@@ -38,17 +42,18 @@ class ExpiryAlerts(StreamJob):
             session_expiry("start_time", "ttl_minutes").alias("expires_at"),
         )
         has_earlier_answers = self.answers.exists()
-        new_answers, new_sessions = run_together(
-            batch.sparkSession,
-            [
-                lambda: _remember(self.answers, answers.withColumnRenamed("id", "answer_id")),
-                lambda: _remember(self.sessions, sessions),
-            ],
-        )
-        alerts = _late(new_answers, _sharing_session(self.sessions, new_answers))
+        with read_once(batch):
+            new_answers, new_sessions = run_together(
+                batch.sparkSession,
+                [
+                    lambda: _remember(self.answers, answers.withColumnRenamed("id", "answer_id")),
+                    lambda: _remember(self.sessions, sessions),
+                ],
+            )
+        alerts = late_answers(new_answers, _sharing_session(self.sessions, new_answers))
         if has_earlier_answers:
             waiting = _sharing_session(self.answers, new_sessions)
-            alerts = materialize(alerts.unionByName(_late(waiting, new_sessions)))
+            alerts = materialize(alerts.unionByName(late_answers(waiting, new_sessions)))
         self.output.append_new(alerts, ALERT.names)
 
 
@@ -64,6 +69,17 @@ def _sharing_session(table: KeyedTable, rows: DataFrame) -> DataFrame:
     return table.read(rows.select("session_id"))
 
 
-def _late(answers: DataFrame, sessions: DataFrame) -> DataFrame:
-    paired = join_lookup(answers, sessions, ["session_id"], spread_by=["answer_id", "submitted_at"])
-    return paired.where("submitted_at > expires_at")
+def late_answers(answers: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Pair each answer with the expiries of its session that it came after.
+
+    An answer or expiry that is in no such pair is dropped first, so a session id with very many of
+    both is paired out only as far as it raises alerts.
+    """
+    hot = HotKeys(answers, ["session_id"])
+    join = partial(join_lookup, keys=["session_id"], spread_by=["answer_id", "submitted_at"], hot=hot)
+    earliest = sessions.groupBy("session_id").agg(F.min("expires_at").alias("earliest"))
+    late = materialize(join(answers, earliest).where("submitted_at > earliest").drop("earliest"))
+    latest = late.groupBy("session_id").agg(F.max("submitted_at").alias("latest"))
+    passed = join_lookup(sessions, latest, ["session_id"], spread_by=["expires_at"])
+    passed = passed.where("expires_at < latest").drop("latest")
+    return join(late, passed).where("submitted_at > expires_at")

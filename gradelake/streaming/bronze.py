@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gradelake.files import Location
 from gradelake.operators.topics import ROUTE, of_topics, route_of
-from gradelake.schemas import BRONZE, MESSAGE, MESSAGE_KEY, STRING, extended
+from gradelake.schemas import BROKER_RECORD, BRONZE, MESSAGE, MESSAGE_KEY, STRING, extended
 from gradelake.sinks.events import EventTable
 from gradelake.sources.tables import table_stream
 from gradelake.streaming.job import StreamJob, paced
@@ -89,6 +89,8 @@ class ReplayFilter(StreamJob):
     stored messages of the same few minutes.
     """
 
+    columns = BROKER_RECORD.names
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.output = EventTable(spark, path, MESSAGE, "kafka_timestamp")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,13 +51,21 @@ class HistoryJob(StreamJob):
     """Run :meth:`catch_up` every hour; its checkpoint limits each run to new bronze rows.
 
     A run makes at most one version per entity. With ``hourly`` it makes one per entity and hour
-    of landing instead, which gives the versions that missed runs would have made. Give the job
-    a stream without a rate limit, so that a run is one batch.
+    of landing instead, which gives the versions that missed runs would have made. A run is one
+    batch, so a stream with a rate limit, which would cut it into several, is refused.
     """
 
     def __init__(self, table: HistoryTable, hourly: bool = False) -> None:
         self.output = table
         self.hourly = hourly
+        self.sources = [table.dimension.source]
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        leaves = stream._jdf.queryExecution().analyzed().collectLeaves()
+        sources = (leaves.apply(at).productIterator().mkString() for at in range(leaves.size()))
+        if limit := re.search(r"max\w+PerTrigger(?= ->)", "".join(sources), re.IGNORECASE):
+            raise ValueError(f"{limit[0]} would make the history depend on the size of batches.")
+        return super().prepare(stream)
 
     def seed(self, snapshot_of: Callable[[str], DataFrame]) -> None:
         self.output.seed(snapshot_of(self.output.dimension.name))

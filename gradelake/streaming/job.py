@@ -5,13 +5,17 @@ from __future__ import annotations
 import logging
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gradelake.operators.frames import empty_frame
+from gradelake.operators.merge import LOG_NUMBER
+from gradelake.operators.topics import of_tables
+from gradelake.schemas import MESSAGE_KEY, SourceTable
 from gradelake.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
@@ -25,6 +29,16 @@ def paced(writer: DataStreamWriter, checkpoint: str, every: str | None) -> DataS
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger)
 
 
+@contextmanager
+def read_once(batch: DataFrame) -> Iterator[DataFrame]:
+    """Hold a batch for several writers, each of which would otherwise scan its files again."""
+    batch.persist().count()
+    try:
+        yield batch
+    finally:
+        batch.unpersist()
+
+
 class StoredTable(Protocol):
     def exists(self) -> bool: ...
 
@@ -40,6 +54,11 @@ class StreamJob(ABC):
     """
 
     output: StoredTable
+    # The tables whose topics the job follows, and the bronze columns that it needs of them.
+    sources: Sequence[SourceTable] = ()
+    columns: Sequence[str] = ("value", *MESSAGE_KEY, "ingestion_timestamp")
+    # The batch being applied. A repeated batch has the same number and the same rows.
+    batch_number = 0
 
     def seed(self, snapshot_of: Callable[[str], DataFrame]) -> None:
         """Take a starting state from the named silver tables, unless the job has one already.
@@ -48,8 +67,12 @@ class StreamJob(ABC):
         """
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """Streaming transformations to run ahead of :meth:`apply`; by default none."""
-        return stream
+        """Narrow the stream to the job's ``sources``, if it names any, and its ``columns``.
+
+        Only here does that reach the files: a batch comes to :meth:`apply` with its scan fixed.
+        """
+        own = of_tables(stream, *self.sources) if self.sources else stream
+        return own.select(*[name for name in own.columns if name in (*self.columns, LOG_NUMBER)])
 
     @abstractmethod
     def apply(self, batch: DataFrame) -> None:
@@ -61,7 +84,7 @@ class StreamJob(ABC):
         """Follow ``stream`` from where ``checkpoint`` left off."""
 
         def on_batch(batch: DataFrame, number: int) -> None:
-            started = time.monotonic()
+            started, self.batch_number = time.monotonic(), number
             with scratch_scope():
                 self.apply(batch)
             seconds = time.monotonic() - started

@@ -5,32 +5,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradelake.operators.log_checks import lag_aggregates
+from gradelake.functions.times import MICROS_PER_SECOND
+from gradelake.operators.log_checks import landing_lag_micros
 from gradelake.sinks.keyed import KeyedTable
 from gradelake.streaming.job import StreamJob
 
-# Several jobs may land messages at once, so their stamps need not be in exact order.
-_LANDING_DISORDER = "1 hour"
+_WINDOW = ["window_start", "topic"]
 
 
 class LandingLag(StreamJob):
     """Keeps ``<folder>/windows``: rows and their delay per topic and quarter hour of landing.
 
-    A bronze table grows in order of landing time. Unlike event time, that makes a watermark
-    safe: Spark aggregates in its state store and forgets each window soon after it has closed.
+    Each batch stores its own share of the windows under its number, and the windows that it touches
+    are added up again. A row thus counts however late it is, and a repeated batch counts once.
     """
 
+    columns = ("topic", "kafka_timestamp", "ingestion_timestamp")
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.output = KeyedTable(spark, f"{folder}/windows", ["window_start", "topic"])
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            stream.withWatermark("ingestion_timestamp", _LANDING_DISORDER)
-            .groupBy(F.window("ingestion_timestamp", "15 minutes"), "topic")
-            .agg(F.count("*").alias("row_count"), *lag_aggregates())
-            .select(F.col("window.start").alias("window_start"), "*")
-            .drop("window")
-        )
+        self.shares = KeyedTable(spark, f"{folder}/shares", [*_WINDOW, "batch_number"])
+        self.output = KeyedTable(spark, f"{folder}/windows", _WINDOW)
 
     def apply(self, batch: DataFrame) -> None:
-        self.output.upsert(batch)
+        start = F.window("ingestion_timestamp", "15 minutes")["start"].alias("window_start")
+        lags = batch.select(start, "topic", landing_lag_micros().alias("lag"))
+        own = self.shares.upsert(
+            lags.groupBy(*_WINDOW).agg(
+                F.lit(self.batch_number).cast("long").alias("batch_number"),
+                F.count("*").alias("row_count"),
+                F.sum(F.col("lag").cast("decimal(19)")).alias("total_lag"),
+                F.max("lag").alias("max_lag"),
+            )
+        )
+        mean = F.sum("total_lag").cast("double") / F.sum("row_count")
+        windows = self.shares.read(own.select(*_WINDOW)).groupBy(*_WINDOW)
+        self.output.upsert(
+            windows.agg(
+                F.sum("row_count").alias("row_count"),
+                (mean / MICROS_PER_SECOND).alias("avg_lag_seconds"),
+                (F.max("max_lag") / MICROS_PER_SECOND).alias("max_lag_seconds"),
+            )
+        )

@@ -1,9 +1,9 @@
 """Live gold panels over the current state of a changing table.
 
 Updates and deletes take earlier contributions back, which a streaming aggregation cannot do.
-A panel therefore keeps the table's rows in blocks of neighbouring ids, and a summary of each
-block. A batch re-summarizes only the blocks it touches, and the panel is computed from the
-summaries. Nothing is ever added to a counter, so a replayed batch cannot count twice.
+A panel therefore keeps the table's rows, and is computed from them or from summaries of blocks of
+neighbouring ids. A batch writes only the rows and summaries that it changes. Nothing is ever added
+to a counter, so a replayed batch cannot count twice.
 """
 
 from __future__ import annotations
@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from gradelake.functions.exam_rules import session_expiry
 from gradelake.functions.times import utc_date
 from gradelake.operators.changes import changes_of
-from gradelake.operators.merge import commit_time_ms, row_versions
+from gradelake.operators.merge import commit_time_ms, newest_versions, row_versions
 from gradelake.schemas import ATTEMPTS, SESSIONS, SourceTable
+from gradelake.scratch import materialize
 from gradelake.sinks.keyed import KeyedTable
 from gradelake.sinks.segments import SegmentedTable
 from gradelake.streaming.job import StreamJob
@@ -32,41 +33,44 @@ def with_block(rows: DataFrame) -> DataFrame:
 
 
 class LivePanel(StreamJob):
-    """Keeps ``<folder>/panel`` current over the rows of ``source`` that meet ``condition``."""
+    """Keeps ``<folder>/panel`` current over the rows of ``source`` that meet ``condition``.
+
+    A panel that can be long names its ``key``, and is updated row by row.
+    """
 
     source: SourceTable
     condition: str
+    key: str | None = None
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
+        path = f"{folder}/panel"
+        self.sources = [self.source]
         self.rows = KeyedTable(spark, f"{folder}/rows", ["block", "id"])
-        self.summaries = SegmentedTable(spark, f"{folder}/summaries")
-        self.output = SegmentedTable(spark, f"{folder}/panel")
+        self.output = KeyedTable(spark, path, [self.key]) if self.key else SegmentedTable(spark, path)
 
     def seed(self, snapshot_of: Callable[[str], DataFrame]) -> None:
         snapshot = snapshot_of(self.source.name).select(*self.source.image.names)
         self.rows.seed(with_block(snapshot.where(self.condition)))
 
     def apply(self, batch: DataFrame) -> None:
-        changed = self.rows.merge(with_block(row_versions(changes_of(batch, self.source), ["id"])))
-        self.notice(changed)
-        if self.summaries.exists():
-            blocks = changed.select("block").distinct()
-            fresh = self.summarize(self.rows.read(blocks).where(self.condition))
-            summaries = self.summaries.read().join(blocks, "block", "left_anti").unionByName(fresh)
+        versions = row_versions(changes_of(batch, self.source), ["id"])
+        if self.output.exists():
+            versions = materialize(newest_versions(versions, ["id"]))
+            if versions.isEmpty():
+                return
+        panel = self.combine(self.summaries(self.rows.merge(with_block(versions))))
+        if self.key:
+            self.output.upsert_differences(panel)
         else:
-            summaries = self.summarize(self.rows.read().where(self.condition))
-        self.output.replace(self.combine(self.summaries.replace(summaries)))
-
-    def notice(self, changed: DataFrame) -> None:
-        """Look at a batch's row versions before the panel is computed."""
+            self.output.replace(panel)
 
-    def summarize(self, rows: DataFrame) -> DataFrame:
-        """Reduce whole blocks to what :meth:`combine` needs, keeping ``block``."""
-        return rows
+    def summaries(self, changed: DataFrame) -> DataFrame:
+        """What :meth:`combine` needs, after the versions ``changed``; by default the rows as such."""
+        return self.rows.read().where(self.condition)
 
     @abstractmethod
     def combine(self, summaries: DataFrame) -> DataFrame:
-        """The panel, given the summaries of all blocks."""
+        """The panel."""
 
 
 class ActiveExams(LivePanel):
@@ -74,6 +78,7 @@ class ActiveExams(LivePanel):
 
     source = SESSIONS.only("student_id", "test_id", "is_active")
     condition = "is_active AND test_id IS NOT NULL"
+    key = "test_id"
 
     def combine(self, summaries: DataFrame) -> DataFrame:
         return summaries.groupBy("test_id").agg(
@@ -105,16 +110,18 @@ class SessionTimeouts(LivePanel):
 
     source = SESSIONS.only("student_id", "test_id", "start_time", "ttl_minutes", "is_active")
     condition = "is_active"
+    key = "session_id"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.clock = SegmentedTable(spark, f"{folder}/clock")
 
-    def notice(self, changed: DataFrame) -> None:
+    def summaries(self, changed: DataFrame) -> DataFrame:
         times = changed.select(commit_time_ms().alias("ts_ms"))
         if self.clock.exists():
             times = times.union(self.clock.read())
         self.clock.replace(times.agg(F.max("ts_ms").alias("ts_ms")))
+        return super().summaries(changed)
 
     def combine(self, summaries: DataFrame) -> DataFrame:
         return summaries.select(
@@ -131,8 +138,18 @@ class DailyCompletions(LivePanel):
     source = ATTEMPTS.only("submission_time", "is_completed")
     condition = "is_completed"
 
-    def summarize(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("block", utc_date("submission_time").alias("completion_date")).count()
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.blocks = KeyedTable(spark, f"{folder}/blocks", ["block"])
+
+    def summaries(self, changed: DataFrame) -> DataFrame:
+        touched = changed.select("block") if self.blocks.exists() else None
+        completed = self.rows.read(touched).where(self.condition)
+        counts = completed.groupBy("block", utc_date("submission_time").alias("completion_date")).count()
+        # A block has a bounded number of attempts, and so this list is bounded too.
+        days = F.sort_array(F.collect_list(F.struct("completion_date", "count")))
+        self.blocks.upsert_differences(counts.groupBy("block").agg(days.alias("days")), touched)
+        return self.blocks.read().select(F.inline("days"))
 
     def combine(self, summaries: DataFrame) -> DataFrame:
         return summaries.groupBy("completion_date").agg(F.sum("count").alias("completed_tests"))

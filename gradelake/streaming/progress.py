@@ -26,6 +26,8 @@ class AttemptProgress(StreamJob):
     parts it touches, so even an attempt with a large share of all answers is never recounted.
     """
 
+    sources = (_SOURCE,)
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.answers = KeyedTable(spark, f"{folder}/answers", _ANSWER_KEY)
         self.parts = KeyedTable(spark, f"{folder}/parts", _PART_KEY)

@@ -2,50 +2,75 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradelake.operators.changes import changes_of, classify
-from gradelake.operators.evolution import widened
-from gradelake.operators.merge import BOOKKEEPING, DELETED, newest_keeping_content, row_versions
+from gradelake.operators.changes import classify
+from gradelake.operators.evolution import UNDECLARED, undeclared_members, with_new_columns
+from gradelake.operators.merge import (
+    BOOKKEEPING,
+    DELETED,
+    newest_keeping_content,
+    newest_versions,
+    row_versions,
+    with_key_moves,
+)
+from gradelake.operators.quality import broken_rules
 from gradelake.operators.topics import of_tables
-from gradelake.schemas import PROCESSED_AT, SourceTable
+from gradelake.schemas import BRONZE, PROCESSED_AT, SourceTable
 from gradelake.session import run_together
 from gradelake.sinks.keyed import KeyedTable
 from gradelake.sinks.quarantine import Quarantine
 from gradelake.sinks.transactional import TransactionalTable
-from gradelake.streaming.job import StreamJob
+from gradelake.streaming.job import StreamJob, read_once
+
+BROKEN_RULE = "broken_rule"
 
 
 class SilverTable:
     """The stored state of one source table. Per key, the last valid change in log order decides.
 
     When ``source`` declares fields that the stored table lacks, the next batch widens it. With
-    ``evolve``, so do fields that merely turn up in the changes, at the cost of a second parse.
+    ``evolve``, fields that merely turn up in the changes are kept too, at the cost of more parsing.
+    ``rules`` are named SQL conditions; an upsert whose image meets one is rejected.
     """
 
+    _combine = staticmethod(newest_versions)
+
     def __init__(
-        self, source: SourceTable, stored: KeyedTable | TransactionalTable, evolve: bool = False
+        self,
+        source: SourceTable,
+        stored: KeyedTable | TransactionalTable,
+        evolve: bool = False,
+        rules: Mapping[str, str] | None = None,
     ) -> None:
         self.source = source
         self.stored = stored
         self.evolve = evolve
+        self.rules = dict(sorted((rules or {}).items()))
 
     @classmethod
     def under(
-        cls, spark: SparkSession, source: SourceTable, folder: str, evolve: bool = False
+        cls,
+        spark: SparkSession,
+        source: SourceTable,
+        folder: str,
+        evolve: bool = False,
+        rules: Mapping[str, str] | None = None,
     ) -> SilverTable:
         """The table as Parquet files in ``<folder>/<name>``."""
-        return cls(source, KeyedTable(spark, f"{folder}/{source.name}", source.keys), evolve)
+        stored = KeyedTable(spark, f"{folder}/{source.name}", source.keys, cls._combine)
+        return cls(source, stored, evolve, rules)
 
     def exists(self) -> bool:
         return self.stored.exists()
 
     def read(self) -> DataFrame:
-        return self.stored.read()
+        return with_new_columns(self.stored.read())
 
     def seed(self, snapshot: DataFrame) -> None:
         """Start from a copy of ``snapshot``, unless the table exists. Any change beats its rows."""
@@ -53,43 +78,58 @@ class SilverTable:
 
     def apply(self, log: DataFrame) -> DataFrame:
         """Merge this table's changes in ``log``, creating it if need be; return their versions."""
-        source = widened(log, self._as_stored()) if self.evolve else self.source
-        versions = row_versions(changes_of(log, source), source.keys)
+        return self.merge(self.classify(log))
+
+    def classify(self, log: DataFrame) -> DataFrame:
+        """This table's messages, decoded, with a ``reason`` on each that must not be merged."""
+        messages = classify(of_tables(log, self.source), self.source.image)
+        reasons = [F.col("reason")]
+        if self.evolve:
+            messages = messages.withColumn(UNDECLARED, undeclared_members(self.source))
+            reasons.append(F.when(F.isnull(UNDECLARED), "oversized"))
+        if self.rules:
+            fields = messages.select(F.struct("*").alias("_message"), "image.*")
+            is_checked = F.expr("_message.reason IS NULL AND _message.op != 'd'")
+            broken = F.when(is_checked, broken_rules(self.rules)).alias("broken_rules")
+            messages = fields.select("_message.*", broken)
+            reasons.append(F.when(F.size("broken_rules") > 0, BROKEN_RULE))
+        return messages.withColumn("reason", F.coalesce(*reasons))
+
+    def merge(self, classified: DataFrame) -> DataFrame:
+        """Merge the messages that have no ``reason``, and return their versions."""
+        changes = classified.where("reason IS NULL")
+        if self.source.has_natural_key:
+            changes = with_key_moves(changes, self.source.keys)
+        if self.evolve:
+            changes = changes.withColumn("image", F.struct("image.*", UNDECLARED))
+        versions = row_versions(changes, self.source.keys)
         return self.stored.merge(versions.withColumn(PROCESSED_AT, F.current_timestamp()))
 
-    def _as_stored(self) -> SourceTable:
-        """The source with the fields that earlier batches added, whose types are now fixed."""
-        declared = (*self.source.silver_schema.names, *BOOKKEEPING)
-        stored = self.stored.read().schema if self.exists() else []
-        added = {each.name: each.dataType for each in stored if each.name not in declared}
-        return self.source.with_fields(**added)
-
 
 class SoftDeleteTable(SilverTable):
     """A silver table in which a deleted row keeps its last values, flagged by ``is_deleted``."""
 
-    @classmethod
-    def under(
-        cls, spark: SparkSession, source: SourceTable, folder: str, evolve: bool = False
-    ) -> SilverTable:
-        stored = KeyedTable(spark, f"{folder}/{source.name}", source.keys, newest_keeping_content)
-        return cls(source, stored, evolve)
+    _combine = staticmethod(newest_keeping_content)
 
     def read(self) -> DataFrame:
-        return self.stored.versions().withColumn("is_deleted", F.col(DELETED)).drop(*BOOKKEEPING)
+        flagged = self.stored.versions().withColumn("is_deleted", F.col(DELETED))
+        return with_new_columns(flagged.drop(*BOOKKEEPING))
 
 
 class SilverJob(StreamJob):
     """Maintains silver tables from one bronze stream. Its output is the first of them.
 
-    With a ``quarantine``, the unusable messages of their topics are kept there; without one
-    they are skipped.
+    With a ``quarantine``, every message of their topics but tombstones is either merged or kept
+    there, since one classification decides both. Without one, rejected messages are skipped.
     """
 
     def __init__(self, tables: Sequence[SilverTable], quarantine: Quarantine | None = None) -> None:
         self.tables = tables
         self.quarantine = quarantine
         self.output = tables[0]
+        self.sources = [table.source for table in tables]
+        if quarantine:
+            self.columns = BRONZE.names
 
     def seed(self, snapshot_of: Callable[[str], DataFrame]) -> None:
         missing = [table for table in self.tables if not table.exists()]
@@ -101,9 +141,11 @@ class SilverJob(StreamJob):
 
     def merge(self, batch: DataFrame) -> dict[str, DataFrame]:
         """Merge all tables side by side, and return the versions written to each, by name."""
-        actions = [partial(table.apply, batch) for table in self.tables]
-        if self.quarantine:
-            checked = classify(of_tables(batch, *[table.source for table in self.tables]))
-            actions.append(partial(self.quarantine.admit, checked))
-        written = run_together(batch.sparkSession, actions)
+        is_shared = self.quarantine or len(self.tables) > 1
+        with read_once(batch) if is_shared else nullcontext():
+            classified = {table: table.classify(batch) for table in self.tables}
+            actions = [partial(table.merge, messages) for table, messages in classified.items()]
+            if self.quarantine:
+                actions.append(partial(self.quarantine.admit, *classified.values()))
+            written = run_together(batch.sparkSession, actions)
         return {table.source.name: versions for table, versions in zip(self.tables, written)}

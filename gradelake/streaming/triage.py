@@ -12,7 +12,7 @@ from gradelake.scratch import materialize
 from gradelake.session import run_together
 from gradelake.sinks.events import EventTable
 from gradelake.sinks.quarantine import Quarantine
-from gradelake.streaming.job import StreamJob
+from gradelake.streaming.job import StreamJob, read_once
 
 VALID_CHANGE = extended(BRONZE, op=STRING, ts_ms=LONG, id=LONG)
 
@@ -23,26 +23,27 @@ class Triage(StreamJob):
     Tombstones go to neither. The job's output is the quarantine.
     """
 
+    columns = BRONZE.names
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.valid = EventTable(spark, f"{folder}/valid_changes", VALID_CHANGE, "kafka_timestamp")
         self.output = self.quarantine = Quarantine(spark, f"{folder}/quarantine")
 
     def apply(self, batch: DataFrame) -> None:
         checked = classify(batch).select(*VALID_CHANGE.names, "reason")
-        run_together(
-            batch.sparkSession,
-            [
-                lambda: self.valid.append_new(checked.where("reason IS NULL"), MESSAGE_KEY, batch),
-                lambda: self.quarantine.admit(checked),
-            ],
-        )
+        writes = [
+            lambda: self.valid.append_new(checked.where("reason IS NULL"), MESSAGE_KEY, batch),
+            lambda: self.quarantine.admit(checked),
+        ]
+        with read_once(batch):
+            run_together(batch.sparkSession, writes)
 
     def recover_wrapped(self) -> DataFrame:
         """Move the quarantined messages that merely wrap a valid change, and return them.
 
         They are appended before they are released, so a stop in between loses nothing.
         """
-        recovered = materialize(unwrapped_changes(self.quarantine.read().drop("reason")))
+        recovered = materialize(unwrapped_changes(self.quarantine.read().select(*BRONZE.names)))
         self.valid.append_new(recovered, MESSAGE_KEY)
         self.quarantine.release(recovered)
         return recovered

@@ -70,6 +70,7 @@ class AnswerThroughput(WindowCounts):
         window_start=TIMESTAMP, id=LONG, submission_id=LONG, is_correct=BOOLEAN
     )
     keys = ("window_start",)
+    sources = (ANSWERS,)
 
     def members(self, batch: DataFrame) -> DataFrame:
         source = ANSWERS.only("submission_id", "is_correct", "submitted_at")
@@ -94,6 +95,7 @@ class FailureSpikes(WindowCounts):
 
     member_schema = struct_of(window_start=TIMESTAMP, status_name=STRING, id=LONG)
     keys = ("window_start", "status_name")
+    sources = (ATTEMPTS,)
     _snapshot_of: Callable[[str], DataFrame] | None = None
 
     def seed(self, snapshot_of: Callable[[str], DataFrame]) -> None:
@@ -102,7 +104,7 @@ class FailureSpikes(WindowCounts):
     def prepare(self, stream: DataFrame) -> DataFrame:
         if self._snapshot_of is None:
             raise ValueError("This job needs a snapshot in which to look up the status names.")
-        return stream
+        return super().prepare(stream)
 
     def members(self, batch: DataFrame) -> DataFrame:
         statuses = self._snapshot_of(STATUSES.name).where(is_failure("status_name"))

@@ -57,6 +57,7 @@ def test_silver_gold_and_dashboard_from_a_growing_log(spark, tmp_path, given, ru
         run(f"history {source} --silver {{t}}/silver --table {table} --checkpoint {{t}}/{table}")
     assert_matches_sql(silver.student_history, "scd2_student_batch", given)
     assert len(printed_table(run("star --silver {t}/silver --gold {t}/gold"))) == 11
+    assert printed_table(run("report question_funnel test_id=30000000002 --gold {t}/gold"))
     first, second = (run("dashboard --gold {t}/gold --output {t}/reports") for _ in range(2))
     assert len(printed_table(first)) == 15 and printed_table(first) == printed_table(second)
     started = spark.read.parquet(f"{tmp_path}/reports/tests_started")
@@ -111,6 +112,8 @@ def test_a_table_can_be_described_on_the_command_line(spark, tmp_path, run):
     dimension = Dimension("rooms_history", rooms, "room_id", ("label",))
     history = HistoryTable(spark, dimension, str(tmp_path)).read()
     assert rows(history, "room_id", "site") == [(1, "north")]
+    with pytest.raises(SystemExit):
+        run(f"history {shared} --track label --batch-bytes 1 --checkpoint {{t}}/3")
     with pytest.raises(SystemExit, match="not a known table"):
         run("silver --bronze {t}/bronze --silver {t} --table rooms --checkpoint {t}/3")
 

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import json
+from datetime import date
+from decimal import Decimal
 from random import Random
 
 import pytest
+from pyspark.sql.types import DecimalType
 
 from gradelake.operators import changes, log_checks
-from gradelake.schemas import ATTEMPTS, DATE, LONG, QUESTIONS, SourceTable, struct_of
+from gradelake.schemas import ATTEMPTS, BINARY, DATE, LONG, QUESTIONS, SourceTable, struct_of
 from tests.builders import at, bronze, change, envelope, message, rows
 
 SOUND = envelope("c", 5, {"id": 1})
+FEES = SourceTable("fees", struct_of(id=LONG, test_id=LONG, due=DATE, amount=DecimalType(20, 2)))
 
 REASONS = [
     (SOUND, None),
@@ -31,6 +35,11 @@ REASONS = [
     (SOUND + "]}", "malformed"),
     (SOUND + " trailing", "malformed"),
     (SOUND + SOUND, "malformed"),
+    (SOUND + ',{"end_of_text":true}]} junk', "malformed"),
+    (SOUND + ',{"text_mark":1}]} junk', "malformed"),
+    ('1],"items":[' + SOUND, "malformed"),
+    ('1],"items":[{"text_mark":1},' + SOUND, "malformed"),
+    (SOUND + '],"more":[0', "malformed"),
     (f"{SOUND},{SOUND}", "malformed"),
     (SOUND + ',"more":1', "malformed"),
     (SOUND.replace('"', "'"), "malformed"),
@@ -128,6 +137,13 @@ def test_random_corruptions_decode_as_a_strict_parser_decodes_them(spark):
             ],
         ),
         (QUESTIONS, "question_text", [('é\n"😀', 'é\n"😀'), ("", ""), (12, None), ({}, None)]),
+        (FEES, "due", [("2025-03-06", date(2025, 3, 6)), ("2025", None), ("2025-02-30", None)]),
+        (
+            FEES,
+            "amount",
+            [(1.5, Decimal("1.5")), ("12345678901234567.89", Decimal("12345678901234567.89"))]
+            + [(value, None) for value in (True, "n/a", 10**18, [1])],
+        ),
         (QUESTIONS, "options", [([], []), (["a", None, 1], ["a", None, None]), ("a", None)]),
     ],
 )
@@ -142,8 +158,8 @@ def test_a_mistyped_field_is_null_and_affects_no_other(spark, table, field, case
 
 
 def test_a_type_that_json_cannot_carry_is_refused(spark):
-    with pytest.raises(TypeError, match="date"):
-        changes.changes_of(bronze(spark), SourceTable("days", struct_of(id=LONG, day=DATE)))
+    with pytest.raises(TypeError, match="binary"):
+        changes.changes_of(bronze(spark), SourceTable("scans", struct_of(id=LONG, scan=BINARY)))
 
 
 def test_filters_on_decoded_fields_do_not_repeat_the_parse(spark, data_dir):
@@ -199,3 +215,14 @@ def test_observed_fields_tell_integers_from_decimals_as_written(spark):
         "b": "boolean",
         "": "integer",
     }
+
+
+def test_no_member_hides_the_others_from_the_observed_fields(spark):
+    members = ['"o":{"twice":1,"twice":2}', f'"s":"{"x" * 21_000_000}"', '"s" : "\\":{\\\\"']
+    values = [f'{{"op":"c","ts_ms":1,"after":{{"id":1,{each}}}}}' for each in members]
+    observed = log_checks.observed_fields(bronze(spark, *map(message, values)))
+    assert rows(observed, "field_name", "json_type", "messages") == [
+        ("id", "integer", 3),
+        ("o", "object", 1),
+        ("s", "string", 2),
+    ]

@@ -4,30 +4,36 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from gradelake.plans.dashboard.refresh import refresh_dashboard
+from gradelake.plans.dashboard.refresh import refresh_dashboard, stored_report
 from gradelake.plans.gold import model
-from gradelake.plans.gold.definitions import FACT_ATTEMPT, STAR
-from gradelake.plans.gold.incremental import update_attempt_fact
+from gradelake.plans.gold.definitions import FACT_ANSWER, FACT_ATTEMPT, FACT_SESSION, STAR
+from gradelake.plans.gold.incremental import FactJob, SilverChange, update_attempt_fact
+from gradelake.plans.gold.queries import gold_type2_refresh
 from gradelake.plans.gold.refresh import refresh_star
-from gradelake.schemas import ATTEMPTS, SESSIONS
+from gradelake.schemas import ANSWERS, ATTEMPTS, SESSIONS
 from gradelake.sinks.catalog import ConstraintError, Database
+from gradelake.sinks.partitioned import PartitionMerge
 from gradelake.sources.tables import Tables
-from tests.builders import at, frame, rows, silver, write_tables
+from gradelake.streaming.silver import SilverTable
+from tests.builders import at, bronze, change, frame, rows, silver, write_tables
 from tests.comparison import assert_matches_sql
 
 
-def test_a_rerun_completes_a_failed_refresh_and_leaves_nothing_of_it(spark, tmp_path, data_dir):
+def test_a_refresh_with_a_faulty_key_leaves_gold_as_it_was(spark, tmp_path, data_dir):
     database, folder = Database.scratch(spark), data_dir / "sf0.001"
     twins = [{"id": 1, "start_time": at(days=-900)}] * 2
     faulty = Tables(spark, write_tables(tmp_path, {ATTEMPTS.name: twins, "tests": [{"id": None}]}))
     with pytest.raises(ConstraintError, match="2 rows with the submission_id 1"):
         refresh_star(faulty, database)
-    with pytest.raises(FileNotFoundError, match="dim_test"):
+    with pytest.raises(FileNotFoundError, match="refresh has not finished"):
         refresh_dashboard(spark, database.location, f"{tmp_path}/reports")
 
     refresh_star(Tables(spark, folder), database)
+    with pytest.raises(ConstraintError):
+        refresh_star(faulty, database)
     for table in STAR:
         stored = spark.sql(f"SELECT * FROM {database.name}.{table.name}")
         assert all(("date_id=" in name) == table.partitioned for name in stored.inputFiles())
@@ -51,8 +57,8 @@ def test_a_session_change_alone_can_update_the_attempt_fact(spark, either_size):
     # Session 10 leaves its twin, 20 moves to another attempt, and 41 is a twin that does not win.
     sessions = [sitting(11, 1), sitting(20, 3), *sessions[3:], sitting(41, 4)]
     now = silver(spark, ATTEMPTS, *attempts[:5], sitting(7, 7)), silver(spark, SESSIONS, *sessions)
-    changed = ids(5, 6, 7, 99), ids(10, 20, 41)
-    differences = update_attempt_fact(fact, *now, *changed)
+    changed = list(map(SilverChange.of, now, (ids(5, 6, 7, 99), ids(10, 20, 41)), before))
+    differences = update_attempt_fact(PartitionMerge(fact), *changed)
 
     assert rows(differences, "submission_id", "action", "session_id") == [
         (1, "update", 11),
@@ -65,5 +71,93 @@ def test_a_session_change_alone_can_update_the_attempt_fact(spark, either_size):
     files = set(fact.read().inputFiles())
     kept = {Path(name).parent.name for name in files & first_files}
     assert kept == {"date_id=20250310", "date_id=20250311"}
-    assert update_attempt_fact(fact, *now, *changed).isEmpty()
+    assert update_attempt_fact(PartitionMerge(fact), *changed).isEmpty()
     assert set(fact.read().inputFiles()) == files
+
+
+def test_all_facts_equal_a_rebuild_after_every_batch_and_after_a_stop(spark, tmp_path):
+    database = Database.scratch(spark)
+    tables = [SilverTable.under(spark, each, str(tmp_path)) for each in (ATTEMPTS, ANSWERS, SESSIONS)]
+    sitting = {"student_id": 7, "test_id": 8, "start_time": at()}
+
+    def answer(op, ts_ms, key, day):
+        return change(ANSWERS, op, ts_ms, id=key, submission_id=1, submitted_at=at(days=day))
+
+    def check(job, *log):
+        job.apply(bronze(spark, *log))
+        attempts, answers, sessions = (table.read() for table in tables)
+        for fact, rebuilt in (
+            (FACT_ATTEMPT, model.fact_attempt(attempts, sessions)),
+            (FACT_SESSION, model.fact_session(sessions)),
+            (FACT_ANSWER, model.fact_answer(answers, attempts)),
+        ):
+            stored = spark.table(database.table(fact).name)
+            assert rows(stored) == rows(rebuilt, *fact.schema.names)
+        return rows(stored, "answer_id", "student_id", "date_id")
+
+    job, login = FactJob(tables, None, database), change(SESSIONS, "c", 1, id=5, **sitting)
+    assert check(job, answer("c", 1, 1, 0), answer("c", 1, 2, 1), login)[0] == (1, None, 20250306)
+    late = change(ATTEMPTS, "c", 0, id=1, **sitting), answer("u", 2, 2, 3)
+    assert check(job, *late) == [(1, 7, 20250306), (2, 7, 20250309)]
+    # Silver takes the last batch, but the job stops before gold does.
+    last = change(ATTEMPTS, "d", 3, id=1), answer("u", 3, 1, 2), change(SESSIONS, "u", 3, id=5)
+    job.merge(bronze(spark, *last))
+    assert check(FactJob(tables, None, database), *last) == [(1, None, 20250308), (2, None, 20250309)]
+
+
+def test_one_exam_or_attempt_is_read_from_few_files_of_clustered_facts(spark, data_dir):
+    database, given = Database.scratch(spark), Tables(spark, data_dir / "sf0.01")
+    stored = refresh_star(given, database, clustered=True)[FACT_ANSWER.name]
+    assert_matches_sql(stored, "gold_fact_question_answer", given.folder, other_columns=True)
+    names = [name.removeprefix("file://") for name in stored.inputFiles()]
+    files = {name: pq.ParquetFile(name).read() for name in names}
+    wanted = stored.dropna().orderBy(-stored.test_id % 7, "answer_id").first()
+    lookups = {"question_funnel": "test_id", "question_timeline": "submission_id"}
+
+    def reports():
+        return [
+            rows(stored_report(spark, database.location, name, **{key: wanted[key]}))
+            for name, key in lookups.items()
+        ]
+
+    def can_hold(table, key):
+        values = table[key].drop_null().to_pylist()
+        return values and min(values) <= wanted[key] <= max(values)
+
+    # Every page of the other files is wiped, so reading beyond their footers would fail.
+    expected, wiped = reports(), 0
+    for name, table in files.items():
+        if not any(can_hold(table, key) for key in lookups.values()):
+            path, footer = Path(name), pq.read_metadata(name).serialized_size + 8
+            content = path.read_bytes()
+            path.write_bytes(bytes(len(content) - footer) + content[-footer:])
+            path.with_name(f".{path.name}.crc").unlink()
+            wiped += table.num_rows
+    assert wiped > sum(table.num_rows for table in files.values()) / 2
+    assert all(expected) and reports() == expected
+
+
+def test_attempts_refer_to_the_versions_valid_at_their_start(spark, tmp_path):
+    def version(role, start, end, name):
+        period = {"start_date": at(start), "end_date": end and at(end)}
+        return {f"{role}_id": 1, f"{role}_name": name, **period}
+
+    tables = {
+        "student_history": [version("student", 0, 10, "old"), version("student", 5, 8, "brief")],
+        "teacher_history": [version("teacher", 8, None, "open")],
+        "tests": [{"id": 1, "teacher_id": 1}],
+        ATTEMPTS.name: [
+            *({"id": n, "student_id": 1, "test_id": 1, "start_time": at(n)} for n in (0, 5, 8, 10)),
+            {"id": 11, "student_id": 1, "test_id": 2},
+        ],
+    }
+    found = gold_type2_refresh(spark, str(write_tables(tmp_path, tables)))
+    assert rows(found, "submission_id", "teacher_id", "student_name", "teacher_name") == [
+        (0, 1, "old", None),
+        (5, 1, "brief", None),
+        (8, 1, "old", "open"),
+        (10, 1, None, "open"),
+        (11, None, None, None),
+    ]
+    ids = dict(rows(found, "submission_id", "student_surrogate_id"))
+    assert ids[0] == ids[8] != ids[5] and ids[10] is None

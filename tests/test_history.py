@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from gradelake.operators.history import integrity_problems
-from gradelake.schemas import TEACHER_HISTORY, TEACHERS
+from gradelake.schemas import STUDENT_DIRECTORY, TEACHER_HISTORY, TEACHERS, Dimension
 from gradelake.streaming.history import HistoryJob, HistoryTable
 from tests.builders import Feed, at, bronze, change, rows, silver
 
@@ -85,3 +85,21 @@ def test_a_null_in_a_required_column_is_refused(spark, table, name):
     with pytest.raises(Exception, match=f"{name} must not be null"):
         table.seed(silver(spark, TEACHER_HISTORY, stored_version(0, "a", **{name: None})))
     assert not table.exists()
+
+
+def test_a_stream_that_would_cut_a_run_into_batches_is_refused(spark, tmp_path, table):
+    stream = Feed(spark, tmp_path / "feed").add(teacher("c", 1)).stream(file_by_file=True)
+    with pytest.raises(ValueError, match="(?i)maxBytesPerTrigger"):
+        HistoryJob(table).catch_up(stream, f"{tmp_path}/checkpoint")
+
+
+def test_a_table_without_an_id_has_a_history_by_its_own_key(spark, tmp_path):
+    directory = Dimension("directory", STUDENT_DIRECTORY, "email", ("student_name",))
+    job = HistoryJob(HistoryTable(spark, directory, str(tmp_path)), hourly=True)
+    log = [
+        change(STUDENT_DIRECTORY, "u", 1, at(hours=hour), email=email, student_name=str(hour))
+        for hour, email in enumerate(["a", "a", None])
+    ]
+    job.apply(bronze(spark, *log))
+    found = rows(job.output.read(), "email", "student_name", "is_current")
+    assert found == [("a", "0", False), ("a", "1", True)]

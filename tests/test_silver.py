@@ -2,12 +2,32 @@
 
 from __future__ import annotations
 
+from datetime import date
+from decimal import Decimal
+
+import pytest
+from pyspark.sql.types import StructType
+
+from gradelake.operators.evolution import MAX_NEW_COLUMNS, UNDECLARED, undeclared_fields
 from gradelake.operators.topics import PREFIX_SETTING
-from gradelake.schemas import ANSWERS, EXAMS, PROCESSED_AT, STRING
+from gradelake.plans.lakehouse.queries import lakehouse_end_to_end
+from gradelake.plans.silver.reports import net_effects, rule_rejections
+from gradelake.schemas import ANSWERS, ATTEMPTS, EXAMS, PROCESSED_AT, STRING, SourceTable
 from gradelake.sinks.quarantine import Quarantine
 from gradelake.streaming.silver import SilverJob, SilverTable, SoftDeleteTable
 from gradelake.streaming.triage import Triage
-from tests.builders import Feed, at, bronze, change, envelope, message, rows, silver
+from tests.builders import (
+    Feed,
+    at,
+    broker_record,
+    bronze,
+    change,
+    envelope,
+    message,
+    rows,
+    silver,
+    write_tables,
+)
 
 
 def exam(op, ts_ms, key, name=None, **more):
@@ -97,18 +117,98 @@ def test_a_widened_table_stays_wide_for_a_writer_of_the_old_shape(spark, tmp_pat
     assert rows(narrow.read(), "id", "room") == [(1, None), (2, None), (3, "A"), (4, None)]
 
 
-def test_an_evolving_table_adopts_new_fields_and_keeps_their_types(spark, tmp_path):
-    def apply(*log):
-        table = SilverTable.under(spark, EXAMS.only("test_name"), str(tmp_path), evolve=True)
-        table.apply(bronze(spark, *log))
-        return table.read().drop("test_name", PROCESSED_AT)
+@pytest.mark.parametrize("batch_size", [1, 4])
+def test_an_evolving_table_loses_no_field_however_it_is_batched(spark, tmp_path, batch_size):
+    unusual = {"device-os": "a.b", "_v": True, "TEST_NAME": "x", "nested": {"a": [1]}, "": None}
+    log = [
+        exam("c", 1, 1, seats=30, weight=1, serial=1),
+        exam("c", 1, 2, weight=1.5, serial=2**70, **unusual),
+        exam("c", 1, 3, seats="many"),
+        exam("c", 1, 4),
+    ]
+    table = SilverTable.under(spark, EXAMS.only("test_name"), str(tmp_path), evolve=True)
+    for start in range(0, len(log), batch_size):
+        table.apply(bronze(spark, *log[start : start + batch_size]))
+
+    stored = table.read()
+    assert rows(stored, "id", "seats", "weight", "serial", "device-os", "_v", "nested") == [
+        (1, "30", 1.0, "1", None, None, None),
+        (2, None, 1.5, str(2**70), "a.b", True, '{"a":[1]}'),
+        (3, "many", None, None, None, None, None),
+        (4, None, None, None, None, None, None),
+    ]
+    left = rows(stored.selectExpr(f"inline({UNDECLARED})"))
+    assert left == [("", "null", None), ("TEST_NAME", "string", "x")]
+    reported = dict(rows(undeclared_fields(bronze(spark, *log), [EXAMS]), "field_name", "data_type"))
+    assert set(reported) == {"seats", "weight", "serial", *unusual} and reported["weight"] == "double"
+
+
+def test_a_flood_of_new_fields_is_kept_without_becoming_columns(spark, tmp_path):
+    table = SilverTable.under(spark, EXAMS, str(tmp_path), evolve=True)
+    flood = {f"field{n:03d}": n for n in range(MAX_NEW_COLUMNS + 1)}
+    table.apply(bronze(spark, exam("c", 1, 1, **flood), *[exam("c", 1, n, room="A") for n in (2, 3)]))
+    assert rows(table.read().selectExpr("id", "room", "field098", f"{UNDECLARED}.text")) == [
+        (1, None, 98, ["99", "100"]),
+        (2, "A", None, []),
+        (3, "A", None, []),
+    ]
+
+
+def test_a_message_too_large_for_the_parser_is_quarantined(spark, tmp_path):
+    huge, quarantine = "x" * 21_000_000, Quarantine(spark, f"{tmp_path}/quarantine")
+    job = SilverJob([SilverTable.under(spark, EXAMS, str(tmp_path), evolve=True)], quarantine)
+    job.apply(bronze(spark, exam("c", 1, 1, huge), exam("c", 1, 2, extra=huge), exam("c", 1, 3)))
+    assert rows(job.output.read(), "id") == [(3,)]
+    assert rows(quarantine.read(), "reason") == [("malformed",), ("oversized",)]
+
+
+def test_a_change_that_breaks_a_rule_never_alters_silver(spark, tmp_path):
+    rules = {"unnamed": "test_name IS NULL", "empty": "total_questions = 0"}
+    table = SilverTable.under(spark, EXAMS, str(tmp_path), rules=rules)
+    table.seed(silver(spark, EXAMS, {"id": 1}, {"id": 3}))
+    job = SilverJob([table], Quarantine(spark, f"{tmp_path}/quarantine"))
+    broken = [exam("u", 9, key, total_questions=key - 1) for key in (1, 2, 3, 4)]
+    for _ in range(2):
+        job.apply(bronze(spark, *broken, exam("c", 5, 2, "sound"), exam("d", 6, 3), message("{")))
+    assert rows(table.read(), "id", "test_name") == [(1, None), (2, "sound")]
+    assert rows(rule_rejections(job), "id", "broken_rules", "in_silver", "deciding_ts_ms") == [
+        (1, ["empty", "unnamed"], True, None),
+        (2, ["unnamed"], True, 5),
+        (3, ["unnamed"], False, 6),
+        (4, ["unnamed"], False, None),
+    ]
+
+
+def test_the_net_effect_counts_the_rows_that_are_really_stored(spark, tmp_path):
+    unseeded = SilverJob([SilverTable.under(spark, EXAMS, str(tmp_path))])
+    unseeded.apply(bronze(spark, exam("c", 1, 2)))
+    effects = net_effects(unseeded, lambda _: silver(spark, EXAMS, {"id": 1}))
+    assert rows(effects, "rows_before", "inserted", "rows_after") == [(1, 1, 1)]
+
+
+def test_an_update_can_move_a_row_to_another_natural_key(spark, tmp_path):
+    image = StructType.fromDDL("code string, day date, fee decimal(6, 2)")
+    table = SilverTable.under(spark, SourceTable("fees", image, ("code", "day")), str(tmp_path))
+
+    def fee(op, ts_ms, code, was=None):
+        now, before = ({"code": each, "day": "2025-03-06", "fee": ts_ms / 2} for each in (code, was))
+        return message(envelope(op, ts_ms, now, before), "cdc.app.fees")
+
+    table.apply(bronze(spark, fee("u", 2, "A", was="a"), fee("u", 3, None, was="b"), fee("d", 4, "c")))
+    late = [fee("c", 1, code) for code in ("a", "b", "c", "")]
+    table.apply(bronze(spark, *late, fee("u", 5, "", was=""), fee("c", 6, "d", was="A")))
+    assert rows(table.read(), "code", "day", "fee") == [
+        (code, date(2025, 3, 6), Decimal(amount)) for code, amount in [("", 2.5), ("A", 1), ("d", 3)]
+    ]
+
 
-    unusable = {"_rank": 1, "two words": 1, "TEST_NAME": "x", "nested": {}, "unknown": None}
-    apply(exam("c", 1, 1))
-    apply(exam("c", 1, 2, seats=30, weight=1, **unusable), exam("c", 1, 3, weight=0.5))
-    table = apply(exam("c", 1, 4, seats="many", weight=2))
-    assert table.dtypes == [("id", "bigint"), ("seats", "bigint"), ("weight", "double")]
-    assert rows(table) == [(1, None, None), (2, 30, 1), (3, None, 0.5), (4, None, 2)]
+def test_the_broker_wins_a_full_tie_with_the_archive_whatever_the_stamps(spark, tmp_path):
+    archived, fresh = (
+        change(ATTEMPTS, "u", 1, at(days=50_000), id=1, is_completed=done) | {"offset": 0}
+        for done in (False, True)
+    )
+    write_tables(tmp_path, {"bronze_changes": [archived], "topic_records": [broker_record(fresh)]})
+    assert rows(lakehouse_end_to_end(spark, str(tmp_path)), "tests_completed") == [(1,)]
 
 
 def test_a_running_job_merges_new_files_and_quarantines_its_own_topics(spark, tmp_path):

@@ -194,10 +194,9 @@ def test_a_null_key_is_refused_and_the_earlier_rows_stay(spark, notes):
 
 
 def test_a_repeated_key_fails_the_key_check(spark, notes):
-    notes.check_key()
-    notes.replace(frame(spark, "id long, text string, day date", [(1, "a", MON), (1, "b", TUE)]))
+    NOTES.check_key(notes.read())
     with pytest.raises(ConstraintError, match="2 rows with the id 1"):
-        notes.check_key()
+        NOTES.check_key(frame(spark, NOTES.schema, [(1, "a", MON), (1, "b", TUE)]))
 
 
 def test_a_managed_table_of_the_same_name_is_not_dropped(spark):
@@ -224,6 +223,15 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, notes):
     assert monday and data_files(f"{notes.location}/day={MON}") == monday
 
 
+def test_merges_leave_one_pending_folder_and_never_repair_the_table(spark, notes, monkeypatch):
+    monkeypatch.delattr(type(notes), "declare")
+    merge = PartitionMerge(notes)
+    for key, day in enumerate([THU, None, date(2025, 3, 9)], start=6):
+        merge.apply(frame(spark, NOTE_VERSION, [(key, "new", day, False)]))
+    assert rows(spark.table(notes.name), "id") == [(key,) for key in range(1, 9)]
+    assert len({path.parent for path in data_files(f"{notes.location}/_pending")}) == 1
+
+
 def test_a_merge_that_died_while_swapping_partitions_is_completed(spark, notes, monkeypatch):
     def lose_tuesday(*_):
         for path in data_files(f"{notes.location}/day={TUE}"):
