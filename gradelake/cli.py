@@ -193,7 +193,8 @@ def _silver_table(spark: SparkSession, name: str, options: Options) -> SilverTab
     database = catalog_name(options.silver)
     if bool(database) != bool(options.format):
         raise SystemExit("--format goes with --silver catalog:<database>")
-    rules = (CONDITIONS_BY_TABLE.get(name, {}) if options.validate else {}) | _settings(options.rule)
+    standard = CONDITIONS_BY_TABLE.get(name, {}) if options.validate else {}
+    rules = standard | _settings(options.rule)
     if database:
         stored = TransactionalTable(spark, f"{database}.{name}", source.keys, options.format)
         return SilverTable(source, stored, options.evolve, rules)
@@ -290,7 +291,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(dashboard, "gold", "output")
     command = add(report, "gold")
     command.add_argument("name", choices=REPORTS)
-    command.add_argument("parameter", nargs="*", type=_parameter, help="test_id=N or submission_id=N")
+    command.add_argument("parameter", nargs="*", type=_parameter, help="such as test_id=7")
     command.add_argument("--rows", type=int, default=100, help="how many rows to print")
     command = add(lakehouse, "source", "snapshot", "bronze", "silver", "gold", "checkpoint")
     command.add_argument("--archive", help="bronze rows landed elsewhere since the snapshot")

@@ -98,7 +98,8 @@ def typed(expression: str, declared: T.DataType) -> str:
         is_instant = f"{expression} RLIKE {text_literal(_ISO_INSTANT)}"
         return f"if({is_instant}, try_cast({expression} AS timestamp_ltz), NULL)"
     if isinstance(declared, T.DateType):
-        return f"if({expression} RLIKE {text_literal(_ISO_DATE)}, try_cast({expression} AS date), NULL)"
+        is_date = f"{expression} RLIKE {text_literal(_ISO_DATE)}"
+        return f"if({is_date}, try_cast({expression} AS date), NULL)"
     if isinstance(declared, T.DecimalType):
         return f"try_cast(string({expression}) AS {declared.simpleString()})"
     if isinstance(declared, T.StringType):

@@ -1,8 +1,8 @@
 """Fields that the application has added to a table without their being declared.
 
 An evolving table stores them as they were sent, in one list per row, and makes columns of them when
-it is read. A column's type can thus widen without a rewrite, no message is too strange to merge, and
-the table does not depend on how its changes were batched.
+it is read. A column's type can thus widen without a rewrite, no message is too strange to merge,
+and the table does not depend on how its changes were batched.
 """
 
 from __future__ import annotations

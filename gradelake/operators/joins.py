@@ -47,7 +47,8 @@ class HotKeys:
         There cannot be more of those than twice the number of partitions.
         """
         most = _HOT_KEYS_PER_PARTITION * shuffle_partitions(self._rows.sparkSession)
-        sample = self._rows.select(F.xxhash64(*self._keys).alias("hash")).sample(_SAMPLE_FRACTION, 0)
+        keys = self._rows.select(F.xxhash64(*self._keys).alias("hash"))
+        sample = keys.sample(_SAMPLE_FRACTION, seed=0)
         counts = sample.rollup("hash").count().orderBy(F.desc("count")).limit(most + 1)
         found = dict(counts.collect())
         least = max(_MIN_SAMPLED_ROWS, found.pop(None, 0) / most)

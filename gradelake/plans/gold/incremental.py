@@ -47,7 +47,9 @@ class SilverChange:
     before: DataFrame | None = None
 
     @classmethod
-    def of(cls, now: DataFrame, changed: DataFrame, before: DataFrame | None = None) -> SilverChange:
+    def of(
+        cls, now: DataFrame, changed: DataFrame, before: DataFrame | None = None
+    ) -> SilverChange:
         """The change of a table in which the rows with the ids in ``changed`` have been merged."""
         ids = changed.select("id")
         return cls(now, ids, materialize(matching(now, ids, spread_by=["id"])), before)
@@ -94,7 +96,8 @@ def update_answer_fact(
     if attempts.before is not None:
         states = (matching(attempts.before, attempts.ids, spread_by=["id"]), attempts.rows)
         owners = union_all(rows.select("id", "student_id", "test_id") for rows in states)
-        reowned = materialize(owners.groupBy(*owners.columns).count().where("count = 1").select("id"))
+        unmatched = owners.groupBy(*owners.columns).count().where("count = 1")
+        reowned = materialize(unmatched.select("id"))
     adopted = matching(answers.now, reowned.toDF("submission_id"), spread_by=["id"])
     current = materialize(union_all([answers.rows, adopted]).dropDuplicates(["id"]))
     owners = matching(attempts.now, current.selectExpr("submission_id AS id"), spread_by=["id"])
@@ -111,7 +114,7 @@ def update_session_fact(fact: PartitionMerge, sessions: SilverChange) -> DataFra
 
 
 def _days(time: str, changes: Sequence[SilverChange], *more: DataFrame) -> list[Partition] | None:
-    """The days of the changed rows, before and after, and of ``more``; None if not all are known."""
+    """The days of the changed rows, before and after, and of ``more``; None if any is unknown."""
     if any(each.before is None for each in changes):
         return None
     earlier = [matching(each.before, each.ids, spread_by=["id"]) for each in changes]
@@ -189,4 +192,6 @@ class FactJob(SilverJob):
 
         run_together(spark, [partial(keep_up, *each) for each in self._facts])
         # A read of a keyed table goes on showing the same rows after later merges.
-        self._before = {n: now[n] for n, table in self._inputs.items() if isinstance(table, KeyedTable)}
+        self._before = {
+            n: now[n] for n, table in self._inputs.items() if isinstance(table, KeyedTable)
+        }

@@ -98,7 +98,9 @@ def fact_versioned_attempt(
     for role, history in (("student", students), ("teacher", teachers)):
         key, reference = f"{role}_id", f"{role}_surrogate_id"
         versions = history.select(key, "start_date", "end_date", surrogate_id(key).alias(reference))
-        valid = join_as_of(taught.select("id", key, "start_time"), versions, key, "id", "start_time")
+        valid = join_as_of(
+            taught.select("id", key, "start_time"), versions, key, "id", "start_time"
+        )
         rows = rows.join(valid.select("id", reference), "id")
     return attempt_measures(rows)
 

@@ -85,7 +85,7 @@ def gold_star_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_lookup_layout(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the attempt and answer facts clustered on exam and attempt, and list each row's file."""
+    """Store the attempt and answer facts clustered for lookups, and list each row's file."""
     facts = (gold.FACT_ATTEMPT, gold.FACT_ANSWER)
     stored = refresh_star(Tables(spark, folder), Database.scratch(spark), facts, clustered=True)
     file_name = F.substring_index("_metadata.file_path", "/", -2).alias("file_name")
@@ -100,11 +100,14 @@ def gold_type2_refresh(spark: SparkSession, folder: str) -> DataFrame:
     stored = refresh_star(Tables(spark, folder), Database.scratch(spark), gold.TYPE_2)
     rows = fact = stored[gold.FACT_VERSIONED_ATTEMPT.name]
     columns = ["submission_id", "student_id", "teacher_id"]
-    for role, table in (("student", gold.DIM_STUDENT_VERSION), ("teacher", gold.DIM_TEACHER_VERSION)):
+    dimensions = {"student": gold.DIM_STUDENT_VERSION, "teacher": gold.DIM_TEACHER_VERSION}
+    for role, table in dimensions.items():
         names = [f"{role}_{each}" for each in ("surrogate_id", "valid_from", "valid_to", "name")]
         versions = stored[table.name].select("surrogate_id", "start_date", "end_date", names[-1])
         reference, hot = names[:1], HotKeys(fact, names[:1])
-        rows = join_lookup(rows, versions.toDF(*names), reference, "left", spread_by=columns[:1], hot=hot)
+        rows = join_lookup(
+            rows, versions.toDF(*names), reference, "left", spread_by=columns[:1], hot=hot
+        )
         columns += names
     return rows.select(*columns)
 

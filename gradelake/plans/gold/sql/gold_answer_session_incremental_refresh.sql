@@ -27,8 +27,10 @@ answers AS (
         (floor(epoch(end_time)) - floor(epoch(start_time)))::BIGINT AS session_duration_seconds
     FROM {{ merged_sessions }}
 ), differing AS (
-    SELECT *, if((table_name, row_id) IN (SELECT (table_name, row_id) FROM earlier), 'update', 'insert')
-        AS action
+    SELECT
+        *,
+        CASE WHEN (table_name, row_id) IN (SELECT (table_name, row_id) FROM earlier)
+            THEN 'update' ELSE 'insert' END AS action
     FROM (SELECT * FROM later EXCEPT SELECT * FROM earlier)
     UNION ALL BY NAME
     SELECT table_name, row_id, 'delete' AS action

@@ -28,7 +28,11 @@ def item_analysis(attempts: DataFrame, answers: DataFrame, questions: DataFrame)
         completed.join(totals, "submission_id", "left")
         .fillna(0, ["total"])
         .groupBy("test_id")
-        .agg(*map(F.expr, ("count(*) AS attempts", "sum(total) AS totals", "sum(total * total) AS squares")))
+        .agg(
+            F.expr("count(*) AS attempts"),
+            F.expr("sum(total) AS totals"),
+            F.expr("sum(total * total) AS squares"),
+        )
     )
     by_item = (
         join_lookup(marks, totals, ["submission_id"], spread_by=["question_id"])
@@ -66,7 +70,7 @@ def _right_answers(completed: DataFrame, answers: DataFrame, items: DataFrame) -
 
 
 def _comoment(products: str, first: str, second: str) -> Column:
-    """A covariance times the square of ``attempts``, from three sums. Decimals make a zero exact."""
+    """A covariance times ``attempts`` squared, from three sums. Decimals make a zero exact."""
     count, both, one, other = (
         F.expr(sql).cast("decimal(19)") for sql in ("attempts", products, first, second)
     )

@@ -30,7 +30,7 @@ _ANSWER_MEASURES = {
 _LOGIN_MEASURES = {
     "login_count": ("log1p(count(*))", 0.25),
     "overlapping_logins": ("count_if(overlaps) / (count(*) + 2)", 0.08),
-    "longest_login": ("log1p(max(abs(unix_seconds(end_time) - unix_seconds(start_time))) / 1800)", 0.3),
+    "longest_login": ("log1p(max(abs(timestampdiff(MINUTE, start_time, end_time))) / 30)", 0.3),
 }
 _MEASURES = _ANSWER_MEASURES | _LOGIN_MEASURES
 # The interquartile range of a normal distribution, in standard deviations.

@@ -15,7 +15,7 @@ from gradelake.streaming.silver import BROKEN_RULE, SilverJob, SilverTable
 
 
 def net_effects(job: SilverJob, snapshot_of: TableReader) -> DataFrame:
-    """Per table: the rows of its snapshot, those inserted, replaced and deleted, and those stored."""
+    """Per table: the rows in its snapshot, inserted, replaced, deleted, and now stored."""
 
     def effect_on(table: SilverTable) -> DataFrame:
         name, stored = table.source.name, table.stored

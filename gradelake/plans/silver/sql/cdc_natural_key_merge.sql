@@ -13,7 +13,7 @@ WITH changes AS (
         image ->> 'email' AS email,
         CASE WHEN json_type(image, 'student_name') = 'VARCHAR'
             THEN image ->> 'student_name' END AS student_name,
-        CASE WHEN regexp_full_match(image ->> 'enrollment_date', '[\d-]{10}T[\d:.]{8,}(Z|[+-][\d:]+)')
+        CASE WHEN (image ->> 'enrollment_date') ~ '[\d-]{10}T[\d:.]{8,}(Z|[+-][\d:]+)'
             THEN try_cast(image ->> 'enrollment_date' AS TIMESTAMPTZ) END AS enrollment_date,
         stays
     FROM steps

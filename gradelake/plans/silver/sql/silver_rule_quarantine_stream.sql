@@ -25,7 +25,8 @@ WITH checked AS (
     ]
     FROM {{ question_changes }}
 ), judged AS (
-    SELECT *, [rule FOR rule IN rules IF rule IS NOT NULL AND op <> 'd'] AS broken_rules FROM checked
+    SELECT *, [rule FOR rule IN rules IF rule IS NOT NULL AND op <> 'd'] AS broken_rules
+    FROM checked
 ), deciding AS (
     SELECT topic, id, op <> 'd' AS stays, ts_ms AS deciding_ts_ms
     FROM judged
@@ -35,9 +36,12 @@ WITH checked AS (
     ) = 1
 ), stored (topic, id, was_stored) AS (
     SELECT 'cdc.app.student_test_submission', id, true FROM student_test_submission
-    UNION ALL SELECT 'cdc.app.student_test_answer_details', id, true FROM student_test_answer_details
-    UNION ALL SELECT 'cdc.app.test_sessions', id, true FROM test_sessions
-    UNION ALL SELECT 'cdc.app.questions', id, true FROM questions
+    UNION ALL
+    SELECT 'cdc.app.student_test_answer_details', id, true FROM student_test_answer_details
+    UNION ALL
+    SELECT 'cdc.app.test_sessions', id, true FROM test_sessions
+    UNION ALL
+    SELECT 'cdc.app.questions', id, true FROM questions
 )
 SELECT
     topic, partition, "offset", value, id, broken_rules,

@@ -112,7 +112,9 @@ class Dimension:
     @property
     def schema(self) -> T.StructType:
         attributes = [
-            T.StructField(self.column_for(each.name), each.dataType, each.name not in self.source.keys)
+            T.StructField(
+                self.column_for(each.name), each.dataType, each.name not in self.source.keys
+            )
             for each in self.source.image
         ]
         validity = [

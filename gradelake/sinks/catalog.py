@@ -61,7 +61,9 @@ class TableDefinition:
         copies = rows.groupBy(self.key).count()
         fault = copies.where(F.isnull(self.key) | (F.col("count") > 1)).orderBy(self.key).first()
         if fault:
-            raise ConstraintError(f"{self.name} has {fault[1]} rows with the {self.key} {fault[0]}.")
+            raise ConstraintError(
+                f"{self.name} has {fault[1]} rows with the {self.key} {fault[0]}."
+            )
 
 
 class Database:
@@ -126,7 +128,7 @@ class CatalogTable:
                 rows = z_ordered(rows, definition.lookups, clusters, definition.key, folders)
             else:
                 rows = self.laid_out(rows)
-            writer = rows.write.option(MARK_COMPLETE, True).option("partitionOverwriteMode", "static")
+            writer = rows.write.option(MARK_COMPLETE, True).options(partitionOverwriteMode="static")
             writer.parquet(self.location, mode="overwrite", partitionBy=folders)
         self.declare()
         return self.read()

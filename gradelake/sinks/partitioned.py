@@ -64,7 +64,9 @@ class PartitionMerge:
     def _literal(self, partition: Partition) -> str:
         return f"CAST({_as_text(partition)} AS {self._column.dataType.simpleString()})"
 
-    def _net_gains(self, winners: DataFrame, within: list[Partition] | None) -> dict[Partition, int]:
+    def _net_gains(
+        self, winners: DataFrame, within: list[Partition] | None
+    ) -> dict[Partition, int]:
         """For each partition that a row leaves or enters, by how many rows it grows."""
         leaving = matching(self.stored(within), winners.select(self._key), spread_by=[self._key])
         partition = F.col(self._column.name).cast("string").alias("partition")
@@ -84,7 +86,8 @@ class PartitionMerge:
         writer.parquet(self.table.location, mode="overwrite", partitionBy=self._column.name)
         spark, name = self.table.spark, self.table.name
         if touched and spark.catalog.tableExists(name):
-            spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(map(self._clause, touched))}")
+            places = " ".join(map(self._clause, touched))
+            spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {places}")
             spark.catalog.refreshTable(name)
         else:
             self.table.declare()
@@ -96,9 +99,8 @@ class PartitionMerge:
     def _overwrite_with_nothing(self, partition: Partition) -> None:
         """A dynamic overwrite skips partitions that get no rows, so these are named outright."""
         nulls = ", ".join("NULL" for _ in self.table.definition.columns[:-1])
-        self.table.spark.sql(
-            f"INSERT OVERWRITE {self.table.name} {self._clause(partition)} SELECT {nulls} WHERE false"
-        )
+        place = f"{self.table.name} {self._clause(partition)}"
+        self.table.spark.sql(f"INSERT OVERWRITE {place} SELECT {nulls} WHERE false")
 
 
 def _as_text(partition: Partition) -> str:

@@ -76,7 +76,9 @@ def late_answers(answers: DataFrame, sessions: DataFrame) -> DataFrame:
     both is paired out only as far as it raises alerts.
     """
     hot = HotKeys(answers, ["session_id"])
-    join = partial(join_lookup, keys=["session_id"], spread_by=["answer_id", "submitted_at"], hot=hot)
+    join = partial(
+        join_lookup, keys=["session_id"], spread_by=["answer_id", "submitted_at"], hot=hot
+    )
     earliest = sessions.groupBy("session_id").agg(F.min("expires_at").alias("earliest"))
     late = materialize(join(answers, earliest).where("submitted_at > earliest").drop("earliest"))
     latest = late.groupBy("session_id").agg(F.max("submitted_at").alias("latest"))

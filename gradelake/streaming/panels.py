@@ -43,10 +43,10 @@ class LivePanel(StreamJob):
     key: str | None = None
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        path = f"{folder}/panel"
+        path, key = f"{folder}/panel", self.key
         self.sources = [self.source]
         self.rows = KeyedTable(spark, f"{folder}/rows", ["block", "id"])
-        self.output = KeyedTable(spark, path, [self.key]) if self.key else SegmentedTable(spark, path)
+        self.output = KeyedTable(spark, path, [key]) if key else SegmentedTable(spark, path)
 
     def seed(self, snapshot_of: Callable[[str], DataFrame]) -> None:
         snapshot = snapshot_of(self.source.name).select(*self.source.image.names)
@@ -65,7 +65,7 @@ class LivePanel(StreamJob):
             self.output.replace(panel)
 
     def summaries(self, changed: DataFrame) -> DataFrame:
-        """What :meth:`combine` needs, after the versions ``changed``; by default the rows as such."""
+        """What :meth:`combine` needs, after the versions ``changed``; by default the rows."""
         return self.rows.read().where(self.condition)
 
     @abstractmethod
@@ -145,7 +145,8 @@ class DailyCompletions(LivePanel):
     def summaries(self, changed: DataFrame) -> DataFrame:
         touched = changed.select("block") if self.blocks.exists() else None
         completed = self.rows.read(touched).where(self.condition)
-        counts = completed.groupBy("block", utc_date("submission_time").alias("completion_date")).count()
+        day = utc_date("submission_time").alias("completion_date")
+        counts = completed.groupBy("block", day).count()
         # A block has a bounded number of attempts, and so this list is bounded too.
         days = F.sort_array(F.collect_list(F.struct("completion_date", "count")))
         self.blocks.upsert_differences(counts.groupBy("block").agg(days.alias("days")), touched)

@@ -76,7 +76,9 @@ def test_a_panel_writes_only_what_a_batch_changes(spark, tmp_path, panel, live_r
     def rows_written(*log):
         before = set(tmp_path.rglob("*.parquet"))
         job.apply(bronze(spark, *log))
-        return [pq.read_metadata(path).num_rows for path in set(tmp_path.rglob("*.parquet")) - before]
+        return [
+            pq.read_metadata(path).num_rows for path in set(tmp_path.rglob("*.parquet")) - before
+        ]
 
     assert max(rows_written(change(panel.source, "d", 1, id=0))) == 199
     assert set(rows_written(change(panel.source, "d", 2, id=1 << 20))) == {1}
@@ -92,7 +94,9 @@ def test_a_session_with_very_many_expiries_and_no_late_answer_is_not_paired_out(
 
 def test_the_timeline_sorts_no_question_text(spark, data_dir, nothing_is_small, monkeypatch):
     stored, materialize = [], running.materialize
-    monkeypatch.setattr(running, "materialize", lambda each: stored.append(each) or materialize(each))
+    monkeypatch.setattr(
+        running, "materialize", lambda each: stored.append(each) or materialize(each)
+    )
     plan = question_timeline(spark, str(data_dir / "sf0.001"))._jdf.queryExecution().optimizedPlan()
     narrow, cuts = stored
     assert "question_text" not in narrow.columns and "_cuts" in cuts.columns

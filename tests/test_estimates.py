@@ -196,5 +196,7 @@ def test_an_attempt_with_many_logins_and_no_answer_is_flagged(spark):
         silver(spark, ANSWERS),
         silver(spark, SESSIONS, *sittings, *retries),
     )
-    flagged = rows(scores.where("is_anomalous"), "submission_id", "answers", "logins", "main_reason")
+    flagged = rows(
+        scores.where("is_anomalous"), "submission_id", "answers", "logins", "main_reason"
+    )
     assert flagged == [(0, 0, 21, "login_count")] and scores.count() == 51

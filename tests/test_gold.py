@@ -77,7 +77,9 @@ def test_a_session_change_alone_can_update_the_attempt_fact(spark, either_size):
 
 def test_all_facts_equal_a_rebuild_after_every_batch_and_after_a_stop(spark, tmp_path):
     database = Database.scratch(spark)
-    tables = [SilverTable.under(spark, each, str(tmp_path)) for each in (ATTEMPTS, ANSWERS, SESSIONS)]
+    tables = [
+        SilverTable.under(spark, each, str(tmp_path)) for each in (ATTEMPTS, ANSWERS, SESSIONS)
+    ]
     sitting = {"student_id": 7, "test_id": 8, "start_time": at()}
 
     def answer(op, ts_ms, key, day):
@@ -102,7 +104,9 @@ def test_all_facts_equal_a_rebuild_after_every_batch_and_after_a_stop(spark, tmp
     # Silver takes the last batch, but the job stops before gold does.
     last = change(ATTEMPTS, "d", 3, id=1), answer("u", 3, 1, 2), change(SESSIONS, "u", 3, id=5)
     job.merge(bronze(spark, *last))
-    assert check(FactJob(tables, None, database), *last) == [(1, None, 20250308), (2, None, 20250309)]
+    assert check(FactJob(tables, None, database), *last) == [
+        (1, None, 20250308), (2, None, 20250309)
+    ]
 
 
 def test_one_exam_or_attempt_is_read_from_few_files_of_clustered_facts(spark, data_dir):

@@ -139,14 +139,19 @@ def test_an_evolving_table_loses_no_field_however_it_is_batched(spark, tmp_path,
     ]
     left = rows(stored.selectExpr(f"inline({UNDECLARED})"))
     assert left == [("", "null", None), ("TEST_NAME", "string", "x")]
-    reported = dict(rows(undeclared_fields(bronze(spark, *log), [EXAMS]), "field_name", "data_type"))
-    assert set(reported) == {"seats", "weight", "serial", *unusual} and reported["weight"] == "double"
+    reported = dict(
+        rows(undeclared_fields(bronze(spark, *log), [EXAMS]), "field_name", "data_type")
+    )
+    assert set(reported) == {"seats", "weight", "serial", *unusual}
+    assert reported["weight"] == "double"
 
 
 def test_a_flood_of_new_fields_is_kept_without_becoming_columns(spark, tmp_path):
     table = SilverTable.under(spark, EXAMS, str(tmp_path), evolve=True)
     flood = {f"field{n:03d}": n for n in range(MAX_NEW_COLUMNS + 1)}
-    table.apply(bronze(spark, exam("c", 1, 1, **flood), *[exam("c", 1, n, room="A") for n in (2, 3)]))
+    table.apply(
+        bronze(spark, exam("c", 1, 1, **flood), *[exam("c", 1, n, room="A") for n in (2, 3)])
+    )
     assert rows(table.read().selectExpr("id", "room", "field098", f"{UNDECLARED}.text")) == [
         (1, None, 98, ["99", "100"]),
         (2, "A", None, []),
@@ -191,14 +196,20 @@ def test_an_update_can_move_a_row_to_another_natural_key(spark, tmp_path):
     table = SilverTable.under(spark, SourceTable("fees", image, ("code", "day")), str(tmp_path))
 
     def fee(op, ts_ms, code, was=None):
-        now, before = ({"code": each, "day": "2025-03-06", "fee": ts_ms / 2} for each in (code, was))
+        now, before = (
+            {"code": each, "day": "2025-03-06", "fee": ts_ms / 2} for each in (code, was)
+        )
         return message(envelope(op, ts_ms, now, before), "cdc.app.fees")
 
-    table.apply(bronze(spark, fee("u", 2, "A", was="a"), fee("u", 3, None, was="b"), fee("d", 4, "c")))
+    table.apply(
+        bronze(spark, fee("u", 2, "A", was="a"), fee("u", 3, None, was="b"), fee("d", 4, "c"))
+    )
     late = [fee("c", 1, code) for code in ("a", "b", "c", "")]
     table.apply(bronze(spark, *late, fee("u", 5, "", was=""), fee("c", 6, "d", was="A")))
     assert rows(table.read(), "code", "day", "fee") == [
-        (code, date(2025, 3, 6), Decimal(amount)) for code, amount in [("", 2.5), ("A", 1), ("d", 3)]
+        (code, date(2025, 3, 6), Decimal(amount)) for code, amount in [
+            ("", 2.5), ("A", 1), ("d", 3)
+        ]
     ]
 
 

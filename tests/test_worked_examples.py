@@ -41,7 +41,9 @@ def attempt_change(op, ts_ms, image, before=None, **columns):
 
 
 def test_the_change_feed_counts_a_message_once_and_a_resend_again(run):
-    update = attempt_change("u", 1, {"id": 1, "status_id": 2, "total_score": "n/a"}, {"status_id": 9})
+    update = attempt_change(
+        "u", 1, {"id": 1, "status_id": 2, "total_score": "n/a"}, {"status_id": 9}
+    )
     delete = attempt_change("d", 2, {"id": 1, "status_id": 2, "total_score": 5})
     log = [update, update, update | {"offset": -1}, delete, attempt_change("x", 3, {"id": 1})]
     feed = run("cdc_change_feed", log=[*log, change(EXAMS, "c", 1, id=1)])
@@ -140,7 +142,9 @@ def test_only_the_exact_status_name_is_a_failed_store_call(run):
 
 def test_attempt_durations_may_be_negative_or_missing(run):
     tries = (1, at(0.9), at(1.1)), (1, at(9), at(5)), (1, at(), None), (None, None, at())
-    report = run("attempt_duration_stats", attempts=table("test_id start_time submission_time", *tries))
+    report = run(
+        "attempt_duration_stats", attempts=table("test_id start_time submission_time", *tries)
+    )
     assert rows(report) == [(None, 1, 0, None, None, None), (1, 3, 2, -1.5, -4, 1)]
 
 
@@ -199,10 +203,14 @@ def test_a_comparison_with_null_breaks_no_quality_rule(run):
             *[(1, 1, None, -1)] * 2,
         ),
         "sessions": table("start_time end_time is_active", (at(1), at(), True), (None, at(), None)),
-        "questions": table("options correct_answer", (["a", None], "a"), ([None], "A"), (None, None)),
+        "questions": table(
+            "options correct_answer", (["a", None], "a"), ([None], "A"), (None, None)
+        ),
     }
     untimed = ["missing_answer_time", "negative_time_taken"]
-    of_attempt = ["missing_owner", "submitted_before_start", "completed_not_submitted", "negative_score"]
+    of_attempt = [
+        "missing_owner", "submitted_before_start", "completed_not_submitted", "negative_score"
+    ]
     assert [row[1:] for row in rows(run("quality_violating_rows", **tables))] == [
         (2, ["answer_not_in_options"]),
         (3, ["answer_not_in_options"]),
@@ -250,7 +258,9 @@ def test_only_pages_before_the_furthest_answer_count_as_skipped(run):
 def test_a_chain_breaks_only_where_both_images_have_a_value(run):
     log = [
         attempt_change("u", 1, {"id": 1, "status_id": 1}, {"id": 1, "status_id": 9}),
-        attempt_change("u", 3, {"id": 1, "status_id": 4}, {"id": 1, "status_id": 3, "total_score": 5}),
+        attempt_change(
+            "u", 3, {"id": 1, "status_id": 4}, {"id": 1, "status_id": 3, "total_score": 5}
+        ),
         attempt_change("u", 2, {"id": 1, "status_id": 2}, {"id": 1, "status_id": 1}),
         attempt_change("u", 4, {"id": 1, "status_id": 5}),
     ]
