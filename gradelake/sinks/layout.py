@@ -24,7 +24,7 @@ _MAX_BITS = 12
 def write_z_ordered(
     rows: DataFrame, path: str, columns: Sequence[str], files: int, row_id: str
 ) -> DataFrame:
-    """Write a new table of at most ``files`` files in :func:`z_ordered` layout, and read it back."""
+    """Write a new table of at most ``files`` :func:`z_ordered` files, and read it back."""
     z_ordered(rows, columns, files, row_id).write.option("maxRecordsPerFile", 0).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
