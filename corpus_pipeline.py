@@ -35,7 +35,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     cleaned = remove_similar_lines(docs.select(COLUMNS))
     untouched = F.size("removed_lines") == 0
     length = F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))
-    return cleaned.where(untouched | F.col("text").rlike(WORD)).withColumn("n_chars", length).select(COLUMNS)
+    remaining = cleaned.where(untouched | F.col("text").rlike(WORD))
+    return remaining.withColumn("n_chars", length).select(COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ def link_embeddings(
     block_size: int = 2048,
     seed: int = 0,
 ) -> DataFrame:
-    """Link rows of ``vec_id``, ``embedding`` and ``label`` with one label and a cosine of ``threshold``.
+    """Link rows of ``vec_id``, ``embedding`` and ``label`` within each label, by their cosine.
 
     No pair below the threshold is linked. At any size, a pair at or above it is missed with at most
     ``miss_probability``, over the choice of ``seed``.
@@ -229,8 +229,8 @@ class Screen:
             np.add.at(degrees, second, copies[first])
             roots = lowest_reachable(len(tile), roots[first], roots[second])[roots]
         own = np.flatnonzero(degrees)
-        nodes = tile["node"]
-        return pa.table({"node": nodes.take(own), "root": nodes.take(roots[own]), "n": degrees[own]})
+        node, root = tile["node"].take(own), tile["node"].take(roots[own])
+        return pa.table({"node": node, "root": root, "n": degrees[own]})
 
 
 def _unit_vectors(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:

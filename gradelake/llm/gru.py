@@ -160,7 +160,8 @@ class _Recurrence:
         weights, by_gate = self._weights, np.empty_like(self._gates)
         back, carried = weights.from_state.mT.copy(), 0
         for step in reversed(range(len(self._steps))):
-            (before, recalled, opens), (update, reset, candidate) = self._steps[step], self._gates[step]
+            before, recalled, opens = self._steps[step]
+            update, reset, candidate = self._gates[step]
             total = by_state[step] + carried
             renewed = total * (1 - update)
             by_gate[step, 0] = renewed * update * (before - candidate)
@@ -190,17 +191,19 @@ class _Prediction:
         self._states = states.take(self._order, axis=0)
         self._chosen = np.divmod(targets[self._order], width)
         edges = pairwise(np.searchsorted(self._chosen[0], np.arange(width + 1)).tolist())
-        self._classes = [(each, slice(*span)) for each, span in enumerate(edges) if span[0] < span[1]]
+        self._classes = [(each, slice(a, b)) for each, (a, b) in enumerate(edges) if a < b]
 
         members = np.empty((width, len(targets)), states.dtype)
         for each, span in self._classes:
-            members[:, span] = weights.to_member[each] @ self._states[span].T + weights.member_bias[each]
+            scores = weights.to_member[each] @ self._states[span].T
+            members[:, span] = scores + weights.member_bias[each]
         self._logits = [weights.to_class @ self._states.T + weights.class_bias, members]
         for logits in self._logits:
             logits -= logits.max(axis=0)
 
     def log_probabilities(self) -> np.ndarray:
-        result, columns = np.empty(len(self._order), self._states.dtype), np.arange(len(self._order))
+        columns = np.arange(len(self._order))
+        result = np.empty(len(columns), self._states.dtype)
         result[self._order] = sum(
             logits[chosen, columns] - np.log(np.exp(logits).sum(axis=0))
             for logits, chosen in zip(self._logits, self._chosen)

@@ -60,7 +60,7 @@ class Training:
 
 @dataclass(frozen=True)
 class Alphabet:
-    """Symbols by word key: the end, then the ending ``groups``, then the sorted ``common`` words."""
+    """Symbols by word key: the end, the ending ``groups``, and then the sorted ``common`` words."""
 
     groups: int
     common: np.ndarray
@@ -111,7 +111,7 @@ class LanguageModel:
     scorer: Scorer
 
     def score(self, documents: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
-        """One row per row of ``documents``, with ``score``, the log10 probability of its whole text.
+        """One row per input row, with ``score``, the log10 probability of its whole text.
 
         Also gives ``doc_id``, ``n_tokens``, ``n_known`` from training, ``train_tokens``, and
         ``base_score``, the log10 probability under add-one unigram counts. A null or empty text is
@@ -208,7 +208,9 @@ def _encode(texts: DataFrame, alphabet: Alphabet, phases: int) -> DataFrame:
         for batch in bounded(batches):
             keys, index, offsets = tokenize(batch["text"], alphabet.groups)
             symbols = binary_column(alphabet.symbols_of(keys)[index], offsets)
-            yield pa.record_batch({"lot": batch["lot"], "n_tokens": np.diff(offsets), "symbols": symbols})
+            yield pa.record_batch(
+                {"lot": batch["lot"], "n_tokens": np.diff(offsets), "symbols": symbols}
+            )
 
     encoded = texts.mapInArrow(encode, "lot long, n_tokens long, symbols binary")
     return encoded.withColumn("phase", F.pmod(F.xxhash64("lot"), F.lit(phases)))

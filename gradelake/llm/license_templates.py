@@ -76,8 +76,8 @@ TEMPLATES = (
         "permissive",
         "BSD 3-Clause License",
         f"{_BSD_CONDITIONS} 3. Neither the name of the copyright holder nor the names of its"
-        " contributors may be used to endorse or promote products derived from this software without"
-        " specific prior written permission.",
+        " contributors may be used to endorse or promote products derived from this software"
+        " without specific prior written permission.",
     ),
     *_wordings(
         "ISC",

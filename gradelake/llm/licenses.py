@@ -70,7 +70,8 @@ def scan_licenses(
     index = _banded(library, "template", F.sequence(F.lit(0), last_start), bands)
     # Rows that share this hash by accident only get each other's candidates to reject.
     document = F.xxhash64("doc_id", "text")
-    texts = computed_once(documents.select(document.alias("document"), "text"), "words", _words("text"))
+    texts = documents.select(document.alias("document"), "text")
+    texts = computed_once(texts, "words", _words("text"))
     candidates = lasting(
         _banded(texts, "document", _promising_starts(openings), bands)
         .join(F.broadcast(index.withColumnRenamed("start", "offset")), "band")
@@ -197,7 +198,9 @@ def _measured(candidates: Column, catalogue: Column) -> Column:
 
     def measure(near: Column) -> Column:
         shared = F.array_intersect(near.shingles, near.entry.shingles)
-        first, last = (F.array_position(near.shingles, F.try_element_at(shared, F.lit(at))) for at in (1, -1))
+        first, last = (
+            F.array_position(near.shingles, F.try_element_at(shared, F.lit(at))) for at in (1, -1)
+        )
         return F.struct(
             near.template.alias("template"),
             (-F.size(shared)).alias("order"),

@@ -80,14 +80,16 @@ def _word_set(line: Column) -> Column:
 
 
 def _hashed_lines(texts: DataFrame) -> DataFrame:
-    """Each line that has a word: its place, a 96-bit digest and a 32-bit token per distinct word."""
-    lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("line_number", "line"))
+    """Each line with a word: its place, a 96-bit digest and a 32-bit token per distinct word."""
+    numbered = F.posexplode(F.split("text", "\n")).alias("line_number", "line")
     line = F.col("line")
-    return lines.where(line.rlike(WORD)).select(
+    tokens = F.transform(_word_set(line), lambda word: F.shiftright(word, 32).cast("int"))
+    lines = texts.select("document", numbered).where(line.rlike(WORD))
+    return lines.select(
         F.struct("document", "line_number").alias("place"),
         F.xxhash64(line).alias("digest"),
         F.crc32(line).alias("checksum"),
-        F.transform(_word_set(line), lambda word: F.shiftright(word, 32).cast("int")).alias("tokens"),
+        tokens.alias("tokens"),
     )
 
 
@@ -97,7 +99,7 @@ def _rarity_table(lines: DataFrame, buckets: int) -> Column:
     Any order of tokens gives the same matches, so tokens may share a count. That bounds the table
     which every task receives, and saves shuffling each word of the corpus to its count and back.
     """
-    seen = lines.select(F.explode("tokens").alias("token")).selectExpr(f"token & {buckets - 1} AS id")
+    seen = lines.selectExpr("explode(tokens) AS token").selectExpr(f"token & {buckets - 1} AS id")
     every_bucket = lines.sparkSession.range(buckets).selectExpr("int(id)")
     counts = seen.union(every_bucket).groupBy("id").count()
     packed = F.expr("shiftleft(bigint(id), 32) | least(count, 2147483647)")
@@ -105,7 +107,7 @@ def _rarity_table(lines: DataFrame, buckets: int) -> Column:
 
 
 def _bitmap(hashes: str, *flips: str) -> dict[str, Column]:
-    """One 64-bit column per expression of ``bits`` and a hash ``w``. A hash flips one bit in all."""
+    """One 64-bit column per expression of ``bits`` and a hash ``w``. Each hash flips one bit."""
     return {
         f"bits{index}": F.expr(f"aggregate({hashes}, 0L, (bits, w) -> {flip})")
         for index, flip in enumerate(flips)
@@ -125,7 +127,9 @@ def _distinct_lines(lines: DataFrame, ratio: Fraction) -> DataFrame:
     spare = f"size(tokens) * {ratio.denominator - ratio.numerator}L div {ratio.denominator}"
     summary = {
         "size": F.size("tokens"),
-        "prefix": F.expr(f"slice(sort_array(transform(tokens, t -> {ranked})), 1, int({spare}) + 1)"),
+        "prefix": F.expr(
+            f"slice(sort_array(transform(tokens, t -> {ranked})), 1, int({spare}) + 1)"
+        ),
         **_bitmap("tokens", *flips),
     }
     summarized = lines.withColumn("rarity", _rarity_table(lines, buckets)).select(
@@ -197,9 +201,8 @@ def _with_words(lines: DataFrame, texts: DataFrame) -> DataFrame:
     own = F.collect_list(F.struct("line_id", "place", "size", "prefix", "positions"))
     wanted = lines.groupBy("place.document").agg(own.alias("own"))
     found = computed_once(texts.join(wanted, "document"), "lines", F.split("text", "\n"))
-    lines = found.selectExpr(
-        "inline(transform(own, each -> struct(each AS each, lines[each.place.line_number] AS line)))"
-    )
+    picked = "struct(each AS each, lines[each.place.line_number] AS line)"
+    lines = found.selectExpr(f"inline(transform(own, each -> {picked}))")
     worded = computed_once(lines, "words", _word_set(F.col("line"))).select("each.*", "words")
     flip = "if(shiftrightunsigned(w, 61) = {}, bits ^ shiftleft(1L, int(w & 63)), bits)"
     return worded.withColumns(_bitmap("words", *map(flip.format, range(_WIDE_BITMAP))))

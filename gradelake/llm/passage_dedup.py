@@ -49,8 +49,8 @@ class Units:
     """How texts are cut.
 
     ``kind`` is lines, or paragraphs between blank lines. Those under ``min_words`` recur by chance
-    or as markup, and are left alone. Any repeated passage of ``passage_words`` is sure to contain an
-    anchored unit, of ``anchored_words``; only their difference can remain at either end of it.
+    or as markup, and are left alone. Any repeated passage of ``passage_words`` is sure to contain
+    an anchored unit, of ``anchored_words``; only their difference can remain at either end of it.
     Set ``passage_words`` to None for whole lines or paragraphs only.
     """
 
@@ -77,8 +77,8 @@ def remove_repeated_passages(
 
     Returns every row with all its columns, ``text`` shortened, and ``removed_spans``: half-open
     ranges of code points in the original text, each with the white space on one side. Null and
-    empty texts come back unchanged, and texts may have any length. Rows with equal rank, id and text
-    are one document and get one result; other ties are broken by a hash of the text.
+    empty texts come back unchanged, and texts may have any length. Rows with equal rank, id and
+    text are one document and get one result; other ties are broken by a hash of the text.
     """
     priority = [] if rank is None else [rank.isNull().alias("unranked"), rank.alias("rank")]
     key = F.struct(*priority, document_key().alias("key"))

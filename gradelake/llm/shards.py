@@ -12,7 +12,9 @@ _BYTES_PER_ROW = 64
 _BAND_LIMITS = (1 << 14, 1 << 18)
 
 
-def with_shards(rows: DataFrame, size: Column, lot: Column, shard_bytes: int) -> tuple[DataFrame, int]:
+def with_shards(
+    rows: DataFrame, size: Column, lot: Column, shard_bytes: int
+) -> tuple[DataFrame, int]:
     """Add ``shard``, and also return the number of shards.
 
     ``size`` is a row's bytes and ``lot`` a hash of it, so that every pass and every retry finds the

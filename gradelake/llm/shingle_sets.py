@@ -43,10 +43,10 @@ def shingle_sets(
     """Describe each row of ``set_id``, ``node``, ``checksum``, ``text`` and ``n_bytes``.
 
     With shingles ordered rarest first, two sets of similarity ``ratio`` share ``overlap`` of their
-    first few. ``n_private`` of those occur in no other text; the rest are the ``prefix``, with their
-    ``frequencies``. A set whose prefix is too short for any partner, as most are, has an empty one
-    and keeps only its ``size``. The others also keep their sorted ``shingles`` and a ``bitmap``
-    in which each shingle flips one bit.
+    first few. ``n_private`` of those occur in no other text; the rest are the ``prefix``, with
+    their ``frequencies``. A set whose prefix is too short for any partner, as most are, has an
+    empty one and keeps only its ``size``. The others also keep their sorted ``shingles`` and a
+    ``bitmap`` in which each shingle flips one bit.
     """
     sharded, parts = with_shards(texts, F.col("n_bytes"), F.xxhash64("set_id"), shard_bytes)
     steps = _ShardSteps(shingle_words, ratio, overlap, parts)
@@ -85,7 +85,7 @@ class _ShardSteps:
     parts: int
 
     def _keys(self, shingles: np.ndarray) -> np.ndarray:
-        """A reducer and 32 more bits. Shingles that share a key only seem commoner than they are."""
+        """A reducer and 32 more bits. Sharing a key only makes shingles seem commoner."""
         return ((shingles >> 32) % self.parts << 32) | (shingles & _MOST)
 
     def count(self, shard: pa.Table) -> pa.Table:

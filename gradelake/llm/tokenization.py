@@ -6,6 +6,7 @@ import json
 import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -97,8 +98,8 @@ class Encoder:
         self._ids = pa.array([], pa.large_list(pa.from_numpy_dtype(np.dtype(self._dtype))))
 
     def _ask(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
-        encode = self._tokenizer.encode_batch_fast
-        ids = [np.array(encode([text], add_special_tokens=False)[0].ids, self._dtype) for text in texts]
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        ids = [np.array(encode([text])[0].ids, self._dtype) for text in texts]
         return np.concatenate([np.empty(0, self._dtype), *ids]), offsets_of(list(map(len, ids)))
 
     def _remember(self, words: pa.Array) -> pa.Array:

@@ -33,7 +33,7 @@ def vectors_near_the_threshold():
 
 def brute_force(records):
     units = [
-        None if label is None or any(vector is each for each in UNUSABLE) else unit(np.array(vector))
+        None if label is None or vector in UNUSABLE else unit(np.array(vector))
         for _, vector, label in records
     ]
 
@@ -43,10 +43,9 @@ def brute_force(records):
         return bool(comparable and records[one][2] == records[other][2] and a @ b >= 0.93)
 
     ids, everyone = [record[0] for record in records], range(len(records))
-    return [
-        (ids[row], sum(linked(row, each) for each in everyone if each != row), root, root == ids[row])
-        for row, root in enumerate(components(ids, linked))
-    ]
+    links = [sum(linked(row, each) for each in everyone if each != row) for row in everyone]
+    roots = components(ids, linked)
+    return [(own, count, root, root == own) for own, count, root in zip(ids, links, roots)]
 
 
 @pytest.mark.parametrize("block_size", [2048, 50, 4], ids=["one tile", "tiles", "tables"])

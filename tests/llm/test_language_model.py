@@ -45,12 +45,15 @@ def test_state_is_carried_across_windows_and_reset_between_documents():
     flat = random_parameters(random)
     lengths = [0, 31, 32, 33, 700, *random.integers(9, size=400)]
     stream = np.concatenate([[*random.integers(1, 9, size), END] for size in lengths]).astype("<u2")
-    assert TINY.log_probabilities(flat, stream) == pytest.approx(plain_log_probabilities(flat, stream))
+    assert TINY.log_probabilities(flat, stream) == pytest.approx(
+        plain_log_probabilities(flat, stream)
+    )
 
 
 def test_the_gradient_equals_finite_differences():
     random = np.random.default_rng(1)
-    flat, targets, shares = random_parameters(random), random.integers(9, size=(12, 2)), random.random((12, 2))
+    flat = random_parameters(random)
+    targets, shares = random.integers(9, size=(12, 2)), random.random((12, 2))
     inputs = np.vstack([[END, END], targets[:-1]])
 
     def loss(parameters):
@@ -100,9 +103,13 @@ def test_counts_and_base_scores_equal_plain_counting(spark, model, training_rows
     for doc_id, text in records:
         own = np.array([counts[token] for token in tokens(text)])
         base = np.log10((own + 1) / (counts.total() + len(counts) + 1)).sum()
-        expected.append((doc_id, len(own), np.count_nonzero(own), counts.total(), pytest.approx(base)))
+        expected.append(
+            (doc_id, len(own), np.count_nonzero(own), counts.total(), pytest.approx(base))
+        )
     scores = model.score(documents(spark, records), shard_bytes=5000)
-    found = ordered_rows(scores, "doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    found = ordered_rows(
+        scores, "doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
 
     def order(row):
         return id_order(row[0]), row[1]

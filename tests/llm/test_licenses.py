@@ -18,8 +18,8 @@ from tests.llm.corpora import assert_extras_survive, documents, odd_rows, prose
 def test_every_template_is_found_as_its_own_license_wherever_it_stands(spark, stored_plans):
     random = Random(1)
     texts = [
-        " ".join([*prose(random, before), each.text.upper().replace(" ", "\n * ", 2), *prose(random, after)])
-        for each in TEMPLATES
+        " ".join([*prose(random, before), notice, *prose(random, after)])
+        for notice in (each.text.upper().replace(" ", "\n * ", 2) for each in TEMPLATES)
         for before, after in [(0, 0), (0, 9), (9, 0), (random.randrange(99), 1)]
     ]
     scanned = scan_licenses(documents(spark, enumerate(texts)))

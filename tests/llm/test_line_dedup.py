@@ -58,7 +58,9 @@ def test_exactly_the_lines_with_an_earlier_match_go(spark, threshold, block_entr
     assert in_any_order(found) == in_any_order(brute_force(source, threshold))
 
 
-def test_the_threshold_counts_and_a_removed_line_still_matches(spark, nothing_is_small, stored_plans):
+def test_the_threshold_counts_and_a_removed_line_still_matches(
+    spark, nothing_is_small, stored_plans
+):
     texts = ["a b c d\n\nD  c\tb a a", "a b c d e\n \nx", "a b c d e f\na b c"]
     cleaned = remove_similar_lines(documents(spark, enumerate(texts)))
     assert rows(cleaned, "doc_id", "text", "removed_lines") == [

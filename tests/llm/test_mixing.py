@@ -57,10 +57,8 @@ def test_every_source_comes_within_one_row_of_its_target(spark, either_size):
 
 def test_named_weights_a_budget_and_the_seed_decide_the_copies(spark):
     source = frame(spark, SCHEMA, [(n, ["web", None, "other"][n % 3], 10) for n in range(120)])
-    mixes = [
-        rows(emit_copies(plan_mix(source, {"web": 7, None: 1}, 0.8, seed=seed)), "source", "doc_id", "copy")
-        for seed in (0, 1)
-    ]
+    plans = [plan_mix(source, {"web": 7, None: 1}, budget=0.8, seed=seed) for seed in (0, 1)]
+    mixes = [rows(emit_copies(plan), "source", "doc_id", "copy") for plan in plans]
     assert mixes[0] != mixes[1]
     for mix in mixes:
         assert Counter(name for name, *_ in set(mix)) == {"web": 84, None: 12}

@@ -31,7 +31,9 @@ def test_lines_are_normalized_and_offsets_are_those_of_the_original(spark):
 
 def test_the_first_occurrence_of_each_line_stays(spark):
     random, seen, expected = Random(1), set(), []
-    corpus = [[" ".join(prose(random, random.randint(1, 3), 7)) for _ in range(8)] for _ in range(80)]
+    corpus = [
+        [" ".join(prose(random, random.randint(1, 3), 7)) for _ in range(8)] for _ in range(80)
+    ]
     for lines in corpus:
         expected.append("\n".join(line for line in dict.fromkeys(lines) if line not in seen))
         seen.update(lines)
@@ -67,7 +69,9 @@ def test_periodic_text_keeps_its_first_unit(spark):
 def test_odd_rows_lose_exactly_their_spans(spark, nothing_is_small):
     records = odd_rows()
     source = documents(spark, records).withColumn("original", F.col("text"))
-    found = ordered_rows(remove_repeated_passages(source), "doc_id", "original", "text", "removed_spans")
+    found = ordered_rows(
+        remove_repeated_passages(source), "doc_id", "original", "text", "removed_spans"
+    )
     assert len(found) == len(records)
     changed = [row for row in found if row[1] != row[2] or row[3]]
     copied = dict(records)[2**63 - 1]

@@ -17,7 +17,9 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
 
 def folder_with(tmp_path, records):
-    table = [(doc_id, text, None, source, text and len(text) or None) for doc_id, text, source in records]
+    table = [
+        (doc_id, text, None, source, text and len(text) or None) for doc_id, text, source in records
+    ]
     pq.write_table(arrow_table(StructType.fromDDL(SCHEMA), table), tmp_path / "documents.parquet")
     return str(tmp_path)
 

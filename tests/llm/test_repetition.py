@@ -23,7 +23,7 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 @given(st.lists(st.lists(st.integers(0, 2), max_size=40), min_size=1, max_size=4))
 def test_the_longest_repeat_at_each_position_equals_a_plain_search(texts):
     expected = [
-        max(len(commonprefix([text[at:], text[other:]])) * (other != at) for other in range(len(text)))
+        max(len(commonprefix([text[at:], text[to:]])) * (to != at) for to in range(len(text)))
         for text in texts
         for at in range(len(text))
     ]
@@ -35,7 +35,9 @@ def brute_force(text):
     words = words_of(text)
     windows = [tuple(words[at : at + 8]) for at in range(len(words) - 7)]
     counts = Counter(windows)
-    covered = {at + step for at, each in enumerate(windows) if counts[each] > 1 for step in range(8)}
+    covered = {
+        at + step for at, each in enumerate(windows) if counts[each] > 1 for step in range(8)
+    }
     runs = (list(run) for inside, run in groupby(range(len(words)), covered.__contains__) if inside)
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     return (
