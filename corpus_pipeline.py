@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradelake.llm.columns import WORD, word_count
+from gradelake.llm.columns import WORD
 from gradelake.llm.line_dedup import remove_similar_lines
-from gradelake.llm.mixing import emit_copies, plan_mix
+from gradelake.llm.mixing import mix_documents
 from gradelake.llm.ngram_join import drop_similar_documents
 from gradelake.llm.packing import cut_pieces, pack_pieces
 from gradelake.llm.queries import SOURCE_WEIGHTS, read_documents
@@ -52,8 +52,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Sources are weighed in words, and null is the last source. A repeat keeps its ``doc_id``.
     """
-    sized = docs.select(*COLUMNS, word_count("text").alias("size"))
-    return emit_copies(plan_mix(sized, SOURCE_WEIGHTS)).select(COLUMNS)
+    return mix_documents(docs.select(COLUMNS), SOURCE_WEIGHTS).select(COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradelake.llm.columns import boxed, unboxed
+from gradelake.llm.columns import boxed, document_key, unboxed, word_count
 from gradelake.llm.workspace import Workspace, lasting
 from gradelake.operators.joins import join_lookup
 from gradelake.operators.running import group_sum, sum_before, with_running
@@ -79,10 +79,23 @@ def plan_mix(
     )
 
 
-def emit_copies(plan: DataFrame) -> DataFrame:
-    """Repeat each row of :func:`plan_mix` ``copies`` times, numbered from 0 in ``copy``."""
-    numbers = F.sequence(F.lit(0), F.col("copies") - 1)
-    return plan.where("copies > 0").withColumn("copy", F.explode(numbers))
+def mix_documents(
+    documents: DataFrame, weights: Weights, size: Column | None = None, **settings: float
+) -> DataFrame:
+    """The mix itself: each document as often as :func:`plan_mix` says, numbered from 0 in ``copy``.
+
+    ``size`` is by default the number of words. The plan is made on narrow rows, so texts are
+    shuffled only once. Rows equal in id, text and source are one document, and add up their copies.
+    """
+    key = F.struct(document_key().alias("document"), "source")
+    size = word_count("text") if size is None else size
+    sizes = documents.select("doc_id", "source", size.alias("size"), key.alias("key"))
+    wanted = plan_mix(sizes, weights, **settings).groupBy("key").agg(
+        F.sum("copies").alias("copies")
+    )
+    distinct = boxed(documents, key=key).groupBy("key").agg(F.first("row").alias("row"))
+    taken = distinct.join(wanted.where("copies > 0"), "key")
+    return unboxed(taken, copy=F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
 
 
 def _lot(column: str, seed: int) -> Column:

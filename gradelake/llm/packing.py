@@ -73,10 +73,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, pool_size: int = 20
     pools = max(1, -(-rows.count() // pool_size))
 
     def pack(pool: pa.Table) -> pa.Table:
-        pool = pool.sort_by("lot")
-        sequence, offset = best_two_fit(pool["size"].to_pylist(), capacity)
-        numbers = sequence * pools + pool["pool"][0].as_py()
-        return pa.table({"row": pool["row"], "sequence_id": numbers, "offset": offset})
+        order = np.argsort(pool["lot"])
+        sequences, offsets = best_two_fit(pool["size"].take(order).to_pylist(), capacity)
+        place = np.argsort(order)
+        numbers = sequences[place] * pools + pool["pool"][0].as_py()
+        return pa.table({"row": pool["row"], "sequence_id": numbers, "offset": offsets[place]})
 
     places = [StructField(name, LongType()) for name in ("sequence_id", "offset")]
     pooled = rows.withColumn("pool", F.pmod("lot", F.lit(pools))).groupBy("pool")

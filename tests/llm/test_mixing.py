@@ -8,7 +8,7 @@ from random import Random
 
 import pytest
 
-from gradelake.llm.mixing import emit_copies, plan_mix
+from gradelake.llm.mixing import mix_documents, plan_mix
 from tests.builders import frame, rows
 from tests.llm.corpora import assert_extras_survive, with_clashes
 
@@ -56,9 +56,11 @@ def test_every_source_comes_within_one_row_of_its_target(spark, either_size):
 
 
 def test_named_weights_a_budget_and_the_seed_decide_the_copies(spark):
-    source = frame(spark, SCHEMA, [(n, ["web", None, "other"][n % 3], 10) for n in range(120)])
-    plans = [plan_mix(source, {"web": 7, None: 1}, budget=0.8, seed=seed) for seed in (0, 1)]
-    mixes = [rows(emit_copies(plan), "source", "doc_id", "copy") for plan in plans]
+    records = [(n % 90 or None, ["web", None, "other"][n % 3], "two words") for n in range(120)]
+    source = with_clashes(frame(spark, "doc_id long, source string, text string", records))
+    mixed = [mix_documents(source, {"web": 7, None: 1}, budget=0.8, seed=seed) for seed in (0, 1)]
+    mixes = [rows(each, "source", "doc_id", "copy") for each in mixed]
+    assert_extras_survive(mixed[0])
     assert mixes[0] != mixes[1]
     for mix in mixes:
         assert Counter(name for name, *_ in set(mix)) == {"web": 84, None: 12}
