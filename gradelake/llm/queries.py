@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,3 +101,22 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     scores = train_language_model(texts.where(~held_out)).score(texts)
     counts = ["n_tokens", "n_known", "train_tokens"]
     return scores.select("doc_id", held_out.alias("held_out"), *counts, "base_score", "score")
+
+
+QUERIES = (
+    repetition_verdicts,
+    license_notices,
+    language_model_scores,
+    similar_lines_removed,
+    repeated_passages_removed,
+    trigram_groups,
+    embedding_groups,
+    source_mix,
+    packed_pieces,
+    token_file_index,
+)
+
+
+def sql_for(name: str) -> str:
+    """DuckDB SQL for the result of a query, or as ``<name>.partial`` for its fixed columns."""
+    return (resources.files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
