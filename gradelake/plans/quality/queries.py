@@ -77,7 +77,7 @@ def quality_violating_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def undeclared_field_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The columns that evolving silver tables would gain, and since when they have been sent."""
+    """The fields that evolving silver tables would gain, and since when they have been sent."""
     log = Tables(spark, folder).bronze
     return undeclared_fields(log, [*CHANGING_TABLES, STUDENTS, TEACHERS])
 
