@@ -107,8 +107,9 @@ def best_two_fit(lengths: Sequence[int], capacity: int) -> tuple[np.ndarray, np.
     """The bin and offset of each item.
 
     A bin takes the longest item that fits until none does. Its shortest item is then traded for
-    the two unpacked ones that fill the widened gap best, if they fill it better. An item that is
-    alone in its bin is not traded, because it would only be alone in a later one.
+    the two unpacked ones that fill the widened gap best, if they fill it better. As in the paper,
+    both must take a sixth of a bin, since later bins need the shorter items for their last gaps. An
+    item that is alone in its bin is not traded, because it would only be alone in a later one.
     """
     stock = _Stock(lengths, capacity)
     bins, offsets = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
@@ -155,17 +156,14 @@ class _Stock:
         return (self._present >> 1 & (1 << limit) - 1).bit_length()
 
     def best_pair(self, least: int, most: int) -> tuple[int, int] | None:
-        """The lengths of two items with the greatest sum in this range, as even as possible.
-
-        An even pair spares the shortest items, which later bins need for their last gaps.
-        """
+        """Two lengths, from a sixth of a bin, as even as their greatest sum in a range allows."""
         for total in range(most, least - 1, -1):
             half = total // 2
             if total == 2 * half and len(self._items[half]) < 2:
                 half -= 1
             paired = self._present & self._mirrored >> (self._capacity - total) & (2 << half) - 1
-            if paired:
-                shorter = paired.bit_length() - 1
+            shorter = paired.bit_length() - 1
+            if 6 * shorter >= self._capacity:
                 return total - shorter, shorter
         return None
 

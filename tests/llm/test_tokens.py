@@ -94,7 +94,8 @@ def plain_best_two_fit(lengths, capacity):
                 items.append(length)
                 left.remove(length)
         room = capacity - sum(items[:-1])
-        pairs = [pair for pair in combinations(left, 2) if items[-1] < sum(pair) <= room]
+        tradable = [length for length in left if length >= capacity / 6]
+        pairs = [pair for pair in combinations(tradable, 2) if items[-1] < sum(pair) <= room]
         if pairs and len(items) > 1:
             pair = max(pairs, key=lambda each: (sum(each), min(each)))
             for length in pair:
