@@ -17,6 +17,11 @@ def word_count(text: str | Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def decodable(text: str = "text") -> Column:
+    """The text with U+FFFD for bytes that are not UTF-8, which Spark allows and Python does not."""
+    return F.make_valid_utf8(text).alias("text")
+
+
 def row_key(id_column: str, content: Column) -> Column:
     """Names and orders rows even if ids are null or repeated: by id, nulls last, then by a hash."""
     return F.struct(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from gradelake.llm.batches import binary_column, offsets_of
-from gradelake.llm.columns import boxed, unboxed
+from gradelake.llm.columns import boxed, decodable, unboxed
 from gradelake.llm.tokenization import Vocabulary, encode_batches
 from gradelake.llm.workspace import lasting
 
@@ -50,7 +50,7 @@ def cut_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int = CAP
                 }
             )
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _PIECES)
+    return documents.select(F.col("doc_id").cast("long"), decodable()).mapInArrow(cut, _PIECES)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, pool_size: int = 20_000) -> DataFrame:

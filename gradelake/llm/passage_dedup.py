@@ -34,7 +34,7 @@ from gradelake.llm.batches import (
     scrambled,
     split_words,
 )
-from gradelake.llm.columns import boxed, document_key, unboxed
+from gradelake.llm.columns import boxed, decodable, document_key, unboxed
 
 _BREAKS = {"line": 1, "paragraph": 2}
 _BATCH_BYTES = 1 << 20
@@ -82,7 +82,7 @@ def remove_repeated_passages(
     """
     priority = [] if rank is None else [rank.isNull().alias("unranked"), rank.alias("rank")]
     key = F.struct(*priority, document_key().alias("key"))
-    texts = documents.select(key.alias("document"), "text")
+    texts = documents.select(key.alias("document"), decodable())
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, _BATCH_BYTES):
@@ -111,7 +111,7 @@ def remove_repeated_passages(
         .agg(F.collect_list("first.unit").alias("kept"))
     )
     rows = boxed(documents, document=key).join(kept, "document", "left")
-    rows = rows.withColumn("cut", cut.asNondeterministic()("row.text", "kept"))
+    rows = rows.withColumn("cut", cut.asNondeterministic()(decodable("row.text"), "kept"))
     text = F.coalesce("cut.text", "row.text")
     return unboxed(rows, text=text, removed_spans=F.col("cut.spans"))
 

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from gradelake.files import Location
 from gradelake.llm.batches import binary_column
+from gradelake.llm.columns import decodable
 from gradelake.llm.tokenization import Vocabulary, encode_batches
 from gradelake.llm.workspace import Workspace
 from gradelake.operators.joins import shuffle_partitions
@@ -60,7 +61,8 @@ def write_token_files(
     size = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 0
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
     ranges = rows.repartitionByRange(max(1, -(-size // shard_bytes)), *order)
-    ordered = ranges.sortWithinPartitions(*order).withColumn("shard", F.spark_partition_id())
+    numbered = F.spark_partition_id().alias("shard")
+    ordered = ranges.sortWithinPartitions(*order).select("doc_id", decodable(), numbered)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is not None:

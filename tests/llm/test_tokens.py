@@ -140,6 +140,14 @@ def test_packed_sequences_hold_every_id_once(spark, vocabulary, ids_of):
     assert dict(rows(assemble_sequences(packed), "sequence_id", "ids")) == sequences
 
 
+def test_bytes_that_are_not_utf8_are_encoded_as_replacements(spark, tmp_path, vocabulary, ids_of):
+    # The text is corrupted on purpose.
+    broken = spark.range(1).selectExpr("id AS doc_id", "string(X'61ff2062') AS text")
+    write_token_files(broken, str(tmp_path), vocabulary)
+    for result in (cut_pieces(broken, vocabulary), read_token_files(spark, str(tmp_path))):
+        assert unpacked(result.first().ids) == ids_of("a\ufffd b")
+
+
 def test_no_documents_give_no_pieces(spark, vocabulary):
     assert pack_pieces(cut_pieces(documents(spark, []), vocabulary)).isEmpty()
 
