@@ -21,6 +21,8 @@ VARIANT = T.VariantType()
 _ISO_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
 _ISO_DATE = r"^\d{4}-\d\d-\d\d\z"
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_MAX_DIGITS = 330
+_LONG_NUMBER = rf"\d{{{_MAX_DIGITS}}}"
 # No text can know this number, and so none can pose as the marks that are put around it.
 _SECRET = secrets.randbits(63)
 _OPTIONS = {
@@ -38,6 +40,16 @@ def _parse_marked(text: ColumnOrName, element: T.DataType) -> Column:
     return F.from_json(marked, struct_of(items=T.ArrayType(element), flaw=STRING), _OPTIONS)
 
 
+def with_short_numbers(text: ColumnOrName) -> Column:
+    """``text`` with the digits of absurdly long numbers cut, since the parser would reject it all.
+
+    More digits remain than any type can hold, so no typed field reads differently.
+    """
+    cut = F.regexp_replace(text, rf'("{_STRING_CONTENT}"?)|(\d{{{_MAX_DIGITS}}})\d++', "$1$2")
+    is_suspect = (F.octet_length(text) > 3 * _MAX_DIGITS) & as_column(text).rlike(_LONG_NUMBER)
+    return F.when(is_suspect, cut).otherwise(as_column(text))
+
+
 def parse_object(text: ColumnOrName, schema: T.StructType) -> Column:
     """Parse ``text`` into an intermediate value for :func:`parsed_object`."""
     return _parse_marked(text, extended(schema, text_mark=LONG))
@@ -133,5 +145,5 @@ def member_types(text: ColumnOrName, name: str) -> Column:
             .otherwise("decimal")
         )
 
-    outline = F.regexp_replace(text, name_or_value, "$1$2$3")
+    outline = F.regexp_replace(with_short_numbers(text), name_or_value, "$1$2$3")
     return F.transform_values(member_texts(outline, name), json_type)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gradelake.functions import strict_json
+from gradelake.functions.columns import ColumnOrName
 from gradelake.functions.strict_json import typed, wire_type
 from gradelake.operators.frames import last_per_key
 from gradelake.operators.joins import is_small
@@ -44,15 +45,15 @@ _REASON = f"""
     END"""
 
 
-def with_message(log: DataFrame, schema: StructType) -> DataFrame:
-    """Add ``message``: ``value`` parsed with ``schema``, or null if it is not one JSON object."""
+def with_message(log: DataFrame, schema: StructType, text: ColumnOrName = "value") -> DataFrame:
+    """Add ``message``: ``text`` parsed with ``schema``, or null if it is not one JSON object."""
     if not log.isStreaming and is_small(log):
         # Messages compress so well that Spark would leave seconds of parsing to a single task.
         log = log.repartition(log.sparkSession.sparkContext.defaultParallelism)
-    parsed = log.withColumn("_parsed", strict_json.parse_object("value", schema))
+    parsed = log.withColumn("_parsed", strict_json.parse_object(text, schema))
     # Filters are not pushed through a generator. Without one, every later condition on the
     # message would be moved below the parse and repeat it.
-    message = F.explode(F.array(strict_json.parsed_object("_parsed", "value")))
+    message = F.explode(F.array(strict_json.parsed_object("_parsed", text)))
     return parsed.withColumn("message", message).drop("_parsed")
 
 
@@ -66,8 +67,9 @@ def classify(log: DataFrame, image: StructType = _ID_ONLY) -> DataFrame:
     envelope = struct_of(op=STRING, ts_ms=LONG, before=row, after=row)
     row_id = f"{_IMAGE}.id" if has_integer_id(image) else "bigint(NULL)"
     reason = _REASON.format(lacks_id=f"{has_integer_id(image)} AND {row_id} IS NULL")
+    text = strict_json.with_short_numbers("value")
     return (
-        with_message(log.where("value IS NOT NULL"), envelope)
+        with_message(log.where("value IS NOT NULL"), envelope, text)
         .selectExpr(
             "*",
             "message.op",

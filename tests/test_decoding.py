@@ -122,6 +122,8 @@ def test_random_corruptions_decode_as_a_strict_parser_decodes_them(spark):
     ("table", "field", "cases"),
     [
         (ATTEMPTS, "total_score", [(-7, -7), ("7", None), (7.0, None), (2**31, None), ([7], None)]),
+        (ATTEMPTS, "status_id", [(10**1100, None), (-(10**1100), None)]),
+        (QUESTIONS, "correct_answer", [("9" * 1100, "9" * 1100), (10**1100, None)]),
         (ATTEMPTS, "is_completed", [(False, False), (1, None), ("true", None), ({"a": 1}, None)]),
         (
             ATTEMPTS,
@@ -202,7 +204,7 @@ def test_only_one_level_of_wrapping_is_opened(spark):
 
 def test_observed_fields_tell_integers_from_decimals_as_written(spark):
     after = '{"id":1,"ID":1.0,"e":1e2,"big":%s,"n":null,"s":"1","o":{},"l":[],"b":true,"":0}'
-    log = bronze(spark, message(f'{{"op":"c","ts_ms":1,"after":{after % ("9" * 50)}}}'))
+    log = bronze(spark, message(f'{{"op":"c","ts_ms":1,"after":{after % ("9" * 1100)}}}'))
     assert dict(rows(log_checks.observed_fields(log), "field_name", "json_type")) == {
         "id": "integer",
         "ID": "decimal",
