@@ -32,6 +32,7 @@ from gradelake.operators.joins import input_bytes, join_lookup
 
 MAX_RARITY_BUCKETS = 1 << 20
 _STORED_BYTES_PER_BUCKET = 1024
+_OTHER_SPACE = "\t\v\f\r"
 _NARROW_BITMAP, _WIDE_BITMAP = 2, 8
 
 
@@ -55,8 +56,8 @@ def remove_similar_lines(
     ratio = similarity_ratio(threshold)
     texts = documents.select(document_key().alias("document"), "text")
     with Workspace() as workspace:
-        lines = workspace.store(_hashed_lines(texts))
-        distinct = workspace.store(_distinct_lines(lines, ratio))
+        lines = workspace.store(_hashed_lines(texts), compress=False)
+        distinct = workspace.store(_distinct_lines(lines, ratio), compress=False)
         workspace.release(lines)
         long_lists = workspace.store(_long_lists(distinct, block_entries))
         live = workspace.store(_live_positions(distinct, long_lists, ratio))
@@ -70,25 +71,28 @@ def remove_similar_lines(
     return _keep_lines(documents, kept)
 
 
+def _normalized(text: Column) -> Column:
+    """The text in lower case, with blanks and line feeds as its only white space."""
+    # Looking for or splitting at a plain character is several times faster than using a pattern.
+    has_other_space = reduce(or_, map(text.contains, _OTHER_SPACE))
+    spaced = F.regexp_replace(text, f"[{_OTHER_SPACE}]", " ")
+    return F.lower(F.when(has_other_space, spaced).otherwise(text))
+
+
 def _word_set(line: Column) -> Column:
-    """The distinct 64-bit hashes of a line's lower-cased words."""
-    # Splitting at one plain character is several times faster than anything with a pattern.
-    has_other_space = reduce(or_, map(line.contains, "\t\v\f\r"))
-    spaced = F.when(has_other_space, F.regexp_replace(line, r"[\x09-\x0D]", " ")).otherwise(line)
-    hashes = F.transform(F.split(F.lower(spaced), " "), lambda word: F.xxhash64(word))
+    """The distinct 64-bit hashes of the words of a normalized line."""
+    hashes = F.transform(F.split(line, " "), lambda word: F.xxhash64(word))
     return F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
 
 
 def _hashed_lines(texts: DataFrame) -> DataFrame:
-    """Each line with a word: its place, a 96-bit digest and a 32-bit token per distinct word."""
-    numbered = F.posexplode(F.split("text", "\n")).alias("line_number", "line")
-    line = F.col("line")
-    tokens = F.transform(_word_set(line), lambda word: F.shiftright(word, 32).cast("int"))
-    lines = texts.select("document", numbered).where(line.rlike(WORD))
-    return lines.select(
+    """Each line's place, a 96-bit digest of it, and a 32-bit token per distinct word."""
+    numbered = F.posexplode(F.split(_normalized(F.col("text")), "\n"))
+    tokens = F.transform(_word_set(F.col("line")), lambda word: F.shiftright(word, 32).cast("int"))
+    return texts.select("document", numbered.alias("line_number", "line")).select(
         F.struct("document", "line_number").alias("place"),
-        F.xxhash64(line).alias("digest"),
-        F.crc32(line).alias("checksum"),
+        F.xxhash64("line").alias("digest"),
+        F.crc32("line").alias("checksum"),
         tokens.alias("tokens"),
     )
 
@@ -115,7 +119,7 @@ def _bitmap(hashes: str, *flips: str) -> dict[str, Column]:
 
 
 def _distinct_lines(lines: DataFrame, ratio: Fraction) -> DataFrame:
-    """The first of each group of equal lines, with its size, bitmap and ``prefix``.
+    """The first of each group of equal, non-blank lines, with its size, bitmap and ``prefix``.
 
     An element of the prefix has the token's count in its high half, and the token in its low half.
     """
@@ -132,7 +136,8 @@ def _distinct_lines(lines: DataFrame, ratio: Fraction) -> DataFrame:
         ),
         **_bitmap("tokens", *flips),
     }
-    summarized = lines.withColumn("rarity", _rarity_table(lines, buckets)).select(
+    worded = lines.where("size(tokens) > 0")
+    summarized = worded.withColumn("rarity", _rarity_table(lines, buckets)).select(
         "digest",
         "checksum",
         F.struct("place", *[value.alias(name) for name, value in summary.items()]).alias("line"),
@@ -157,16 +162,18 @@ def _filters(ratio: Fraction, bitmap_width: int) -> Column:
     """What holds for entries ``a`` and ``b`` at the first token that two similar lines share.
 
     Similar lines overlap in ``ratio / (1 + ratio)`` of their summed sizes. The condition reads the
-    same columns of both sides, so that a self-join needs only one shuffle.
+    same columns of both sides, so that a self-join needs only one shuffle. The bitmaps come first,
+    because they reject nearly every pair.
     """
     low, high = ratio.numerator, ratio.denominator
     differing = " + ".join(f"bit_count(a.bits{n} ^ b.bits{n})" for n in range(bitmap_width))
     return F.expr(
-        f"""a.token = b.token AND a.line_id != b.line_id
+        f"""a.token = b.token
+        AND ({differing}) * {low + high}L <= (a.size + b.size) * {high - low}L
+        AND a.line_id != b.line_id
         AND least(a.size, b.size) * {high}L >= greatest(a.size, b.size) * {low}L
         AND least(a.size - a.position, b.size - b.position) * {low + high}L
             >= (a.size + b.size) * {low}L
-        AND ({differing}) * {low + high}L <= (a.size + b.size) * {high - low}L
         AND (a.position = 0 OR a.previous != b.previous)"""
     )
 
@@ -203,7 +210,8 @@ def _with_words(lines: DataFrame, texts: DataFrame) -> DataFrame:
     found = computed_once(texts.join(wanted, "document"), "lines", F.split("text", "\n"))
     picked = "struct(each AS each, lines[each.place.line_number] AS line)"
     lines = found.selectExpr(f"inline(transform(own, each -> {picked}))")
-    worded = computed_once(lines, "words", _word_set(F.col("line"))).select("each.*", "words")
+    words = _word_set(_normalized(F.col("line")))
+    worded = computed_once(lines, "words", words).select("each.*", "words")
     flip = "if(shiftrightunsigned(w, 61) = {}, bits ^ shiftleft(1L, int(w & 63)), bits)"
     return worded.withColumns(_bitmap("words", *map(flip.format, range(_WIDE_BITMAP))))
 
@@ -243,9 +251,9 @@ def _keep_lines(documents: DataFrame, kept: DataFrame) -> DataFrame:
     """Rebuild every text from its ``kept`` lines and its lines without words."""
     rows = boxed(documents, document=document_key()).join(kept, "document", "left")
     rows = computed_once(rows, "lines", F.split(F.coalesce("row.text", F.lit("")), "\n"))
-    worded = F.transform("lines", lambda line, number: F.when(line.rlike(WORD), number))
-    removed = F.array_except(F.array_compact(worded), F.coalesce("kept", F.array()))
-    rows = computed_once(rows, "removed", removed)
-    staying = "transform(array_except(sequence(0, size(lines) - 1), removed), n -> lines[n])"
+    numbers = "sequence(0, size(lines) - 1)"
+    others = F.expr(f"array_except({numbers}, nvl(kept, array()))")
+    rows = computed_once(rows, "removed", F.filter(others, lambda n: F.col("lines")[n].rlike(WORD)))
+    staying = f"transform(array_except({numbers}, removed), n -> lines[n])"
     text = F.when(F.size("removed") > 0, F.array_join(F.expr(staying), "\n"))
     return unboxed(rows, text=text.otherwise(F.col("row.text")), removed_lines=F.col("removed"))

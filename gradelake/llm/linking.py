@@ -27,7 +27,7 @@ def linked_roots(links: DataFrame, links_per_task: int = 500_000) -> DataFrame:
     shallow, so little or nothing is then left for the distributed iterations.
     """
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (share := list(batches)):
             return
         ends = pa.concat_arrays([batch[side] for side in ("a", "b") for batch in share])
@@ -39,7 +39,7 @@ def linked_roots(links: DataFrame, links_per_task: int = 500_000) -> DataFrame:
         yield pa.record_batch({"a": ends.take(firsts), "b": ends.take(firsts[roots])})
 
     shares = links.toDF("a", "b").repartition(max(1, -(-links.count() // links_per_task)))
-    return component_roots(shares.mapInArrow(contract, f"a {NODE}, b {NODE}"))
+    return component_roots(shares.mapInArrow(to_stars, f"a {NODE}, b {NODE}"))
 
 
 def lowest_reachable(size: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:

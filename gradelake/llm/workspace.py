@@ -13,6 +13,7 @@ from gradelake.files import OwnFolder
 from gradelake.scratch import shared_folder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_AS_IS = {"compression": "none", "parquet.enable.dictionary": "false"}
 
 
 class Workspace:
@@ -27,13 +28,13 @@ class Workspace:
     def __exit__(self, *_: object) -> None:
         self.release(*[table for table, _ in self._tables])
 
-    def store(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` once, and return them as read back."""
+    def store(self, rows: DataFrame, compress: bool = True) -> DataFrame:
+        """Compute ``rows`` once, and return them as read back. Hashes are not worth compressing."""
         spark = rows.sparkSession
         folder = OwnFolder(spark, f"{shared_folder(spark)}/corpus-{uuid4().hex}")
         folder.keep_until_exit()
         with _dropping_shuffle_files(spark):
-            rows.write.mode("append").parquet(folder.path)
+            rows.write.options(**({} if compress else _AS_IS)).mode("append").parquet(folder.path)
         table = spark.read.schema(rows.schema).parquet(folder.path)
         self._tables.append((table, folder))
         return table

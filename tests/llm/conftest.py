@@ -33,9 +33,9 @@ def stored_plans(monkeypatch) -> list[str]:
     """The physical plan of every intermediate table that the test causes to be written."""
     plans, store = [], Workspace.store
 
-    def record(workspace, rows):
+    def record(workspace, rows, **options):
         plans.append(rows._jdf.queryExecution().executedPlan().toString())
-        return store(workspace, rows)
+        return store(workspace, rows, **options)
 
     monkeypatch.setattr(Workspace, "store", record)
     return plans
