@@ -35,6 +35,7 @@ from gradelake.llm.batches import (
     split_words,
 )
 from gradelake.llm.columns import boxed, decodable, document_key, unboxed
+from gradelake.llm.workspace import lasting
 
 _BREAKS = {"line": 1, "paragraph": 2}
 _BATCH_BYTES = 1 << 20
@@ -103,7 +104,7 @@ def remove_repeated_passages(
             yield pa.concat_arrays([_cut_losers(part, units) for part in parts])
 
     key_type = texts.schema["document"].dataType.simpleString()
-    kept = (
+    kept = lasting(
         texts.mapInArrow(digest, f"digest long, checksum int, document {key_type}, unit int")
         .groupBy("digest", "checksum")
         .agg(F.min(F.struct("document", "unit")).alias("first"))
