@@ -44,8 +44,9 @@ def group_similar_documents(
 ) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of ``threshold`` or more.
 
-    A set holds the distinct runs of ``shingle_words`` words, with A to Z lower-cased and compared by
-    64-bit hash. A shorter text is one shingle. A text without words, or null, links with nothing.
+    A set holds the distinct runs of ``shingle_words`` words, with A to Z lower-cased and compared
+    by 64-bit hash. A shorter text is one shingle. A text without words, or null, links with
+    nothing.
 
     Returns every row with all its columns, ``n_shingles``, and ``component_id``: the lowest
     ``doc_id`` that links lead to, its own included. Null ids rank last, so only a group without any
@@ -63,13 +64,17 @@ def drop_similar_documents(
     documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8
 ) -> DataFrame:
     """Keep one row of each group of :func:`group_similar_documents`, one with its lowest id."""
-    rows = _with_roots(documents, shingle_words, threshold, None, SHARD_BYTES)
+    rows = _with_roots(documents, shingle_words, threshold)
     leading = rows.where("node = root").groupBy("content", "checksum", "node")
     return unboxed(leading.agg(F.first("row").alias("row")))
 
 
 def _with_roots(
-    documents: DataFrame, shingle_words: int, threshold: float, boundary: int | None, shard_bytes: int
+    documents: DataFrame,
+    shingle_words: int,
+    threshold: float,
+    boundary: int | None = None,
+    shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """Each boxed row with its ``node``, the ``size`` of its set and the ``root`` of its group."""
     if shingle_words < 1:
@@ -96,25 +101,28 @@ def _with_roots(
     return found.withColumn("root", F.expr("if(size = 0, node, root)"))
 
 
-def cost_by_size(sets: DataFrame, corpus_sets: int) -> DataFrame:
+def cost_by_size(sets: DataFrame) -> DataFrame:
     """Per class of set sizes, four to a doubling: the cost of joining it as light, and as heavy.
 
     A heavy set scans the lists of its prefix, whose lengths the frequencies bound. A light set
-    scans those of its subsets, estimated as if shingles were independent.
+    scans those of its subsets. Their lengths are measured on the subsets of neighbouring shingles,
+    because in a group of near copies a pair of shingles is hardly rarer than one.
     """
-    terms = sets.selectExpr(
+    entries = sets.selectExpr("*", "posexplode(prefix) AS (place, shingle)").selectExpr(
+        "floor(4 * log2(size)) AS class",
+        "xxhash64(get(prefix, place - 1), shingle) AS neighbours",
         "size",
-        "double(size(prefix)) AS entries",
-        "aggregate(frequencies, 0D, (total, each) -> total + each) AS scanned",
-        "aggregate(frequencies, 0D, (total, each) -> total + pow(each, 2)) AS squares",
+        "place",
+        "frequencies[place] AS frequency",
     )
-    subsets, meetings = "entries * (entries - 1) / 2", "(scanned * scanned - squares) / 2"
-    return terms.groupBy(F.floor(4 * F.log2("size"))).agg(
-        F.max("size").alias("largest"),
-        F.sum("size").alias("shingles"),
-        F.expr(f"sum({_ENTRY_COST} * {subsets} + {meetings} / {max(1, corpus_sets)}) AS light"),
-        F.expr(f"sum({_ENTRY_COST} * entries + scanned) AS heavy"),
+    costs = entries.groupBy("class", "neighbours").agg(
+        F.expr("max(size) AS largest"),
+        F.expr("sum(if(place = 0, size, 0)) AS shingles"),
+        F.expr(f"sum(double(place)) * ({_ENTRY_COST} + count(*)) AS light"),
+        F.expr(f"sum(double({_ENTRY_COST} + frequency)) AS heavy"),
     )
+    totals = [F.sum(name).alias(name) for name in ("shingles", "light", "heavy")]
+    return costs.groupBy("class").agg(F.max("largest").alias("largest"), *totals)
 
 
 def cheapest_boundary(classes: list) -> int:
@@ -134,11 +142,14 @@ class _SetJoin:
     cells: int
 
     @classmethod
-    def plan(cls, sets: DataFrame, ratio: Fraction, boundary: int | None, shard_bytes: int) -> _SetJoin:
+    def plan(
+        cls, sets: DataFrame, ratio: Fraction, boundary: int | None, shard_bytes: int
+    ) -> _SetJoin:
         hopeful = sets.where("size(prefix) > 0")
-        classes = cost_by_size(hopeful, sets.count()).collect()
+        classes = cost_by_size(hopeful).collect()
         cells = max(1, -(-8 * sum(each["shingles"] for each in classes) // shard_bytes))
-        return cls(hopeful, ratio, cheapest_boundary(classes) if boundary is None else boundary, cells)
+        boundary = cheapest_boundary(classes) if boundary is None else boundary
+        return cls(hopeful, ratio, boundary, cells)
 
     def roots(self, workspace: Workspace) -> DataFrame:
         links = workspace.store(self._verified(self._pairs_with_centres()))
@@ -188,8 +199,8 @@ class _SetJoin:
         entries = self._entries(self.sets).select(
             "bucket", F.struct("position", "size", "set_id").alias("a")
         )
-        centres = entries.groupBy("bucket").agg(F.min("a").alias("b"), F.count("*").alias("members"))
-        met = join_lookup(entries, centres.where("members > 1"), ["bucket"], spread_by=["a"])
+        centres = entries.groupBy("bucket").agg(F.min("a").alias("b"), F.count("*").alias("n"))
+        met = join_lookup(entries, centres.where("n > 1"), ["bucket"], spread_by=["a"])
         votes = (
             met.where(self._may_link() & F.expr("a.set_id != b.set_id"))
             .groupBy(F.col("a.set_id").alias("first"), F.col("b.set_id").alias("second"))
@@ -236,8 +247,8 @@ class _SetJoin:
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The nodes of those pairs that are similar.
 
-        A pair is checked in the tile of its two sets' cells. A tile never holds more than two cells,
-        and a set travels to it once however many of its pairs are there.
+        A pair is checked in the tile of its two sets' cells. A tile never holds more than two
+        cells, and a set travels to it once however many of its pairs are there.
         """
         cell = {end: F.pmod(F.xxhash64(end), F.lit(self.cells)) for end in ("first", "second")}
         wanted = (
@@ -246,8 +257,8 @@ class _SetJoin:
             .groupBy("set_id", "tile")
             .agg(F.collect_list("partner").alias("partners"))
         )
-        ratio = self.ratio
-        tiles = wanted.join(self.sets.select("set_id", "node", "shingles"), "set_id").groupBy("tile")
+        ratio, contents = self.ratio, self.sets.select("set_id", "node", "shingles")
+        tiles = wanted.join(contents, "set_id").groupBy("tile")
         return tiles.applyInArrow(lambda tile: _verify(tile, ratio), f"node {NODE}, root {NODE}")
 
 
