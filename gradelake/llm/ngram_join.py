@@ -13,13 +13,14 @@ that follows leaves out the pairs which that has already connected.
 
 from __future__ import annotations
 
+from array import array
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from gradelake.llm.batches import binary_values
@@ -48,16 +49,32 @@ def group_similar_documents(
     by 64-bit hash. A shorter text is one shingle. A text without words, or null, links with
     nothing.
 
-    Returns every row with all its columns, ``n_shingles``, and ``component_id``: the lowest
-    ``doc_id`` that links lead to, its own included. Null ids rank last, so only a group without any
-    id has a null one. Rows link by their texts alone, also if ids or whole rows repeat. Texts may
-    have any length.
+    Returns every row with all its columns, ``n_shingles``, ``class_id``, the lowest ``doc_id`` with
+    the very same text, and ``component_id``, the lowest that links lead to. Null ids rank last, so
+    only a group without any id has a null one. Rows link by their texts alone, also if ids or whole
+    rows repeat. Texts may have any length.
 
     ``boundary`` is the size of the largest light set, by default chosen by cost. Neither it nor
     ``shard_bytes``, the text that a task handles at once, affects the result.
     """
     rows = _with_roots(documents, shingle_words, threshold, boundary, shard_bytes)
-    return unboxed(rows, n_shingles=F.col("size"), component_id=node_id(F.col("root")))
+    ids = {"class_id": node_id(F.col("original")), "component_id": node_id(F.col("root"))}
+    return unboxed(rows, n_shingles=F.col("size"), **ids)
+
+
+def similar_text_pairs(
+    documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8
+) -> DataFrame:
+    """Every link of :func:`group_similar_documents` between different texts, with its ``jaccard``.
+
+    The ends are ``class_id`` and the higher ``other_class_id``. Unlike the groups, this result
+    grows with the square of a group of near copies.
+    """
+    with Workspace() as workspace:
+        join = _SetJoin.plan(_identified(documents), shingle_words, threshold, workspace)
+        links = lasting(join.all_links(workspace))
+    lower, higher = (node_id(end("node", "other")) for end in (F.least, F.greatest))
+    return links.select(lower.alias("class_id"), higher.alias("other_class_id"), "jaccard")
 
 
 def drop_similar_documents(
@@ -77,28 +94,22 @@ def _with_roots(
     shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """Each boxed row with its ``node``, the ``size`` of its set and the ``root`` of its group."""
-    if shingle_words < 1:
-        raise ValueError("A shingle has at least one word.")
-    ratio = similarity_ratio(threshold)
-    identity = {"node": document_key(), "checksum": F.coalesce(F.crc32("text"), F.lit(-1))}
-    rows = boxed(documents, **identity).withColumn("content", F.col("node.content"))
+    rows = _identified(documents)
     with Workspace() as workspace:
-        texts = workspace.store(
-            rows.groupBy("content", "checksum")
-            .agg(F.min("node").alias("node"), F.first("row.text").alias("text"))
-            .withColumn("set_id", F.monotonically_increasing_id())
-            .withColumn("n_bytes", F.octet_length("text"))
-        )
-        sets = workspace.store(shingle_sets(texts, shingle_words, ratio, _OVERLAP, shard_bytes))
-        workspace.release(texts)
-        roots = _SetJoin.plan(sets, ratio, boundary, shard_bytes).roots(workspace)
+        join = _SetJoin.plan(rows, shingle_words, threshold, workspace, boundary, shard_bytes)
         groups = lasting(
-            sets.join(roots, "node", "left").selectExpr(
-                "node.content", "checksum", "size", "coalesce(root, node) AS root"
+            join.all_sets.join(join.roots(workspace), "node", "left").selectExpr(
+                "node.content", "checksum", "size", "node AS original", "nvl(root, node) AS root"
             )
         )
     found = join_lookup(rows, groups, ["content", "checksum"], spread_by=["node"])
-    return found.withColumn("root", F.expr("if(size = 0, node, root)"))
+    return found.withColumns({n: F.expr(f"if(size = 0, node, {n})") for n in ("original", "root")})
+
+
+def _identified(documents: DataFrame) -> DataFrame:
+    """Boxed rows with their ``node``, and a ``content`` and ``checksum`` that equal texts share."""
+    rows = boxed(documents, node=document_key(), checksum=F.coalesce(F.crc32("text"), F.lit(-1)))
+    return rows.withColumn("content", F.col("node.content"))
 
 
 def cost_by_size(sets: DataFrame) -> DataFrame:
@@ -134,8 +145,9 @@ def cheapest_boundary(classes: list) -> int:
 
 @dataclass(frozen=True)
 class _SetJoin:
-    """The join of the ``sets`` that may have a partner, which fill ``cells`` shards."""
+    """The join of those ``sets`` of ``all_sets`` that may have a partner, in ``cells`` shards."""
 
+    all_sets: DataFrame
     sets: DataFrame
     ratio: Fraction
     boundary: int
@@ -143,21 +155,47 @@ class _SetJoin:
 
     @classmethod
     def plan(
-        cls, sets: DataFrame, ratio: Fraction, boundary: int | None, shard_bytes: int
+        cls,
+        rows: DataFrame,
+        shingle_words: int,
+        threshold: float,
+        workspace: Workspace,
+        boundary: int | None = None,
+        shard_bytes: int = SHARD_BYTES,
     ) -> _SetJoin:
+        """Store the sets of the distinct texts of ``rows``, and divide light from heavy."""
+        if shingle_words < 1:
+            raise ValueError("A shingle has at least one word.")
+        ratio = similarity_ratio(threshold)
+        texts = workspace.store(
+            rows.groupBy("content", "checksum")
+            .agg(F.min("node").alias("node"), F.first("row.text").alias("text"))
+            .withColumn("set_id", F.monotonically_increasing_id())
+            .withColumn("n_bytes", F.octet_length("text"))
+        )
+        sets = workspace.store(shingle_sets(texts, shingle_words, ratio, _OVERLAP, shard_bytes))
+        workspace.release(texts)
         hopeful = sets.where("size(prefix) > 0")
         classes = cost_by_size(hopeful).collect()
         cells = max(1, -(-8 * sum(each["shingles"] for each in classes) // shard_bytes))
         boundary = cheapest_boundary(classes) if boundary is None else boundary
-        return cls(hopeful, ratio, boundary, cells)
+        return cls(sets, hopeful, ratio, boundary, cells)
 
     def roots(self, workspace: Workspace) -> DataFrame:
-        links = workspace.store(self._verified(self._pairs_with_centres()))
-        roots = linked_roots(links)
-        undecided = workspace.store(self._undecided_entries(roots))
-        further = workspace.store(self._verified(self._pairs_across_groups(undecided)))
+        roots = linked_roots(workspace.store(self._spanning(self._pairs_with_centres())))
+        grouped = self.sets.join(roots, "node", "left")
+        teams = grouped.withColumn("team", F.xxhash64(F.coalesce("root", "node")))
+        undecided = workspace.store(self._undecided_entries(teams))
+        further = workspace.store(self._spanning(self._pairs_across_teams(undecided)))
         return roots if further.isEmpty() else linked_roots(roots.union(further))
 
+    def all_links(self, workspace: Workspace) -> DataFrame:
+        alone, ratio = self.sets.withColumn("team", F.col("set_id")), self.ratio
+        entries = workspace.store(self._undecided_entries(alone))
+        tiles = self._tiles(self._pairs_across_teams(entries))
+        schema = f"node {NODE}, other {NODE}, jaccard double"
+        return tiles.applyInArrow(lambda tile: _every_link(tile, ratio), schema)
+
     def _entries(self, sets: DataFrame, *carried: str) -> DataFrame:
         """One row per set and ``bucket``, which stands for ``worth`` shingles up to ``position``.
 
@@ -208,13 +246,13 @@ class _SetJoin:
         )
         return votes.groupBy("first").agg(F.expr("max_by(second, (count, second)) AS second"))
 
-    def _undecided_entries(self, roots: DataFrame) -> DataFrame:
-        """The entries of buckets that span several groups, with each bucket's ``main`` group."""
+    def _undecided_entries(self, teams: DataFrame) -> DataFrame:
+        """The entries of buckets that span several teams, with each bucket's ``main`` team.
+
+        Sets have one ``team`` if they need not be compared, because they are already connected.
+        """
         bits = {f"bits{index}": F.col("bitmap")[index] for index in range(BITMAP_WIDTH)}
-        labelled = self.sets.join(roots, "node", "left").withColumns(
-            {"team": F.xxhash64(F.coalesce("root", "node")), **bits}
-        )
-        entries = self._entries(labelled, "team", *bits)
+        entries = self._entries(teams.withColumns(bits), "team", *bits)
         mixed = (
             entries.groupBy("bucket", "team")
             .count()
@@ -225,10 +263,10 @@ class _SetJoin:
         hot = HotKeys(self._entries(self.sets), ["bucket"])
         return join_lookup(entries, mixed.drop("teams"), ["bucket"], spread_by=["set_id"], hot=hot)
 
-    def _pairs_across_groups(self, entries: DataFrame) -> DataFrame:
-        """Every pair from different groups that shares enough of its prefixes.
+    def _pairs_across_teams(self, entries: DataFrame) -> DataFrame:
+        """Every pair from different teams that shares enough of its prefixes.
 
-        One of any such pair lies outside the main group of their bucket, so only those entries
+        One of any such pair lies outside the main team of their bucket, so only those entries
         search it.
         """
         differing = " + ".join(f"bit_count(a.bits{n} ^ b.bits{n})" for n in range(BITMAP_WIDTH))
@@ -244,8 +282,13 @@ class _SetJoin:
         ).agg(F.expr(f"sum(a.worth) >= least({_OVERLAP}, min({self._needed_overlap()})) AS enough"))
         return pairs.where("enough").drop("enough")
 
-    def _verified(self, pairs: DataFrame) -> DataFrame:
-        """The nodes of those pairs that are similar.
+    def _spanning(self, pairs: DataFrame) -> DataFrame:
+        """Links, at most one per set and tile, that connect all of these pairs that are similar."""
+        ratio, schema = self.ratio, f"node {NODE}, root {NODE}"
+        return self._tiles(pairs).applyInArrow(lambda tile: _spanning_links(tile, ratio), schema)
+
+    def _tiles(self, pairs: DataFrame) -> GroupedData:
+        """The whole sets of these pairs, grouped for verification.
 
         A pair is checked in the tile of its two sets' cells. A tile never holds more than two
         cells, and a set travels to it once however many of its pairs are there.
@@ -257,26 +300,33 @@ class _SetJoin:
             .groupBy("set_id", "tile")
             .agg(F.collect_list("partner").alias("partners"))
         )
-        ratio, contents = self.ratio, self.sets.select("set_id", "node", "shingles")
-        tiles = wanted.join(contents, "set_id").groupBy("tile")
-        return tiles.applyInArrow(lambda tile: _verify(tile, ratio), f"node {NODE}, root {NODE}")
+        contents = self.sets.select("set_id", "node", "shingles")
+        return wanted.join(contents, "set_id").groupBy("tile")
 
 
-def _verify(tile: pa.Table, ratio: Fraction) -> pa.Table:
+def _verified(tile: pa.Table, ratio: Fraction) -> np.ndarray:
+    """Four arrays on the tile's similar pairs: their two rows, intersection and union."""
     shingles, offsets = binary_values(tile["shingles"], "<u8")
     sets = np.split(shingles, offsets[1:-1])
     row_of = {set_id: row for row, set_id in enumerate(tile["set_id"].to_pylist())}
-
-    def similar(one: np.ndarray, other: np.ndarray) -> bool:
-        shared = np.count_nonzero(one.take(one.searchsorted(other), mode="clip") == other)
-        return shared * ratio.denominator >= (len(one) + len(other) - shared) * ratio.numerator
-
-    links = [
-        (row, row_of[partner])
-        for row, partners in enumerate(tile["partners"])
-        for partner in partners.as_py()
-        if similar(sets[row], sets[row_of[partner]])
-    ]
-    roots = lowest_reachable(len(sets), *np.array(links, np.int64).reshape(-1, 2).T)
-    linked = np.flatnonzero(roots != np.arange(len(sets)))
+    links = array("q")
+    for row, (own, partners) in enumerate(zip(sets, tile["partners"])):
+        for partner in map(row_of.get, partners.as_py()):
+            other = sets[partner]
+            shared = np.count_nonzero(own.take(own.searchsorted(other), mode="clip") == other)
+            union = len(own) + len(other) - shared
+            if shared * ratio.denominator >= union * ratio.numerator:
+                links.extend((row, partner, shared, union))
+    return np.array(links, np.int64).reshape(-1, 4).T
+
+
+def _every_link(tile: pa.Table, ratio: Fraction) -> pa.Table:
+    first, second, shared, union = _verified(tile, ratio)
+    node, other = tile["node"].take(first), tile["node"].take(second)
+    return pa.table({"node": node, "other": other, "jaccard": shared / union})
+
+
+def _spanning_links(tile: pa.Table, ratio: Fraction) -> pa.Table:
+    roots = lowest_reachable(len(tile), *_verified(tile, ratio)[:2])
+    linked = np.flatnonzero(roots != np.arange(len(tile)))
     return pa.table({"node": tile["node"].take(linked), "root": tile["node"].take(roots[linked])})

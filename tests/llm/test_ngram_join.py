@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from fractions import Fraction
+from itertools import combinations
 from random import Random
 
 import numpy as np
@@ -16,6 +17,7 @@ from gradelake.llm.ngram_join import (
     cost_by_size,
     drop_similar_documents,
     group_similar_documents,
+    similar_text_pairs,
 )
 from tests.builders import frame, ordered_rows, rows
 from tests.llm.corpora import (
@@ -30,12 +32,14 @@ from tests.llm.corpora import (
 )
 
 
+def shingles_of(text, size):
+    words = words_of(text, lower=True)
+    starts = range(max(1, len(words) - size + 1)) if words else ()
+    return {tuple(words[at : at + size]) for at in starts}
+
+
 def brute_force(records, size, threshold):
-    ratio, sets = Fraction(str(threshold)), []
-    for _, text in records:
-        words = words_of(text, lower=True)
-        starts = range(max(1, len(words) - size + 1)) if words else ()
-        sets.append({tuple(words[at : at + size]) for at in starts})
+    ratio, sets = Fraction(str(threshold)), [shingles_of(text, size) for _, text in records]
 
     def linked(one, other):
         shared = len(sets[one] & sets[other])
@@ -71,6 +75,18 @@ def test_any_boundary_gives_the_groups_of_all_pairs(spark, size, threshold, boun
     assert in_any_order(found) == in_any_order(brute_force(records, size, threshold))
 
 
+def test_no_link_between_different_texts_is_lost(spark):
+    records, expected = sorted(texts_near_the_threshold()), []
+    classes = {text: doc_id for doc_id, text in reversed(records) if text}
+    sets = sorted((doc_id, shingles_of(text, 5)) for text, doc_id in classes.items())
+    for (one, first), (other, second) in combinations(sets, 2):
+        if 5 * len(first & second) >= 4 * len(first | second):
+            expected.append((one, other, len(first & second) / len(first | second)))
+    assert rows(similar_text_pairs(documents(spark, records))) == expected
+    members = rows(group_similar_documents(documents(spark, records)), "doc_id", "class_id")
+    assert members == [(doc_id, classes.get(text, doc_id)) for doc_id, text in records]
+
+
 def test_one_row_of_each_group_stays(spark, nothing_is_small):
     words = [f"w{n}" for n in range(14)]
     exactly, below = " ".join(words[:12]).upper(), " ".join(words[3:])
