@@ -34,6 +34,7 @@ from gradelake.operators.joins import HotKeys, join_lookup
 _OVERLAP = 2
 # Shuffling and sorting one entry costs about as much as this many comparisons within a bucket.
 _ENTRY_COST = 100
+BLOCK_ENTRIES = 1024
 
 
 def group_similar_documents(
@@ -257,7 +258,11 @@ class _SetJoin:
             entries.groupBy("bucket", "team")
             .count()
             .groupBy("bucket")
-            .agg(F.expr("max_by(team, (count, team)) AS main"), F.count("*").alias("teams"))
+            .agg(
+                F.expr("max_by(team, (count, team)) AS main"),
+                F.expr("count(*) AS teams"),
+                F.expr(f"ceil(sum(count) / {BLOCK_ENTRIES}) AS blocks"),
+            )
             .where("teams > 1")
         )
         hot = HotKeys(self._entries(self.sets), ["bucket"])
@@ -267,15 +272,18 @@ class _SetJoin:
         """Every pair from different teams that shares enough of its prefixes.
 
         One of any such pair lies outside the main team of their bucket, so only those entries
-        search it.
+        search it. A large bucket is dealt into blocks, and they search each block in its own task.
         """
         differing = " + ".join(f"bit_count(a.bits{n} ^ b.bits{n})" for n in range(BITMAP_WIDTH))
         meet = self._may_link() & F.expr(
-            f"""a.bucket = b.bucket AND (b.team = b.main OR a.team < b.team)
+            f"""a.bucket = b.bucket AND a.block = b.block AND (b.team = b.main OR a.team < b.team)
             AND (a.heavy OR b.heavy OR a.worth = {_OVERLAP})
             AND {differing} <= a.size + b.size - 2 * ({self._needed_overlap()})"""
         )
-        met = entries.where("team != main").alias("a").join(entries.alias("b"), meet)
+        every_block = "explode(sequence(0, blocks - 1)) AS block"
+        searching = entries.where("team != main").selectExpr("*", every_block)
+        dealt = entries.selectExpr("*", "pmod(xxhash64(set_id), blocks) AS block")
+        met = searching.alias("a").join(dealt.alias("b"), meet)
         pairs = met.groupBy(
             F.least("a.set_id", "b.set_id").alias("first"),
             F.greatest("a.set_id", "b.set_id").alias("second"),

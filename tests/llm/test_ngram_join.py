@@ -11,6 +11,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from gradelake.llm import ngram_join
 from gradelake.llm.linking import linked_roots, lowest_reachable
 from gradelake.llm.ngram_join import (
     cheapest_boundary,
@@ -75,7 +76,8 @@ def test_any_boundary_gives_the_groups_of_all_pairs(spark, size, threshold, boun
     assert in_any_order(found) == in_any_order(brute_force(records, size, threshold))
 
 
-def test_no_link_between_different_texts_is_lost(spark):
+def test_no_link_between_different_texts_is_lost(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK_ENTRIES", 3)
     records, expected = sorted(texts_near_the_threshold()), []
     classes = {text: doc_id for doc_id, text in reversed(records) if text}
     sets = sorted((doc_id, shingles_of(text, 5)) for text, doc_id in classes.items())
