@@ -31,9 +31,11 @@ from gradelake.llm.workspace import Workspace, lasting
 from gradelake.operators.joins import input_bytes, join_lookup
 
 MAX_RARITY_BUCKETS = 1 << 20
-_STORED_BYTES_PER_BUCKET = 1024
+_STORED_BYTES_PER_BUCKET = 2048
+_LEVELS_PER_DOUBLING = 3
+_SIZE_CLASS_RATIO = 2.5
 _OTHER_SPACE = "\t\v\f\r"
-_NARROW_BITMAP, _WIDE_BITMAP = 2, 8
+_NARROW_BITMAP, _WIDE_BITMAP = 2, 4
 
 
 def remove_similar_lines(
@@ -98,7 +100,7 @@ def _hashed_lines(texts: DataFrame) -> DataFrame:
 
 
 def _rarity_table(lines: DataFrame, buckets: int) -> Column:
-    """An array with the number of lines per bucket of tokens, in the low half of each element.
+    """An array with one byte per bucket of tokens: the :func:`_level` of its number of lines.
 
     Any order of tokens gives the same matches, so tokens may share a count. That bounds the table
     which every task receives, and saves shuffling each word of the corpus to its count and back.
@@ -106,8 +108,12 @@ def _rarity_table(lines: DataFrame, buckets: int) -> Column:
     seen = lines.selectExpr("explode(tokens) AS token").selectExpr(f"token & {buckets - 1} AS id")
     every_bucket = lines.sparkSession.range(buckets).selectExpr("int(id)")
     counts = seen.union(every_bucket).groupBy("id").count()
-    packed = F.expr("shiftleft(bigint(id), 32) | least(count, 2147483647)")
-    return counts.agg(F.sort_array(F.collect_list(packed))).scalar()
+    packed = F.sort_array(F.collect_list(F.shiftleft("id", 8) + _level(F.col("count"))))
+    return counts.agg(F.transform(packed, lambda each: (each % 256).cast("byte"))).scalar()
+
+
+def _level(count: Column) -> Column:
+    return F.least(F.log2(count) * _LEVELS_PER_DOUBLING, F.lit(127)).cast("int")
 
 
 def _bitmap(hashes: str, *flips: str) -> dict[str, Column]:
@@ -121,13 +127,15 @@ def _bitmap(hashes: str, *flips: str) -> dict[str, Column]:
 def _distinct_lines(lines: DataFrame, ratio: Fraction) -> DataFrame:
     """The first of each group of equal, non-blank lines, with its size, bitmap and ``prefix``.
 
-    An element of the prefix has the token's count in its high half, and the token in its low half.
+    An element of the prefix has the token's level in its high half, and the token in its low half.
     """
     wanted = input_bytes(lines) // _STORED_BYTES_PER_BUCKET
     buckets = min(MAX_RARITY_BUCKETS, 1 << max(10, wanted.bit_length() - 1))
     # An array that cannot hold nulls is sorted as primitives.
-    ranked = f"nvl(shiftleft(rarity[t & {buckets - 1}], 32) | (t & 4294967295), 0)"
-    flips = (f"if(w {side} 0, bits ^ shiftleft(1L, w), bits)" for side in ("<", ">="))
+    ranked = f"nvl(shiftleft(bigint(rarity[t & {buckets - 1}]), 32) | (t & 4294967295), 0)"
+    # Taking all tokens is cheaper than choosing; the first bitmap sheds the second's below.
+    flip = "bits ^ shiftleft(1L, w)"
+    flips = (flip, f"if(w < 0, {flip}, bits)")
     spare = f"size(tokens) * {ratio.denominator - ratio.numerator}L div {ratio.denominator}"
     summary = {
         "size": F.size("tokens"),
@@ -143,7 +151,8 @@ def _distinct_lines(lines: DataFrame, ratio: Fraction) -> DataFrame:
         F.struct("place", *[value.alias(name) for name, value in summary.items()]).alias("line"),
     )
     first = summarized.groupBy("digest", "checksum").agg(F.min("line").alias("line"))
-    return first.select(F.monotonically_increasing_id().alias("line_id"), "line.*")
+    numbered = first.select(F.monotonically_increasing_id().alias("line_id"), "line.*")
+    return numbered.withColumn("bits0", F.expr("bits0 ^ bits1"))
 
 
 def _token(ranked: str) -> Column:
@@ -153,7 +162,7 @@ def _token(ranked: str) -> Column:
 def _long_lists(distinct: DataFrame, block_entries: int) -> DataFrame:
     """The tokens that are in more prefixes than one block holds, with their number of blocks."""
     ranked = distinct.select(F.explode("prefix").alias("ranked"))
-    frequent = ranked.where(F.shiftright("ranked", 32) > block_entries)
+    frequent = ranked.where(F.shiftright("ranked", 32) >= _level(F.lit(block_entries)))
     blocks = F.ceil(F.count("*") / block_entries).alias("blocks")
     return frequent.groupBy(_token("ranked").alias("token")).agg(blocks).where("blocks > 1")
 
@@ -166,14 +175,15 @@ def _filters(ratio: Fraction, bitmap_width: int) -> Column:
     because they reject nearly every pair.
     """
     low, high = ratio.numerator, ratio.denominator
-    differing = " + ".join(f"bit_count(a.bits{n} ^ b.bits{n})" for n in range(bitmap_width))
+    # Doubles are exact at these sizes, and spare the checks for overflow in the innermost loop.
+    differing = " + ".join(f"double(bit_count(a.bits{n} ^ b.bits{n}))" for n in range(bitmap_width))
+    sizes = "(double(a.size) + b.size)"
     return F.expr(
         f"""a.token = b.token
-        AND ({differing}) * {low + high}L <= (a.size + b.size) * {high - low}L
+        AND ({differing}) * {low + high} <= {sizes} * {high - low}
         AND a.line_id != b.line_id
-        AND least(a.size, b.size) * {high}L >= greatest(a.size, b.size) * {low}L
-        AND least(a.size - a.position, b.size - b.position) * {low + high}L
-            >= (a.size + b.size) * {low}L
+        AND least(a.size, b.size) * {high}D >= greatest(a.size, b.size) * {low}D
+        AND least(a.size - a.position, b.size - b.position) * {low + high}D >= {sizes} * {low}
         AND (a.position = 0 OR a.previous != b.previous)"""
     )
 
@@ -190,15 +200,23 @@ def _live_positions(distinct: DataFrame, long_lists: DataFrame, ratio: Fraction)
     """Per line, the ``positions`` at which it passes the filters with some other line.
 
     This pass over narrow rows clears most lines, so that few carry their words through a join.
-    Entries of long lists skip it.
+    Entries of long lists skip it. A pair meets in the size class of its smaller line, so an entry
+    goes to each class that its position leaves possible, which is mostly one.
     """
     entries = _entries(distinct.drop("place"), F.expr("sequence(0, size(prefix) - 1)"))
     short, long = (
         join_lookup(entries, long_lists, ["token"], how, spread_by=["line_id"])
         for how in ("left_anti", "left_semi")
     )
+    low, high = ratio.numerator, ratio.denominator
+    smallest = f"(size * {low}L + {high - 1}) div {high}"
+    largest = f"least(size, (size - position) * {low + high}L div {low} - size)"
+    first, last = (f"int(log({_SIZE_CLASS_RATIO}, {size}))" for size in (smallest, largest))
+    classed = short.withColumn("class", F.expr(f"explode(sequence({first}, {last}))"))
+    # A key of one number is sorted by radix.
+    classed = classed.withColumn("token", F.expr("token ^ hash(class)")).drop("class")
     passes = _filters(ratio, _NARROW_BITMAP)
-    live = short.alias("a").join(short.alias("b").hint("merge"), passes, "left_semi")
+    live = classed.alias("a").join(classed.alias("b").hint("merge"), passes, "left_semi")
     positions = F.collect_list("position").alias("positions")
     return live.unionByName(long).groupBy("line_id").agg(positions)
 
@@ -212,7 +230,7 @@ def _with_words(lines: DataFrame, texts: DataFrame) -> DataFrame:
     lines = found.selectExpr(f"inline(transform(own, each -> {picked}))")
     words = _word_set(_normalized(F.col("line")))
     worded = computed_once(lines, "words", words).select("each.*", "words")
-    flip = "if(shiftrightunsigned(w, 61) = {}, bits ^ shiftleft(1L, int(w & 63)), bits)"
+    flip = "if(shiftrightunsigned(w, 62) = {}, bits ^ shiftleft(1L, int(w & 63)), bits)"
     return worded.withColumns(_bitmap("words", *map(flip.format, range(_WIDE_BITMAP))))
 
 
