@@ -65,7 +65,7 @@ def classify(log: DataFrame, image: StructType = _ID_ONLY) -> DataFrame:
     """
     row = wire_type(image)
     envelope = struct_of(op=STRING, ts_ms=LONG, before=row, after=row)
-    row_id = f"{_IMAGE}.id" if has_integer_id(image) else "bigint(NULL)"
+    row_id = f"{_IMAGE}.id" if has_integer_id(image) else "NULL"
     reason = _REASON.format(lacks_id=f"{has_integer_id(image)} AND {row_id} IS NULL")
     text = strict_json.with_short_numbers("value")
     return (
@@ -74,7 +74,7 @@ def classify(log: DataFrame, image: StructType = _ID_ONLY) -> DataFrame:
             "*",
             "message.op",
             "message.ts_ms",
-            f"{row_id} AS id",
+            f"bigint({row_id}) AS id",
             f"{typed(_IMAGE, image)} AS image",
             f"{typed('message.before', image)} AS before",
             f"{reason} AS reason",

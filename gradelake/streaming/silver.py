@@ -6,9 +6,10 @@ from collections.abc import Callable, Mapping, Sequence
 from contextlib import nullcontext
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradelake.functions.columns import quoted
 from gradelake.operators.changes import classify
 from gradelake.operators.evolution import UNDECLARED, undeclared_members, with_new_columns
 from gradelake.operators.merge import (
@@ -83,7 +84,7 @@ class SilverTable:
     def classify(self, log: DataFrame) -> DataFrame:
         """This table's messages, decoded, with a ``reason`` on each that must not be merged."""
         messages = classify(of_tables(log, self.source), self.source.image)
-        reasons = [F.col("reason")]
+        reasons = [F.col("reason"), F.when(~self._names_a_row(), "missing_key")]
         if self.evolve:
             messages = messages.withColumn(UNDECLARED, undeclared_members(self.source))
             reasons.append(F.when(F.isnull(UNDECLARED), "oversized"))
@@ -105,6 +106,14 @@ class SilverTable:
         versions = row_versions(changes, self.source.keys)
         return self.stored.merge(versions.withColumn(PROCESSED_AT, F.current_timestamp()))
 
+    def _names_a_row(self) -> Column:
+        """Whether a change has a whole key. An update may also just take a natural key away."""
+        now, before = (
+            F.expr(" AND ".join(f"{side}.{quoted(key)} IS NOT NULL" for key in self.source.keys))
+            for side in ("image", "before")
+        )
+        return now | (before & (F.col("op") == "u")) if self.source.has_natural_key else now
+
 
 class SoftDeleteTable(SilverTable):
     """A silver table in which a deleted row keeps its last values, flagged by ``is_deleted``."""

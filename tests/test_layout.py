@@ -5,6 +5,7 @@ from __future__ import annotations
 import pyarrow.parquet as pq
 import pytest
 
+from gradelake.plans.gold.queries import gold_lookup_layout
 from gradelake.plans.layout.queries import zorder_fact_write
 from gradelake.sinks.layout import compact, write_z_ordered
 from gradelake.sinks.segments import SegmentedTable
@@ -49,6 +50,18 @@ def test_z_order_lets_a_lookup_by_either_column_skip_files(spark, tmp_path, firs
     assert_clustered(stored, ["a", "b"])
 
 
+def test_a_lookup_in_the_clustered_facts_needs_at_most_half_of_their_rows(spark, data_dir):
+    stored = gold_lookup_layout(spark, str(data_dir / "sf0.01")).toArrow().to_pandas()
+    for _, fact in stored.groupby("table_name"):
+        for name in ("test_id", "submission_id"):
+            files = fact.groupby("file_name")[name].agg(["min", "max", "size"])
+            read = sum(
+                size * fact[name].between(low, high).sum() for low, high, size in files.values
+            )
+            assert files["size"].max() <= len(fact) / 8
+            assert read / fact[name].count() <= len(fact) / 2
+
+
 def test_compaction_keeps_every_row_in_few_bounded_files(spark, tmp_path):
     spark.range(950, numPartitions=40).selectExpr("id % 7 AS n").write.parquet(f"{tmp_path}/small")
     source = spark.read.parquet(f"{tmp_path}/small")

@@ -89,8 +89,10 @@ def test_a_delete_matches_the_whole_of_a_composite_key(spark, tmp_path):
             [("c", 1, 1), ("c", 1, 2), ("c", 2, 1), ("d", 1, 1), ("d", 1, None), ("c", None, 1)]
         )
     ]
-    table.apply(bronze(spark, *log))
+    job = SilverJob([table], Quarantine(spark, f"{tmp_path}/quarantine"))
+    job.apply(bronze(spark, *log))
     assert rows(table.read(), "submission_id", "question_id") == [(1, 2), (2, 1)]
+    assert rows(job.quarantine.read(), "id", "reason") == [(4, "missing_key"), (5, "missing_key")]
 
 
 def test_a_softly_deleted_row_keeps_its_best_known_values(spark, tmp_path):
