@@ -29,7 +29,10 @@ class Workspace:
         self.release(*[table for table, _ in self._tables])
 
     def store(self, rows: DataFrame, compress: bool = True) -> DataFrame:
-        """Compute ``rows`` once, and return them as read back. Hashes are not worth compressing."""
+        """Compute ``rows`` once, and return them as read back.
+
+        Turn ``compress`` off for a table of hashes, which it would only slow down.
+        """
         spark = rows.sparkSession
         folder = OwnFolder(spark, f"{shared_folder(spark)}/corpus-{uuid4().hex}")
         folder.keep_until_exit()

@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from gradelake.llm.batches import offsets_of
 from gradelake.llm.repetition import judge_repetition, longest_repeats
 from tests.builders import ordered_rows, rows
-from tests.llm.corpora import assert_extras_survive, documents, odd_rows, prose, words_of
+from tests.llm.corpora import assert_extras_survive, documents, odd_rows, words_of
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "repeat_spans")
 
