@@ -4,6 +4,8 @@ Texts and templates are cut into windows of a few two-word shingles, one startin
 Each window gets a MinHash signature in bands. A band that a text shares with a template retrieves
 that template, and tells where in the text it would begin. The share of the template's shingles that
 the text really has there, its containment, then decides.
+
+The templates' bands are a small table that every task receives, so texts are never shuffled.
 """
 
 from __future__ import annotations
@@ -19,13 +21,12 @@ from pyspark.sql import functions as F
 from gradelake.functions.columns import text_literal
 from gradelake.llm.columns import boxed, computed_once, similarity_ratio, unboxed
 from gradelake.llm.license_templates import TEMPLATES, Template
-from gradelake.llm.workspace import lasting
-from gradelake.operators.joins import join_lookup
 
 MAX_TEMPLATE_WORDS = 50_000
 MIN_TEMPLATE_WORDS = 3
 WINDOW_WORDS = 5
 ROWS_PER_BAND = 2
+_BANDS_PER_BUCKET = 4
 
 # The similarity of the shortest possible template with a window that contains it.
 LEAST_SIMILARITY = (MIN_TEMPLATE_WORDS - 1) / (WINDOW_WORDS - 1)
@@ -66,23 +67,12 @@ def scan_licenses(
         for at in range(len(words) - MIN_TEMPLATE_WORDS + 1)
     }
 
-    last_start = F.greatest(F.size("words") - WINDOW_WORDS, F.lit(0))
-    index = _banded(library, "template", F.sequence(F.lit(0), last_start), bands)
-    # Rows that share this hash by accident only get each other's candidates to reject.
-    document = F.xxhash64("doc_id", "text")
-    texts = documents.select(document.alias("document"), "text")
-    texts = computed_once(texts, "words", _words("text"))
-    candidates = lasting(
-        _banded(texts, "document", _promising_starts(openings), bands)
-        .join(F.broadcast(index.withColumnRenamed("start", "offset")), "band")
-        .groupBy("document")
-        .agg(F.expr("collect_set(struct(template, start - offset AS begin)) AS candidates"))
+    buckets = bands * sum(map(len, wordings)) // _BANDS_PER_BUCKET + 1
+    rows = computed_once(boxed(documents), "words", _words("row.text"))
+    rows = rows.withColumn("index", _band_index(library, bands, buckets)).select(
+        "row", "words", _candidates(_promising_starts(openings), bands, buckets).alias("candidates")
     )
-
-    rows = boxed(documents, document=document)
-    rows = join_lookup(rows, candidates, ["document"], "left", spread_by=["row.doc_id"])
-    rows = computed_once(rows, "words", F.when(F.isnotnull("candidates"), _words("row.text")))
-    measured = _measured(F.coalesce("candidates", F.array()), _catalogue(templates, wordings))
+    measured = _measured(F.col("candidates"), _catalogue(templates, wordings))
     verified = F.filter(
         measured, lambda each: each.shared * ratio.denominator >= each.wanted * ratio.numerator
     )
@@ -105,7 +95,7 @@ _UNBEATEN = """transform(
 
 
 def _words(text: str) -> Column:
-    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
 
 def _shingles(words: Column) -> Column:
@@ -142,24 +132,62 @@ def _promising_starts(openings: set[str]) -> Column:
     return F.expr(f"array_remove({starts}, -1)")
 
 
-def _banded(rows: DataFrame, name: str, starts: Column, bands: int) -> DataFrame:
-    """One row per window of ``words`` and band: ``name``, the window's ``start`` and ``band``."""
+def _windows(starts: Column, bands: int) -> Column:
+    """For each of these starts in ``words``, the ``start`` and its window's ``bands``."""
 
-    def window(start: Column) -> Column:
+    def hashed(start: Column) -> Column:
         shingles = _shingles(F.slice("words", start + 1, WINDOW_WORDS))
         hashes = F.transform(shingles, lambda each: F.xxhash64(each))
         return F.struct(start.alias("start"), hashes.alias("hashes"))
 
-    def minimum(row: int) -> str:
-        members = (f"nvl(get(hashes, {at}), hashes[0])" for at in range(WINDOW_WORDS - 1))
-        return f"least({', '.join(f'xxhash64(number, {row}, {each})' for each in members)})"
+    def signed(window: Column) -> Column:
+        def minimum(band: Column, row: int) -> Column:
+            return F.array_min(
+                F.transform(window.hashes, lambda h: F.xxhash64(band, F.lit(row), h))
+            )
+
+        def signature(band: Column) -> Column:
+            return F.xxhash64(*[minimum(band, row) for row in range(ROWS_PER_BAND)])
+
+        signatures = F.transform(F.sequence(F.lit(1), F.lit(bands)), signature)
+        return F.struct(window.start.alias("start"), signatures.alias("bands"))
 
-    signature = ", ".join(map(minimum, range(ROWS_PER_BAND)))
-    return (
-        rows.select(name, F.inline(F.transform(starts, window)))
-        .withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .selectExpr(name, "start", f"xxhash64({signature}) AS band")
+    return F.transform(F.transform(starts, hashed), signed)
+
+
+def _band_index(library: DataFrame, bands: int, buckets: int) -> Column:
+    """A hash table, as an array, from a ``band`` to its window's ``template`` and ``offset``."""
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - WINDOW_WORDS, F.lit(0)))
+    entries = (
+        library.select("template", F.inline(_windows(starts, bands)))
+        .selectExpr("template", "start AS offset", "explode(bands) AS band")
+        .selectExpr(f"pmod(band, {buckets}) AS id", "struct(band, template, offset) AS entry")
     )
+    filled = entries.unionByName(library.sparkSession.range(buckets), allowMissingColumns=True)
+    table = filled.groupBy("id").agg(F.collect_list("entry").alias("entries"))
+    return table.selectExpr("sort_array(collect_list(struct(id, entries))).entries").scalar()
+
+
+def _candidates(starts: Column, bands: int, buckets: int) -> Column:
+    """Each ``template`` that a window retrieves from ``index``, and where it would ``begin``."""
+
+    def retrieved(window: Column) -> Column:
+        def place(entry: Column) -> Column:
+            # Numbers, unlike structs, are made distinct in linear time.
+            return (window.start - entry.offset).cast("long") * MAX_TEMPLATE_WORDS + entry.template
+
+        def colliding(band: Column) -> Column:
+            bucket = F.col("index")[F.pmod(band, F.lit(buckets))]
+            return F.transform(F.filter(bucket, lambda entry: entry.band == band), place)
+
+        return F.array_distinct(F.flatten(F.transform(window.bands, colliding)))
+
+    def unpacked(place: Column) -> Column:
+        template = F.pmod(place, F.lit(MAX_TEMPLATE_WORDS)).cast("int").alias("template")
+        return F.struct(template, F.floor(place / MAX_TEMPLATE_WORDS).cast("int").alias("begin"))
+
+    places = F.flatten(F.transform(_windows(starts, bands), retrieved))
+    return F.transform(F.array_distinct(places), unpacked)
 
 
 def _catalogue(templates: Sequence[Template], wordings: list[list[str]]) -> Column:

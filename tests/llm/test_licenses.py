@@ -15,7 +15,7 @@ from tests.builders import ordered_rows, rows
 from tests.llm.corpora import assert_extras_survive, documents, odd_rows, prose
 
 
-def test_every_template_is_found_as_its_own_license_wherever_it_stands(spark, stored_plans):
+def test_every_template_is_found_as_its_own_license_wherever_it_stands(spark):
     random = Random(1)
     texts = [
         " ".join([*prose(random, before), notice, *prose(random, after)])
@@ -25,8 +25,10 @@ def test_every_template_is_found_as_its_own_license_wherever_it_stands(spark, st
     scanned = scan_licenses(documents(spark, enumerate(texts)))
     found = [names for _, names in rows(scanned, "doc_id", "licenses")]
     assert found == [[each.license] for each in TEMPLATES for _ in range(4)]
-    plans = [*stored_plans, scanned._jdf.queryExecution().executedPlan().toString()]
-    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", "".join(plans))
+    plan = scanned._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("Python|Pandas|Arrow|Cartesian|Join", plan)
+    # As a column of its own, the index would be copied into every row.
+    assert " AS index#" not in plan
 
 
 def test_edited_notices_match_exactly_when_their_containment_suffices(spark):
