@@ -5,29 +5,41 @@ A student of ability ``a`` answers a question of difficulty ``b`` correctly with
 all squared parameters, which keeps it finite when everyone is right or wrong.
 
 There is a parameter per student and per question, so the parameters are a table like any
-other, and each iteration is a join and an aggregation. Diagonal Newton steps alone would need
-hundreds of iterations. Mixing the latest few (Anderson acceleration; Walker and Ni, 2011)
-brings that down to about ten.
+other. The responses are dealt once into *tiles* of bounded size, and stay there. An iteration
+sends each parameter to the tiles that need it, adds up their derivatives, and stores one step.
+Diagonal Newton steps alone would need hundreds of iterations. Mixing the latest few (Anderson
+acceleration; Walker and Ni, 2011) brings that down to about ten.
 """
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
+from contextlib import closing
 from itertools import combinations_with_replacement
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from gradelake.operators.joins import HotKeys, join_lookup
+from gradelake.operators.frames import union_all
+from gradelake.operators.joins import join_lookup
 from gradelake.scratch import IterationStore, materialize
 
-# The Hessian is the identity plus a graph Laplacian, so no parameter is further from its
-# optimum than the largest gradient is from zero. This bounds the error of the odds by 1.5%.
+log = logging.getLogger(__name__)
+
+# How far a parameter may be from its optimum. This bounds the error of the odds by 1.5%.
 TOLERANCE = 0.015
 MAX_ITERATIONS = 200
 _MAX_STEP = 2
 _MEMORY = 6
 _BLOCK_BITS = 5
+_MIN_TILES = 256
+_RESPONSES_PER_PART = 25_000
+_RESPONSES_PER_TILE = 250_000
+_RESPONSES_PER_TASK = 1_000_000
+_FIRM_CURVATURE = 100
 _NODE = ["is_question", "id"]
 
 
@@ -42,78 +54,123 @@ def first_responses(answer_fact: DataFrame) -> DataFrame:
 
 def fit_difficulty(responses: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Per question, ``difficulty_odds``: ``exp(b)``, which is above 1 for harder than usual."""
-    sheets = materialize(_packed(responses))
-    odds = (
-        _fit(sheets, tolerance)
-        .where("is_question")
-        .selectExpr("id AS question_id", "exp(value) AS difficulty_odds")
-    )
-    counts = _unpacked(sheets).groupBy("question_id").agg(
-        F.count("*").alias("students"), F.sum("correct").alias("correct_students")
-    )
-    return counts.join(odds, "question_id")
+    responses = materialize(responses.select("student_id", "question_id", "correct"))
+    total, cores = responses.count(), responses.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(cores, 1 + total // _RESPONSES_PER_PART), total // _RESPONSES_PER_TASK)
+    with closing(_Placement(tasks)) as placement:
+        tiled = _with_tile(responses, max(_MIN_TILES, total // _RESPONSES_PER_TILE))
+        fitted = _fit(placement.hold(tiled, ["tile"]), placement, tolerance).where("is_question")
+        counts = ["responses AS students", "correct AS correct_students"]
+        odds = fitted.selectExpr("id AS question_id", *counts, "exp(value) AS difficulty_odds")
+        return materialize(odds)
 
 
-def _packed(responses: DataFrame) -> DataFrame:
-    """One row per student and block of neighbouring question ids, which bounds its list.
+class _Placement:
+    """Divides tables alike and keeps them on the executors, so that they join without a shuffle."""
 
-    An exam's questions have neighbouring ids, so iterations shuffle many times fewer rows.
-    """
-    block = F.shiftright("question_id", _BLOCK_BITS).alias("block")
-    sheets = responses.groupBy("student_id", block)
-    return sheets.agg(F.collect_list(F.struct("question_id", "correct")).alias("responses"))
+    def __init__(self, partitions: int) -> None:
+        self._partitions = partitions
+        self._held: list[DataFrame] = []
+
+    def divide(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return rows.repartition(self._partitions, *keys)
 
+    def hold(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        held = self.divide(rows, keys).sortWithinPartitions(*keys).persist()
+        self._held.append(held)
+        # Spark relies on the layout of a cached table only once it is filled.
+        held.count()
+        return held
 
-def _unpacked(sheets: DataFrame) -> DataFrame:
-    return sheets.select("*", F.inline("responses"))
+    def close(self) -> None:
+        for held in self._held:
+            held.unpersist()
 
 
-def _fit(sheets: DataFrame, tolerance: float) -> DataFrame:
-    """The fitted ``value`` of every student and question."""
-    hot = {key: HotKeys(sheets, [key]) for key in ("student_id", "block")}
-    nothing = F.array().cast("array<double>")
-    nodes = _derivatives(_unpacked(sheets).withColumn("chance", F.lit(0.5))).withColumns(
-        {"value": F.lit(0.0), "gradients": nothing, "proposals": nothing}
+def _with_tile(responses: DataFrame, tiles: int) -> DataFrame:
+    """Deal blocks of neighbouring question ids to tiles, dividing a crowded block by student.
+
+    The more of an exam's questions share a block, the fewer tiles need each student's ability.
+    """
+    blocked = responses.withColumn("block", F.shiftright("question_id", _BLOCK_BITS))
+    parts = F.ceil(F.count("*") / _RESPONSES_PER_PART).alias("parts")
+    crowded = materialize(blocked.groupBy("block").agg(parts).where("parts > 1"))
+    part = F.pmod(F.xxhash64("student_id"), F.coalesce("parts", F.lit(1)))
+    tile = F.pmod(F.xxhash64("block", part), F.lit(tiles)).cast("int").alias("tile")
+    sized = join_lookup(blocked, crowded, ["block"], "left", spread_by=["student_id"])
+    return sized.select(*responses.columns, tile)
+
+
+def _nodes(tiles: DataFrame) -> DataFrame:
+    """Every student and question, with its counts of responses and the ``tiles`` that hold them."""
+    counts = [F.count("*").alias("responses"), F.sum("correct").alias("correct")]
+    per_tile = union_all(
+        tiles.groupBy("tile", F.col(key).alias("id"))
+        .agg(*counts)
+        .withColumn("is_question", F.lit(key == "question_id"))
+        for key in ("student_id", "question_id")
     )
-    if sheets.isEmpty():
+    totals = [F.sum(name).alias(name) for name in ("responses", "correct")]
+    return per_tile.groupBy(*_NODE).agg(F.collect_list("tile").alias("tiles"), *totals)
+
+
+def _fit(tiles: DataFrame, placement: _Placement, tolerance: float) -> DataFrame:
+    """The :func:`_nodes` with their fitted ``value``."""
+    known = placement.hold(materialize(_nodes(tiles)), _NODE)
+    nodes = _with_steps(known, []).withColumn("value", F.lit(0.0))
+    if known.isEmpty():
         return nodes
-    store = IterationStore()
+    store, steps = IterationStore(keep=_MEMORY + 1), []
     for iteration in range(1, MAX_ITERATIONS + 1):
         remembered, observed = min(iteration, _MEMORY), Observation()
-        state = store.save(_with_newton_step(nodes).observe(observed, *_metrics(remembered)))
-        metrics = observed.get
-        if metrics["largest_gradient"] <= tolerance:
-            return state
-        mixed = state.drop("curvature").withColumn("value", F.expr(_mixture(metrics, remembered)))
-        nodes = _derivatives(_with_chance(sheets, mixed, hot)).join(mixed, _NODE)
+        derived = nodes.join(_derivatives(tiles, nodes, placement).hint("merge"), _NODE)
+        state = _with_newton_step(derived).observe(observed, *_metrics(remembered))
+        newest = state.selectExpr(*_NODE, "gradients[0] AS gradient", "proposals[0] AS proposal")
+        step, metrics = store.save(newest), observed.get
+        log.info("Iteration %d is within %.3g of the optimum.", iteration, metrics["error"])
+        if metrics["error"] <= tolerance:
+            return nodes
+        steps.insert(0, placement.hold(step, _NODE))
+        if len(steps) > _MEMORY:
+            steps.pop().unpersist()
+        nodes = _with_steps(known, steps).withColumn("value", F.expr(_mixture(metrics, remembered)))
     raise RuntimeError(f"The fit did not converge in {MAX_ITERATIONS} iterations.")
 
 
-def _with_chance(sheets: DataFrame, nodes: DataFrame, hot: dict[str, HotKeys]) -> DataFrame:
-    """The responses, with the model's ``chance`` of a right answer."""
-    abilities = nodes.where("NOT is_question").selectExpr("id AS student_id", "value AS ability")
-    difficulties = (
-        nodes.where("is_question")
-        .groupBy(F.shiftright("id", _BLOCK_BITS).alias("block"))
-        .agg(F.expr("map_from_entries(collect_list(struct(id, value))) AS difficulty"))
-    )
-    for key, values in (("student_id", abilities), ("block", difficulties)):
-        sheets = join_lookup(sheets, values, [key], spread_by=list(hot), hot=hot[key])
-    chance = F.expr("1 / (1 + exp(difficulty[question_id] - ability))")
-    return _unpacked(sheets).withColumn("chance", chance)
+def _with_steps(nodes: DataFrame, steps: Sequence[DataFrame]) -> DataFrame:
+    """Add the ``gradients`` and ``proposals`` of earlier steps, in the order given."""
+    joined = nodes
+    for age, step in enumerate(steps):
+        numbered = step.toDF(*_NODE, f"gradients_{age}", f"proposals_{age}")
+        joined = joined.join(numbered.hint("merge"), _NODE)
+    lists = [
+        F.array(*[f"{name}_{age}" for age in range(len(steps))]).cast("array<double>").alias(name)
+        for name in ("gradients", "proposals")
+    ]
+    return joined.select(*nodes.columns, *lists)
 
 
-def _derivatives(responses: DataFrame) -> DataFrame:
+def _derivatives(tiles: DataFrame, nodes: DataFrame, placement: _Placement) -> DataFrame:
     """Per parameter, the ``slope`` of the likelihood term and the objective's ``curvature``."""
-    ends = "stack(2, false, student_id, 1, true, question_id, -1) AS (is_question, id, sign)"
-    return (
-        responses.selectExpr("chance", "correct", ends)
-        .groupBy(*_NODE)
-        .agg(
-            F.expr("sum(sign * (chance - correct)) AS slope"),
-            F.expr("sum(chance * (1 - chance)) + 1 AS curvature"),
-        )
-    )
+
+    # Nested, so that it travels with its tasks and executors need not have this package.
+    def within_tile(responses: pa.Table, parameters: pa.Table) -> pa.Table:
+        parameters = parameters.sort_by([(name, "ascending") for name in _NODE])
+        is_question, ids, values = (parameters[name].to_numpy() for name in (*_NODE, "value"))
+        students = len(ids) - is_question.sum()
+        student = np.searchsorted(ids[:students], responses["student_id"].to_numpy())
+        question = students + np.searchsorted(ids[students:], responses["question_id"].to_numpy())
+        chance = 1 / (1 + np.exp(values[question] - values[student]))
+        excess, ends = chance - responses["correct"].to_numpy(), np.concatenate([student, question])
+        slope = np.bincount(ends, np.concatenate([excess, -excess]))
+        curvature = np.bincount(ends, np.tile(chance * (1 - chance), 2))
+        return pa.table([is_question, ids, slope, curvature], [*_NODE, "slope", "curvature"])
+
+    sent = placement.divide(nodes.selectExpr("explode(tiles) AS tile", *_NODE, "value"), ["tile"])
+    schema = f"{nodes.select(*_NODE).schema.toDDL()}, slope double, curvature double"
+    sums = tiles.groupBy("tile").cogroup(sent.groupBy("tile")).applyInArrow(within_tile, schema)
+    totals = [F.sum("slope").alias("slope"), (F.sum("curvature") + 1).alias("curvature")]
+    return placement.divide(sums, _NODE).groupBy(*_NODE).agg(*totals)
 
 
 def _with_newton_step(nodes: DataFrame) -> DataFrame:
@@ -135,8 +192,20 @@ def _metrics(remembered: int) -> list[Column]:
         for i, j in combinations_with_replacement(range(remembered), 2)
     ]
     means = [f"avg(proposals[{i}]) AS mean_{i}" for i in range(remembered)]
-    largest = "max(abs(gradients[0])) AS largest_gradient"
-    return [F.expr(each) for each in (largest, *products, *means)]
+    return [F.expr(each) for each in (f"{_error_bound()} AS error", *products, *means)]
+
+
+def _error_bound() -> str:
+    """SQL for the furthest that any parameter can be from its optimum.
+
+    The Hessian is the identity plus a graph Laplacian, so the largest gradient is such a bound.
+    Alone, it asks for more iterations the more responses the busiest parameter has. But a gradient
+    moves no parameter by more than itself over 0.8 of its curvature, so those of high curvature
+    can be added up in that form. Half the curvature allows for its change over a distance of 0.2.
+    """
+    size, is_firm = "abs(gradients[0])", f"curvature > {_FIRM_CURVATURE}"
+    split = f"max(if({is_firm}, 0, {size})) + sum(if({is_firm}, 2 * {size} / curvature, 0))"
+    return f"least(max({size}), if({split} < 0.2, {split}, NULL))"
 
 
 def _mixture(metrics: dict[str, float], remembered: int) -> str:

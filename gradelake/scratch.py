@@ -75,15 +75,16 @@ def scratch_scope() -> Iterator[None]:
 
 
 class IterationStore:
-    """Materializes the state of an iterative job, keeping only its latest two copies."""
+    """Materializes the state of an iterative job, keeping only its latest ``keep`` copies."""
 
-    def __init__(self) -> None:
+    def __init__(self, keep: int = 2) -> None:
+        self._keep = keep
         self._folders: list[OwnFolder] = []
 
     def save(self, state: DataFrame) -> DataFrame:
-        """Store ``state``, which may be derived from either of the two states saved before it."""
+        """Store ``state``, which may be derived from any of the states that are still kept."""
         self._folders.append(_claim(state.sparkSession, "iteration"))
         stored = _store(state, self._folders[-1])
-        if len(self._folders) > 2:
+        if len(self._folders) > self._keep:
             self._folders.pop(0).remove()
         return stored

@@ -19,6 +19,7 @@ from gradelake.plans.models.risk import RiskModel
 from gradelake.plans.models.segments import with_segments
 from gradelake.plans.registry import sql_for
 from gradelake.schemas import ANSWERS, ATTEMPTS, EXAMS, SESSIONS
+from gradelake.scratch import IterationStore
 from tests.builders import at, frame, rows, silver
 from tests.comparison import duck
 
@@ -97,6 +98,36 @@ def test_difficulty_stays_right_when_everyone_is_right_or_wrong(spark):
     assert odds == pytest.approx(exact_odds(responses), rel=0.02)
 
 
+def test_an_iteration_reads_no_responses_again_and_stores_only_its_own_step(spark, monkeypatch):
+    scans, types, save = [], set(), IterationStore.save
+
+    def recording_save(store, state):
+        scans.append(state._jdf.queryExecution().sparkPlan().collectLeaves())
+        types.update(kind for _, kind in state.dtypes)
+        return save(store, state)
+
+    monkeypatch.setattr(IterationStore, "save", recording_save)
+    responses = [(student, question, question) for student in range(3) for question in (0, 1)]
+    fit_difficulty(frame(spark, "student_id long, question_id long, correct int", responses))
+    assert len(scans) > 1 and types == {"boolean", "bigint", "double"}
+    kinds = {leaves.apply(n).nodeName() for leaves in scans for n in range(leaves.size())}
+    assert kinds == {"InMemoryTableScan"}
+
+
+def test_difficulty_keeps_its_tolerance_when_busy_questions_span_several_tiles(spark):
+    draw = Random(1)
+    responses = [
+        (student, question, int(draw.random() < (1 + student % 3 + question % 4) / 7))
+        for student in range(900)
+        for question in (*range(30), 100 + student % 200)
+    ]
+    fitted = fit_difficulty(frame(spark, "student_id int, question_id int, correct int", responses))
+    odds = dict(rows(fitted, "question_id", "difficulty_odds"))
+    assert odds == pytest.approx(exact_odds(responses), rel=0.015)
+    totals = rows(fitted.agg(F.sum("students"), F.sum("correct_students")))
+    assert totals == [(len(responses), sum(correct for *_, correct in responses))]
+
+
 @cache
 def risks_with_outcomes(spark, folder):
     risks = models.attempt_completion_risk(spark, str(folder)).toPandas()
