@@ -36,13 +36,13 @@ class ExpiryAlerts(StreamJob):
         self.output = EventTable(spark, f"{folder}/alerts", ALERT, "submitted_at")
 
     def apply(self, batch: DataFrame) -> None:
-        answers = _created(batch, ANSWERS.only("session_id", "submitted_at"))
-        sessions = _created(batch, SESSIONS.only("start_time", "ttl_minutes")).select(
-            F.col("id").alias("session_id"),
-            session_expiry("start_time", "ttl_minutes").alias("expires_at"),
-        )
         has_earlier_answers = self.answers.exists()
-        with read_once(batch):
+        with read_once(batch) as held:
+            answers = _created(held, ANSWERS.only("session_id", "submitted_at"))
+            sessions = _created(held, SESSIONS.only("start_time", "ttl_minutes")).select(
+                F.col("id").alias("session_id"),
+                session_expiry("start_time", "ttl_minutes").alias("expires_at"),
+            )
             new_answers, new_sessions = run_together(
                 batch.sparkSession,
                 [

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gradelake.operators.frames import empty_frame
+from gradelake.operators.joins import is_small
 from gradelake.operators.merge import LOG_NUMBER
 from gradelake.operators.topics import of_tables
 from gradelake.schemas import MESSAGE_KEY, SourceTable
-from gradelake.scratch import scratch_scope
+from gradelake.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +32,15 @@ def paced(writer: DataStreamWriter, checkpoint: str, every: str | None) -> DataS
 
 @contextmanager
 def read_once(batch: DataFrame) -> Iterator[DataFrame]:
-    """Hold a batch for several writers, each of which would otherwise scan its files again."""
+    """Hold a batch for several writers, each of which would otherwise fetch it from its source.
+
+    Messages take about ten times more room in Spark's cache than in Parquet, and a cached block
+    cannot be divided among tasks. So only a small batch is cached. A large one stays in its
+    files or, coming from a stream, goes to a scratch table.
+    """
+    if not is_small(batch):
+        yield batch if batch.inputFiles() else materialize(batch)
+        return
     batch.persist().count()
     try:
         yield batch

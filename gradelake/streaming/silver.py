@@ -151,8 +151,8 @@ class SilverJob(StreamJob):
     def merge(self, batch: DataFrame) -> dict[str, DataFrame]:
         """Merge all tables side by side, and return the versions written to each, by name."""
         is_shared = self.quarantine or len(self.tables) > 1
-        with read_once(batch) if is_shared else nullcontext():
-            classified = {table: table.classify(batch) for table in self.tables}
+        with read_once(batch) if is_shared else nullcontext(batch) as held:
+            classified = {table: table.classify(held) for table in self.tables}
             actions = [partial(table.merge, messages) for table, messages in classified.items()]
             if self.quarantine:
                 actions.append(partial(self.quarantine.admit, *classified.values()))

@@ -30,12 +30,12 @@ class Triage(StreamJob):
         self.output = self.quarantine = Quarantine(spark, f"{folder}/quarantine")
 
     def apply(self, batch: DataFrame) -> None:
-        checked = classify(batch).select(*VALID_CHANGE.names, "reason")
-        writes = [
-            lambda: self.valid.append_new(checked.where("reason IS NULL"), MESSAGE_KEY, batch),
-            lambda: self.quarantine.admit(checked),
-        ]
-        with read_once(batch):
+        with read_once(batch) as held:
+            checked = classify(held).select(*VALID_CHANGE.names, "reason")
+            writes = [
+                lambda: self.valid.append_new(checked.where("reason IS NULL"), MESSAGE_KEY, held),
+                lambda: self.quarantine.admit(checked),
+            ]
             run_together(batch.sparkSession, writes)
 
     def recover_wrapped(self) -> DataFrame:
