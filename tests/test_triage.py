@@ -7,7 +7,7 @@ import pytest
 from gradelake.schemas import EXAMS
 from gradelake.sources.tables import Tables
 from gradelake.streaming.triage import Triage
-from tests.builders import change, message, rows, write_tables
+from tests.builders import Feed, change, envelope, message, rows, write_tables
 
 
 @pytest.fixture
@@ -26,3 +26,17 @@ def test_a_large_log_is_sorted_straight_from_its_files(spark, tmp_path, triage):
         triage.apply(given.bronze)
         assert rows(triage.quarantine.read(), "value", "reason") == [("{", "malformed")]
         assert rows(triage.valid.read(), "id") == [(1,)]
+
+
+def test_wrapped_messages_of_a_large_streamed_batch_are_recovered_once(spark, tmp_path, triage):
+    wrapped = [message(f'{{"payload": {envelope("u", 5, {"id": key})}}}') for key in (1, 2)]
+    feed = Feed(spark, tmp_path / "feed").add(change(EXAMS, "u", 9, id=1), message("{"), *wrapped)
+    query = triage.start(feed.stream(), f"{tmp_path}/checkpoint", every=None)
+    query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 4
+
+    recovered = triage.with_is_latest(triage.recover_wrapped())
+    assert rows(recovered, "id", "is_latest") == [(1, False), (2, True)]
+    assert triage.recover_wrapped().isEmpty()
+    assert rows(triage.valid.read(), "id", "ts_ms") == [(1, 5), (1, 9), (2, 5)]
+    assert rows(triage.quarantine.read(), "value") == [("{",)]
