@@ -13,29 +13,59 @@ from gradelake.operators.joins import is_small, join_lookup
 
 MAX_RANGES = 64
 _MAX_BLOCKS = 10_000
+# A bitmap of keys has pages of 1,024 bits, and at most 32 MB of them.
+_PAGE_BITS = 10
+_MAX_PAGES = 1 << 18
 
 
 def matching(stored: DataFrame, wanted: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     """The stored rows that agree with some row of ``wanted`` in all of its columns.
 
     A large table is first filtered by ranges of the first of those columns. Where its files
-    are roughly in that order, Parquet statistics then skip most of them.
+    are roughly in that order, Parquet statistics then skip most of them. If ``wanted`` is large
+    too, only the rows that :func:`split_by_keys` cannot rule out are shuffled.
     """
     if not is_small(stored):
-        stored = stored.where(covering_ranges(wanted, wanted.columns[0]))
+        if is_small(wanted):
+            stored = stored.where(covering_ranges(wanted, wanted.columns[0]))
+        else:
+            stored, _ = split_by_keys(stored, wanted)
     return join_lookup(stored, wanted, wanted.columns, "left_semi", spread_by=spread_by)
 
 
 def split_by_keys(stored: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Divide rows, without a shuffle, into those that may have one of ``keys`` and the others.
 
-    Few keys are broadcast, and many are reduced to ranges. No stored key may be null.
+    Few keys are broadcast. Many are reduced to ranges and, as scattered keys leave no gaps
+    between those, integers also to a bitmap. A row with a null key may be in neither part.
     """
     if is_small(keys):
         few = F.broadcast(keys)
         return stored.join(few, keys.columns, "semi"), stored.join(few, keys.columns, "anti")
-    is_near = covering_ranges(keys, keys.columns[0])
-    return stored.where(is_near), stored.where(~is_near)
+    column = keys.columns[0]
+    is_near = covering_ranges(keys, column)
+    if not all(isinstance(each.schema[column].dataType, IntegralType) for each in (stored, keys)):
+        return stored.where(is_near), stored.where(~is_near)
+    page, word, bit = _place_in_bitmap(column)
+    is_marked = is_near & F.expr(f"_page = {page} AND getbit(_words[{word}], {bit}) = 1")
+    pages = F.broadcast(_bitmap(keys, column))
+    return stored.join(pages, is_marked, "semi"), stored.join(pages, is_marked, "anti")
+
+
+def _place_in_bitmap(column: str) -> tuple[str, str, str]:
+    """SQL for the page, word and bit of an integer. Neighbours share a page but never a bit."""
+    number = f"bigint({quoted(column)})"
+    scatter = f"xxhash64(shiftright({number}, {_PAGE_BITS}))"
+    place = f"int(({number} ^ shiftright({scatter}, 32)) & {(1 << _PAGE_BITS) - 1})"
+    return f"pmod({scatter}, {_MAX_PAGES})", f"shiftright({place}, 6)", f"({place} & 63)"
+
+
+def _bitmap(keys: DataFrame, column: str) -> DataFrame:
+    """The ``_words`` of each ``_page`` on which some value of ``column`` sets a bit."""
+    page, word, bit = _place_in_bitmap(column)
+    marks = keys.selectExpr(f"{page} AS _page", f"{word} AS word", f"shiftleft(1L, {bit}) AS mark")
+    words = ", ".join(f"bit_or(if(word = {n}, mark, 0L))" for n in range((1 << _PAGE_BITS) // 64))
+    return marks.groupBy("_page").agg(F.expr(f"array({words}) AS _words"))
 
 
 def covering_ranges(wanted: DataFrame, column: str) -> Column:

@@ -98,7 +98,10 @@ def update_answer_fact(
         owners = union_all(rows.select("id", "student_id", "test_id") for rows in states)
         unmatched = owners.groupBy(*owners.columns).count().where("count = 1")
         reowned = materialize(unmatched.select("id"))
-    adopted = matching(answers.now, reowned.toDF("submission_id"), spread_by=["id"])
+    # Unchanged answers are in both states, but reading the new one may take a merge of all rows.
+    searched = answers.now if answers.before is None else answers.before
+    found = matching(searched, reowned.toDF("submission_id"), spread_by=["id"])
+    adopted = found.join(answers.ids, "id", "left_anti")
     current = materialize(union_all([answers.rows, adopted]).dropDuplicates(["id"]))
     owners = matching(attempts.now, current.selectExpr("submission_id AS id"), spread_by=["id"])
     suspects = answers.ids.union(current.select("id"))

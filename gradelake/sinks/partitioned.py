@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradelake.functions.columns import quoted, text_literal
+from gradelake.operators.joins import is_small
 from gradelake.operators.merge import apply_versions, surviving
-from gradelake.operators.pruning import matching
+from gradelake.operators.pruning import matching, split_by_keys
 from gradelake.sinks.catalog import CatalogTable
 from gradelake.sinks.segments import SegmentedTable
 
@@ -40,8 +41,7 @@ class PartitionMerge:
         if not gains:
             return []
         touched, emptied = list(gains), self._emptied(gains)
-        rows = apply_versions(self.stored(touched), winners, [self._key])
-        self._swap_in(self._pending.replace(self.table.laid_out(rows)), touched)
+        self._swap_in(self._pending.replace(self._merged(self.stored(touched), winners)), touched)
         for partition in emptied:
             self._overwrite_with_nothing(partition)
         return touched
@@ -64,6 +64,15 @@ class PartitionMerge:
     def _literal(self, partition: Partition) -> str:
         return f"CAST({_as_text(partition)} AS {self._column.dataType.simpleString()})"
 
+    def _merged(self, stored: DataFrame, winners: DataFrame) -> DataFrame:
+        """``stored`` after ``winners``, arranged for writing."""
+        if is_small(stored):
+            return self.table.laid_out(apply_versions(stored, winners, [self._key]))
+        # The rows that no change concerns are laid out already, and need no shuffle.
+        contested, untouched = split_by_keys(stored, winners.select(self._key))
+        changed = self.table.laid_out(apply_versions(contested, winners, [self._key]))
+        return changed.unionByName(untouched)
+
     def _net_gains(
         self, winners: DataFrame, within: list[Partition] | None
     ) -> dict[Partition, int]:

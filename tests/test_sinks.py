@@ -223,6 +223,21 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, notes):
     assert monday and data_files(f"{notes.location}/day={MON}") == monday
 
 
+def test_a_large_merge_shuffles_only_the_rows_that_change(
+    spark, notes, nothing_is_small, monkeypatch
+):
+    notes.replace(frame(spark, NOTES.schema, [(key, "old", MON) for key in range(5000)]))
+    arranged, laid_out = [], notes.laid_out
+    monkeypatch.setattr(
+        notes, "laid_out", lambda each: arranged.append(each.count()) or laid_out(each)
+    )
+    winners = [(0, "moved", TUE, False), (2500, None, None, True), (4999, "new", MON, False)]
+    PartitionMerge(notes).apply(frame(spark, NOTE_VERSION, winners))
+    unchanged = [(key, "old", MON) for key in range(1, 4999) if key != 2500]
+    assert rows(notes.read()) == [(0, "moved", TUE), *unchanged, (4999, "new", MON)]
+    assert arranged == [2]
+
+
 def test_merges_leave_one_pending_folder_and_never_repair_the_table(spark, notes, monkeypatch):
     monkeypatch.delattr(type(notes), "declare")
     merge = PartitionMerge(notes)
