@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gradelake.files import Location
 from gradelake.functions.times import MINUTE, period_number, utc_date
 from gradelake.operators.frames import empty_frame
+from gradelake.operators.joins import is_small
+from gradelake.operators.pruning import split_by_keys
 from gradelake.schemas import LONG, extended
+from gradelake.scratch import materialize
 
 SLOT_SECONDS = 5 * MINUTE
 _MAX_SLOTS = 10_000
@@ -68,8 +72,35 @@ class EventTable:
         The keys must determine the time. ``events`` is also read to find its slots, unless
         ``within`` is given: a cheaper frame whose times include theirs.
         """
-        stored = self.around(events if within is None else within).select(*keys)
-        self.append(events.dropDuplicates(list(keys)).join(stored, list(keys), "left_anti"))
+        stored = self.around(events if within is None else within)
+        self.append(_unseen(events, stored, keys))
+
+    def append_new_from(
+        self,
+        batch: DataFrame,
+        keys: Sequence[str],
+        decode: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Like :meth:`append_new` for ``decode(batch)``, where ``batch`` is cheap to read again.
+
+        ``decode`` makes at most one event of each row on its own, with the row's keys and time.
+        Of a large batch, only the events whose key may repeat are shuffled. The others are
+        written by the task that reads them, so their payloads never pile up in a partition.
+        """
+        if is_small(batch):
+            self.append_new(decode(batch), keys, batch)
+            return
+        arrived, stored = self._hashed(batch, keys), self._hashed(self.around(batch), keys)
+        counts = arrived.select("_hash").union(stored.select("_hash")).groupBy("_hash").count()
+        repeated = materialize(counts.where("count > 1").select("_hash"))
+        contested, unique = (decode(part) for part in split_by_keys(arrived, repeated))
+        rivals, _ = split_by_keys(stored, repeated)
+        self.append(unique.unionByName(_unseen(contested, rivals, keys)))
+
+    def _hashed(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add ``_hash``, which is never null, and is equal for equal keys of whatever type."""
+        typed_keys = [F.col(key).cast(self.schema[key].dataType) for key in keys]
+        return rows.withColumn("_hash", F.xxhash64(*typed_keys))
 
     def _stored_days(self) -> set[str]:
         names = Location(self.spark, self.path).names()
@@ -81,3 +112,7 @@ class EventTable:
             return empty_frame(self.spark, schema)
         folders = [f"{self.path}/event_date={day}" for day in sorted(days)]
         return self.spark.read.schema(schema).parquet(*folders)
+
+
+def _unseen(events: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return events.dropDuplicates(list(keys)).join(stored.select(*keys), list(keys), "left_anti")

@@ -11,7 +11,7 @@ from gradelake.operators.topics import ROUTE, of_topics, route_of
 from gradelake.schemas import BROKER_RECORD, BRONZE, MESSAGE, MESSAGE_KEY, STRING, extended
 from gradelake.sinks.events import EventTable
 from gradelake.sources.tables import table_stream
-from gradelake.streaming.job import StreamJob, paced
+from gradelake.streaming.job import StreamJob, paced, read_once
 
 WITHOUT_PAUSE = "0 seconds"
 
@@ -95,4 +95,5 @@ class ReplayFilter(StreamJob):
         self.output = EventTable(spark, path, MESSAGE, "kafka_timestamp")
 
     def apply(self, batch: DataFrame) -> None:
-        self.output.append_new(as_messages(batch), MESSAGE_KEY)
+        with read_once(as_messages(batch)) as messages:
+            self.output.append_new_from(messages, MESSAGE_KEY)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradelake.operators.changes import LOG_ORDER, classify, unwrapped_changes
+from gradelake.operators.changes import LOG_ORDER, classify, unwrapped_changes, valid_changes
 from gradelake.operators.joins import join_lookup
 from gradelake.schemas import BRONZE, LONG, MESSAGE_KEY, STRING, extended
 from gradelake.scratch import materialize
@@ -33,7 +33,7 @@ class Triage(StreamJob):
         with read_once(batch) as held:
             checked = classify(held).select(*VALID_CHANGE.names, "reason")
             writes = [
-                lambda: self.valid.append_new(checked.where("reason IS NULL"), MESSAGE_KEY, held),
+                lambda: self.valid.append_new_from(held, MESSAGE_KEY, valid_changes),
                 lambda: self.quarantine.admit(checked),
             ]
             run_together(batch.sparkSession, writes)

@@ -152,6 +152,17 @@ def test_events_are_appended_once_and_looked_up_by_slot(spark, tmp_path):
     assert all("2025-03-06" in name for name in nearby.inputFiles())
 
 
+@pytest.mark.parametrize("small_up_to", ["-1", "16k"])
+def test_a_large_batch_of_events_is_appended_once(spark, tmp_path, nothing_is_small, small_up_to):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", small_up_to)
+    table = EventTable(spark, str(tmp_path / "events"), EVENT, "time")
+    events = [(None, at()), *[(key, at(key)) for key in range(2000)]]
+    table.append(frame(spark, EVENT, events[5:15]))
+    batch = frame(spark, "id int, time timestamp", events + events[:10])
+    table.append_new_from(batch, ["id"])
+    assert rows(table.read()) == events
+
+
 def test_an_append_does_not_adopt_the_files_of_a_killed_job(spark, tmp_path):
     orphaned = tmp_path / "_temporary/0/task_202503060000_0001_m_000000/event_date=2025-03-06"
     orphaned.mkdir(parents=True)

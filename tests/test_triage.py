@@ -28,6 +28,21 @@ def test_a_large_log_is_sorted_straight_from_its_files(spark, tmp_path, triage):
         assert rows(triage.valid.read(), "id") == [(1,)]
 
 
+def test_only_the_repeated_messages_of_a_large_log_are_shuffled(
+    spark, tmp_path, triage, monkeypatch
+):
+    frames, shuffled = type(spark.range(0)), []
+    drop = frames.dropDuplicates
+    monkeypatch.setattr(
+        frames, "dropDuplicates", lambda each, by: shuffled.append(each.count()) or drop(each, by)
+    )
+    log = [change(EXAMS, "c", 1, id=key) for key in range(500)]
+    given = Tables(spark, write_tables(tmp_path / "given", {"bronze_changes": log + log[:3]}))
+    triage.apply(given.bronze)
+    assert rows(triage.valid.read(), "id") == [(key,) for key in range(500)]
+    assert shuffled == [6]
+
+
 def test_wrapped_messages_of_a_large_streamed_batch_are_recovered_once(spark, tmp_path, triage):
     wrapped = [message(f'{{"payload": {envelope("u", 5, {"id": key})}}}') for key in (1, 2)]
     feed = Feed(spark, tmp_path / "feed").add(change(EXAMS, "u", 9, id=1), message("{"), *wrapped)
